@@ -15,7 +15,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import latest, top_per_group
 from tillhouse.scratch import Measured, materialize, measure
 
-# A basket is matched against itself in tiles of about this many items a side, each a join key of its own.
+# Baskets are cut into tiles of about this many items. One that needs several is a bulk order.
 TILE_ITEMS = 256
 
 _LARGEST_FIRST = ("size", "basket")
@@ -42,13 +42,20 @@ class Baskets:
         return cls(materialize(sized), members.groupBy("item").agg(F.count("*").alias("baskets")), sizes.count)
 
 
+def _tiles(members: DataFrame) -> DataFrame:
+    """Each basket's members packed into arrays of ``items``, one per tile."""
+    tile = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / TILE_ITEMS)).alias("tile")
+    return members.groupBy("basket", tile).agg(F.collect_list("item").alias("items"))
+
+
 def _meetings(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Rows of ``left`` beside each ``partner`` that ``right`` has in the same basket, joined tile by tile."""
-    tiles = F.ceil(F.col("size") / TILE_ITEMS)
-    own, every = F.pmod(F.xxhash64("item"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
-    rows = left.select("*", own.alias("tile_row"), every.alias("tile_column"))
-    columns = right.select("basket", F.col("item").alias("partner"), every.alias("tile_row"), own.alias("tile_column"))
-    return rows.join(columns, ["basket", "tile_row", "tile_column"]).drop("tile_row", "tile_column")
+    """Rows of ``basket``, ``item`` and ``partner`` for members of ``left`` and ``right`` that share a basket.
+
+    Only tiles are joined. Their combinations are dealt out to tasks before they are unpacked.
+    """
+    partners = _tiles(right).withColumnsRenamed({"tile": "partner_tile", "items": "partners"})
+    combined = _tiles(left).join(partners.hint("merge"), "basket").repartition("basket", "tile", "partner_tile")
+    return combined.select("basket", F.explode("items").alias("item"), F.explode("partners").alias("partner"))
 
 
 def _present(probes: DataFrame, members: DataFrame, how: str = "left_semi") -> DataFrame:

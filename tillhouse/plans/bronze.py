@@ -67,8 +67,11 @@ def _table_counts(source: str, table: DataFrame) -> DataFrame:
         )
 
     columns = F.array(*(counts(name, data_type) for name, data_type in table.dtypes if name not in LANDING.names))
-    summary = table.groupBy("source_file_name", "ingestion_timestamp").agg(
-        F.count("*").alias("row_count"), columns.alias("columns")
+    summary = table.agg(
+        F.coalesce(F.max("source_file_name"), F.lit(f"{source}.csv")).alias("source_file_name"),
+        F.max("ingestion_timestamp").alias("ingestion_timestamp"),
+        F.count("*").alias("row_count"),
+        columns.alias("columns"),
     )
     return summary.select("*", F.inline("columns")).select(
         F.lit(f"bronze_{source}").alias("table_name"),

@@ -1,6 +1,6 @@
 """Reports by customer. One account, such as the walk-in customer, may hold a large share of all lines."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_key, month_start
@@ -41,16 +41,16 @@ def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     rated = customers.withColumns(merits).unpivot([], list(merits), "measure", "merit")
     histogram = rated.groupBy("measure", "merit").agg(F.count("*").alias("equal"))
     ranked = in_sequence(histogram, ["measure"], ["merit"], totals={"no_better": F.col("equal")})
-    steps = ranked.withColumn("everyone", customers.select(F.count("*")).scalar()).selectExpr(
-        "measure", "merit", f"{RFM_SCORES} * (no_better - equal) DIV everyone AS step"
-    )
-    thresholds = steps.groupBy("measure", "step").agg(F.min("merit").alias("merit")).collect()
-    return customers.withColumns(
-        {
-            name: sum(((merit >= row.merit).cast("int") for row in thresholds if row.measure == name), F.lit(0))
-            for name, merit in merits.items()
-        }
+    scored = ranked.withColumn("everyone", customers.select(F.count("*")).scalar()).selectExpr(
+        "measure", "merit", f"1 + {RFM_SCORES} * (no_better - equal) DIV everyone AS score"
     )
+    thresholds = scored.groupBy("measure", "score").agg(F.min("merit").alias("merit")).collect()
+
+    def score(measure: str) -> Column:
+        earned = (F.when(merits[measure] >= row.merit, row.score) for row in thresholds if row.measure == measure)
+        return F.array_max(F.array(F.lit(1), *earned))
+
+    return customers.withColumns({measure: score(measure) for measure in merits})
 
 
 def customer_order_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from tillhouse.schemas import LANDING, TEXT
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
@@ -39,5 +40,5 @@ def read_csv(spark: SparkSession, path: str, declared: StructType, multi_line: b
 
 def write_csv(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write ``rows`` to a new folder of CSV files that :func:`read_csv` reads back."""
-    writer = rows.write.options(**_DIALECT, quoteAll=True)
+    writer = rows.write.options(**_DIALECT)
     (writer.partitionBy(partition_by) if partition_by else writer).csv(path)
