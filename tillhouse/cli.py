@@ -42,7 +42,8 @@ def _list(_args: argparse.Namespace) -> None:
 
 def _run(args: argparse.Namespace) -> None:
     spark = build_session()
-    result = run_all_layers(spark, args.raw, args.daily, _warehouse(spark, args).schema)
+    schema = _warehouse(spark, args).schema
+    result = run_all_layers(spark, args.raw, args.daily, schema, multi_line=not args.single_line)
     for name, rows in result.row_counts.items():
         print(f"{name}: {rows} rows")
     for name, report in result.reports.items():
@@ -96,10 +97,11 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="take raw CSV files through all layers")
     run.add_argument("--raw", required=True, help="folder with the eight <source>.csv files or folders")
     run.add_argument("--daily", required=True, help="folder with the daily order-line files")
+    run.add_argument("--single-line", action="store_true", help="no value holds a line break, so files can be split")
 
     job = commands.add_parser("job", help="run one batch job on the landed feeds")
     job.add_argument("name", choices=JOBS, metavar="NAME")
-    job.add_argument("--data", required=True, help="folder with one <feed>.parquet per feed")
+    job.add_argument("--data", required=True, help="location of an earlier run, or a folder of <feed>.parquet")
     job.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are shown")
 
     stream = commands.add_parser("stream", help="keep tables current from a landing folder")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # The format in which the feeds write their dates.
 FEED_DATE_PATTERN = "dd-MM-yyyy"
 
-_FIELD_SHAPES = {"yyyy": "(?!0000)[0-9]{4}", "MM": "[0-9]{2}", "dd": "[0-9]{2}"}
+_FIELD_SHAPES = {"yyyy": r"(?!0000)\d\d\d\d", "MM": r"\d\d", "dd": r"\d\d"}
 
 
 def strict_date(column: str, pattern: str = FEED_DATE_PATTERN) -> Column:
@@ -18,8 +18,9 @@ def strict_date(column: str, pattern: str = FEED_DATE_PATTERN) -> Column:
     or on the session's time parser policy.
     """
     shape = re.sub("|".join(_FIELD_SHAPES), lambda field: _FIELD_SHAPES[field.group()], re.escape(pattern))
-    fields = [F.substring(column, pattern.index(field) + 1, len(field)) for field in _FIELD_SHAPES]
-    return F.when(F.col(column).rlike(rf"\A{shape}\z"), F.concat_ws("-", *fields).try_cast("date"))
+    fields = (f"substr(`{column}`, {pattern.index(field) + 1}, {len(field)})" for field in _FIELD_SHAPES)
+    year_first = " || '-' || ".join(fields)
+    return F.when(F.col(column).rlike(rf"\A{shape}\z"), F.expr(f"try_cast({year_first} AS date)"))
 
 
 def month_key(date: Column | str) -> Column:

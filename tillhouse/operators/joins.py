@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.comparison import same_values
-from tillhouse.scratch import Measured, materialize
+from tillhouse.scratch import Measured, measure
 
 _SAMPLE_FRACTION = 0.02
 _PIECES_PER_PARTITION = 4
@@ -52,9 +52,9 @@ def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
     """
     all_pieces = _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sample = rows.select(key_hash.alias("_key_hash")).sample(_SAMPLE_FRACTION, seed=1)
-    counts = materialize(sample.groupBy("_key_hash").count())
-    share = F.col("count") / counts.select(F.sum("count")).scalar()
-    return counts.select("_key_hash", F.ceil(share * all_pieces).alias("_pieces")).where("_pieces > 1")
+    counts = measure(sample.groupBy("_key_hash").count(), sampled=F.sum("count"))
+    share = F.col("count") / (counts.observed["sampled"] or 1)
+    return counts.rows.select("_key_hash", F.ceil(share * all_pieces).alias("_pieces")).where("_pieces > 1")
 
 
 def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -62,15 +62,35 @@ def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> D
     return rows.alias("kept").join(unwanted.alias("unwanted"), same_values("kept", "unwanted", keys), "left_anti")
 
 
-def not_yet_stored(batch: Measured, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+def measure_keys(batch: DataFrame, keys: Sequence[str]) -> Measured:
+    """A batch's keys and the range of their first column, for :func:`narrowed_to`."""
+    ends = {"lowest": F.min(keys[0]).cast("string"), "highest": F.max(keys[0]).cast("string")}
+    return measure(batch.select(*keys), **ends)
+
+
+def narrowed_to(stored: DataFrame, batch_keys: Measured) -> DataFrame:
+    """A large table cut down, without a shuffle, to the rows that may have one of a batch's keys.
+
+    The keys' range goes to the scan, which skips the files outside it. If the keys are small, the
+    rest streams past them, and exactly the matching rows remain.
+    """
+    first = batch_keys.rows.schema[0]
+    lowest, highest = (F.lit(batch_keys.observed[end]).cast(first.dataType) for end in ("lowest", "highest"))
+    in_range = stored.where(F.col(first.name).between(lowest, highest))
+    if not batch_keys.small:
+        return in_range
+    return in_range.join(F.broadcast(batch_keys.rows), batch_keys.rows.columns, "left_semi")
+
+
+def not_yet_stored(
+    batch: DataFrame, stored: DataFrame, keys: Sequence[str], key_source: DataFrame | None = None
+) -> DataFrame:
     """The batch's rows whose key, which must not be null, is missing from a much larger table.
 
-    A plain anti join would shuffle every stored key. When the batch's keys are small, the stored
-    keys stream past them instead, and the matches, of which there cannot be more, are broadcast
-    back. Either way only the key columns of the stored table are read.
+    A plain anti join would shuffle every stored key. When the batch's keys are small, the stored keys
+    among them, of which there cannot be more, are broadcast instead. ``key_source`` is a frame that
+    has all of the batch's keys and is cheaper to compute.
     """
-    batch_keys = batch.select(*keys)
-    known = stored.select(*keys)
-    if batch_keys.small:
-        known = F.broadcast(known.join(F.broadcast(batch_keys.rows), list(keys), "left_semi").distinct())
-    return batch.rows.join(known, list(keys), "left_anti")
+    batch_keys = measure_keys(batch if key_source is None else key_source, keys)
+    known = narrowed_to(stored.select(*keys), batch_keys)
+    return batch.join(F.broadcast(known.distinct()) if batch_keys.small else known, list(keys), "left_anti")

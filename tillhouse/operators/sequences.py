@@ -10,11 +10,17 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.comparison import same_values
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import latest
-from tillhouse.scratch import materialize
+from tillhouse.scratch import materialize, measure
 
 NamedColumns = Mapping[str, Column]
 
+# A group of about this many rows or more is not left to a single task.
+LONG_GROUP_ROWS = 10_000
+
+_SAMPLED_ROWS_PER_LONG_GROUP = 50
+
 
 def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -72,3 +78,20 @@ def in_sequence(
         *(f"own.{name} + coalesce(carry.{name}, 0) AS {name}" for name in totals),
         *(f"if(own._opens, carry.{name}, own.{name}) AS {name}" for name in previous),
     )
+
+
+def split_off_long_groups(
+    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups that suit :func:`in_short_sequence`, and those of the others if there are any.
+
+    Group sizes are estimated from a sample. Either way every group stays whole, on one side.
+    """
+    fraction = min(1.0, _SAMPLED_ROWS_PER_LONG_GROUP / LONG_GROUP_ROWS)
+    marked = rows.withColumn("_group", F.xxhash64(*keys))
+    sizes = marked.select("_group").sample(fraction, seed=1).groupBy("_group").count()
+    long_groups = measure(sizes.where(F.col("count") >= LONG_GROUP_ROWS * fraction).select("_group"))
+    if not long_groups.count:
+        return rows, None
+    short, long = (lookup(marked, long_groups, ["_group"], spread_by, how) for how in ("left_anti", "left_semi"))
+    return short.drop("_group"), long.drop("_group")

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.sequences import in_sequence
+from tillhouse.operators.sequences import in_sequence, in_short_sequence, split_off_long_groups
 
 
 def new_versions(
@@ -14,21 +14,29 @@ def new_versions(
     key: str,
     order_by: Sequence[str],
     tracked: Sequence[str],
-    sequence: Callable[..., DataFrame] = in_sequence,
+    few_per_key: bool = False,
 ) -> DataFrame:
     """The sightings that are a key's first or differ in a ``tracked`` column from the one before.
 
     ``current`` holds each known key's newest version with its ``version`` number, and numbering goes
     on from there. Sightings must be newer than that version. The result has the key, ``order_by``
     and ``tracked`` columns, ``version``, and the preceding version's values as the struct ``before``.
+
+    Ordinary keys take one shuffle. Keys with very many sightings are looked for, unless ``few_per_key``
+    rules them out, and are compared in slices once their identical copies are gone.
     """
     columns = [key, *order_by, *tracked]
     timeline = sightings.select(*columns, F.lit(None).cast("long").alias("_stored_version"))
     if current is not None:
         timeline = timeline.unionByName(current.select(*columns, F.col("version").alias("_stored_version")))
 
-    values = F.struct(*tracked)
-    compared = sequence(timeline, [key], order_by, previous={"before": values})
-    changes = compared.where(~F.col("before").eqNullSafe(values))
-    numbered = sequence(changes, [key], order_by, totals={"version": F.coalesce("_stored_version", F.lit(1))})
-    return numbered.where("_stored_version IS NULL").drop("_stored_version")
+    def versions(rows: DataFrame, sequence: Callable[..., DataFrame]) -> DataFrame:
+        values = F.struct(*tracked)
+        compared = sequence(rows, [key], order_by, previous={"before": values})
+        changes = compared.where(~F.col("before").eqNullSafe(values))
+        numbered = sequence(changes, [key], order_by, totals={"version": F.coalesce("_stored_version", F.lit(1))})
+        return numbered.where("_stored_version IS NULL").drop("_stored_version")
+
+    ordinary, hot = (timeline, None) if few_per_key else split_off_long_groups(timeline, [key], order_by)
+    found = versions(ordinary, in_short_sequence)
+    return found if hot is None else found.unionByName(versions(hot.distinct(), in_sequence))

@@ -7,10 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.plans.cleaning import HISTORY
+from tillhouse.plans.cleaning import HISTORY, RAW_COLUMNS
 from tillhouse.plans.dimensions import CUSTOMERS, PRODUCTS, Dimension
 from tillhouse.plans.loads import LOAD
-from tillhouse.plans.silver import SilverTables
 from tillhouse.plans.silver_view import LINE_KEY, SilverView
 from tillhouse.scratch import Measured, measure
 from tillhouse.session import concurrently
@@ -38,6 +37,10 @@ def _awaits(dimension: Dimension) -> str:
     return f"awaits_{dimension.feed}"
 
 
+def _awaits_any(snapshots: DatedSnapshots) -> Column:
+    return F.expr(" OR ".join(map(_awaits, snapshots)))
+
+
 def _beside_members(lines: DataFrame, snapshots: DatedSnapshots, raw_rows: DataFrame) -> DataFrame:
     for dimension, snapshot in snapshots.items():
         lines = lookup(lines, snapshot, [dimension.key], LINE_KEY, key_source=raw_rows)
@@ -50,18 +53,27 @@ def _filled(dimension: Dimension, known: Column, otherwise: Callable[[str], Colu
 
 
 def enrich_as_loaded(lines: DataFrame, snapshots: DatedSnapshots, raw_rows: DataFrame) -> DataFrame:
-    """Give each line the attributes of the ids that were known when it was loaded, and flag those it awaits."""
+    """Give each line the attributes of the ids that were known when it was loaded, and flag those it awaits.
+
+    ``loaded_as`` is 'incomplete' for a line that awaits any, else 'complete'.
+    """
     columns = {}
     for dimension in snapshots:
         known = F.expr(f"coalesce({dimension.feed}.first_load <= {LOAD}, false)")
         columns |= _filled(dimension, known, otherwise=lambda name: None)
         columns[_awaits(dimension)] = F.col(dimension.key).isNotNull() & ~known
-    return _beside_members(lines, snapshots, raw_rows).withColumns(columns).drop(*(late.feed for late in snapshots))
+    enriched = _beside_members(lines, snapshots, raw_rows).withColumns(columns).drop(*(late.feed for late in snapshots))
+    return enriched.withColumn("loaded_as", F.when(_awaits_any(snapshots), "incomplete").otherwise("complete"))
+
+
+def orders_as_loaded(warehouse: Warehouse) -> Table:
+    """Silver with its incomplete lines in a partition of their own, the only one that a backfill reads or writes."""
+    return warehouse.table("silver_orders_as_loaded", partition_by="loaded_as", gather=False)
 
 
 def backfill(orders: Table, snapshots: DatedSnapshots) -> DataFrame:
     """Fill in the stored lines whose awaited ids have arrived. Returns one row per line and dimension filled."""
-    waiting = orders.read().where(" OR ".join(_awaits(dimension) for dimension in snapshots))
+    waiting = orders.read().where("loaded_as = 'incomplete'").where(_awaits_any(snapshots))
     arrivals = {late.feed: F.when(F.col(_awaits(late)), F.col(late.feed)) for late in snapshots}
     matched = _beside_members(waiting, snapshots, waiting).withColumns(arrivals)
 
@@ -70,11 +82,10 @@ def backfill(orders: Table, snapshots: DatedSnapshots) -> DataFrame:
         arrived = F.col(dimension.feed).isNotNull()
         columns |= _filled(dimension, arrived, otherwise=F.col)
         columns[_awaits(dimension)] = F.col(_awaits(dimension)) & ~arrived
-    updated = measure(matched.dropna(how="all", subset=list(arrivals)).withColumns(columns))
-    orders.exchange(updated, updated.rows, LINE_KEY)
+    updated = orders.upsert(matched.dropna(how="all", subset=list(arrivals)).withColumns(columns), LINE_KEY)
 
     filled = (
-        updated.rows.where(F.col(dimension.feed).isNotNull()).select(
+        updated.where(F.col(dimension.feed).isNotNull()).select(
             "row_id",
             F.lit(dimension.feed).alias("dimension"),
             F.col(dimension.key).alias("dimension_id"),
@@ -90,7 +101,7 @@ def late_dimension_backfill(spark: SparkSession, data_dir: str, warehouse: Wareh
     """Store silver as each line looked when it was loaded, then fill in the customers and products that came later."""
     feeds = FeedFolder(spark, data_dir)
     snapshots = dated_snapshots(spark, feeds)
-    silver = SilverTables(warehouse or Warehouse.temporary(spark))
-    lines = silver.as_orders(SilverView.of_feeds(feeds).lines)
-    silver.orders.replace(enrich_as_loaded(lines, snapshots, feeds[HISTORY]))
-    return backfill(silver.orders, snapshots)
+    orders = orders_as_loaded(warehouse or Warehouse.temporary(spark))
+    lines = SilverView.of_feeds(feeds).lines.drop("rejection_reason", *RAW_COLUMNS.values())
+    orders.replace(enrich_as_loaded(lines, snapshots, feeds[HISTORY]))
+    return backfill(orders, snapshots)

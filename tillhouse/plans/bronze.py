@@ -24,14 +24,19 @@ def ingestion_time(loaded_at: datetime | None) -> Column:
 
 
 def copy_to_bronze(
-    warehouse: Warehouse, name: str, path: str, declared: StructType, loaded_at: datetime | None = None
+    warehouse: Warehouse,
+    name: str,
+    path: str,
+    declared: StructType,
+    loaded_at: datetime | None = None,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Replace ``bronze_<name>`` with the CSV file or folder at ``path``, and return the stored table.
 
     Nothing is cleaned. The landing columns are added, except those that the files bring along, as
-    exports of earlier loads do.
+    exports of earlier loads do. Without ``multi_line``, many tasks can share one file.
     """
-    rows = read_csv(warehouse.spark, path, declared)
+    rows = read_csv(warehouse.spark, path, declared, multi_line)
     landing = {
         "ingestion_timestamp": ingestion_time(loaded_at),
         "source_file_name": F.lit(path.rstrip("/").rpartition("/")[2]),
@@ -43,10 +48,12 @@ def copy_to_bronze(
     return table.read()
 
 
-def load_sources(warehouse: Warehouse, raw_dir: str, loaded_at: datetime | None = None) -> Feeds:
+def load_sources(
+    warehouse: Warehouse, raw_dir: str, loaded_at: datetime | None = None, multi_line: bool = True
+) -> Feeds:
     """Copy the eight sources, ``<raw_dir>/<source>.csv``, to bronze and return the stored tables by source."""
     copies = (
-        partial(copy_to_bronze, warehouse, name, f"{raw_dir}/{name}.csv", declared, loaded_at)
+        partial(copy_to_bronze, warehouse, name, f"{raw_dir}/{name}.csv", declared, loaded_at, multi_line)
         for name, declared in SOURCES.items()
     )
     return dict(zip(SOURCES, concurrently(warehouse.spark, copies)))

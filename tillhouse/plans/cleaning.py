@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import FEED_DATE_PATTERN, strict_date
 from tillhouse.functions.text import title_cased
+from tillhouse.operators.columns import with_columns_once
 from tillhouse.operators.validation import Rule, first_broken
 from tillhouse.sources.feeds import Feeds
 
@@ -63,7 +64,7 @@ def clean_lines(
     """
     delivered = {raw: F.col(name) for name, raw in RAW_COLUMNS.items()}
     dates = {name: F.coalesce(*(strict_date(name, pattern) for pattern in date_patterns)) for name in DATE_COLUMNS}
-    parsed = standardize(rows.withColumns({**delivered, **dates}))
+    parsed = standardize(with_columns_once(rows.withColumns(delivered), dates))
     return parsed.withColumns({"feed": F.lit(feed), "rejection_reason": first_broken(rules)})
 
 

@@ -38,12 +38,13 @@ def compact_appended_months(orders: Table, target_file_bytes: int = TARGET_FILE_
     """
     wanted_files = F.least(F.ceil(F.col("file_size") / target_file_bytes), "files")
     layout = measure(month_layout(orders).withColumn("wanted_files", wanted_files))
-    months, all_files = layout.rows.where("added_rows > 0").agg(F.collect_set("order_month"), F.sum("wanted_files")).first()
+    appended = layout.rows.where("added_rows > 0")
+    months, all_files = appended.agg(F.collect_set("order_month"), F.sum("wanted_files")).first()
     if months:
         lines = orders.read().where(F.col("order_month").isin(months))
         planned = lookup(lines, layout.select("order_month", "wanted_files"), ["order_month"], LINE_KEY)
         file_number = F.pmod(F.xxhash64("row_id"), "wanted_files")
-        orders.overwrite_partitions(planned.repartition(all_files, "order_month", file_number))
+        orders.overwrite_partitions(planned.repartition(all_files, "order_month", file_number), months)
     return layout.rows
 
 

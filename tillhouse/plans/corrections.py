@@ -54,8 +54,8 @@ def apply_corrections(silver: SilverTables, daily_rows: DataFrame) -> Correction
     outgoing, incoming, *_ = concurrently(
         silver.spark,
         [
-            lambda: measure(corrections.outgoing.select("row_id", "order_month")),
-            lambda: materialize(silver.as_orders(corrections.incoming)),
+            lambda: silver.orders.stage(corrections.outgoing.select("row_id", "order_month")),
+            lambda: silver.orders.stage(silver.as_orders(corrections.incoming)),
             lambda: superseded_lines(silver).insert_new(corrections.outgoing, ["feed", *ARRIVAL]),
             lambda: silver.append_rejects(daily_rows),
         ],
@@ -71,11 +71,11 @@ def withdraw_load(silver: SilverTables, daily_rows: DataFrame, load: datetime |
     """
     silver.record(rows_of_load(daily_rows, load).withColumn("status", F.lit("withdrawn")))
     its_lines = rows_of_load(silver.orders.read().where(F.col("feed") == DAILY), load)
-    outgoing = measure(its_lines.select("row_id", "order_month", F.col("sales").alias("old_sales")))
+    outgoing = silver.orders.stage(its_lines.select("row_id", "order_month", F.col("sales").alias("old_sales")))
     other_copies = lookup(silver.admitted(daily_rows), outgoing.select("row_id"), LINE_KEY, ARRIVAL, "left_semi")
-    incoming = materialize(silver.as_orders(first_valid_lines(other_copies)))
+    incoming = silver.orders.stage(silver.as_orders(first_valid_lines(other_copies)))
     silver.orders.exchange(outgoing, incoming, LINE_KEY)
-    return outgoing.rows.join(incoming, "row_id", "left").select(
+    return outgoing.rows.join(incoming.rows, "row_id", "left").select(
         "row_id",
         F.when(F.isnull(LOAD), "removed").otherwise("replaced").alias("action"),
         "old_sales",
@@ -91,12 +91,13 @@ def replay_rejects(silver: SilverTables) -> DataFrame:
     """
     unreadable = silver.rejects.read().where("rejection_reason = 'unknown'")
     delivered = [F.col(RAW_COLUMNS.get(name, name)).alias(name) for name in FEEDS[DAILY].names]
-    history, daily = (
-        clean_lines(unreadable.where(F.col("feed") == feed).select(*delivered), feed, date_patterns=REPLAY_DATE_PATTERNS)
-        for feed in (HISTORY, DAILY)
-    )
-    passing = earliest(history.unionByName(daily).where(VALID), LINE_KEY, [F.col("feed") == DAILY, *ARRIVAL])
-    recovered = materialize(silver.orders.missing(passing, LINE_KEY))
+
+    def passing(feed: str) -> DataFrame:
+        rows = unreadable.where(F.col("feed") == feed).select(*delivered)
+        return clean_lines(rows, feed, date_patterns=REPLAY_DATE_PATTERNS).where(VALID)
+
+    offered = earliest(passing(HISTORY).unionByName(passing(DAILY)), LINE_KEY, [F.col("feed") == DAILY, *ARRIVAL])
+    recovered = materialize(silver.orders.missing(offered, LINE_KEY, key_source=unreadable))
 
     identity = ["feed", *ARRIVAL, "source_file_name"]
     resolved = unreadable.join(recovered, identity, "left_semi").withColumn("resolved", F.lit(True))

@@ -7,14 +7,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.csv_cells import null_if_empty
+from tillhouse.operators.sequences import in_sequence, in_short_sequence
 from tillhouse.plans.bronze import ingestion_time
 from tillhouse.plans.dimensions import Snapshots
+from tillhouse.plans.loads import LOAD
 from tillhouse.plans.silver import SilverTables
 from tillhouse.schemas import FILE_POSITION, ORDER_LINE, landed
-from tillhouse.scratch import Measured, materialize
+from tillhouse.scratch import Measured, materialize, measure
 from tillhouse.session import concurrently
-from tillhouse.sources.csv_lines import file_headers, parse_lines, split_lines
+from tillhouse.sources.csv_lines import cell_named, file_headers, parse_lines, split_lines
 from tillhouse.sources.feeds import FeedFolder
 from tillhouse.sources.warehouse import Table, Warehouse
 
@@ -22,23 +23,30 @@ from tillhouse.sources.warehouse import Table, Warehouse
 MAX_TABLE_COLUMNS = 10_000
 
 
+def _with_load_times(headers: Measured, loaded_at: datetime | None) -> Measured:
+    """Make each file a load of its own. In order of name they are a microsecond apart, so they merge in that order."""
+    numbering = in_short_sequence if headers.small else in_sequence
+    numbered = numbering(headers.rows, [], ["source_file_name"], totals={"file_no": F.lit(1)})
+    load = F.timestamp_add("microsecond", F.col("file_no") - 1, ingestion_time(loaded_at))
+    return measure(numbered.withColumn(LOAD, load).drop("file_no"))
+
+
 class CsvIntake:
-    """``bronze_order_lines``, the quarantine for malformed lines, and the register of files seen."""
+    """``bronze_daily_items``, the quarantine for malformed lines, and the register of files seen."""
 
     def __init__(self, warehouse: Warehouse):
         self.spark = warehouse.spark
-        self.bronze = warehouse.table("bronze_order_lines")
+        self.bronze = warehouse.table("bronze_daily_items")
         self.quarantine = warehouse.table("bronze_quarantine")
         self.files = warehouse.table("bronze_files")
 
     def ingest(self, lines: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
         """Store the lines of whole files and return the well-formed ones. A file seen before adds nothing."""
-        headers = file_headers(lines)
+        headers = _with_load_times(file_headers(lines), loaded_at)
         kept_text = F.when(F.col("malformed"), F.col("line_text"))
-        parsed = parse_lines(lines, headers, ORDER_LINE)
-        parsed = materialize(parsed.withColumns({"ingestion_timestamp": ingestion_time(loaded_at), "line_text": kept_text}))
+        parsed = materialize(parse_lines(lines, headers, ORDER_LINE).withColumn("line_text", kept_text))
         sound = parsed.where("NOT malformed").select(*landed(ORDER_LINE).names)
-        malformed = parsed.where("malformed").select(*FILE_POSITION, "ingestion_timestamp", "line_text")
+        malformed = parsed.where("malformed").select(*FILE_POSITION, LOAD, "line_text")
         concurrently(
             self.spark,
             [
@@ -100,17 +108,15 @@ def append_as_text(table: Table, lines: DataFrame) -> dict[str, str]:
     """
     headers = file_headers(lines)
     first_file = first_files(headers)
-    records = split_lines(lines, headers).where("cells IS NOT NULL")
+    unseen = materialize(table.missing(lines, FILE_POSITION)) if table.exists() else lines
+    records = split_lines(unseen, headers).where("cells IS NOT NULL")
     widenings = sorted(set(first_file.values()))[1:]
     file_name = F.col("source_file_name")
     for start, end in zip(["", *widenings], [*widenings, None]):
         files = records.where(file_name >= start if end is None else (file_name >= start) & (file_name < end))
-        cells = (
-            null_if_empty(F.get("cells", F.array_position("header", name) - 1)).alias(stored_name(name))
-            for name, first in first_file.items()
-            if end is None or first < end
-        )
-        table.insert_new(files.select(*FILE_POSITION, *cells), FILE_POSITION)
+        known = (name for name, first in first_file.items() if end is None or first < end)
+        cells = (cell_named(name).alias(stored_name(name)) for name in known)
+        table.append(files.select(*FILE_POSITION, *cells))
     return first_file
 
 
@@ -126,9 +132,9 @@ def daily_csv_to_silver(spark: SparkSession, data_dir: str, warehouse: Warehouse
     feeds = FeedFolder(spark, data_dir)
     warehouse = warehouse or Warehouse.temporary(spark)
     snapshots, rows = concurrently(
-        spark, [lambda: Snapshots(feeds), lambda: CsvIntake(warehouse).ingest(feeds["csv_lines"])]
+        spark, [lambda: Snapshots.take(feeds), lambda: CsvIntake(warehouse).ingest(feeds["csv_lines"])]
     )
-    silver = SilverTables(warehouse, snapshots, arrival=FILE_POSITION)
+    silver = SilverTables(warehouse, snapshots)
     silver.merge(rows)
     return silver.orders.read().select(
         "row_id",

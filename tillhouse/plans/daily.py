@@ -10,6 +10,7 @@ from tillhouse.plans.dimensions import Snapshots
 from tillhouse.plans.loads import LOAD, load_time, nth_load, rows_of_load
 from tillhouse.plans.silver import SILVER_COLUMNS, SilverTables
 from tillhouse.scratch import measure
+from tillhouse.session import concurrently
 from tillhouse.sources.feeds import FeedFolder
 from tillhouse.sources.warehouse import Warehouse
 
@@ -37,8 +38,10 @@ def merge_through_gate(
     too_many = F.col("invalid_rows") * 100 > F.col("total_rows") * invalid_percent_limit
     verdicts = measure(load_quality(daily_rows).withColumn("status", F.when(too_many, "held").otherwise("merged")))
     judged = lookup(silver.pending(daily_rows), verdicts.select(LOAD, "status"), [LOAD], spread_by=["line_no"])
-    silver.warehouse.table("held_loads").insert_new(judged.where("status = 'held'").drop("status"), [LOAD])
-    silver.merge(judged.where("status = 'merged'").drop("status"))
+    held, sound = (judged.where(F.col("status") == status).drop("status") for status in ("held", "merged"))
+    quarantine = silver.warehouse.table("held_loads")
+    writes = [lambda: quarantine.insert_new(held, [LOAD], key_source=verdicts.rows), lambda: silver.merge(sound)]
+    concurrently(silver.spark, writes)
     silver.record(verdicts.rows)
     return verdicts.rows
 
@@ -46,7 +49,7 @@ def merge_through_gate(
 def daily_merge(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Build silver, merge the daily loads into it by ``row_id``, inserting only new keys, and return it."""
     feeds = FeedFolder(spark, data_dir)
-    silver = SilverTables(warehouse or Warehouse.temporary(spark), Snapshots(feeds))
+    silver = SilverTables(warehouse or Warehouse.temporary(spark), Snapshots.take(feeds))
     silver.rebuild(feeds[HISTORY])
     silver.catch_up(feeds[DAILY])
     return silver.orders.read().select(*SILVER_COLUMNS)
@@ -55,7 +58,7 @@ def daily_merge(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
 def daily_rejects_append(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Append the daily files' invalid rows to the rejects, once each however often a file comes."""
     feeds = FeedFolder(spark, data_dir)
-    silver = SilverTables(warehouse or Warehouse.temporary(spark), Snapshots(feeds))
+    silver = SilverTables(warehouse or Warehouse.temporary(spark), Snapshots.take(feeds))
     silver.append_rejects(feeds[DAILY])
     return silver.rejects.read().where(F.col("feed") == DAILY).select(*SILVER_COLUMNS, "line_no", "rejection_reason")
 

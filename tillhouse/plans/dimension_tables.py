@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.ranking import latest
-from tillhouse.operators.sequences import in_short_sequence
 from tillhouse.operators.validation import require_unique
 from tillhouse.operators.versions import new_versions
 from tillhouse.plans.cleaning import standardize
@@ -26,8 +25,7 @@ def _changes(dimension: Dimension, rows: DataFrame, current: DataFrame | None) -
     if current is not None:
         stored_since = current.select(key, F.col(LOAD).alias("since"))
         sightings = sightings.join(stored_since, key, "left").where(f"since IS NULL OR {LOAD} > since")
-    versions = new_versions(sightings, current, key, [LOAD], dimension.attributes, in_short_sequence)
-    return versions.drop("before")
+    return new_versions(sightings, current, key, [LOAD], dimension.attributes, few_per_key=True).drop("before")
 
 
 def upsert_snapshot(table: Table, dimension: Dimension, rows: DataFrame) -> None:
@@ -36,7 +34,8 @@ def upsert_snapshot(table: Table, dimension: Dimension, rows: DataFrame) -> None
     stored = table.read() if table.exists() else None
     current = stored and stored.withColumns({LOAD: F.col("last_changed"), "version": F.col("updates") + 1})
     newest = F.struct(F.col(LOAD).alias("last_changed"), (F.col("version") - 1).alias("updates"), *dimension.attributes)
-    changed = _changes(dimension, rows, current).groupBy(key).agg(F.max(newest).alias("newest"), F.min(LOAD).alias(LOAD))
+    versions = _changes(dimension, rows, current)
+    changed = versions.groupBy(key).agg(F.max(newest).alias("newest"), F.min(LOAD).alias(LOAD))
     first_loaded = F.col(LOAD)
     if stored is not None:
         changed = changed.join(stored.select(key, "first_loaded"), key, "left")

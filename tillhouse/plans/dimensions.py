@@ -1,6 +1,6 @@
 """The customer, product and location dimensions, and how order lines are enriched with them."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -10,7 +10,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import latest
 from tillhouse.plans.cleaning import standardize
 from tillhouse.schemas import ARRIVAL, SOURCES
-from tillhouse.scratch import measure
+from tillhouse.scratch import Measured, measure
 from tillhouse.session import concurrently
 from tillhouse.sources.feeds import Feeds
 
@@ -46,13 +46,23 @@ LOCATIONS = Dimension.of_source("locations")
 DIMENSIONS = (CUSTOMERS, PRODUCTS, LOCATIONS)
 
 
+@dataclass(frozen=True)
 class Snapshots:
     """The current state of some dimensions, taken once so that all writes of a run see the same one."""
 
-    def __init__(self, feeds: Feeds, dimensions: Sequence[Dimension] = DIMENSIONS):
+    by_key: Mapping[str, Measured]
+
+    @classmethod
+    def take(cls, feeds: Feeds, dimensions: Sequence[Dimension] = DIMENSIONS) -> "Snapshots":
         tables = [dimension.current(feeds) for dimension in dimensions]
-        measured = concurrently(tables[0].sparkSession, (partial(measure, rows) for rows in tables)) if tables else []
-        self._by_key = {dimension.key: snapshot for dimension, snapshot in zip(dimensions, measured)}
+        measured = concurrently(tables[0].sparkSession, (partial(measure, rows) for rows in tables))
+        return cls({dimension.key: snapshot for dimension, snapshot in zip(dimensions, measured)})
+
+    def large_and_small(self) -> tuple["Snapshots", "Snapshots"]:
+        """The dimensions that take a shuffle to join, and those that are broadcast."""
+        small = {key: snapshot for key, snapshot in self.by_key.items() if snapshot.small}
+        large = {key: snapshot for key, snapshot in self.by_key.items() if key not in small}
+        return Snapshots(large), Snapshots(small)
 
     def enrich(self, lines: DataFrame, raw_rows: DataFrame | None = None) -> DataFrame:
         """Add the attributes to every line; they are null where its id is null or unknown.
@@ -60,6 +70,10 @@ class Snapshots:
         Hot ids are estimated from ``raw_rows`` if given, which spares computing ``lines`` for it.
         """
         key_source = lines if raw_rows is None else raw_rows
-        for key, snapshot in self._by_key.items():
-            lines = lookup(lines, snapshot, [key], spread_by=["row_id"], key_source=key_source)
+        identity = [name for name in ("row_id", "line_no") if name in lines.columns]
+        for key, snapshot in self.by_key.items():
+            lines = lookup(lines, snapshot, [key], spread_by=identity, key_source=key_source)
         return lines
+
+
+NO_SNAPSHOTS = Snapshots({})

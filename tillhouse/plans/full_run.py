@@ -1,6 +1,7 @@
 """One repeatable run from raw CSV files to the gold tables and the standard reports."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -16,7 +17,7 @@ from tillhouse.plans.gold import GOLD_TABLES
 from tillhouse.plans.silver import SilverTables
 from tillhouse.plans.silver_view import SilverView
 from tillhouse.reports.revenue import STANDARD_REPORTS
-from tillhouse.schemas import ARRIVAL, FILE_POSITION, LANDING, ORDER_LINE
+from tillhouse.schemas import LANDING, ORDER_LINE
 from tillhouse.session import concurrently
 from tillhouse.sources.csv_files import header_of
 from tillhouse.sources.csv_lines import read_lines
@@ -35,18 +36,18 @@ class RunResult:
     reports: dict[str, DataFrame]
 
 
-def _daily_to_bronze(
-    warehouse: Warehouse, daily_dir: str, loaded_at: datetime | None
-) -> tuple[DataFrame, tuple[str, ...]]:
-    """The daily rows, and the columns that put them in order of arrival.
+def _daily_to_bronze(warehouse: Warehouse, daily_dir: str, loaded_at: datetime | None) -> DataFrame:
+    """Bring ``bronze_daily_items`` up to date and return it.
 
     Exports of earlier loads bring their own load times. Fresh files count in order of name, and their
     malformed lines go to quarantine.
     """
     spark = warehouse.spark
     if has_files(spark, daily_dir) and set(LANDING.names) <= set(header_of(spark, daily_dir)):
-        return copy_to_bronze(warehouse, DAILY, daily_dir, ORDER_LINE), ARRIVAL
-    return CsvIntake(warehouse).ingest(read_lines(spark, daily_dir), loaded_at), FILE_POSITION
+        return copy_to_bronze(warehouse, DAILY, daily_dir, ORDER_LINE)
+    intake = CsvIntake(warehouse)
+    intake.ingest(read_lines(spark, daily_dir), loaded_at)
+    return intake.bronze.read()
 
 
 def run_all_layers(
@@ -56,29 +57,35 @@ def run_all_layers(
     schema: str,
     location: str | None = None,
     loaded_at: datetime | None = None,
+    multi_line: bool = True,
 ) -> RunResult:
     """Load bronze, build silver, merge the daily files, check the keys, and replace gold and the reports.
 
     ``raw_dir`` holds the eight sources as ``<source>.csv`` and ``daily_dir`` any number of order-line files.
     The tables go to ``schema``, which is created at ``location`` if it is missing. Running again on the same
-    files gives the same tables, apart from load times unless ``loaded_at`` fixes them.
+    files gives the same tables, apart from load times unless ``loaded_at`` fixes them. Turn ``multi_line`` off
+    if no value of a source holds a line break, so that many tasks can share one large file.
     """
     warehouse = Warehouse(spark, schema, location)
-    bronze, (daily_rows, arrival) = concurrently(
+    bronze, daily_rows = concurrently(
         spark,
-        [partial(load_sources, warehouse, raw_dir, loaded_at), partial(_daily_to_bronze, warehouse, daily_dir, loaded_at)],
+        [
+            partial(load_sources, warehouse, raw_dir, loaded_at, multi_line),
+            partial(_daily_to_bronze, warehouse, daily_dir, loaded_at),
+        ],
     )
 
-    silver = SilverTables(warehouse, Snapshots(bronze), arrival)
+    silver = SilverTables(warehouse, Snapshots.take(bronze))
     silver.rebuild(bronze[HISTORY])
     silver.catch_up(daily_rows)
     require_unique(silver.orders.read(), "row_id", silver.orders.name)
 
-    view = SilverView(silver.orders.read())
-    sources = [*(f"bronze_{name}" for name in bronze), "silver_orders", "silver_rejected_orders"]
-    actions = {name: warehouse.table(name).read().count for name in sources}
-    for name, build in {**GOLD_TABLES, **STANDARD_REPORTS}.items():
-        actions[name] = partial(warehouse.table(name).replace, build(view))
+    def publish(name: str, build: Callable[[SilverView], DataFrame]) -> int:
+        return warehouse.table(name).replace(build(SilverView(silver.orders.read())))
+
+    stored = [*(f"bronze_{name}" for name in (*bronze, DAILY)), "silver_orders", "silver_rejected_orders"]
+    actions = {name: warehouse.table(name).read().count for name in stored}
+    actions |= {name: partial(publish, name, build) for name, build in {**GOLD_TABLES, **STANDARD_REPORTS}.items()}
     row_counts = dict(zip(actions, concurrently(spark, actions.values())))
     log.info("Row counts: %s", row_counts)
 

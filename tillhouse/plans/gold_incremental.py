@@ -1,16 +1,15 @@
 """Gold tables that follow the daily loads by changing only the rows that a load touches."""
 
 from collections.abc import Callable
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_key
 from tillhouse.functions.money import to_cents
 from tillhouse.plans.cleaning import DAILY, HISTORY
 from tillhouse.plans.corrections import Corrections, find_corrections
-from tillhouse.plans.loads import LOAD, each_load
+from tillhouse.plans.loads import LOAD
 from tillhouse.plans.running_totals import RunningTotals
 from tillhouse.plans.silver_view import SilverView, history_lines, open_silver
 from tillhouse.schemas import ARRIVAL
@@ -33,6 +32,9 @@ class CustomerTotals:
     table. Both methods take order totals: rows of ``customer``, ``order_id``, ``sales`` and ``line_count``.
     """
 
+    # Inside the ``buyer`` struct, the null customer is a join key like any other.
+    _ORDER_KEY = ("order_id", "buyer")
+
     def __init__(self, warehouse: Warehouse):
         table = warehouse.table("gold_customer_metrics", partition_by="bucket")
         self.totals = RunningTotals(table, ["customer"], ["sales", "line_count", "orders"], hash_bucket("customer"))
@@ -41,28 +43,29 @@ class CustomerTotals:
     def start(self, orders: DataFrame) -> None:
         """Replace both tables from the history, given as one row per customer and order."""
         totals = orders.groupBy("customer").agg(*self._sums(), F.count("order_id").alias("orders"))
-        writes = [lambda: self.totals.start(totals), lambda: self.counted.replace(self._keyed(orders).select("order"))]
-        concurrently(orders.sparkSession, writes)
+        counted = self._keyed(orders).select(*self._ORDER_KEY)
+        concurrently(orders.sparkSession, [lambda: self.totals.start(totals), lambda: self.counted.replace(counted)])
 
     def add(self, orders: DataFrame) -> DataFrame:
-        """Add new silver lines, given as one row per load, customer and order. Returns the changed totals.
+        """Add new silver lines, given as one row per load, customer and order. Returns what each load changed.
 
         Orders are noted as counted last: if that write is lost, a rerun repeats it and leaves the totals alone.
         """
-        first_seen = self._keyed(orders).groupBy("order").agg(F.min(LOAD).alias(LOAD))
-        new_orders = materialize(self.counted.missing(first_seen, ["order"]))
-        changes = orders.unionByName(new_orders.select("order.customer", "*"), allowMissingColumns=True)
-        changed = self.totals.add(changes.groupBy("customer", LOAD).agg(*self._sums(), F.count("order").alias("orders")))
-        self.counted.append(new_orders.select("order"))
+        keyed = self._keyed(orders)
+        first_seen = keyed.groupBy(*self._ORDER_KEY).agg(F.min(LOAD).alias(LOAD))
+        new_orders = materialize(self.counted.missing(first_seen, self._ORDER_KEY, key_source=keyed))
+        entries = orders.unionByName(new_orders.select("buyer.customer", "*"), allowMissingColumns=True)
+        changes = entries.groupBy("customer", LOAD).agg(*self._sums(), F.count("buyer").alias("orders"))
+        changed = self.totals.add_each_load(materialize(changes))
+        self.counted.append(new_orders.select(*self._ORDER_KEY))
         return changed
 
     @staticmethod
     def _keyed(orders: DataFrame) -> DataFrame:
-        """As one struct, customer and order make a join key that also matches for the null customer."""
-        return orders.where("order_id IS NOT NULL").withColumn("order", F.struct("customer", "order_id"))
+        return orders.where("order_id IS NOT NULL").withColumn("buyer", F.struct("customer"))
 
     @staticmethod
-    def _sums() -> list:
+    def _sums() -> list[Column]:
         return [F.sum("sales").alias("sales"), F.sum("line_count").alias("line_count")]
 
 
@@ -75,7 +78,8 @@ class RegionMonthTotals:
     def __init__(self, warehouse: Warehouse, feeds: Feeds):
         table = warehouse.table("gold_sales_region_month", partition_by="year")
         measures = ["sales", "line_count", "retracted", "added"]
-        self.totals = RunningTotals(table, ["region", "the_month"], measures, F.substring("the_month", 1, 4).cast("int"))
+        year = F.substring("the_month", 1, 4).cast("int")
+        self.totals = RunningTotals(table, ["region", "the_month"], measures, year)
         self._feeds = feeds
 
     def start(self, history: DataFrame) -> None:
@@ -107,20 +111,17 @@ class RegionMonthTotals:
 def _follow_loads(
     totals: DataFrame, start: Callable[[DataFrame], None], add: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Start from the history's totals, which have no load time, add each daily load's and stack the changes."""
+    """Start from the history's totals, which have no load time, add the daily loads' and return the changes."""
     start(totals.where(F.isnull(LOAD)))
-    daily = totals.where(F.isnotnull(LOAD))
-    changes = [add(load) for load in each_load(daily)] or [add(daily)]
-    return reduce(DataFrame.unionByName, changes).withColumnsRenamed(
-        {"applied_through": LOAD, "added_line_count": "added_lines"}
-    )
+    changes = add(totals.where(F.isnotnull(LOAD)))
+    return changes.withColumnsRenamed({"applied_through": LOAD, "added_line_count": "added_lines"})
 
 
 def gold_daily_incremental(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Refresh daily revenue load by load, and list the dates that each load inserted or updated."""
     gold = daily_totals(warehouse or Warehouse.temporary(spark))
     totals = open_silver(spark, data_dir).by_daily_load().derive(date=F.col("order_date")).totals(LOAD, "date")
-    changes = _follow_loads(materialize(totals), gold.start, gold.add)
+    changes = _follow_loads(materialize(totals), gold.start, gold.add_each_load)
     action = F.when(F.col("is_new"), "insert").otherwise("update")
     return changes.select(LOAD, "date", action.alias("action"), "added_lines", "revenue")
 

@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.comparison import same_values
 from tillhouse.functions.money import revenue
-from tillhouse.plans.loads import LOAD
-from tillhouse.scratch import measure
+from tillhouse.plans.loads import LOAD, each_load
 from tillhouse.sources.warehouse import Table
 
 
@@ -52,9 +52,12 @@ class RunningTotals:
             *(F.expr(f"sum(change.{name}) AS added_{name}") for name in self.measures),
             *(F.expr(f"sum(change.{name}) + coalesce(max(stored.{name}), 0) AS {name}") for name in self.measures),
         )
-        changed = measure(self._laid_out(totals))
-        self.table.exchange(changed, changed.rows, self.keys)
-        return changed.rows
+        return self.table.upsert(self._laid_out(totals), self.keys)
+
+    def add_each_load(self, changes: DataFrame) -> DataFrame:
+        """Like :meth:`add`, but publish the table after every load, and return the rows that each one changed."""
+        changed = [self.add(load) for load in each_load(changes)]
+        return reduce(DataFrame.unionByName, changed) if changed else self.add(changes)
 
     def _laid_out(self, totals: DataFrame) -> DataFrame:
         return totals.select("*", revenue(), self.partition.alias(self.table.partition_by))

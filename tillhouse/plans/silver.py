@@ -11,9 +11,9 @@ from tillhouse.functions.dates import month_key
 from tillhouse.operators.joins import not_yet_stored
 from tillhouse.operators.ranking import earliest
 from tillhouse.plans.cleaning import DAILY, DATE_COLUMNS, HISTORY, INVALID, RAW_COLUMNS, clean_lines
-from tillhouse.plans.dimensions import DIMENSIONS, Snapshots
+from tillhouse.plans.dimensions import DIMENSIONS, NO_SNAPSHOTS, Snapshots
 from tillhouse.plans.loads import LOAD
-from tillhouse.plans.silver_view import LINE_KEY, first_valid_lines, history_lines, newest_copies
+from tillhouse.plans.silver_view import LINE_KEY, first_valid_lines, history_lines, history_rejects
 from tillhouse.schemas import ARRIVAL, FILE_POSITION, ORDER_LINE
 from tillhouse.scratch import materialize, measure
 from tillhouse.session import concurrently
@@ -35,6 +35,8 @@ SILVER_COLUMNS = (
 
 PREVIEW_ROWS = 5
 
+_PREVIEW_PROBE_ROWS = 1000
+
 
 class Written(NamedTuple):
     """How many rows a step wrote to each of the two tables."""
@@ -43,6 +45,11 @@ class Written(NamedTuple):
     rejects: int
 
 
+def _order_layout(lines: DataFrame) -> DataFrame:
+    lean = lines.drop("rejection_reason", *(RAW_COLUMNS[name] for name in DATE_COLUMNS))
+    return lean.withColumn("order_month", month_key("order_date"))
+
+
 class SilverTables:
     """``silver_orders``, ``silver_rejected_orders`` and the log of the daily loads applied to them.
 
@@ -50,58 +57,54 @@ class SilverTables:
     A batch of daily rows may hold one load or a backlog of many: applying them together, in arrival
     order, gives the same tables as one at a time and reads silver's keys only once.
 
-    Without ``snapshots`` the tables hold dimension ids but no attributes. ``arrival`` orders daily
-    rows, and ``reject_key`` says when two invalid daily rows are the same reject.
+    Without ``snapshots`` the tables hold dimension ids but no attributes. ``reject_key`` says when
+    two invalid daily rows are the same reject.
     """
 
     def __init__(
-        self,
-        warehouse: Warehouse,
-        snapshots: Snapshots | None = None,
-        arrival: Sequence[str] = ARRIVAL,
-        reject_key: Sequence[str] = FILE_POSITION,
+        self, warehouse: Warehouse, snapshots: Snapshots = NO_SNAPSHOTS, reject_key: Sequence[str] = FILE_POSITION
     ):
         self.spark = warehouse.spark
         self.warehouse = warehouse
         self.orders = warehouse.table("silver_orders", partition_by="order_month")
-        self.rejects = warehouse.table("silver_rejected_orders", partition_by="feed")
+        self.rejects = warehouse.table("silver_rejected_orders", partition_by="feed", gather=False)
         self.load_log = warehouse.table("silver_load_log")
         self._snapshots = snapshots
-        self._arrival = arrival
         self._reject_key = reject_key
 
     def rebuild(self, order_items: DataFrame) -> Written:
-        """Replace both tables from the history, putting every key in exactly one of them.
-
-        The full history is de-duplicated once, for ``silver_orders``. A key that did not get there has
-        an invalid newest copy, so the rejects follow from the few invalid rows and the stored keys.
-        """
+        """Replace both tables from the history, putting every key in exactly one of them, and clear the log."""
         if self.load_log.exists():
             self.load_log.replace(materialize(self.load_log.read().limit(0)))
-        kept, invalid = concurrently(
-            self.spark,
-            [
-                lambda: self.orders.replace(self.as_orders(history_lines(order_items), order_items)),
-                lambda: materialize(clean_lines(order_items, HISTORY).where(INVALID)),
-            ],
-        )
-        refused = self.orders.missing(newest_copies(invalid), LINE_KEY).unionByName(invalid.where("row_id IS NULL"))
-        written = Written(kept, self.rejects.replace(self._as_rejects(refused)))
+        large, small = self._snapshots.large_and_small()
+
+        def replace_orders() -> int:
+            lines = _order_layout(history_lines(order_items))
+            return self.orders.replace(large.enrich(lines, order_items), widen=small.enrich)
+
+        def replace_rejects() -> int:
+            return self.rejects.replace(self._as_rejects(history_rejects(order_items), order_items))
+
+        written = Written(*concurrently(self.spark, [replace_orders, replace_rejects]))
         log.info("Built silver with %d lines and %d rejects", *written)
         return written
 
+    def is_built(self) -> bool:
+        """Whether both tables are there."""
+        return self.orders.exists() and self.rejects.exists()
+
     def insert_valid(self, daily_rows: DataFrame) -> int:
         """Add the earliest valid copy of each key that silver lacks. Stored lines are never touched."""
-        new_lines = self.orders.missing(first_valid_lines(daily_rows, self._arrival), LINE_KEY)
+        new_lines = self.orders.missing(first_valid_lines(daily_rows), LINE_KEY, key_source=daily_rows)
         return self.orders.append(self.as_orders(new_lines, daily_rows))
 
     def append_rejects(self, daily_rows: DataFrame) -> int:
         """Add the invalid rows that are not on record yet."""
-        refused = earliest(clean_lines(daily_rows, DAILY).where(INVALID), self._reject_key, self._arrival)
+        refused = earliest(clean_lines(daily_rows, DAILY).where(INVALID), self._reject_key, ARRIVAL)
         if self.rejects.exists():
             on_record = self.rejects.read().where(F.col("feed") == DAILY)
-            refused = not_yet_stored(measure(refused), on_record, self._reject_key)
-        return self.rejects.append(self._as_rejects(refused))
+            refused = not_yet_stored(refused, on_record, self._reject_key, key_source=daily_rows)
+        return self.rejects.append(self._as_rejects(refused, daily_rows))
 
     def merge(self, daily_rows: DataFrame) -> Written:
         """Apply a batch of daily rows to both tables."""
@@ -130,15 +133,11 @@ class SilverTables:
         self.load_log.insert_new(loads.select(LOAD, "status").distinct(), [LOAD, "status"])
 
     def as_orders(self, lines: DataFrame, raw_rows: DataFrame | None = None) -> DataFrame:
-        """Valid cleaned lines in the layout of ``silver_orders``."""
-        lean = lines.drop("rejection_reason", *(RAW_COLUMNS[name] for name in DATE_COLUMNS))
-        return self._enriched(lean, raw_rows).withColumn("order_month", month_key("order_date"))
-
-    def _as_rejects(self, lines: DataFrame) -> DataFrame:
-        return self._enriched(lines, None).withColumn("resolved", F.lit(False))
+        """Valid cleaned lines, enriched and in the layout of ``silver_orders``."""
+        return self._snapshots.enrich(_order_layout(lines), raw_rows)
 
-    def _enriched(self, lines: DataFrame, raw_rows: DataFrame | None) -> DataFrame:
-        return self._snapshots.enrich(lines, raw_rows) if self._snapshots else lines
+    def _as_rejects(self, lines: DataFrame, raw_rows: DataFrame) -> DataFrame:
+        return self._snapshots.enrich(lines, raw_rows).withColumn("resolved", F.lit(False))
 
     def _without_logged(self, daily_rows: DataFrame, condition: str) -> DataFrame:
         if not self.load_log.exists():
@@ -149,7 +148,7 @@ class SilverTables:
 
 def _built_silver(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> SilverTables:
     feeds = FeedFolder(spark, data_dir)
-    silver = SilverTables(warehouse or Warehouse.temporary(spark), Snapshots(feeds))
+    silver = SilverTables(warehouse or Warehouse.temporary(spark), Snapshots.take(feeds))
     silver.rebuild(feeds[HISTORY])
     return silver
 
@@ -167,9 +166,19 @@ def silver_rejected_build(spark: SparkSession, data_dir: str, warehouse: Warehou
 def silver_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the five silver lines with the smallest keys in full, as a repeatable check of a build.
 
-    The keys are found from a few narrow columns. Only their own rows are then read in full.
+    They are nearly always among the lowest keys of the history, which a scan of one column finds. Only if
+    too few of those are valid is the whole history de-duplicated.
     """
     feeds = FeedFolder(spark, data_dir)
-    smallest = history_lines(feeds[HISTORY]).select("row_id").orderBy("row_id").take(PREVIEW_ROWS)
-    copies = feeds[HISTORY].where(F.col("row_id").isin([row.row_id for row in smallest]))
-    return Snapshots(feeds).enrich(history_lines(copies)).select(*SILVER_COLUMNS).orderBy("row_id").limit(PREVIEW_ROWS)
+    history = feeds[HISTORY]
+
+    def first_lines(rows: DataFrame) -> DataFrame:
+        return history_lines(rows).orderBy("row_id").limit(PREVIEW_ROWS)
+
+    def preview_lines() -> DataFrame:
+        lowest_keys = history.select("row_id").dropna().orderBy("row_id").limit(_PREVIEW_PROBE_ROWS)
+        found = measure(first_lines(history.where(F.col("row_id") <= lowest_keys.agg(F.max("row_id")).first()[0])))
+        return found.rows if found.count == PREVIEW_ROWS else materialize(first_lines(history))
+
+    snapshots, lines = concurrently(spark, [lambda: Snapshots.take(feeds), preview_lines])
+    return snapshots.enrich(lines).select(*SILVER_COLUMNS).orderBy("row_id").limit(PREVIEW_ROWS)

@@ -11,12 +11,14 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import measure_keys, narrowed_to
 from tillhouse.operators.ranking import earliest, latest
-from tillhouse.plans.cleaning import DAILY, HISTORY, VALID, clean_lines
+from tillhouse.plans.cleaning import DAILY, HISTORY, INVALID, VALID, clean_lines
 from tillhouse.plans.dimensions import DIMENSIONS, Dimension, Snapshots
 from tillhouse.schemas import ARRIVAL
 from tillhouse.scratch import materialize
 from tillhouse.sources.feeds import FeedFolder, Feeds
+from tillhouse.sources.folders import exists
 
 LINE_KEY = ("row_id",)
 
@@ -31,9 +33,21 @@ def history_lines(order_items: DataFrame) -> DataFrame:
     return newest_copies(clean_lines(order_items, HISTORY)).where(VALID)
 
 
-def first_valid_lines(daily_rows: DataFrame, arrival: Sequence[str] = ARRIVAL) -> DataFrame:
+def history_rejects(order_items: DataFrame) -> DataFrame:
+    """The lines that the history puts among the rejects: invalid newest copies, and every row without a key.
+
+    Only the few invalid rows travel in full. Whether a newer copy exists is told by keys and arrival alone.
+    """
+    invalid = materialize(clean_lines(order_items, HISTORY).where(INVALID))
+    rivals = narrowed_to(order_items.select("row_id", *ARRIVAL), measure_keys(invalid, LINE_KEY))
+    last_arrivals = newest_copies(rivals).select("row_id", F.struct(*ARRIVAL).alias("last_arrival"))
+    final = newest_copies(invalid).join(last_arrivals, "row_id").where(F.struct(*ARRIVAL) >= F.col("last_arrival"))
+    return final.drop("last_arrival").unionByName(invalid.where("row_id IS NULL"))
+
+
+def first_valid_lines(daily_rows: DataFrame) -> DataFrame:
     """The line that daily rows offer to silver for each of their keys."""
-    return earliest(clean_lines(daily_rows, DAILY).where(VALID), LINE_KEY, arrival)
+    return earliest(clean_lines(daily_rows, DAILY).where(VALID), LINE_KEY, ARRIVAL)
 
 
 def merged_lines(order_items: DataFrame, daily_items: DataFrame) -> DataFrame:
@@ -112,9 +126,10 @@ class SilverView:
         if not dimensions:
             return self.lines
         raw_rows = self.feeds[HISTORY].unionByName(self.feeds[DAILY])
-        return Snapshots(self.feeds, dimensions).enrich(self.lines, raw_rows)
+        return Snapshots.take(self.feeds, dimensions).enrich(self.lines, raw_rows)
 
 
 def open_silver(spark: SparkSession, data_dir: str) -> SilverView:
-    """Silver as it follows from the feeds in ``data_dir``."""
-    return SilverView.of_feeds(FeedFolder(spark, data_dir))
+    """The ``silver_orders`` table stored in ``data_dir``, or without one, silver as it follows from the feeds there."""
+    feeds, stored = FeedFolder(spark, data_dir), f"{data_dir}/silver_orders"
+    return SilverView(spark.read.parquet(stored), feeds) if exists(spark, stored) else SilverView.of_feeds(feeds)

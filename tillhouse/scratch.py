@@ -3,14 +3,18 @@
 import tempfile
 import threading
 import uuid
-from dataclasses import dataclass
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from dataclasses import dataclass, replace
 from pathlib import Path
+from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from tillhouse.sources.folders import create_temporary_folder
+from tillhouse.sources.folders import folder_until_exit, temporary_folder
 
 BROADCAST_LIMIT_SETTING = "spark.tillhouse.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
@@ -20,6 +24,7 @@ _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 _run_folders: dict[str, str] = {}
 _run_folders_lock = threading.Lock()
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,13 +37,28 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
 
 
-def new_scratch_path(spark: SparkSession) -> str:
-    """An unused path inside this application's own scratch folder, which is removed when it exits."""
+def _run_folder(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId
     with _run_folders_lock:
         if application not in _run_folders:
-            _run_folders[application] = create_temporary_folder(spark, shared_folder(spark))
-    return f"{_run_folders[application]}/{uuid.uuid4().hex}"
+            _run_folders[application] = folder_until_exit(spark, shared_folder(spark))
+        return _run_folders[application]
+
+
+def new_scratch_path(spark: SparkSession) -> str:
+    """An unused path that lasts until the enclosing :func:`scratch_scope` ends, or else the application."""
+    return f"{_scope_folder.get() or _run_folder(spark)}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the intermediate results of a block when it ends, so that an endless stream does not pile them up."""
+    with temporary_folder(spark, _run_folder(spark)) as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -56,13 +76,15 @@ class Measured:
     rows: DataFrame
     count: int
     column_bytes: dict[str, int]
+    observed: dict[str, Any]
 
     def select(self, *columns: str) -> "Measured":
-        return Measured(self.rows.select(*columns), self.count, {name: self.column_bytes[name] for name in columns})
+        column_bytes = {name: self.column_bytes[name] for name in columns}
+        return replace(self, rows=self.rows.select(*columns), column_bytes=column_bytes)
 
     def rename(self, **new_names: str) -> "Measured":
         column_bytes = {new_names.get(name, name): size for name, size in self.column_bytes.items()}
-        return Measured(self.rows.toDF(*column_bytes), self.count, column_bytes)
+        return replace(self, rows=self.rows.toDF(*column_bytes), column_bytes=column_bytes)
 
     @property
     def size_bytes(self) -> int:
@@ -79,16 +101,20 @@ class Measured:
         return F.broadcast(self.rows) if self.small else self.rows
 
 
-def measure(rows: DataFrame) -> Measured:
-    """Materialize ``rows`` and count their rows and bytes in the same pass."""
+def measure(rows: DataFrame, **aggregates: Column) -> Measured:
+    """Materialize ``rows`` and count their rows and bytes in the same pass.
+
+    Further ``aggregates`` of a small result, such as a maximum, ride along and come back as ``observed``.
+    """
     lengths = {
-        f"bytes of {field.name}": F.sum(F.octet_length(rows[field.name].cast("string")))
+        f"bytes of {field.name}": F.expr(f"sum(octet_length(string(`{field.name}`)))")
         for field in rows.schema
         if isinstance(field.dataType, _VARIABLE_WIDTH)
     }
-    metrics = [metric.alias(name) for name, metric in {"rows": F.count("*"), **lengths}.items()]
+    metrics = {"all rows": F.count("*"), **lengths, **aggregates}
     observation = Observation()
-    stored = materialize(rows.observe(observation, *metrics))
+    stored = materialize(rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())))
     seen = observation.get
-    column_bytes = {name: _WORD_BYTES * seen["rows"] + (seen.get(f"bytes of {name}") or 0) for name in rows.columns}
-    return Measured(stored, seen["rows"], column_bytes)
+    count = seen["all rows"]
+    column_bytes = {name: _WORD_BYTES * count + (seen.get(f"bytes of {name}") or 0) for name in rows.columns}
+    return Measured(stored, count, column_bytes, {name: seen[name] for name in aggregates})

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tillhouse.functions.csv_cells import null_if_empty, split_cells, typed_cell
+from tillhouse.operators.columns import with_columns_once
 from tillhouse.operators.joins import lookup
 from tillhouse.scratch import Measured, materialize, measure
 
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-
 
 def with_file_blocks(text: DataFrame) -> DataFrame:
     """The rows of Spark's text source, batch or streaming, with the file and block they come from."""
@@ -49,8 +48,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def file_headers(lines: DataFrame) -> Measured:
     """One row per file: ``header_text``, its first line, and ``header``, that line's cells if it is well quoted."""
     first = lines.groupBy("source_file_name").agg(F.min_by("line_text", "line_no").alias("header_text"))
-    names = split_cells(F.regexp_replace("header_text", rf"\A{_BYTE_ORDER_MARK}", ""))
-    return measure(first.withColumn("header", names))
+    return measure(first.withColumn("header", split_cells(F.col("header_text"))))
 
 
 def data_lines(lines: DataFrame, headers: Measured) -> DataFrame:
@@ -61,26 +59,27 @@ def data_lines(lines: DataFrame, headers: Measured) -> DataFrame:
 
 def split_lines(lines: DataFrame, headers: Measured) -> DataFrame:
     """The data lines with their ``cells``; null where quoting is broken or the cell count is not the header's."""
-    split = data_lines(lines, headers).withColumn("cells", split_cells(F.col("line_text")))
+    split = with_columns_once(data_lines(lines, headers), {"cells": split_cells(F.col("line_text"))})
     return split.withColumn("cells", F.expr("if(array_size(cells) = array_size(header), cells, NULL)"))
 
 
+def cell_named(name: str) -> Column:
+    """The cell of a split line that its header first gives this exact name; null if it is empty or absent."""
+    return null_if_empty(F.get("cells", F.array_position("header", name) - 1))
+
+
 def parse_lines(lines: DataFrame, headers: Measured, declared: StructType) -> DataFrame:
-    """Every data line with a ``malformed`` flag and the declared columns, which are null if it is set.
+    """Every data line with a ``malformed`` flag and the declared columns, which mean nothing if it is set.
 
-    A line is malformed if it cannot be split under its header or a cell does not fit its column's
-    type. Names match exactly and in any order; of a repeated name the first counts.
+    A line is malformed if it cannot be split under its header or a cell does not fit its column's type.
     """
-    texts = {name: null_if_empty(F.get("cells", F.array_position("header", name) - 1)) for name in declared.names}
-    numbers = [field for field in declared if not isinstance(field.dataType, StringType)]
-    typed = split_lines(lines, headers).withColumns(texts)
-    typed = typed.withColumns(
-        {
-            **{field.name: typed_cell(F.col(field.name), field.dataType) for field in numbers},
-            **{f"{field.name}_text": F.col(field.name) for field in numbers},
-        }
+    texts = {f"_text_{name}": cell_named(name) for name in declared.names}
+    values = {field.name: typed_cell(F.col(f"_text_{field.name}"), field.dataType) for field in declared}
+    unfit = (
+        f"(`{field.name}` IS NULL AND `_text_{field.name}` IS NOT NULL)"
+        for field in declared
+        if not isinstance(field.dataType, StringType)
     )
-    unfit = [f"(`{field.name}` IS NULL AND `{field.name}_text` IS NOT NULL)" for field in numbers]
+    typed = split_lines(lines, headers).withColumns(texts).withColumns(values)
     flagged = typed.withColumn("malformed", F.expr(" OR ".join(["cells IS NULL", *unfit])))
-    values = (f"if(malformed, NULL, `{name}`) AS `{name}`" for name in declared.names)
-    return flagged.selectExpr("source_file_name", "line_no", "malformed", *values, "line_text")
+    return flagged.drop("header_text", "header", "cells", *texts)

@@ -5,20 +5,25 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.schemas import FEEDS
+from tillhouse.sources.folders import exists
 
 # Feeds by name. A plain dict of DataFrames serves as well as a FeedFolder.
 Feeds = Mapping[str, DataFrame]
 
 
 class FeedFolder(Feeds):
-    """The feeds stored as ``<folder>/<feed>.parquet``, each opened when it is asked for."""
+    """The feeds in a folder, each opened when it is asked for.
+
+    The folder holds one ``<feed>.parquet`` per feed, or is the location of a warehouse with bronze tables.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
+        self._naming = "bronze_{}" if exists(spark, f"{folder}/bronze_order_items") else "{}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._spark.read.schema(FEEDS[name]).parquet(f"{self._folder}/{name}.parquet")
+        return self._spark.read.schema(FEEDS[name]).parquet(f"{self._folder}/{self._naming.format(name)}")
 
     def __iter__(self) -> Iterator[str]:
         return iter(FEEDS)

@@ -1,6 +1,8 @@
 """The few folder operations that the DataFrame API lacks, on any file system Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -11,13 +13,32 @@ def _resolve(spark: SparkSession, folder: str):
     return path.getFileSystem(context._jsc.hadoopConfiguration()), path
 
 
-def create_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a uniquely named folder under ``parent``. That new folder alone is removed on exit."""
-    folder = f"{parent}/tillhouse-{uuid.uuid4().hex}"
-    file_system, path = _resolve(spark, folder)
+def _create_unique(spark: SparkSession, parent: str):
+    file_system, path = _resolve(spark, f"{parent}/tillhouse-{uuid.uuid4().hex}")
     file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
-    return file_system.makeQualified(path).toString()
+    return file_system, file_system.makeQualified(path)
+
+
+def folder_until_exit(spark: SparkSession, parent: str) -> str:
+    """Create a uniquely named folder under ``parent``. That new folder alone is removed when Spark exits."""
+    file_system, created = _create_unique(spark, parent)
+    file_system.deleteOnExit(created)
+    return created.toString()
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a uniquely named folder under ``parent``. That new folder alone is removed when the block ends."""
+    file_system, created = _create_unique(spark, parent)
+    try:
+        yield created.toString()
+    finally:
+        file_system.delete(created, True)
+
+
+def exists(spark: SparkSession, folder: str) -> bool:
+    file_system, path = _resolve(spark, folder)
+    return file_system.exists(path)
 
 
 def subfolders(spark: SparkSession, folder: str) -> list[str]:

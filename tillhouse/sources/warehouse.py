@@ -5,7 +5,7 @@ rewrites the partitions it touches. A table takes one writer at a time.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -34,11 +34,16 @@ def _row_count() -> Column:
 
 @dataclass(frozen=True)
 class Table:
-    """A catalog table, which need not exist yet. Its partition column has few values and no nulls."""
+    """A catalog table, which need not exist yet. Its partition column has few values and no nulls.
+
+    Writes ``gather`` each partition's rows first, so that files come out large and evenly sized. A table
+    of just two or three partitions can do without that shuffle.
+    """
 
     spark: SparkSession
     name: str
     partition_by: str | None = None
+    gather: bool = True
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
@@ -46,10 +51,14 @@ class Table:
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
-    def replace(self, rows: DataFrame) -> int:
-        """Create the table, or replace its rows and its columns. Returns the number of rows written."""
+    def replace(self, rows: DataFrame, widen: Callable[[DataFrame], DataFrame] | None = None) -> int:
+        """Create the table, or replace its rows and its columns. Returns the number of rows written.
+
+        ``widen`` adds columns after the rows were gathered, which keeps those columns out of the shuffle.
+        """
+        rows = widen(self._gathered(rows)) if widen else self._gathered(rows)
         written = Observation()
-        writer = self._sized_for_files(rows).observe(written, _row_count()).write.format("parquet").mode("overwrite")
+        writer = rows.observe(written, _row_count()).write.format("parquet").mode("overwrite")
         if self.partition_by:
             writer = writer.partitionBy(self.partition_by)
         if self.exists() and self.spark.catalog.getTable(self.name).tableType == "EXTERNAL":
@@ -67,70 +76,78 @@ class Table:
         if added.fields:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({added.toDDL()})")
         written = Observation()
-        self._sized_for_files(self._conformed(rows)).observe(written, _row_count()).write.insertInto(self.name)
+        self._gathered(self._conformed(rows)).observe(written, _row_count()).write.insertInto(self.name)
         self.spark.catalog.refreshTable(self.name)
         return written.get["rows"]
 
-    def missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows whose key the table does not hold yet."""
-        return not_yet_stored(measure(rows), self.read(), keys) if self.exists() else rows
+    def missing(self, rows: DataFrame, keys: Sequence[str], key_source: DataFrame | None = None) -> DataFrame:
+        """The rows whose key the table does not hold yet. ``key_source`` is a cheaper frame with all their keys."""
+        return not_yet_stored(rows, self.read(), keys, key_source) if self.exists() else rows
 
-    def insert_new(self, rows: DataFrame, keys: Sequence[str]) -> int:
+    def insert_new(self, rows: DataFrame, keys: Sequence[str], key_source: DataFrame | None = None) -> int:
         """Insert-only merge: append the rows whose key is new. Doing it again changes nothing."""
-        return self.append(self.missing(rows, keys))
+        return self.append(self.missing(rows, keys, key_source))
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert or replace rows by key, in a table where a key always falls in the same partition."""
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Insert or replace rows by key and return them. A key must always fall in the same partition."""
         if not self.exists():
             self.replace(rows)
-            return
-        batch = measure(rows)
-        self.exchange(batch, batch.rows, keys)
+            return rows
+        staged = self.stage(rows)
+        self.exchange(staged, staged, keys)
+        return staged.rows
 
-    def exchange(self, outgoing: Measured, incoming: DataFrame, keys: Sequence[str]) -> None:
+    def stage(self, rows: DataFrame) -> Measured:
+        """Fix rows for an :meth:`exchange`, noting the partitions in which they fall."""
+        return measure(rows, partitions=F.collect_set(self._partition_text()))
+
+    def exchange(self, outgoing: Measured, incoming: Measured, keys: Sequence[str]) -> None:
         """Take out the keys of ``outgoing`` and put in ``incoming``, rewriting only the partitions they name."""
-        filled = self._partitions_of(incoming)
-        drained = set() if outgoing.rows is incoming else self._partitions_of(outgoing.rows) - filled
-        if not filled and not drained:
-            return
+        filled = set(incoming.observed["partitions"])
+        drained = set(outgoing.observed["partitions"]) - filled
         unwanted = outgoing.select(*keys).broadcast_if_small()
-        partition = F.col(self.partition_by)
-        kept = without_keys(self.read().where(partition.isin(*filled, *drained)), unwanted, keys)
-        emptied = drained - self._partitions_of(kept.where(partition.isin(*drained))) if drained else set()
-        self.overwrite_partitions(self._sized_for_files(kept.unionByName(self._conformed(incoming))))
-        for value in emptied:
+
+        def kept_in(partitions: set[str]) -> DataFrame:
+            return without_keys(self.read().where(self._partition_text().isin(partitions)), unwanted, keys)
+
+        if drained:
+            filled.update(kept_in(drained).select(F.collect_set(self._partition_text())).first()[0])
+        if filled:
+            rewritten = kept_in(filled).unionByName(self._conformed(incoming.rows))
+            self.overwrite_partitions(self._gathered(rewritten), filled)
+        for emptied in drained - filled:
             self.spark.sql(
-                f"INSERT OVERWRITE {self.name} PARTITION ({self.partition_by} = {_sql_text(value)}) "
-                "SELECT * FROM {nothing}",
+                f"INSERT OVERWRITE {self.name} {self._partition_clause(emptied)} SELECT * FROM {{nothing}}",
                 nothing=self._conformed(self.spark.range(0).select()).drop(self.partition_by),
             )
 
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions in which ``rows`` fall. Their old files stay until the job commits."""
+    def overwrite_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
+        """Replace the ``partitions`` in which ``rows`` fall. Their old files stay until the job commits."""
+        self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(map(self._partition_clause, partitions))}")
         writer = self._conformed(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(self.partition_by).parquet(self._location())
-        self.spark.catalog.recoverPartitions(self.name)
+        self.spark.catalog.refreshTable(self.name)
 
     def _location(self) -> str:
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
         return {row.col_name: row.data_type for row in details}["Location"]
 
-    def _partitions_of(self, rows: DataFrame) -> set:
-        return set(rows.select(F.collect_set(self.partition_by)).first()[0])
+    def _partition_text(self) -> Column:
+        return F.col(self.partition_by).cast("string")
+
+    def _partition_clause(self, value: str) -> str:
+        return f"PARTITION ({self.partition_by} = {_sql_text(value)})"
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the table's columns, in its order and types; null where they lack one."""
-        present = set(rows.columns)
+        values = {name: f"`{name}`" for name in rows.columns}
         return rows.selectExpr(
-            *(
-                f"CAST({f'`{name}`' if name in present else 'NULL'} AS {data_type}) AS `{name}`"
-                for name, data_type in self.read().dtypes
-            )
+            *(f"CAST({values.get(name, 'NULL')} AS {data_type}) AS `{name}`" for name, data_type in self.read().dtypes)
         )
 
-    def _sized_for_files(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition's rows, splitting large partitions, so that files come out evenly sized."""
-        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Unlike a repartition, a rebalance splits a large partition among many tasks."""
+        return rows.hint("rebalance", self.partition_by) if self.partition_by and self.gather else rows
 
 
 class Warehouse:
@@ -151,8 +168,8 @@ class Warehouse:
     def location(self) -> str:
         return self.spark.catalog.getDatabase(self.schema).locationUri
 
-    def table(self, name: str, partition_by: str | None = None) -> Table:
-        return Table(self.spark, f"{self.schema}.{name}", partition_by)
+    def table(self, name: str, partition_by: str | None = None, gather: bool = True) -> Table:
+        return Table(self.spark, f"{self.schema}.{name}", partition_by, gather)
 
     def use(self) -> None:
         """Make this the session's current schema, so that SQL can name its tables without a prefix."""

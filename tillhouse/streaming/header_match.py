@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.loads import LOAD
 from tillhouse.schemas import ARRIVAL
-from tillhouse.scratch import materialize, measure
+from tillhouse.scratch import measure
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import start
 
@@ -56,11 +56,12 @@ class HeaderMatcher:
 
     def add(self, arrivals: DataFrame) -> None:
         """Take in lines and headers, told apart by ``is_header``, in any order and any number of times."""
-        arrivals = materialize(arrivals.distinct().withColumn("load_date", F.to_date(LOAD)))
-        first, last = arrivals.select(F.min("load_date"), F.max("load_date")).first()
-        self.headers.insert_new(arrivals.where("is_header").drop("is_header", "row_id"), ARRIVAL)
+        dated = arrivals.distinct().withColumn("load_date", F.to_date(LOAD))
+        batch = measure(dated, first=F.min("load_date"), last=F.max("load_date"))
+        first, last = batch.observed["first"], batch.observed["last"]
+        self.headers.insert_new(batch.rows.where("is_header").drop("is_header", "row_id"), ARRIVAL)
 
-        lines = arrivals.where("NOT is_header").drop("is_header")
+        lines = batch.rows.where("NOT is_header").drop("is_header")
         if self.matches.exists():
             within_reach = self.matches.read().where(_days_around(first, last, MATCH_WITHIN))
             lines = lines.unionByName(within_reach.select(*lines.columns)).distinct()
@@ -68,7 +69,9 @@ class HeaderMatcher:
         self.matches.upsert(match_headers(lines, headers), ARRIVAL)
 
 
-def start_header_match(lines: DataFrame, headers: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def start_header_match(
+    lines: DataFrame, headers: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Keep ``order_header_matches`` current from both feeds, whichever of them runs ahead."""
     arrivals = lines.selectExpr(*ARRIVAL, "order_id", "row_id", "false AS is_header").union(
         headers.selectExpr(*ARRIVAL, "order_id", "NULL", "true")

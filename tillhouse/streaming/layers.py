@@ -31,7 +31,7 @@ def start_daily_merge(daily: DataFrame, feeds: Feeds, warehouse: Warehouse, ever
 
     Lines are enriched from the dimensions as they are when the query starts.
     """
-    silver = SilverTables(warehouse, Snapshots(feeds))
-    if not silver.rejects.exists():
+    silver = SilverTables(warehouse, Snapshots.take(feeds))
+    if not silver.is_built():
         silver.rebuild(feeds[HISTORY])
     return start(daily, lambda rows, _batch_id: silver.merge(rows), warehouse, "daily_merge", every)

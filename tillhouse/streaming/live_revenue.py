@@ -37,7 +37,7 @@ class LiveTotals:
             self.totals.start(SilverView(self.ledger.read(), self._feeds).totals(*self.totals.keys))
 
     def add(self, daily_rows: DataFrame, batch_id: int) -> None:
-        self.ledger.insert_new(self._entries(first_valid_lines(daily_rows), batch_id), LINE_KEY)
+        self.ledger.insert_new(self._entries(first_valid_lines(daily_rows), batch_id), LINE_KEY, key_source=daily_rows)
         brought = SilverView(self.ledger.read().where(F.col("batch_id") == batch_id), self._feeds)
         self.totals.add(brought.totals(*self.totals.keys, "batch_id"))
 
@@ -47,14 +47,18 @@ class LiveTotals:
         return entries.withColumn("batch_id", F.lit(batch_id).cast("long"))
 
 
-def start_daily_revenue(daily: DataFrame, feeds: Feeds, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def start_daily_revenue(
+    daily: DataFrame, feeds: Feeds, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Keep ``gold_sales_daily_live`` equal to a full rebuild over the history and the loads that have arrived."""
     live = LiveTotals(warehouse, feeds, "gold_sales_daily_live", ["date"], F.year("date"))
     live.start_from(history_lines(feeds[HISTORY]))
     return start(daily, live.add, warehouse, "daily_revenue", every)
 
 
-def start_product_board(daily: DataFrame, feeds: Feeds, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def start_product_board(
+    daily: DataFrame, feeds: Feeds, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Keep ``gold_product_board``: each region's three best-selling product names in the daily feed alone."""
     keys = ["region", "product_name"]
     live = LiveTotals(warehouse, feeds, "gold_product_sales_live", keys, hash_bucket(*keys))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.schemas import FEEDS
+from tillhouse.scratch import scratch_scope
 from tillhouse.sources.csv_lines import with_file_blocks
 from tillhouse.sources.warehouse import Warehouse
 
@@ -37,11 +38,16 @@ def start(
 
     The query takes in what has landed and then ends, unless ``every`` gives an interval such as "1 minute".
     """
+
+    def write_and_tidy(rows: DataFrame, batch_id: int) -> None:
+        with scratch_scope(warehouse.spark):
+            write_batch(rows, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.location}/_progress/{name}")
-        .foreachBatch(write_batch)
+        .foreachBatch(write_and_tidy)
         .trigger(**trigger)
         .start()
     )
