@@ -2,8 +2,10 @@
 
 import csv
 import io
+import re
 from datetime import date
 from decimal import Decimal
+from itertools import combinations, product
 
 import pyarrow as pa
 import pytest
@@ -41,6 +43,26 @@ def test_strict_date_is_null_for_anything_else(spark, ansi):
     assert set(evaluate(session, strict_date("text"), texts)) == {None}
 
 
+@pytest.mark.parametrize("pattern", ["dd-MM-yyyy", "yyyy-MM-dd", "dd/MM/yyyy"])
+def test_strict_date_agrees_with_a_plain_parser_when_any_two_characters_are_replaced(spark, pattern):
+    shape = re.sub("yyyy|MM|dd", lambda field: f"(?P<{field[0]}>[0-9]{{{len(field[0])}}})", pattern)
+
+    def parsed(text):
+        fields = re.fullmatch(shape, text)
+        try:
+            return fields and date(*map(int, fields.group("yyyy", "MM", "dd")))
+        except ValueError:
+            return None
+
+    sound = pattern.replace("yyyy", "2004").replace("MM", "02").replace("dd", "21")
+    texts = [
+        sound[:first] + one + sound[first + 1 : second] + other + sound[second + 1 :]
+        for first, second in combinations(range(len(sound)), 2)
+        for one, other in product(["", "11", *"039 -+/T:\t\0\x7fé٣"], repeat=2)
+    ]
+    assert evaluate(spark, strict_date("text", pattern), texts) == [parsed(text) for text in texts]
+
+
 def test_strict_date_takes_other_patterns(spark):
     assert evaluate(spark, strict_date("text", "yyyy.MM.dd"), ["2024.01.15", "2024-01-15"]) == [date(2024, 1, 15), None]
 

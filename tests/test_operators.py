@@ -74,8 +74,8 @@ def test_lookup_refuses_joins_that_salting_would_change(spark):
 
 
 def test_only_unknown_keys_are_not_yet_stored(either_session):
-    batch = measure(either_session.range(95, 105))
-    assert sorted(row.id for row in not_yet_stored(batch, either_session.range(100), ["id"]).collect()) == [*range(100, 105)]
+    new = not_yet_stored(either_session.range(95, 105), either_session.range(100), ["id"])
+    assert sorted(row.id for row in new.collect()) == [*range(100, 105)]
 
 
 @pytest.mark.parametrize("keys", [[], ["key"]])

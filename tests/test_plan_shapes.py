@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup, not_yet_stored
+from tillhouse.plans.dimensions import Snapshots
 from tillhouse.plans.gold import revenue_by
-from tillhouse.plans.silver import silver_orders_build
+from tillhouse.plans.silver import SilverTables
 from tillhouse.plans.silver_view import SilverView, open_silver
 from tillhouse.reports.revenue import best_product_per_region, top_five_products, top_region
 from tillhouse.scratch import BROADCAST_LIMIT_SETTING, measure
+from tillhouse.sources.feeds import FeedFolder
 
 
 @pytest.fixture
@@ -42,7 +44,8 @@ def test_top_lists_need_no_full_sort(spark, sample_dir, plan_of, job):
 
 
 def test_reports_over_stored_silver_join_nothing_and_prune_months(spark, warehouse, odd_dir, plan_of):
-    silver_orders_build(spark, odd_dir, warehouse)
+    feeds = FeedFolder(spark, odd_dir)
+    SilverTables(warehouse, Snapshots.take(feeds), by_month=True).rebuild(feeds["order_items"])
     january = warehouse.table("silver_orders").read().where("order_month = '2023-01'")
     plan = plan_of(best_product_per_region(SilverView(january)))
     assert "Join" not in plan
@@ -51,7 +54,7 @@ def test_reports_over_stored_silver_join_nothing_and_prune_months(spark, warehou
 
 def test_a_small_batch_is_merged_without_shuffling_the_stored_keys(spark, plan_of):
     stored = spark.range(10**12)
-    plan = plan_of(not_yet_stored(measure(spark.range(3)), stored, ["id"]))
+    plan = plan_of(not_yet_stored(spark.range(3), stored, ["id"]))
     assert re.findall(r"(\w+Join) .* (Left\w+)", plan) == [("BroadcastHashJoin", "LeftAnti"), ("BroadcastHashJoin", "LeftSemi")]
 
 

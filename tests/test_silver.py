@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tests.comparison import assert_same_rows
 from tests.feeds import frame, landed, line, load_at, write_feeds
 from tillhouse.operators.validation import Rule
-from tillhouse.plans.backfill import backfill, dated_snapshots, late_dimension_backfill
+from tillhouse.plans.backfill import backfill, dated_snapshots, late_dimension_backfill, orders_as_loaded
 from tillhouse.plans.cleaning import DAILY, HISTORY, LINE_RULES, clean_lines
 from tillhouse.plans.compaction import compact_appended_months
 from tillhouse.plans.corrections import apply_corrections, replay_rejects, superseded_lines, withdraw_load
@@ -27,6 +27,16 @@ def silver(warehouse):
     return SilverTables(warehouse)
 
 
+@pytest.fixture
+def silver_by_month(warehouse):
+    return SilverTables(warehouse, by_month=True)
+
+
+@pytest.fixture(params=["silver", "silver_by_month"])
+def either_silver(request):
+    return request.getfixturevalue(request.param)
+
+
 def sales_by_key(table):
     return sorted((row.row_id, int(row.sales)) for row in table.read().collect())
 
@@ -106,7 +116,7 @@ def test_repeated_or_missing_dimension_ids_neither_add_nor_drop_lines(either_ses
     ]
     lines = [line(1), line(2, customer_id="c1"), line(3, customer_id=None)]
     feeds = FeedFolder(either_session, write_feeds(tmp_path, order_items=lines, customers=customers))
-    enriched = Snapshots(feeds).enrich(feeds[HISTORY]).select("row_id", "customer_name", "segment")
+    enriched = Snapshots.take(feeds).enrich(feeds[HISTORY]).select("row_id", "customer_name", "segment")
     assert_same_rows(enriched.collect(), [(1, " New ", "Home Office"), (2, None, None), (3, None, None)])
 
 
@@ -153,17 +163,21 @@ def test_the_gate_holds_a_bad_load_whole_and_lets_its_keys_come_later(spark, sil
     assert sales_by_key(silver.rejects) == [(0, 10)]
 
 
-def test_a_correction_can_move_a_line_and_an_older_one_cannot_undo_it(spark, silver):
+def test_a_correction_can_move_a_line_and_an_older_one_cannot_undo_it(spark, either_silver):
+    silver = either_silver
     silver.rebuild(frame(spark, [line(1, sales=1), line(2, sales=2, order_date="01-02-2024")]))
     older, newer = line(1, 1, sales=3), line(1, 2, sales=4, order_date="01-03-2024")
     for batch in ([newer, line(2, 2, sales=-1)], [older, newer]):
         apply_corrections(silver, frame(spark, batch))
-    assert_same_rows(silver.orders.read().select("order_month", "sales").collect(), [("2024-02", 2), ("2024-03", 4)])
+    expected = {"order_month": [("2024-02", 2), ("2024-03", 4)], "feed": [(HISTORY, 2), (DAILY, 4)]}
+    partition = silver.orders.partition_by
+    assert_same_rows(silver.orders.read().select(partition, "sales").collect(), expected[partition])
     assert sales_by_key(superseded_lines(silver)) == [(1, 1)]
     assert sales_by_key(silver.rejects) == [(2, -1)]
 
 
-def test_withdrawn_loads_stay_out(spark, silver):
+def test_withdrawn_loads_stay_out(spark, either_silver):
+    silver = either_silver
     silver.rebuild(frame(spark, [line(9, load=1, sales=9)]))
     daily = frame(spark, [line(1, 1, sales=1), line(2, 1, order_date="01-02-2024"), line(1, 2, sales=2), line(1, 3, sales=3)])
     silver.catch_up(daily)
@@ -175,6 +189,14 @@ def test_withdrawn_loads_stay_out(spark, silver):
     assert sales_by_key(silver.orders) == [(1, 3), (9, 9)]
 
 
+def test_silver_that_is_stored_by_month_stays_so(spark, silver_by_month):
+    silver_by_month.rebuild(frame(spark, [line(1)]))
+    reopened = SilverTables(silver_by_month.warehouse)
+    reopened.merge(frame(spark, [line(2, 1, order_date="01-02-2024")]))
+    folders = {name.split("/")[-2] for name in reopened.orders.read().inputFiles()}
+    assert folders == {"order_month=2024-01", "order_month=2024-02"}
+
+
 def test_a_replay_recovers_once_and_keeps_the_reject_on_record(spark, silver):
     misdated = {"order_date": "2024-01-15", "ship_date": "17/01/2024"}
     silver.rebuild(frame(spark, [line(1, sales=1, **misdated), line(2, sales=2), line(3, order_date="soon")]))
@@ -190,13 +212,14 @@ def test_a_backfill_changes_only_the_lines_whose_ids_have_arrived(spark, warehou
     customers = [landed(0, 1, customer_id="C1", customer_name="Early"), landed(1, 1, customer_id="C2", customer_name="Late")]
     folder = write_feeds(tmp_path, order_items=lines, customers=customers)
     assert late_dimension_backfill(spark, folder, warehouse).collect() == [(2, "customers", "C2", load_at(1), "Late")]
-    orders = SilverTables(warehouse).orders
+    orders = orders_as_loaded(warehouse)
     assert backfill(orders, dated_snapshots(spark, FeedFolder(spark, folder))).isEmpty()
     stored = orders.read().select("row_id", "customer_name", "awaits_customers")
     assert_same_rows(stored.collect(), [(1, "Early", False), (2, "Late", False), (3, None, True)])
 
 
-def test_compaction_merges_the_files_of_appended_months_only(spark, silver):
+def test_compaction_merges_the_files_of_appended_months_only(spark, silver_by_month):
+    silver = silver_by_month
     silver.rebuild(frame(spark, [line(1), line(2, order_date="01-02-2024")]))
     for key in (3, 4):
         silver.insert_valid(frame(spark, [line(key, load=key)]))

@@ -56,7 +56,7 @@ def test_upsert_rewrites_only_the_partitions_it_touches(spark, warehouse):
 def test_exchange_empties_a_partition_that_its_last_row_leaves(spark, warehouse):
     table = warehouse.table("things", partition_by="part")
     table.replace(values(spark, "(1, 'old', 'x')", "(2, 'old', 'y')"))
-    table.exchange(measure(table.read().where("key = 1")), values(spark, "(1, 'moved', 'y')"), ["key"])
+    table.exchange(table.stage(table.read().where("key = 1")), table.stage(values(spark, "(1, 'moved', 'y')")), ["key"])
     assert_same_rows(table.read().collect(), [(1, "moved", "y"), (2, "old", "y")])
 
 
@@ -64,7 +64,7 @@ def test_a_failed_update_leaves_the_table_as_it_was(spark, warehouse):
     table = warehouse.table("things", partition_by="part")
     table.replace(values(spark, "(1, 'old', 1)"))
     with pytest.raises(Exception, match="task failed on purpose"):
-        table.overwrite_partitions(table.read().withColumn("value", F.raise_error("task failed on purpose")))
+        table.overwrite_partitions(table.read().withColumn("value", F.raise_error("task failed on purpose")), ["1"])
     assert table.read().collect() == [(1, "old", 1)]
 
 

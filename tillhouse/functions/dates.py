@@ -1,26 +1,35 @@
 """Strict date parsing and calendar keys."""
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The format in which the feeds write their dates.
 FEED_DATE_PATTERN = "dd-MM-yyyy"
 
-_FIELD_SHAPES = {"yyyy": r"(?!0000)\d\d\d\d", "MM": r"\d\d", "dd": r"\d\d"}
+_FIELDS = ("yyyy", "MM", "dd")
 
 
 def strict_date(column: str, pattern: str = FEED_DATE_PATTERN) -> Column:
     """The date in a text column, or null unless the text has exactly ``pattern``'s shape and names a real day.
 
-    ``pattern`` holds ``yyyy``, ``MM`` and ``dd`` once each. The result does not depend on ANSI mode
-    or on the session's time parser policy.
+    ``pattern`` holds ``yyyy``, ``MM`` and ``dd`` once each, between ASCII separators. The fields are cut out
+    as bytes and cast, which takes a fraction of the time of ``to_date`` or a regular expression and does not
+    depend on ANSI mode or the time parser policy. The cast refuses any field that is not all digits, apart
+    from a one-digit day followed by padding, and it accepts the year 0. Those two cases are tested here.
     """
-    shape = re.sub("|".join(_FIELD_SHAPES), lambda field: _FIELD_SHAPES[field.group()], re.escape(pattern))
-    fields = (f"substr(`{column}`, {pattern.index(field) + 1}, {len(field)})" for field in _FIELD_SHAPES)
-    year_first = " || '-' || ".join(fields)
-    return F.when(F.col(column).rlike(rf"\A{shape}\z"), F.expr(f"try_cast({year_first} AS date)"))
+
+    def cut(start: int, length: int) -> str:
+        return f"substr(binary(`{column}`), {start + 1}, {length})"
+
+    year, month, day = (cut(pattern.index(field), len(field)) for field in _FIELDS)
+    shape = [
+        f"octet_length(`{column}`) = {len(pattern)}",
+        *(f"{cut(place, 1)} = binary('{sign}')" for place, sign in enumerate(pattern) if not sign.isalpha()),
+        f"{cut(pattern.index('dd') + 1, 1)} BETWEEN binary('0') AND binary('9')",
+        f"{year} != binary('0000')",
+    ]
+    year_first = f"string(concat({year}, binary('-'), {month}, binary('-'), {day}))"
+    return F.expr(f"if({' AND '.join(shape)}, try_cast({year_first} AS date), NULL)")
 
 
 def month_key(date: Column | str) -> Column:

@@ -4,6 +4,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def sql_text(value: object) -> str:
+    """A value as a quoted SQL string literal."""
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def title_cased(text: Column | str) -> Column:
     """Trimmed, with each word capitalized and the rest in lower case."""
     return F.initcap(F.trim(text))

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.scratch import materialize
+from tillhouse.scratch import measure
 
 HOLDOUT_DAYS = 90
 
 
 def with_holdout(lines: DataFrame, date: str = "order_date", days: int = HOLDOUT_DAYS) -> DataFrame:
     """Materialize ``lines`` and flag as ``holdout`` those in the ``days`` days that end on their last date."""
-    lines = materialize(lines)
-    last_date = F.lit(lines.select(F.max(date).cast("string")).first()[0]).cast("date")
-    return lines.withColumn("holdout", F.col(date) > F.date_sub(last_date, days))
+    stored = measure(lines, last_date=F.max(date).cast("string"))
+    last_date = F.lit(stored.observed["last_date"]).cast("date")
+    return stored.rows.withColumn("holdout", F.col(date) > F.date_sub(last_date, days))

@@ -15,57 +15,63 @@ from tillhouse.models.holdout import with_holdout
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.dimensions import PRODUCTS
 from tillhouse.plans.silver_view import LINE_KEY, SilverView
-from tillhouse.scratch import materialize, measure
+from tillhouse.scratch import measure
 from tillhouse.sources.feeds import FeedFolder
 
 # An estimate for the wider group counts as much as this many lines of the narrower one.
 PRIOR_LINES = 3
 
 # Training lines are counted in steps of headroom, so the regression iterates over a few thousand rows at most.
-_HEADROOM_DIGITS = 3
+_HEADROOM_STEPS = 1000
+
+# Margins are summed as whole millionths, which gives the same sum in any order.
+_MARGIN_UNITS = 1_000_000
+
+
+def _shrunk(total: str, count: str, prior: str) -> str:
+    """SQL for a mean that leans on ``prior`` while its ``count`` is low."""
+    return f"(coalesce({total}, 0) + {PRIOR_LINES} * {prior}) / (coalesce({count}, 0) + {PRIOR_LINES})"
 
 
 def _with_headroom(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Add ``headroom``: the expected list margin less the discount. No line's own profit enters its estimate."""
-    margin = "1 - try_divide(double(sales - profit), sales) * (1 - discount)"
-    learned = f"if(holdout OR {margin} IS NULL, NULL, least(greatest({margin}, -1), 1))"
-    lines = lines.withColumn("margin", F.expr(learned).cast("decimal(7,6)"))
-
-    per_product = lines.where("NOT holdout").groupBy("product_id").agg(
-        F.sum("margin").alias("product_sum"),
-        F.count("margin").alias("product_lines"),
-        F.sum(F.when(F.isnotnull("margin"), F.col("discount"))).alias("discounts"),
+    margin = "1 - (1 - double(profit) / double(sales)) * (1 - double(discount))"
+    in_units = f"bigint(least(greatest({margin}, -1), 1) * {_MARGIN_UNITS})"
+    lines = lines.withColumn("margin", F.expr(f"if(holdout OR sales = 0 OR discount IS NULL, NULL, {in_units})"))
+
+    revealed = lines.where("margin IS NOT NULL").groupBy("product_id").agg(
+        F.sum("margin").alias("margins"), F.count("*").alias("lines"), F.sum("discount").alias("discounts")
     )
-    per_product = materialize(per_product.join(products.select("product_id", "sub_category"), "product_id", "full"))
-    means = (F.try_divide(F.sum(name), F.sum("product_lines")).cast("double") for name in ("product_sum", "discounts"))
-    mean_margin, mean_discount = (mean or 0.0 for mean in per_product.select(*means).first())
-
-    def shrunk(total: Column, count: Column, prior: Column) -> Column:
-        return (F.zeroifnull(total) + prior * PRIOR_LINES) / (F.zeroifnull(count) + PRIOR_LINES)
-
-    group_margin = shrunk(F.sum("product_sum"), F.sum("product_lines"), F.lit(mean_margin)).alias("group_margin")
-    groups = measure(per_product.groupBy("sub_category").agg(group_margin))
-    known = lookup(per_product, groups, ["sub_category"], spread_by=["product_id"]).drop("sub_category", "discounts")
-    expected = shrunk(
-        F.col("product_sum") - F.zeroifnull("margin"),
-        F.col("product_lines") - F.isnotnull("margin").cast("int"),
-        F.coalesce("group_margin", F.lit(mean_margin)),
+    per_product = measure(
+        revealed.join(products.select("product_id", "sub_category"), "product_id", "full"),
+        margin=F.expr("coalesce(sum(margins) / sum(lines), 0)"),
+        discount=F.expr("coalesce(double(sum(discounts)) / sum(lines), 0)"),
     )
-    headroom = F.least(F.greatest(expected - F.coalesce("discount", F.lit(mean_discount)), F.lit(-1.0)), F.lit(1.0))
-    return lookup(lines, measure(known), ["product_id"], LINE_KEY).withColumn("headroom", F.round(headroom, _HEADROOM_DIGITS))
+    mean_margin, mean_discount = (f"double('{per_product.observed[name]}')" for name in ("margin", "discount"))
+
+    group_margin = F.expr(_shrunk("sum(margins)", "sum(lines)", mean_margin)).alias("group_margin")
+    groups = measure(per_product.rows.groupBy("sub_category").agg(group_margin))
+    known = lookup(per_product.rows, groups, ["sub_category"], spread_by=["product_id"])
+    known = per_product.bounding(known.select("product_id", "margins", "lines", "group_margin"))
+
+    others = ("margins - coalesce(margin, 0)", "lines - int(margin IS NOT NULL)")
+    expected = f"{_shrunk(*others, f'coalesce(group_margin, {mean_margin})')} / {_MARGIN_UNITS}"
+    headroom = f"least(greatest({expected} - coalesce(double(discount), {mean_discount}), -1), 1)"
+    stepped = F.expr(f"rint({headroom} * {_HEADROOM_STEPS}) / {_HEADROOM_STEPS}")
+    return lookup(lines, known, ["product_id"], LINE_KEY).withColumn("headroom", stepped)
 
 
 def _fitted_probability(training: DataFrame) -> Column:
     """The loss probability as an expression over ``headroom`` and ``no_discount``."""
     features = ["headroom", "no_discount"]
-    counts = materialize(training.groupBy(*features, F.col("is_loss").cast("double").alias("label")).count())
-    losses, everything = counts.select(F.sum(F.col("label") * F.col("count")), F.sum("count")).first()
-    if not losses or losses == everything:
-        return F.lit(1.0 if losses else 0.0)
-    assembled = VectorAssembler(inputCols=features, outputCol="features").transform(counts)
+    steps = training.groupBy(*features, F.col("is_loss").cast("double").alias("label")).count()
+    counts = measure(steps, labels=F.collect_set("label"))
+    if len(counts.observed["labels"]) < 2:
+        return F.lit(max(counts.observed["labels"], default=0.0))
+    assembled = VectorAssembler(inputCols=features, outputCol="features").transform(counts.rows)
     model = LogisticRegression(weightCol="count", regParam=1e-5, maxIter=30).fit(assembled)
-    logit = sum((F.col(name) * weight for name, weight in zip(features, model.coefficients.tolist())), F.lit(model.intercept))
-    return F.round(1 / (1 + F.exp(-logit)), 6)
+    terms = (F.col(name) * weight for name, weight in zip(features, model.coefficients.tolist()))
+    return F.round(1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))), 6)
 
 
 def predict_losses(lines: DataFrame, products: DataFrame) -> DataFrame:

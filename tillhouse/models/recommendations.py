@@ -24,73 +24,87 @@ PROPAGATION_STEPS = 3
 PRIOR_CUSTOMERS = 5
 
 _CUSTOMER, _PRODUCT = "customer_id", "product_id"
+_PLACES_PER_RUN = 10_000
+
+
+def _labelled(members: DataFrame) -> Measured:
+    """Fix customers or products with their ``taste`` and their ``degree``, the number of lines they are on."""
+    return measure(members, all_lines=F.sum("degree"))
 
 
 def _propagate(purchases: DataFrame, labels: Measured, source: str, target: str) -> Measured:
     """Put each ``target`` in the group whose ``source`` members share the most lines with it beyond chance."""
-    sizes = labels.rows.groupBy("taste").agg(F.sum("degree").alias("group_degree"))
-    sizes = sizes.select("taste", (F.col("group_degree") / labels.rows.select(F.sum("degree")).scalar()).alias("chance"))
+    chances = labels.rows.groupBy("taste").agg((F.sum("degree") / (labels.observed["all_lines"] or 1)).alias("chance"))
     votes = (
         lookup(purchases, labels.select(source, "taste"), [source], spread_by=[target])
         .groupBy(target, F.col(f"{target}_lines").alias("degree"), "taste")
         .agg(F.sum("lines").alias("lines"))
     )
+    weighed = lookup(votes, labels.bounding(chances), ["taste"], spread_by=[target], key_source=labels.rows)
     gain = F.col("lines") - F.col("degree") * F.col("chance")
-    best = top_per_group(lookup(votes, measure(sizes), ["taste"], spread_by=[target]), [target], [-gain, "taste"], 1)
-    return measure(best.select(target, "degree", "taste"))
+    return _labelled(top_per_group(weighed, [target], [-gain, "taste"], 1).select(target, "degree", "taste"))
 
 
 def taste_groups(purchases: DataFrame) -> Measured:
     """Each customer's ``taste`` group. Groups start from the product that is most typical of each customer."""
     typical = F.col("lines") * F.col("lines") / F.sqrt("buyers")
     seeds = top_per_group(purchases, [_CUSTOMER], [-typical, _PRODUCT], 1)
-    customers = measure(seeds.selectExpr(_CUSTOMER, f"{_CUSTOMER}_lines AS degree", f"{_PRODUCT} AS taste"))
+    customers = _labelled(seeds.selectExpr(_CUSTOMER, f"{_CUSTOMER}_lines AS degree", f"{_PRODUCT} AS taste"))
     for _ in range(PROPAGATION_STEPS):
         products = _propagate(purchases, customers, _CUSTOMER, _PRODUCT)
         customers = _propagate(purchases, products, _PRODUCT, _CUSTOMER)
     return customers.select(_CUSTOMER, "taste")
 
 
+def _ranked(products: DataFrame, within: list[str]) -> Measured:
+    return measure(in_sequence(products, within, [F.desc("support"), _PRODUCT], totals={"place": F.lit(1)}))
+
+
+def _places_up_to(customers: DataFrame, last: str) -> DataFrame:
+    """Each row once per ``place`` from 1 to ``last``. A long run of places is dealt out to many tasks."""
+    runs = customers.selectExpr("*", f"explode(sequence(1L, {last}, {_PLACES_PER_RUN}L)) AS run")
+    places = f"explode(sequence(run, least(run + {_PLACES_PER_RUN - 1}, {last}))) AS place"
+    return runs.repartition(_CUSTOMER, "run").selectExpr(*customers.columns, places)
+
+
 def recommend(lines: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
     """For each customer in ``lines``, the ``count`` best-scoring products in them that the customer has not bought.
 
     Someone who bought n products finds these among the first n + ``count`` of their group's ranking and of
     the overall ranking. Only those places are looked up, and the result is the same as scoring every product.
     """
+    spark = lines.sparkSession
     bought = materialize(lines.groupBy(_CUSTOMER, _PRODUCT).agg(F.count("*").alias("lines")))
-    customers = measure(bought.groupBy(_CUSTOMER).agg(F.sum("lines").alias(f"{_CUSTOMER}_lines")))
-    products = measure(bought.groupBy(_PRODUCT).agg(F.sum("lines").alias(f"{_PRODUCT}_lines"), F.count("*").alias("buyers")))
-    purchases = lookup(bought, customers, [_CUSTOMER], spread_by=[_PRODUCT])
-    purchases = materialize(lookup(purchases, products, [_PRODUCT], spread_by=[_CUSTOMER], key_source=bought))
-    prior = F.col("buyers") * PRIOR_CUSTOMERS / max(customers.count, 1)
 
-    def ranked(rows: DataFrame, within: list[str]) -> Measured:
-        return measure(in_sequence(rows, within, [F.desc("support"), _PRODUCT], totals={"place": F.lit(1)}))
+    def totals(key: str, partners: str) -> Measured:
+        return measure(bought.groupBy(key).agg(F.sum("lines").alias(f"{key}_lines"), F.count("*").alias(partners)))
+
+    customers, products = concurrently(spark, [lambda: totals(_CUSTOMER, "owned"), lambda: totals(_PRODUCT, "buyers")])
+    purchases = lookup(bought, customers, [_CUSTOMER], spread_by=[_PRODUCT]).drop("owned")
+    purchases = materialize(lookup(purchases, products, [_PRODUCT], spread_by=[_CUSTOMER], key_source=bought))
 
-    tastes, overall, numbered = concurrently(
-        lines.sparkSession,
+    prior = F.col("buyers") * PRIOR_CUSTOMERS / max(customers.count, 1)
+    popularity = products.rows.select(_PRODUCT, prior.alias("support"))
+    tastes, overall = concurrently(spark, [lambda: taste_groups(purchases), lambda: _ranked(popularity, [])])
+    in_groups = lookup(purchases, tastes, [_CUSTOMER], [_PRODUCT]).groupBy("taste", _PRODUCT, "buyers").count()
+    by_group, members = concurrently(
+        spark,
         [
-            lambda: taste_groups(purchases),
-            lambda: ranked(products.rows.select(_PRODUCT, prior.alias("support")), []),
-            lambda: in_sequence(bought, [_CUSTOMER], [_PRODUCT], totals={"number": F.lit(1)}),
+            lambda: _ranked(in_groups.select("taste", _PRODUCT, (F.col("count") + prior).alias("support")), ["taste"]),
+            lambda: measure(tastes.rows.groupBy("taste").agg(F.count("*").alias("members"))),
         ],
     )
-    in_groups = lookup(purchases, tastes, [_CUSTOMER], spread_by=[_PRODUCT]).groupBy("taste", _PRODUCT, "buyers").count()
-    by_group = ranked(in_groups.select("taste", _PRODUCT, (F.col("count") + prior).alias("support")), ["taste"])
 
-    first_places = tastes.rows.selectExpr(_CUSTOMER, f"explode(sequence(1L, {count})) AS place")
-    places = first_places.union(numbered.select(_CUSTOMER, F.col("number") + count))
-    places = lookup(places, tastes, [_CUSTOMER], spread_by=["place"])
+    places = _places_up_to(tastes.rows.join(customers.rows.select(_CUSTOMER, "owned"), _CUSTOMER), f"owned + {count}")
     candidates = lookup(places, by_group, ["taste", "place"], [_CUSTOMER], "inner").unionByName(
         lookup(places, overall, ["place"], [_CUSTOMER], "inner")
     )
     unbought = candidates.join(bought, [_CUSTOMER, _PRODUCT], "left_anti")
     scored = unbought.groupBy(_CUSTOMER, _PRODUCT, "taste").agg(F.max("support").alias("support"))
     best = top_per_group(scored, [_CUSTOMER], [F.desc("support"), _PRODUCT], count)
-
-    members = measure(tastes.rows.groupBy("taste").agg(F.count("*").alias("members")))
     score = (F.col("support") / (F.col("members") + PRIOR_CUSTOMERS)).alias("score")
-    return lookup(best, members, ["taste"], [_CUSTOMER], key_source=tastes.rows).select(_CUSTOMER, "position", _PRODUCT, score)
+    sized = lookup(best, members, ["taste"], [_CUSTOMER], key_source=tastes.rows)
+    return sized.select(_CUSTOMER, "position", _PRODUCT, score)
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ must be named, each item's largest baskets are only probed for partners that it
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
@@ -117,7 +117,8 @@ def frequent_sets(baskets: Baskets, min_baskets: int) -> DataFrame:
     while sets.count > len(levels) + 1:
         ends = occurrences.withColumn("last", F.element_at("items", -1))
         longer = lookup(ends, steps, ["basket", "last"], spread_by=["items"], how="inner")
-        sets, occurrences = keep_frequent(materialize(longer.selectExpr("basket", "array_append(items, next) AS items")))
+        extended = materialize(longer.selectExpr("basket", "array_append(items, next) AS items"))
+        sets, occurrences = keep_frequent(extended)
         levels.append(sets)
     return reduce(DataFrame.unionByName, (level.rows for level in levels))
 
@@ -142,25 +143,35 @@ def page_rank(baskets: Baskets, iterations: int, damping: float) -> DataFrame:
     """Each ``item``'s PageRank ``score`` in the graph whose links weigh the number of baskets shared.
 
     The links are never built. An item gives an equal share of its score to each place beside it in a
-    basket, so what it receives is the total over its baskets less its own shares. That deduction is one
-    more basket, private to the item and of negative weight, which leaves two sums per iteration.
+    basket, so what it receives is the pool of shares in each of its baskets, less its own.
+
+    If the scores are few enough to broadcast, no basket is larger than that either. The members then stay
+    in place, sorted by basket, and only sums per item are shuffled. Otherwise both steps are salted joins.
     """
-    members = baskets.members
-    degrees = measure(members.groupBy("item").agg(F.count("*").alias("baskets"), F.sum(F.col("size") - 1).alias("places")))
-    shared = lookup(members, degrees.select("item", "places"), ["item"], spread_by=["basket"])
-    incidence = materialize(
-        shared.selectExpr("item", "places", "basket", "false AS private", "1L AS weight").union(
-            degrees.rows.selectExpr("item", "places", "item", "true", "-baskets")
-        )
-    )
-    start = 1.0 / max(degrees.count, 1)
-    scores = degrees.rows.select("item", F.lit(start).alias("score"))
-    for done in range(1, iterations + 1):
-        given = F.sum(F.col("score") / F.col("places")).alias("given")
-        pooled = incidence.join(scores, "item").groupBy("basket", "private").agg(given)
-        received = F.sum(F.col("given") * F.col("weight"))
-        score = ((1 - damping) * start + damping * received).alias("score")
-        scores = incidence.join(pooled, ["basket", "private"]).groupBy("item").agg(score)
-        if done % _ITERATIONS_PER_PLAN == 0:
-            scores = materialize(scores)
-    return scores
+    places = measure(baskets.members.groupBy("item").agg(F.sum(F.col("size") - 1).alias("places")))
+    start = 1.0 / max(places.count, 1)
+    scores = measure(places.rows.withColumn("score", F.lit(start)))
+    share = F.col("score") / F.col("places")
+
+    def received(pooled: DataFrame) -> DataFrame:
+        score = (1 - damping) * start + damping * F.sum(F.col("pool") - share)
+        return pooled.groupBy("item").agg(F.max("places").alias("places"), score.alias("score"))
+
+    members = baskets.members.select("basket", "item")
+    if not scores.small:
+        for _ in range(iterations):
+            shares = materialize(lookup(members, scores, ["item"], spread_by=["basket"], how="inner"))
+            pools = measure(shares.groupBy("basket").agg(F.sum(share).alias("pool")))
+            scores = measure(received(lookup(shares, pools, ["basket"], spread_by=["item"], how="inner")))
+        return scores.rows.drop("places")
+
+    members = members.repartition("basket").sortWithinPartitions("basket").persist()
+    members.count()
+    pool = F.sum(share).over(Window.partitionBy("basket"))
+    latest_scores = scores.rows
+    for left in reversed(range(iterations)):
+        latest_scores = received(members.join(F.broadcast(latest_scores), "item").withColumn("pool", pool))
+        if left % _ITERATIONS_PER_PLAN == 0:
+            latest_scores = materialize(latest_scores)
+    members.unpersist()
+    return latest_scores.drop("places")

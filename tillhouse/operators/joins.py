@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.comparison import same_values
-from tillhouse.scratch import Measured, measure
+from tillhouse.scratch import Measured, measure, measure_in_place
 
 _SAMPLE_FRACTION = 0.02
 _PIECES_PER_PARTITION = 4
@@ -64,8 +64,8 @@ def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> D
 
 def measure_keys(batch: DataFrame, keys: Sequence[str]) -> Measured:
     """A batch's keys and the range of their first column, for :func:`narrowed_to`."""
-    ends = {"lowest": F.min(keys[0]).cast("string"), "highest": F.max(keys[0]).cast("string")}
-    return measure(batch.select(*keys), **ends)
+    ends = {"lowest": F.expr(f"string(min({keys[0]}))"), "highest": F.expr(f"string(max({keys[0]}))")}
+    return measure_in_place(batch.select(*keys), **ends)
 
 
 def narrowed_to(stored: DataFrame, batch_keys: Measured) -> DataFrame:

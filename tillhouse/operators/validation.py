@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.comparison import names_where
+from tillhouse.functions.text import sql_text
 
 
 class DuplicateKeyError(ValueError):
@@ -23,7 +24,8 @@ class Rule:
 
 def first_broken(rules: Sequence[Rule]) -> Column:
     """The name of the first rule that a row breaks, or null."""
-    return F.coalesce(*(F.when(F.expr(rule.broken_when), rule.name) for rule in rules))
+    branches = " ".join(f"WHEN {rule.broken_when} THEN {sql_text(rule.name)}" for rule in rules)
+    return F.expr(f"CASE {branches} END")
 
 
 def all_broken(rules: Sequence[Rule]) -> Column:

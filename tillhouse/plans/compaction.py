@@ -51,7 +51,7 @@ def compact_appended_months(orders: Table, target_file_bytes: int = TARGET_FILE_
 def silver_month_rewrite(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store silver by order month, append the daily loads, and compact only the months that they touched."""
     feeds = FeedFolder(spark, data_dir)
-    silver = SilverTables(warehouse or Warehouse.temporary(spark))
+    silver = SilverTables(warehouse or Warehouse.temporary(spark), by_month=True)
     silver.rebuild(feeds[HISTORY])
     silver.catch_up(feeds[DAILY])
     before = compact_appended_months(silver.orders).select("order_month", F.col("files").alias("files_before"))

@@ -49,12 +49,12 @@ def superseded_lines(silver: SilverTables) -> Table:
 
 
 def apply_corrections(silver: SilverTables, daily_rows: DataFrame) -> Corrections:
-    """Upsert daily rows into silver, rewriting only the months that a line leaves or enters."""
+    """Upsert daily rows into silver, rewriting only the partitions that a line leaves or enters."""
     corrections = find_corrections(silver.orders.read(), daily_rows)
     outgoing, incoming, *_ = concurrently(
         silver.spark,
         [
-            lambda: silver.orders.stage(corrections.outgoing.select("row_id", "order_month")),
+            lambda: silver.orders.stage(corrections.outgoing.select("row_id", silver.orders.partition_by)),
             lambda: silver.orders.stage(silver.as_orders(corrections.incoming)),
             lambda: superseded_lines(silver).insert_new(corrections.outgoing, ["feed", *ARRIVAL]),
             lambda: silver.append_rejects(daily_rows),
@@ -71,7 +71,7 @@ def withdraw_load(silver: SilverTables, daily_rows: DataFrame, load: datetime |
     """
     silver.record(rows_of_load(daily_rows, load).withColumn("status", F.lit("withdrawn")))
     its_lines = rows_of_load(silver.orders.read().where(F.col("feed") == DAILY), load)
-    outgoing = silver.orders.stage(its_lines.select("row_id", "order_month", F.col("sales").alias("old_sales")))
+    outgoing = silver.orders.stage(its_lines.selectExpr("row_id", silver.orders.partition_by, "sales AS old_sales"))
     other_copies = lookup(silver.admitted(daily_rows), outgoing.select("row_id"), LINE_KEY, ARRIVAL, "left_semi")
     incoming = silver.orders.stage(silver.as_orders(first_valid_lines(other_copies)))
     silver.orders.exchange(outgoing, incoming, LINE_KEY)
@@ -112,7 +112,7 @@ def daily_upsert_latest(spark: SparkSession, data_dir: str, warehouse: Warehouse
     ``action`` is 'kept', 'inserted', 'updated', or 'resent' if the line was replaced by equal values.
     """
     feeds = FeedFolder(spark, data_dir)
-    silver = SilverTables(warehouse or Warehouse.temporary(spark))
+    silver = SilverTables(warehouse or Warehouse.temporary(spark), by_month=True)
     silver.rebuild(feeds[HISTORY])
     replaced = apply_corrections(silver, feeds[DAILY]).outgoing
 

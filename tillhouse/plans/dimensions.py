@@ -10,7 +10,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import latest
 from tillhouse.plans.cleaning import standardize
 from tillhouse.schemas import ARRIVAL, SOURCES
-from tillhouse.scratch import Measured, measure
+from tillhouse.scratch import Measured, measure, measure_in_place
 from tillhouse.session import concurrently
 from tillhouse.sources.feeds import Feeds
 
@@ -37,6 +37,10 @@ class Dimension:
         rows = feeds[self.feed].where(f"{self.key} IS NOT NULL")
         return standardize(latest(rows, [self.key], ARRIVAL).select(self.key, *self.attributes))
 
+    def bounded(self, feeds: Feeds) -> Measured:
+        """:meth:`current` for a single use. It is not stored, and the size of the whole feed stands in for its own."""
+        return measure_in_place(feeds[self.feed].select(self.key, *self.attributes)).bounding(self.current(feeds))
+
 
 CUSTOMERS = Dimension.of_source("customers")
 PRODUCTS = Dimension.of_source("products")

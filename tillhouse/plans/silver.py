@@ -15,7 +15,7 @@ from tillhouse.plans.dimensions import DIMENSIONS, NO_SNAPSHOTS, Snapshots
 from tillhouse.plans.loads import LOAD
 from tillhouse.plans.silver_view import LINE_KEY, first_valid_lines, history_lines, history_rejects
 from tillhouse.schemas import ARRIVAL, FILE_POSITION, ORDER_LINE
-from tillhouse.scratch import materialize, measure
+from tillhouse.scratch import materialize, measure, measure_in_place
 from tillhouse.session import concurrently
 from tillhouse.sources.feeds import FeedFolder
 from tillhouse.sources.warehouse import Warehouse
@@ -33,6 +33,8 @@ SILVER_COLUMNS = (
     *(name for dimension in DIMENSIONS for name in dimension.attributes),
 )
 
+ORDER_MONTH = "order_month"
+
 PREVIEW_ROWS = 5
 
 _PREVIEW_PROBE_ROWS = 1000
@@ -45,11 +47,6 @@ class Written(NamedTuple):
     rejects: int
 
 
-def _order_layout(lines: DataFrame) -> DataFrame:
-    lean = lines.drop("rejection_reason", *(RAW_COLUMNS[name] for name in DATE_COLUMNS))
-    return lean.withColumn("order_month", month_key("order_date"))
-
-
 class SilverTables:
     """``silver_orders``, ``silver_rejected_orders`` and the log of the daily loads applied to them.
 
@@ -59,14 +56,25 @@ class SilverTables:
 
     Without ``snapshots`` the tables hold dimension ids but no attributes. ``reject_key`` says when
     two invalid daily rows are the same reject.
+
+    Lines are stored in one partition per feed, which takes no shuffle beyond the de-duplication and lets a
+    daily load be withdrawn without rewriting the history. Where history lines get corrected, store them
+    ``by_month`` of ordering: the build then takes a second shuffle, but an update rewrites only its months.
+    A table that is already stored by month stays so.
     """
 
     def __init__(
-        self, warehouse: Warehouse, snapshots: Snapshots = NO_SNAPSHOTS, reject_key: Sequence[str] = FILE_POSITION
+        self,
+        warehouse: Warehouse,
+        snapshots: Snapshots = NO_SNAPSHOTS,
+        reject_key: Sequence[str] = FILE_POSITION,
+        by_month: bool = False,
     ):
         self.spark = warehouse.spark
         self.warehouse = warehouse
-        self.orders = warehouse.table("silver_orders", partition_by="order_month")
+        self.orders = warehouse.table("silver_orders", partition_by="feed", gather=False)
+        if by_month or (self.orders.exists() and ORDER_MONTH in self.orders.read().columns):
+            self.orders = warehouse.table("silver_orders", partition_by=ORDER_MONTH)
         self.rejects = warehouse.table("silver_rejected_orders", partition_by="feed", gather=False)
         self.load_log = warehouse.table("silver_load_log")
         self._snapshots = snapshots
@@ -79,7 +87,7 @@ class SilverTables:
         large, small = self._snapshots.large_and_small()
 
         def replace_orders() -> int:
-            lines = _order_layout(history_lines(order_items))
+            lines = self._laid_out(history_lines(order_items))
             return self.orders.replace(large.enrich(lines, order_items), widen=small.enrich)
 
         def replace_rejects() -> int:
@@ -130,11 +138,16 @@ class SilverTables:
 
     def record(self, loads: DataFrame) -> None:
         """Log the ``status`` that each load has reached."""
-        self.load_log.insert_new(loads.select(LOAD, "status").distinct(), [LOAD, "status"])
+        entries = loads.select(LOAD, "status").distinct()
+        self.load_log.append(entries.subtract(self.load_log.read()) if self.load_log.exists() else entries)
 
     def as_orders(self, lines: DataFrame, raw_rows: DataFrame | None = None) -> DataFrame:
         """Valid cleaned lines, enriched and in the layout of ``silver_orders``."""
-        return self._snapshots.enrich(_order_layout(lines), raw_rows)
+        return self._snapshots.enrich(self._laid_out(lines), raw_rows)
+
+    def _laid_out(self, lines: DataFrame) -> DataFrame:
+        lean = lines.drop("rejection_reason", *(RAW_COLUMNS[name] for name in DATE_COLUMNS))
+        return lean if self.orders.partition_by == "feed" else lean.withColumn(ORDER_MONTH, month_key("order_date"))
 
     def _as_rejects(self, lines: DataFrame, raw_rows: DataFrame) -> DataFrame:
         return self._snapshots.enrich(lines, raw_rows).withColumn("resolved", F.lit(False))
@@ -142,7 +155,7 @@ class SilverTables:
     def _without_logged(self, daily_rows: DataFrame, condition: str) -> DataFrame:
         if not self.load_log.exists():
             return daily_rows
-        logged = measure(self.load_log.read().where(condition).select(LOAD))
+        logged = measure_in_place(self.load_log.read().where(condition).select(LOAD))
         return daily_rows.join(logged.broadcast_if_small(), LOAD, "left_anti")
 
 

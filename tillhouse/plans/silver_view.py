@@ -125,8 +125,8 @@ class SilverView:
     def _enriched(self, dimensions: Sequence[Dimension]) -> DataFrame:
         if not dimensions:
             return self.lines
-        raw_rows = self.feeds[HISTORY].unionByName(self.feeds[DAILY])
-        return Snapshots.take(self.feeds, dimensions).enrich(self.lines, raw_rows)
+        snapshots = Snapshots({dimension.key: dimension.bounded(self.feeds) for dimension in dimensions})
+        return snapshots.enrich(self.lines, raw_rows=self.feeds[HISTORY].unionByName(self.feeds[DAILY]))
 
 
 def open_silver(spark: SparkSession, data_dir: str) -> SilverView:

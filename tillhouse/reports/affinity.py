@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.baskets import Baskets, frequent_pairs, frequent_sets, page_rank, partner_counts
 from tillhouse.plans.silver_view import open_silver
+from tillhouse.scratch import materialize
 from tillhouse.session import concurrently
 
 PAIR_MIN_ORDERS = 3
@@ -53,6 +54,6 @@ def product_copurchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank products by PageRank among those ordered together, and count the products each is ordered with."""
     baskets = _order_baskets(spark, data_dir)
     partners, scores = concurrently(
-        spark, [lambda: partner_counts(baskets), lambda: page_rank(baskets, RANK_ITERATIONS, RANK_DAMPING)]
+        spark, [lambda: materialize(partner_counts(baskets)), lambda: page_rank(baskets, RANK_ITERATIONS, RANK_DAMPING)]
     )
     return partners.join(scores, "item").selectExpr("item AS product_id", "partners AS neighbours", "score")

@@ -3,7 +3,7 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
@@ -71,7 +71,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Measured:
-    """Materialized rows with their counted size, on which a decision to broadcast can rest."""
+    """Rows with their counted size, on which a decision to broadcast can rest."""
 
     rows: DataFrame
     count: int
@@ -86,6 +86,10 @@ class Measured:
         column_bytes = {new_names.get(name, name): size for name, size in self.column_bytes.items()}
         return replace(self, rows=self.rows.toDF(*column_bytes), column_bytes=column_bytes)
 
+    def bounding(self, rows: DataFrame) -> "Measured":
+        """Other ``rows`` under this size. They must be no larger than these, as a subset or a summary is."""
+        return replace(self, rows=rows)
+
     @property
     def size_bytes(self) -> int:
         """The uncompressed size of the rows."""
@@ -106,15 +110,28 @@ def measure(rows: DataFrame, **aggregates: Column) -> Measured:
 
     Further ``aggregates`` of a small result, such as a maximum, ride along and come back as ``observed``.
     """
-    lengths = {
-        f"bytes of {field.name}": F.expr(f"sum(octet_length(string(`{field.name}`)))")
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *_metrics(rows, aggregates)))
+    return _measured(stored, observation.get, aggregates)
+
+
+def measure_in_place(rows: DataFrame, **aggregates: Column) -> Measured:
+    """Like :func:`measure` without storing anything, for rows that are cheap to read again."""
+    [seen] = rows.select(*_metrics(rows, aggregates)).collect()
+    return _measured(rows, seen.asDict(), aggregates)
+
+
+def _metrics(rows: DataFrame, aggregates: Mapping[str, Column]) -> list[Column]:
+    lengths = (
+        f"sum(octet_length(string(`{field.name}`))) AS `bytes of {field.name}`"
         for field in rows.schema
         if isinstance(field.dataType, _VARIABLE_WIDTH)
-    }
-    metrics = {"all rows": F.count("*"), **lengths, **aggregates}
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())))
-    seen = observation.get
+    )
+    sizes = map(F.expr, ["count(*) AS `all rows`", *lengths])
+    return [*sizes, *(aggregate.alias(name) for name, aggregate in aggregates.items())]
+
+
+def _measured(rows: DataFrame, seen: Mapping[str, Any], aggregates: Iterable[str]) -> Measured:
     count = seen["all rows"]
     column_bytes = {name: _WORD_BYTES * count + (seen.get(f"bytes of {name}") or 0) for name in rows.columns}
-    return Measured(stored, count, column_bytes, {name: seen[name] for name in aggregates})
+    return Measured(rows, count, column_bytes, {name: seen[name] for name in aggregates})

@@ -7,11 +7,13 @@ rewrites the partitions it touches. A table takes one writer at a time.
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.text import sql_text
 from tillhouse.operators.joins import not_yet_stored, without_keys
 from tillhouse.scratch import Measured, measure, new_scratch_path
 from tillhouse.sources.folders import has_files, subfolders
@@ -24,10 +26,6 @@ def hash_bucket(*keys: str) -> Column:
     return F.pmod(F.hash(*keys), F.lit(HASH_BUCKETS))
 
 
-def _sql_text(value: object) -> str:
-    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def _row_count() -> Column:
     return F.count("*").alias("rows")
 
@@ -62,7 +60,7 @@ class Table:
         if self.partition_by:
             writer = writer.partitionBy(self.partition_by)
         if self.exists() and self.spark.catalog.getTable(self.name).tableType == "EXTERNAL":
-            writer = writer.option("path", self._location())
+            writer = writer.option("path", self._location)
         writer.option("partitionOverwriteMode", "static").saveAsTable(self.name)
         self.spark.catalog.refreshTable(self.name)
         return written.get["rows"]
@@ -125,9 +123,10 @@ class Table:
         """Replace the ``partitions`` in which ``rows`` fall. Their old files stay until the job commits."""
         self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(map(self._partition_clause, partitions))}")
         writer = self._conformed(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.partition_by).parquet(self._location())
+        writer.partitionBy(self.partition_by).parquet(self._location)
         self.spark.catalog.refreshTable(self.name)
 
+    @cached_property
     def _location(self) -> str:
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
         return {row.col_name: row.data_type for row in details}["Location"]
@@ -136,7 +135,7 @@ class Table:
         return F.col(self.partition_by).cast("string")
 
     def _partition_clause(self, value: str) -> str:
-        return f"PARTITION ({self.partition_by} = {_sql_text(value)})"
+        return f"PARTITION ({self.partition_by} = {sql_text(value)})"
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the table's columns, in its order and types; null where they lack one."""
@@ -156,8 +155,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, schema: str, location: str | None = None):
         self.spark = spark
         self.schema = schema
-        placement = f" LOCATION {_sql_text(location)}" if location else ""
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS IDENTIFIER({_sql_text(schema)}){placement}")
+        placement = f" LOCATION {sql_text(location)}" if location else ""
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS IDENTIFIER({sql_text(schema)}){placement}")
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
