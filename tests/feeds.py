@@ -54,7 +54,8 @@ def csv_text(row: dict, columns: list[str] = ORDER_LINE.names) -> str:
 
 
 def csv_file(name: str, *texts: str) -> list[dict]:
-    return [{"source_file_name": name, "line_no": 3 * number, "line_text": text} for number, text in enumerate(texts, 1)]
+    numbered = enumerate(texts, 1)
+    return [{"source_file_name": name, "line_no": 3 * number, "line_text": text} for number, text in numbered]
 
 
 def arrow_table(feed: str, rows: list[dict]) -> pa.Table:
@@ -165,7 +166,9 @@ def _odd_csv_lines() -> list[dict]:
             "," * 13,
             *(text(20 + number, sales=cell) for number, cell in enumerate(numbers)),
         ),
-        *csv_file("b.csv", ",".join(moved), *(csv_text({**line(key, sales=7), "Sales": "x"}, moved) for key in (1, 10, 40))),
+        *csv_file(
+            "b.csv", ",".join(moved), *(csv_text({**line(key, sales=7), "Sales": "x"}, moved) for key in (1, 10, 40))
+        ),
         *csv_file("c.csv", '"row_id,sales', "50,1", "51"),
         *csv_file("d.csv", HEADER + ",channel"),
         *csv_file("e.csv", "", "alone", "two,cells"),
@@ -213,7 +216,13 @@ def odd_feeds(seed: int = 1) -> dict[str, list[dict]]:
             product_name=_PRODUCT_NAMES,
         ),
         "locations": _odd_dimension(
-            chance, 20, dimension_loads, location_id=_LOCATION_IDS, country=["A", "B", None], market=["M", "m", None], region=_REGIONS
+            chance,
+            20,
+            dimension_loads,
+            location_id=_LOCATION_IDS,
+            country=["A", "B", None],
+            market=["M", "m", None],
+            region=_REGIONS,
         ),
         "categories": [{"category": name, "sub_category": "Saws"} for name in (" Tools", "Tools", "Lights", None)],
         "regions": [{"region": name, "market": "M"} for name in ("NORTH", "north ", "xyz", "", None)],

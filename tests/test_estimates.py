@@ -9,7 +9,7 @@ from tests.comparison import assert_matches_sql, query_layers
 from tests.feeds import line, write_feeds
 from tillhouse.audits.raw_lines import approx_key_check, rejected_audit_sample
 from tillhouse.plans.compaction import silver_month_rewrite
-from tillhouse.reports.join_cost import region_join_cost_report
+from tillhouse.reports.join_cost import dimension_join_cost_report, region_join_cost_report
 from tillhouse.reports.sketches import SALES_PERCENTS, approx_active_customers, approx_sales_quantiles
 from tillhouse.specs import with_layers
 
@@ -25,7 +25,8 @@ def test_key_estimates_are_within_three_percent(spark, folder):
         """
         SELECT scope, scope_name, count(*), count(*) - count(row_id), count(DISTINCT row_id)
         FROM (
-            SELECT row_id, unnest(['file', 'table', 'all']) AS scope, unnest([source_file_name, feed, 'all']) AS scope_name
+            SELECT row_id, unnest(['file', 'table', 'all']) AS scope,
+                unnest([source_file_name, feed, 'all']) AS scope_name
             FROM delivered
         )
         GROUP BY ALL
@@ -40,7 +41,9 @@ def test_active_customers_are_within_five_percent(spark, folder):
         folder,
         """
         SELECT region, period, count(*), count(DISTINCT customer_id), count(DISTINCT order_id)
-        FROM (SELECT *, unnest([strftime(order_date, '%Y-%m'), strftime(order_date, '%Y'), 'all']) AS period FROM silver)
+        FROM (
+            SELECT *, unnest([strftime(order_date, '%Y-%m'), strftime(order_date, '%Y'), 'all']) AS period FROM silver
+        )
         GROUP BY ALL
         """,
     )
@@ -62,10 +65,8 @@ def test_quantiles_are_real_amounts_near_their_rank(spark, folder):
 
 def test_the_audit_sample_is_fair_and_ignores_input_order(spark, tmp_path_factory):
     rows = [*(line(key, sales=-1) for key in range(1000)), *(line(key, 1, quantity=0) for key in range(7)), line(1, 2)]
-    first, second = (
-        sorted(rejected_audit_sample(spark, write_feeds(tmp_path_factory.mktemp("feeds"), order_items=delivered)).collect())
-        for delivered in (rows, rows[::-1] * 2)
-    )
+    folders = [write_feeds(tmp_path_factory.mktemp("feeds"), order_items=sent) for sent in (rows, rows[::-1] * 2)]
+    first, second = (sorted(rejected_audit_sample(spark, folder).collect()) for folder in folders)
     assert first == second
     assert Counter(row[3:] for row in set(first)) == {("sales < 0", 1000): 100, ("quantity <= 0", 7): 7}
     assert 35 <= sum(row.line_no >= 500 for row in first) <= 65
@@ -91,3 +92,10 @@ def test_a_broadcast_gives_the_same_join_without_the_shuffle(spark, sample_dir):
     assert (broadcast.strategy, broadcast.shuffles, broadcast.shuffled_bytes) == ("BroadcastHashJoin", 0, 0)
     assert shuffled.shuffled_rows > shuffled.output_rows > 0
     assert broadcast.shuffled_bytes_saved == shuffled.shuffled_bytes > 0
+
+
+def test_a_dimension_over_the_limit_is_never_tried_as_a_broadcast(spark_at_scale, sample_dir):
+    costs = dimension_join_cost_report(spark_at_scale, sample_dir).collect()
+    [(lines,)] = query_layers(sample_dir, "SELECT count(*) FROM silver")
+    assert Counter(row.dimension for row in costs) == {"customers": 2, "products": 2, "locations": 2}
+    assert {(row.strategy, row.broadcast_bytes, row.output_rows) for row in costs} == {("SortMergeJoin", 0, lines)}

@@ -1,6 +1,7 @@
 """From CSV files to gold and the reports, through the library and through the command line."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -50,10 +51,12 @@ def daily_dir(tmp_path):
 def test_files_become_gold_and_a_second_run_changes_nothing(spark, raw_dir, daily_dir, tmp_path):
     def run():
         result = run_all_layers(spark, raw_dir, daily_dir, "full_run", str(tmp_path / "tables"), load_at(0))
-        return result, {table.name: spark.table(f"full_run.{table.name}").collect() for table in spark.catalog.listTables("full_run")}
+        names = [table.name for table in spark.catalog.listTables("full_run")]
+        return result, {name: spark.table(f"full_run.{name}").collect() for name in names}
 
     result, tables = run()
-    assert [result.row_counts[name] for name in ("bronze_order_items", "silver_orders", "silver_rejected_orders")] == [4, 3, 2]
+    counts = {"bronze_order_items": 4, "bronze_regions": 0, "silver_orders": 3, "silver_rejected_orders": 2}
+    assert counts.items() <= result.row_counts.items()
     assert [row.line_text for row in tables["bronze_quarantine"]] == ["6,too,short"]
     expected = {
         "gold_sales_daily": [(date(2024, 1, 15), 3.01), (date(2024, 3, 1), 4.0)],
@@ -89,11 +92,41 @@ def test_the_command_line_runs_all_layers_without_daily_files(spark, warehouse,
     assert "Far North" in capsys.readouterr().out
 
 
+def test_the_command_line_keeps_a_warehouse_current_from_day_to_day(warehouse, raw_dir, daily_dir):
+    def revenue_after(*command):
+        main([*command, "--schema", warehouse.schema])
+        return warehouse.table("gold_sales_region").read().first().revenue
+
+    def deliver(name, *lines):
+        Path(daily_dir, name).write_text("\n".join([HEADER, *map(csv_text, lines)]))
+
+    assert revenue_after("run", "--raw", raw_dir, "--daily", daily_dir) == 7.01
+
+    deliver("day_3.csv", line(7, sales=100), line(8, sales=20, order_date="2024-01-15"))
+    deliver("day_4.csv", line(9, sales=3000), line(10, quantity=0), line(11, quantity=0))
+    assert revenue_after("daily", "--daily", daily_dir, "--max-invalid", "50") == 107.01
+    assert revenue_after("daily", "--daily", daily_dir) == 107.01
+    assert warehouse.table("held_loads").read().count() == 3
+
+    assert revenue_after("replay") == 127.01
+
+    first_load = warehouse.table("bronze_files").read().where("source_file_name = 'day_1.csv'").first()
+    assert revenue_after("withdraw", "--load", first_load.ingestion_timestamp.isoformat()) == 127.01 - 4 + 99
+
+    revenue_after("compact")
+    orders = warehouse.table("silver_orders").read()
+    assert sum("feed=daily_items" in name for name in orders.inputFiles()) == 1
+    assert sorted(row.row_id for row in orders.collect()) == [1, 2, 4, 7, 8]
+
+    assert revenue_after("run", "--raw", raw_dir, "--daily", daily_dir) == 202.01
+
+
 def test_the_command_line_lists_and_runs_jobs(spark, warehouse, sample_dir, tmp_path, capsys):
     main(["list"])
     assert [text.split()[0] for text in capsys.readouterr().out.splitlines()] == list(JOBS)
-    main(["job", "gold_sales_region", "--data", sample_dir, "--schema", warehouse.schema, "--output", str(tmp_path / "out")])
-    assert_same_rows(spark.read.parquet(str(tmp_path / "out")).collect(), warehouse.table("gold_sales_region").read().collect())
+    output = str(tmp_path / "out")
+    main(["job", "gold_sales_region", "--data", sample_dir, "--schema", warehouse.schema, "--output", output])
+    assert_same_rows(spark.read.parquet(output).collect(), warehouse.table("gold_sales_region").read().collect())
 
 
 def test_the_command_line_drains_a_stream(warehouse, tmp_path):

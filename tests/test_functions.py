@@ -39,7 +39,8 @@ def test_strict_date_reads_the_whole_calendar(spark):
 def test_strict_date_is_null_for_anything_else(spark, ansi):
     session = spark.newSession()
     session.conf.set("spark.sql.ansi.enabled", ansi)
-    texts = [*BAD_DATES, "29-02-2023", "00-01-2024", "01-13-2024", "2024-01-15", "15/01/2024", "15-01-20245", "1 -01-2024"]
+    impossible = ["29-02-2023", "00-01-2024", "01-13-2024"]
+    texts = [*BAD_DATES, *impossible, "2024-01-15", "15/01/2024", "15-01-20245", "1 -01-2024"]
     assert set(evaluate(session, strict_date("text"), texts)) == {None}
 
 
@@ -92,7 +93,8 @@ def test_cells_written_by_the_standard_library_split_back(spark, records):
 
 
 def test_broken_quoting_gives_no_cells(spark):
-    assert set(evaluate(spark, split_cells(F.col("text")), ['"a,b', 'a"b,c', '"a"b,c', ' "a",b', '"a""', '"'])) == {None}
+    texts = ['"a,b', 'a"b,c', '"a"b,c', ' "a",b', '"a""', '"']
+    assert set(evaluate(spark, split_cells(F.col("text")), texts)) == {None}
 
 
 def test_numbers_must_be_plain_and_fit(spark):

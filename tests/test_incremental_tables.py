@@ -71,7 +71,8 @@ def test_a_dimension_built_load_by_load_is_untouched_by_all_loads_again(
 @pytest.mark.parametrize("job", [csv_intake.daily_csv_to_silver, csv_intake.append_schema_evolution])
 def test_files_taken_in_again_add_nothing(spark, warehouse, odd_dir, job):
     def contents():
-        return {table.name: warehouse.table(table.name).read().collect() for table in spark.catalog.listTables(warehouse.schema)}
+        tables = spark.catalog.listTables(warehouse.schema)
+        return {table.name: warehouse.table(table.name).read().collect() for table in tables}
 
     job(spark, odd_dir, warehouse)
     first = contents()

@@ -41,7 +41,8 @@ def test_the_forecast_beats_the_training_mean(spark, larger_sample_dir):
     )
     rows = category_revenue_forecast(spark, larger_sample_dir).collect()
     assert Counter(row.category for row in rows) == dict.fromkeys(means, 28)
-    error, plain_error = (sum(abs(row.revenue - guess(row)) for row in rows) for guess in (lambda row: row.forecast, lambda row: means[row.category]))
+    error = sum(abs(row.revenue - row.forecast) for row in rows)
+    plain_error = sum(abs(row.revenue - means[row.category]) for row in rows)
     assert error < plain_error
 
 
@@ -93,7 +94,8 @@ def test_shipping_costs_beat_a_fixed_share_of_sales(spark, larger_sample_dir):
     )
     rows = shipping_cost_model(spark, larger_sample_dir).collect()
     assert Counter(row.role for row in rows) == {"missing": missing, "holdout": holdout}
-    assert fmean(abs(float(row.shipping_cost) - row.predicted_cost) for row in rows if row.role == "holdout") < plain_error
+    errors = [abs(float(row.shipping_cost) - row.predicted_cost) for row in rows if row.role == "holdout"]
+    assert fmean(errors) < plain_error
 
 
 def test_shipping_costs_ignore_the_holdout_costs(spark, odd_dir):

@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
+from statistics import median_low
 
 import pyarrow as pa
 import pytest
@@ -10,13 +11,16 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tillhouse.operators import baskets as basket_operators
+from tillhouse.operators import sequences
 from tillhouse.operators.baskets import Baskets, frequent_pairs, frequent_sets, page_rank, partner_counts
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import lookup, not_yet_stored
+from tillhouse.operators.medians import lower_median
 from tillhouse.operators.ranking import earliest, latest
 from tillhouse.operators.sequences import in_sequence, in_short_sequence
 from tillhouse.operators.typos import one_edit_links
 from tillhouse.operators.validation import DuplicateKeyError, require_unique
+from tillhouse.operators.versions import new_versions
 from tillhouse.scratch import measure
 
 
@@ -87,6 +91,23 @@ def test_sliced_sequences_equal_window_functions(spark_at_scale, keys):
     assert_same_rows(in_sequence(rows, *wanted).collect(), in_short_sequence(rows, *wanted).collect())
 
 
+def test_medians_are_exact_for_hot_and_tiny_groups(either_session):
+    chance = random.Random(2)
+    groups = {"hot": [chance.randint(0, 300) for _ in range(1000)], "even": [4, 1, 3, 2], "tied": [5, 5, 9], "one": [7]}
+    rows = [*((key, value) for key, values in groups.items() for value in values), ("one", None), (None, 1)]
+    medians = lower_median(table(either_session, rows, "key", "value"), ["key"], "value")
+    assert_same_rows(medians.collect(), [(key, len(values), median_low(values)) for key, values in groups.items()])
+
+
+def test_a_hot_key_gets_the_same_versions_in_slices_as_in_one_window(spark_at_scale, monkeypatch):
+    monkeypatch.setattr(sequences, "LONG_GROUP_ROWS", 50)
+    once = skewed_facts(spark_at_scale, 900).dropna().selectExpr("*", "nullif(id DIV 7 % 3, 0) AS value")
+    sightings = once.union(once.where("id % 5 = 0"))
+    assert sequences.split_off_long_groups(sightings, ["key"], ["id"])[1].select("key").distinct().collect() == [(0,)]
+    sliced, whole = (new_versions(sightings, None, "key", ["id"], ["value"], few) for few in (False, True))
+    assert_same_rows(sliced.collect(), whole.collect())
+
+
 def test_components_follow_long_chains_and_stars(either_session):
     chance = random.Random(3)
     nodes = [f"n{number:03}" for number in range(200)]
@@ -130,7 +151,8 @@ class TestBaskets:
     def baskets(self, either_session, contents, monkeypatch):
         monkeypatch.setattr(basket_operators, "TILE_ITEMS", 3)
         rows = [(f"{number}", item) for number, items in enumerate(contents) for item in items]
-        return Baskets.of(table(either_session, [*rows, *rows[:9], (None, "a"), ("1", None)], "order", "sku"), "order", "sku")
+        odd_rows = [*rows[:9], (None, "a"), ("1", None)]
+        return Baskets.of(table(either_session, rows + odd_rows, "order", "sku"), "order", "sku")
 
     @staticmethod
     def subsets(contents, size):
@@ -140,7 +162,8 @@ class TestBaskets:
         singles = self.subsets(contents, 1)
         expected = [(a, b, n, singles[a,], singles[b,]) for (a, b), n in self.subsets(contents, 2).items() if n >= 3]
         assert baskets.count == len(contents)
-        assert_same_rows(frequent_pairs(baskets, 3).select("a", "b", "baskets", "baskets_a", "baskets_b").collect(), expected)
+        pairs = frequent_pairs(baskets, 3).select("a", "b", "baskets", "baskets_a", "baskets_b")
+        assert_same_rows(pairs.collect(), expected)
 
     def test_frequent_sets(self, baskets, contents):
         expected = {items: n for size in range(2, 15) for items, n in self.subsets(contents, size).items() if n >= 4}

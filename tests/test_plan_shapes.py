@@ -55,7 +55,8 @@ def test_reports_over_stored_silver_join_nothing_and_prune_months(spark, warehou
 def test_a_small_batch_is_merged_without_shuffling_the_stored_keys(spark, plan_of):
     stored = spark.range(10**12)
     plan = plan_of(not_yet_stored(spark.range(3), stored, ["id"]))
-    assert re.findall(r"(\w+Join) .* (Left\w+)", plan) == [("BroadcastHashJoin", "LeftAnti"), ("BroadcastHashJoin", "LeftSemi")]
+    joins = re.findall(r"(\w+Join) .* (Left\w+)", plan)
+    assert joins == [("BroadcastHashJoin", "LeftAnti"), ("BroadcastHashJoin", "LeftSemi")]
 
 
 def test_a_table_over_the_limit_is_not_broadcast_however_well_it_compresses(spark, plan_of):

@@ -11,7 +11,7 @@ from tests.feeds import frame, landed, line, load_at, write_feeds
 from tillhouse.operators.validation import Rule
 from tillhouse.plans.backfill import backfill, dated_snapshots, late_dimension_backfill, orders_as_loaded
 from tillhouse.plans.cleaning import DAILY, HISTORY, LINE_RULES, clean_lines
-from tillhouse.plans.compaction import compact_appended_months
+from tillhouse.plans.compaction import compact_appended_partitions
 from tillhouse.plans.corrections import apply_corrections, replay_rejects, superseded_lines, withdraw_load
 from tillhouse.plans.daily import merge_through_gate
 from tillhouse.plans.dimensions import Snapshots
@@ -82,7 +82,10 @@ def test_in_the_history_the_newest_copy_decides(spark, silver):
 def test_among_daily_rows_the_first_valid_copy_wins(spark, silver):
     silver.rebuild(frame(spark, [line(1, sales=1), line(2, sales=-1)]))
     stored_files = set(silver.orders.read().inputFiles())
-    daily = [line(1, 1, sales=2), line(2, 1, sales=3), line(3, 1, sales=-4), line(3, 2, sales=5), line(3, 2, 9, sales=6)]
+    daily = [
+        *(line(1, 1, sales=2), line(2, 1, sales=3), line(3, 1, sales=-4)),
+        *(line(3, 2, sales=5), line(3, 2, 9, sales=6)),
+    ]
     assert silver.merge(frame(spark, daily)) == (2, 1)
     assert sales_by_key(silver.orders) == [(1, 1), (2, 3), (3, 5)]
     assert stored_files < set(silver.orders.read().inputFiles())
@@ -179,7 +182,8 @@ def test_a_correction_can_move_a_line_and_an_older_one_cannot_undo_it(spark, eit
 def test_withdrawn_loads_stay_out(spark, either_silver):
     silver = either_silver
     silver.rebuild(frame(spark, [line(9, load=1, sales=9)]))
-    daily = frame(spark, [line(1, 1, sales=1), line(2, 1, order_date="01-02-2024"), line(1, 2, sales=2), line(1, 3, sales=3)])
+    first_load = [line(1, 1, sales=1), line(2, 1, order_date="01-02-2024")]
+    daily = frame(spark, [*first_load, line(1, 2, sales=2), line(1, 3, sales=3)])
     silver.catch_up(daily)
     outcome = withdraw_load(silver, daily, load_at(1)).select("row_id", "action")
     assert sorted(outcome.collect()) == [(1, "replaced"), (2, "removed")]
@@ -209,7 +213,10 @@ def test_a_replay_recovers_once_and_keeps_the_reject_on_record(spark, silver):
 
 def test_a_backfill_changes_only_the_lines_whose_ids_have_arrived(spark, warehouse, tmp_path):
     lines = [line(1), line(2, customer_id="C2"), line(3, customer_id="never")]
-    customers = [landed(0, 1, customer_id="C1", customer_name="Early"), landed(1, 1, customer_id="C2", customer_name="Late")]
+    customers = [
+        landed(0, 1, customer_id="C1", customer_name="Early"),
+        landed(1, 1, customer_id="C2", customer_name="Late"),
+    ]
     folder = write_feeds(tmp_path, order_items=lines, customers=customers)
     assert late_dimension_backfill(spark, folder, warehouse).collect() == [(2, "customers", "C2", load_at(1), "Late")]
     orders = orders_as_loaded(warehouse)
@@ -224,7 +231,7 @@ def test_compaction_merges_the_files_of_appended_months_only(spark, silver_by_mo
     for key in (3, 4):
         silver.insert_valid(frame(spark, [line(key, load=key)]))
     rows, files = silver.orders.read().collect(), set(silver.orders.read().inputFiles())
-    before = compact_appended_months(silver.orders)
+    before = compact_appended_partitions(silver.orders)
     assert dict(before.select("order_month", "files").collect()) == {"2024-01": 3, "2024-02": 1}
     after = set(silver.orders.read().inputFiles())
     assert Counter(name.split("/")[-2] for name in after) == {"order_month=2024-01": 1, "order_month=2024-02": 1}

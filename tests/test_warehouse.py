@@ -68,6 +68,15 @@ def test_a_failed_update_leaves_the_table_as_it_was(spark, warehouse):
     assert table.read().collect() == [(1, "old", 1)]
 
 
+def test_files_left_by_a_killed_writer_never_reach_the_table(spark, tmp_path):
+    table = Warehouse(spark, "interrupted", str(tmp_path)).table("things")
+    table.replace(spark.range(1))
+    finished_task = tmp_path / "things" / "_temporary" / "0" / "task_202401010000_0001_m_000000"
+    spark.range(1, 2).write.parquet(str(finished_task))
+    table.insert_new(spark.range(1, 2), ["id"])
+    assert sorted(row.id for row in table.read().collect()) == [0, 1]
+
+
 def test_tables_of_an_earlier_session_can_be_attached_and_replaced(spark, warehouse):
     warehouse.table("things", partition_by="part").replace(values(spark, "(1, 'old', 1)"))
     later = Warehouse(spark, f"{warehouse.schema}_later", warehouse.location)
@@ -88,7 +97,8 @@ def test_files_that_the_catalog_does_not_know_are_never_overwritten(spark, tmp_p
 
 
 def test_scratch_results_go_to_the_shared_folder(spark):
-    assert all(shared_folder(spark).rpartition(":")[2].lstrip("/") in name for name in materialize(spark.range(1)).inputFiles())
+    folder = shared_folder(spark).rpartition(":")[2].lstrip("/")
+    assert all(folder in name for name in materialize(spark.range(1)).inputFiles())
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -122,8 +132,11 @@ def test_text_survives_csv_except_that_empty_becomes_null(spark):
 
 
 def test_typed_values_survive_csv(spark_at_scale):
-    records = [line(2**63 - 1, load=1, sales="-9999999999999.99999", profit="0.00001"), line(None, line_no=1, quantity=None)]
-    records.append(line(3, ingestion_timestamp=datetime(2024, 1, 1)))
+    records = [
+        line(2**63 - 1, load=1, sales="-9999999999999.99999", profit="0.00001"),
+        line(None, line_no=1, quantity=None),
+        line(3, ingestion_timestamp=datetime(2024, 1, 1)),
+    ]
     rows, path = frame(spark_at_scale, records), new_scratch_path(spark_at_scale)
     write_csv(rows, path)
     read = read_csv(spark_at_scale, path, ORDER_LINE)

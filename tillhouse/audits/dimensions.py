@@ -10,7 +10,7 @@ from tillhouse.functions.text import folded
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.cleaning import HISTORY, standardize
 from tillhouse.plans.dimensions import CUSTOMERS, DIMENSIONS, Dimension
-from tillhouse.plans.silver_view import SilverView
+from tillhouse.plans.silver_view import open_silver
 from tillhouse.scratch import materialize, measure
 from tillhouse.sources.feeds import FeedFolder
 
@@ -58,7 +58,7 @@ def orphan_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     known = reduce(DataFrame.union, (_as_members(feeds[dimension.feed], dimension) for dimension in DIMENSIONS))
     known = known.dropna().distinct()
     used = (
-        _once_per_dimension(SilverView.of_feeds(feeds).lines, "order_date", "sales")
+        _once_per_dimension(open_silver(spark, data_dir).lines, "order_date", "sales")
         .groupBy(*_MEMBER)
         .agg(
             F.count("*").alias("line_count"),
@@ -76,7 +76,7 @@ def orphan_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the categories, regions and ship modes in silver that the lists of allowed values lack."""
     feeds = FeedFolder(spark, data_dir)
-    summed = SilverView.of_feeds(feeds).summed_by_each(*(column for column, _ in LOOKUP_LISTS.values()))
+    summed = open_silver(spark, data_dir).summed_by_each(*(column for column, _ in LOOKUP_LISTS.values()))
 
     def failures(list_name: str) -> DataFrame:
         column, checked = LOOKUP_LISTS[list_name]
@@ -96,7 +96,7 @@ def lookup_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where the customer gold table, which groups by name, merges different customer ids."""
     feeds = FeedFolder(spark, data_dir)
-    per_id = SilverView.of_feeds(feeds).lines.groupBy("customer_id").agg(
+    per_id = open_silver(spark, data_dir).lines.groupBy("customer_id").agg(
         F.count_distinct("order_id").alias("orders"), F.sum("sales").alias("sales")
     )
     names = CUSTOMERS.current(feeds).select("customer_id", F.col("customer_name").alias("customer")).dropna()

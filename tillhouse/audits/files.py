@@ -31,7 +31,8 @@ def infer_types(lines: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("filled_cells"), F.max(cell_width).alias("width"))
     )
     columns = headers.rows.select("source_file_name", F.posexplode("header").alias("index", "name"))
-    found = columns.join(seen, ["source_file_name", "index"], "left").fillna({"filled_cells": 0, "width": width["string"]})
+    without_values = {"filled_cells": 0, "width": width["string"]}
+    found = columns.join(seen, ["source_file_name", "index"], "left").fillna(without_values)
     return found.select(
         "source_file_name",
         (F.col("index") + 1).alias("position"),

@@ -31,7 +31,7 @@ LAST_LAG_BAND = "93+"
 def daily_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report per daily load its valid, invalid and really inserted rows, and silver's size before and after."""
     feeds = FeedFolder(spark, data_dir)
-    inserted = SilverView.of_feeds(feeds).by_daily_load().totals(LOAD).select(LOAD, F.col("line_count").alias("inserted"))
+    inserted = open_silver(spark, data_dir).by_daily_load().totals(LOAD).selectExpr(LOAD, "line_count AS inserted")
     steps = load_quality(feeds[DAILY]).join(inserted, LOAD, "full").fillna(0, ["inserted"])
     sized = in_short_sequence(steps, [], [LOAD], totals={"silver_after": F.col("inserted")})
     return sized.where(F.isnotnull(LOAD)).selectExpr(
@@ -129,9 +129,6 @@ def resend_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     compared = lookup(clean_lines(daily, DAILY).where(VALID), measure(held), LINE_KEY, ARRIVAL, "inner", daily)
     changed = names_where({name: F.expr(f"{raw} IS DISTINCT FROM held_{name}") for name, raw in delivered.items()})
-    difference = (F.col("sales") - F.col("held_sales")).cast(MONEY)
-    return (
-        compared.select(*ARRIVAL, "row_id", "silver_file", changed.alias("changed_columns"), difference.alias("sales_difference"))
-        .where("changed_columns != ''")
-        .distinct()
-    )
+    difference = (F.col("sales") - F.col("held_sales")).cast(MONEY).alias("sales_difference")
+    conflicts = compared.select(*ARRIVAL, "row_id", "silver_file", changed.alias("changed_columns"), difference)
+    return conflicts.where("changed_columns != ''").distinct()

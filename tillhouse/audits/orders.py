@@ -1,14 +1,23 @@
-"""Checks of silver's orders: lines booked twice, and lines at odds with their order header."""
+"""Checks of silver's orders: lines booked twice, at odds with their order header, or implausibly priced."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import revenue, to_cents
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.medians import lower_median
 from tillhouse.operators.ranking import latest
-from tillhouse.plans.silver_view import SilverView, open_silver
+from tillhouse.plans.silver_view import LINE_KEY, SilverView, open_silver
 from tillhouse.schemas import ARRIVAL
+from tillhouse.scratch import materialize, measure
 from tillhouse.sources.feeds import FeedFolder
 
+# A price this many times above or below the product's usual one points to a slipped decimal point.
+PRICE_FACTOR = 10
+
+# With fewer lines than this, a product has no usual price.
+PRICE_MIN_LINES = 5
+
 
 def double_booked_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find lines that sit in silver several times under different keys, and the revenue that this overstates."""
@@ -54,3 +63,21 @@ def order_header_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
         .otherwise("ok")
     )
     return orders.select("order_id", status.alias("status"), "line_count", "disagreeing_lines", revenue())
+
+
+def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the silver lines priced ten times above or below their product's median, which validation lets through.
+
+    The unit price is taken before the discount. ``excess_sales`` is what the line adds to revenue beyond the
+    same units at the median price; it is negative for a line that is too cheap.
+    """
+    lines = open_silver(spark, data_dir).lines.where("product_id IS NOT NULL AND discount < 1")
+    paid_units = F.col("quantity") * (1 - F.col("discount").cast("double"))
+    priced = materialize(lines.select("row_id", "product_id", "sales", paid_units.alias("paid_units")))
+    priced = priced.withColumn("unit_price", F.col("sales") / F.col("paid_units"))
+    medians = lower_median(priced, ["product_id"], "unit_price").where(f"size >= {PRICE_MIN_LINES}")
+    usual = measure(medians.selectExpr("product_id", "median AS median_price"))
+    implausible = f"unit_price > median_price * {PRICE_FACTOR} OR unit_price * {PRICE_FACTOR} < median_price"
+    outliers = lookup(priced, usual, ["product_id"], LINE_KEY, how="inner").where(implausible)
+    excess = (F.col("sales") - F.col("median_price") * F.col("paid_units")).alias("excess_sales")
+    return outliers.select("row_id", "product_id", "sales", "unit_price", "median_price", excess)

@@ -98,7 +98,7 @@ def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_failure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count raw lines by the full set of rules that they break, which a first-match reason hides."""
     failed = F.coalesce(F.nullif(all_broken(DEFECT_RULES), F.lit("")), F.lit("none"))
-    lines = all_lines(FeedFolder(spark, data_dir)).select(F.col("feed").alias("table_name"), failed.alias("failed_rules"))
+    lines = all_lines(FeedFolder(spark, data_dir)).withColumns({"table_name": F.col("feed"), "failed_rules": failed})
     counts = lines.groupBy("table_name", "failed_rules").agg(F.count("*").alias("row_count"))
     return counts.withColumn("share", F.col("row_count") / F.sum("row_count").over(Window.partitionBy("table_name")))
 
@@ -124,7 +124,8 @@ def approx_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the customer, product and location ids on at least 1% of the history's rows, without counting all ids."""
-    return hot_values(FeedFolder(spark, data_dir)[HISTORY], [dimension.key for dimension in DIMENSIONS], HOT_KEY_PERCENT)
+    ids = [dimension.key for dimension in DIMENSIONS]
+    return hot_values(FeedFolder(spark, data_dir)[HISTORY], ids, HOT_KEY_PERCENT)
 
 
 def rejected_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,14 +3,19 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.jobs import JOBS
 from tillhouse.plans.cleaning import DAILY, HISTORY
-from tillhouse.plans.full_run import run_all_layers
+from tillhouse.plans.compaction import compact_appended_partitions, partition_layout
+from tillhouse.plans.corrections import replay_rejects, withdraw_load
+from tillhouse.plans.csv_intake import CsvIntake
+from tillhouse.plans.full_run import RunResult, publish, run_all_layers, run_daily, stored_silver
+from tillhouse.plans.silver import SilverTables
 from tillhouse.session import build_session
 from tillhouse.sources.feeds import FeedFolder
 from tillhouse.sources.warehouse import Warehouse
@@ -40,15 +45,42 @@ def _list(_args: argparse.Namespace) -> None:
         print(f"{name:32} {inspect.getdoc(job).splitlines()[0]}")
 
 
+def _show(result: RunResult, rows: int) -> None:
+    for name, count in result.row_counts.items():
+        print(f"{name}: {count} rows")
+    for name, report in result.reports.items():
+        print(name)
+        report.show(rows)
+
+
 def _run(args: argparse.Namespace) -> None:
     spark = build_session()
     schema = _warehouse(spark, args).schema
-    result = run_all_layers(spark, args.raw, args.daily, schema, multi_line=not args.single_line)
-    for name, rows in result.row_counts.items():
-        print(f"{name}: {rows} rows")
-    for name, report in result.reports.items():
-        print(name)
-        report.show(args.rows)
+    options = {"multi_line": not args.single_line, "by_month": args.by_month}
+    _show(run_all_layers(spark, args.raw, args.daily, schema, **options), args.rows)
+
+
+def _daily(args: argparse.Namespace) -> None:
+    _show(run_daily(_warehouse(build_session(), args), args.daily, args.max_invalid), args.rows)
+
+
+def _withdraw(args: argparse.Namespace) -> None:
+    silver = stored_silver(_warehouse(build_session(), args))
+    outcome = withdraw_load(silver, CsvIntake(silver.warehouse).bronze.read(), args.load)
+    outcome.groupBy("action").count().show()
+    _show(publish(silver), args.rows)
+
+
+def _replay(args: argparse.Namespace) -> None:
+    silver = stored_silver(_warehouse(build_session(), args))
+    print(f"recovered: {replay_rejects(silver).count()} lines")
+    _show(publish(silver), args.rows)
+
+
+def _compact(args: argparse.Namespace) -> None:
+    orders = SilverTables(_warehouse(build_session(), args)).orders
+    compact_appended_partitions(orders)
+    partition_layout(orders).orderBy(orders.partition_by).show(args.rows)
 
 
 def _job(args: argparse.Namespace) -> None:
@@ -94,32 +126,44 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="list the batch jobs").set_defaults(action=_list)
 
-    run = commands.add_parser("run", help="take raw CSV files through all layers")
+    def command(name: str, action: Callable[[argparse.Namespace], None], purpose: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=purpose)
+        added.set_defaults(action=action)
+        added.add_argument("--schema", required=name != "job", help="catalog schema that holds the tables")
+        added.add_argument("--location", help="absolute path or URI at which a missing schema is created")
+        if name != "stream":
+            added.add_argument("--rows", type=int, default=50, help="how many rows to show")
+        return added
+
+    run = command("run", _run, "rebuild all layers from raw CSV files")
     run.add_argument("--raw", required=True, help="folder with the eight <source>.csv files or folders")
     run.add_argument("--daily", required=True, help="folder with the daily order-line files")
     run.add_argument("--single-line", action="store_true", help="no value holds a line break, so files can be split")
+    run.add_argument("--by-month", action="store_true", help="store silver in one partition per order month")
 
-    job = commands.add_parser("job", help="run one batch job on the landed feeds")
+    daily = command("daily", _daily, "merge the daily files that are new since the last run")
+    daily.add_argument("--daily", required=True, help="folder with the daily order-line files")
+    daily.add_argument("--max-invalid", type=int, default=100, metavar="PERCENT", help="hold back files with more")
+
+    withdraw = command("withdraw", _withdraw, "take one daily load out of silver")
+    withdraw.add_argument("--load", required=True, type=datetime.fromisoformat, help="its ingestion_timestamp")
+
+    command("replay", _replay, "recover the lines that were rejected only for their date format")
+    command("compact", _compact, "merge the small files that daily loads have left in silver")
+
+    job = command("job", _job, "run one batch job on the landed feeds")
     job.add_argument("name", choices=JOBS, metavar="NAME")
     job.add_argument("--data", required=True, help="location of an earlier run, or a folder of <feed>.parquet")
     job.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are shown")
 
-    stream = commands.add_parser("stream", help="keep tables current from a landing folder")
+    stream = command("stream", _stream, "keep tables current from a landing folder")
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--landing", required=True, help="folder in which the order-line files land")
     stream.add_argument("--headers", help="folder in which the order headers land")
     stream.add_argument("--data", help="folder with the history and the dimensions")
     stream.add_argument("--every", help='keep running at this interval, such as "1 minute"; by default drain and stop')
 
-    sql = commands.add_parser("sql", help="query the stored tables")
-    sql.add_argument("query")
-
-    for command, action in ((run, _run), (job, _job), (stream, _stream), (sql, _sql)):
-        command.set_defaults(action=action)
-        command.add_argument("--schema", required=command is not job, help="catalog schema that holds the tables")
-        command.add_argument("--location", help="absolute path or URI at which a missing schema is created")
-        if command is not stream:
-            command.add_argument("--rows", type=int, default=50, help="how many rows to show")
+    command("sql", _sql, "query the stored tables").add_argument("query")
     return parser
 
 

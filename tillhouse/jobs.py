@@ -4,7 +4,7 @@ A job takes a Spark session and the folder of the landed feeds, and returns a Da
 tables also takes a ``warehouse`` to keep them in; without one they go to a temporary schema.
 """
 
-from tillhouse.audits import dimensions, files, identity, loads, orders, raw_lines
+from tillhouse.audits import deliveries, dimensions, files, identity, loads, orders, raw_lines
 from tillhouse.models import categories, clusters, forecast, losses, recommendations, shipping
 from tillhouse.plans import (
     backfill,
@@ -48,6 +48,9 @@ JOBS = {
         silver.silver_orders_build,
         silver.silver_rejected_build,
         silver.silver_preview,
+        deliveries.bronze_preview,
+        deliveries.redelivered_loads,
+        deliveries.silent_region_periods,
         dimensions.dimension_key_audit,
         dimensions.orphan_key_audit,
         dimensions.lookup_conformance,
@@ -63,6 +66,7 @@ JOBS = {
         loads.resend_conflicts,
         orders.double_booked_lines,
         orders.order_header_reconciliation,
+        orders.unit_price_outliers,
         raw_lines.bronze_column_profile,
         raw_lines.rule_failure_profile,
         raw_lines.approx_key_check,
@@ -78,6 +82,7 @@ JOBS = {
         fulfilment.shipping_delay_stats,
         fulfilment.open_order_backlog,
         join_cost.region_join_cost_report,
+        join_cost.dimension_join_cost_report,
         products.daily_revenue_moving_average,
         products.top_products_per_category_month,
         products.product_abc_classes,

@@ -28,7 +28,8 @@ def cluster_customers(customers: DataFrame, clusters: int = VALUE_CLUSTERS) -> D
     if not count:
         return customers.withColumn("cluster", F.lit(0))
     points = customers.withColumn("logs", array_to_vector(F.array(*map(F.log1p, VALUE_MEASURES))))
-    laid_out = points.repartition(_MIN_TASKS + count // _CUSTOMERS_PER_TASK, "customer_id").sortWithinPartitions("customer_id")
+    tasks = _MIN_TASKS + count // _CUSTOMERS_PER_TASK
+    laid_out = points.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
     steps = [StandardScaler(inputCol="logs", outputCol="features"), KMeans(k=clusters, seed=1, maxIter=100, tol=5e-3)]
     model = Pipeline(stages=steps).fit(laid_out)
 

@@ -45,9 +45,9 @@ def forecast_holdout(series: DataFrame, days: int = FORECAST_DAYS) -> DataFrame:
     by_weekday = daily.select(F.array(*(level * step * factor for factor in weekdays))).scalar()
 
     last_year = training.where(age < _YEAR_DAYS)
-    shares = last_year.groupBy("category").agg(F.sum("sales").alias("own_sales"))
-    shares = shares.select("category", _ratio(F.col("own_sales"), last_year.select(F.sum("sales")).scalar(), 0.0).alias("share"))
-    tested = series.where("holdout").alias("day").join(shares.alias("shares"), F.expr("day.category <=> shares.category"), "left")
+    share = _ratio(F.col("sales"), last_year.select(F.sum("sales")).scalar(), 0.0).alias("share")
+    shares = last_year.groupBy("category").agg(F.sum("sales").alias("sales")).select("category", share).alias("shares")
+    tested = series.where("holdout").alias("day").join(shares, F.expr("day.category <=> shares.category"), "left")
     forecast = F.zeroifnull("share") * by_weekday[F.weekday("date")]
     return tested.select("day.category", "date", "sales", forecast.alias("forecast"))
 

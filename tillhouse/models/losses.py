@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from tillhouse.models.holdout import with_holdout
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.dimensions import PRODUCTS
-from tillhouse.plans.silver_view import LINE_KEY, SilverView
+from tillhouse.plans.silver_view import LINE_KEY, open_silver
 from tillhouse.scratch import measure
-from tillhouse.sources.feeds import FeedFolder
 
 # An estimate for the wider group counts as much as this many lines of the narrower one.
 PRIOR_LINES = 3
@@ -85,5 +84,5 @@ def predict_losses(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 def loss_line_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict which lines of the last 90 days lose money, from their product and discount and the lines before."""
-    feeds = FeedFolder(spark, data_dir)
-    return predict_losses(SilverView.of_feeds(feeds).lines, PRODUCTS.current(feeds))
+    silver = open_silver(spark, data_dir)
+    return predict_losses(silver.lines, PRODUCTS.current(silver.feeds))

@@ -57,7 +57,8 @@ def _simplified(links: DataFrame) -> DataFrame:
 def _moves(links: DataFrame, seed: int) -> DataFrame:
     """Where each linked node moves. The first pass goes by the nodes' own order, which folds every star at once."""
     ends = [F.col("a"), F.col("b")]
-    first_end = F.least(*(F.struct(F.xxhash64(end, F.lit(seed)) if seed else F.lit(0), end.alias("node")) for end in ends))
+    ranks = [F.xxhash64(end, F.lit(seed)) if seed else F.lit(0) for end in ends]
+    first_end = F.least(*(F.struct(rank, end.alias("node")) for rank, end in zip(ranks, ends)))
     offers = links.select(F.explode(F.array(*ends)).alias("node"), first_end.alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("target"))
 

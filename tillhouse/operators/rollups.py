@@ -15,7 +15,7 @@ def rollup_with_distinct(
     row once per level and distinct column. Here each id is reduced to the leaves it occurs in, a number
     that the hierarchy bounds, and is counted at the first leaf under each node. The id columns share a type.
     """
-    ids = (F.struct(F.lit(number).alias("kind"), F.col(name).alias("id")) for number, name in enumerate(distinct.values()))
+    ids = (F.expr(f"struct({number} AS kind, {name} AS id)") for number, name in enumerate(distinct.values()))
     per_id = (
         rows.select(*hierarchy, *sums, F.inline(F.array(*ids)))
         .groupBy("kind", "id", *hierarchy)
@@ -24,7 +24,7 @@ def rollup_with_distinct(
 
     # The depth from which a leaf's path parts from that of the id's preceding leaf; 0 for its first.
     previous = F.lag(F.struct(*hierarchy)).over(Window.partitionBy("kind", "id").orderBy(*hierarchy))
-    forks = (F.when(~F.col(f"previous.{name}").eqNullSafe(F.col(name)), depth) for depth, name in enumerate(hierarchy, 1))
+    forks = (F.expr(f"if(previous.{name} <=> {name}, NULL, {depth})") for depth, name in enumerate(hierarchy, 1))
     fork_depth = F.coalesce(F.when(F.isnull("previous"), 0), *forks).alias("fork_depth")
     leaves = (
         per_id.withColumn("previous", previous)

@@ -1,4 +1,4 @@
-"""Compacting the months of silver that daily appends have broken into small files."""
+"""Compacting the partitions of silver that daily appends have broken into small files."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +15,11 @@ from tillhouse.sources.warehouse import Table, Warehouse
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
 
-def month_layout(orders: Table) -> DataFrame:
-    """Per stored month: its rows, those of them from daily loads, its sales, and the count and size of its files."""
+def partition_layout(orders: Table) -> DataFrame:
+    """Per partition: its rows, those of them from daily loads, its sales, and the count and size of its files."""
     files = (
         orders.read()
-        .groupBy("order_month", "_metadata.file_name", "_metadata.file_size")
+        .groupBy(orders.partition_by, "_metadata.file_name", "_metadata.file_size")
         .agg(
             F.count("*").alias("row_count"),
             F.count_if(F.col("feed") == DAILY).alias("added_rows"),
@@ -27,24 +27,27 @@ def month_layout(orders: Table) -> DataFrame:
         )
     )
     sums = (F.sum(name).alias(name) for name in ("row_count", "added_rows", "sales", "file_size"))
-    return files.groupBy("order_month").agg(F.count("*").alias("files"), *sums)
+    return files.groupBy(orders.partition_by).agg(F.count("*").alias("files"), *sums)
 
 
-def compact_appended_months(orders: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Rewrite each month that holds daily lines into files of about the target size, never more than it had.
+def compact_appended_partitions(orders: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Rewrite each partition that holds daily lines into files of about the target size, never more than it had.
 
-    Every new file is its own slice of the shuffle, so a large month is written by many tasks. The files of
-    other months are neither read again nor touched. Returns the layout as it was before.
+    Every new file is its own slice of the shuffle, so a large partition is written by many tasks. The files
+    of the others are neither read again nor touched. Returns the layout as it was before.
     """
+    partition = orders.partition_by
     wanted_files = F.least(F.ceil(F.col("file_size") / target_file_bytes), "files")
-    layout = measure(month_layout(orders).withColumn("wanted_files", wanted_files))
-    appended = layout.rows.where("added_rows > 0")
-    months, all_files = appended.agg(F.collect_set("order_month"), F.sum("wanted_files")).first()
-    if months:
-        lines = orders.read().where(F.col("order_month").isin(months))
-        planned = lookup(lines, layout.select("order_month", "wanted_files"), ["order_month"], LINE_KEY)
+    layout = measure(
+        partition_layout(orders).withColumn("wanted_files", wanted_files),
+        appended=F.expr(f"collect_set(if(added_rows > 0, {partition}, NULL))"),
+        new_files=F.expr("sum(if(added_rows > 0, wanted_files, 0))"),
+    )
+    if appended := list(layout.observed["appended"]):
+        lines = orders.read().where(F.col(partition).isin(appended))
+        planned = lookup(lines, layout.select(partition, "wanted_files"), [partition], LINE_KEY)
         file_number = F.pmod(F.xxhash64("row_id"), "wanted_files")
-        orders.overwrite_partitions(planned.repartition(all_files, "order_month", file_number), months)
+        orders.overwrite_partitions(planned.repartition(layout.observed["new_files"], partition, file_number), appended)
     return layout.rows
 
 
@@ -54,9 +57,9 @@ def silver_month_rewrite(spark: SparkSession, data_dir: str, warehouse: Warehous
     silver = SilverTables(warehouse or Warehouse.temporary(spark), by_month=True)
     silver.rebuild(feeds[HISTORY])
     silver.catch_up(feeds[DAILY])
-    before = compact_appended_months(silver.orders).select("order_month", F.col("files").alias("files_before"))
+    before = compact_appended_partitions(silver.orders).select("order_month", F.col("files").alias("files_before"))
     return (
-        month_layout(silver.orders)
+        partition_layout(silver.orders)
         .join(before, "order_month")
         .select(
             F.col("order_month").alias("the_month"),

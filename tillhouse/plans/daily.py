@@ -42,7 +42,7 @@ def merge_through_gate(
     quarantine = silver.warehouse.table("held_loads")
     writes = [lambda: quarantine.insert_new(held, [LOAD], key_source=verdicts.rows), lambda: silver.merge(sound)]
     concurrently(silver.spark, writes)
-    silver.record(verdicts.rows)
+    silver.record(silver.pending(verdicts.rows))
     return verdicts.rows
 
 

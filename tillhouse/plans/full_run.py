@@ -1,4 +1,4 @@
-"""One repeatable run from raw CSV files to the gold tables and the standard reports."""
+"""The two runs from CSV files to gold and the standard reports: a full rebuild, and the daily increment."""
 
 import logging
 from collections.abc import Callable
@@ -7,22 +7,27 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.operators.validation import require_unique
 from tillhouse.plans.bronze import copy_to_bronze, load_sources
 from tillhouse.plans.cleaning import DAILY, HISTORY
 from tillhouse.plans.csv_intake import CsvIntake
-from tillhouse.plans.dimensions import Snapshots
+from tillhouse.plans.daily import merge_through_gate
+from tillhouse.plans.dimensions import DIMENSIONS, Snapshots
 from tillhouse.plans.gold import GOLD_TABLES
+from tillhouse.plans.loads import LOAD, load_time, nth_load
 from tillhouse.plans.silver import SilverTables
 from tillhouse.plans.silver_view import SilverView
 from tillhouse.reports.revenue import STANDARD_REPORTS
-from tillhouse.schemas import LANDING, ORDER_LINE
+from tillhouse.schemas import LANDING, ORDER_LINE, SOURCES
 from tillhouse.session import concurrently
 from tillhouse.sources.csv_files import header_of
 from tillhouse.sources.csv_lines import read_lines
 from tillhouse.sources.folders import has_files
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.layers import start_bronze_ingest
+from tillhouse.streaming.runner import watch_text_files
 
 log = logging.getLogger(__name__)
 
@@ -50,6 +55,33 @@ def _daily_to_bronze(warehouse: Warehouse, daily_dir: str, loaded_at: datetime |
     return intake.bronze.read()
 
 
+def stored_silver(warehouse: Warehouse, by_month: bool = False) -> SilverTables:
+    """The warehouse's silver tables, ready to enrich lines from the dimensions in its bronze layer."""
+    dimensions = {dimension.feed: warehouse.table(f"bronze_{dimension.feed}").read() for dimension in DIMENSIONS}
+    return SilverTables(warehouse, Snapshots.take(dimensions), by_month=by_month)
+
+
+def publish(silver: SilverTables) -> RunResult:
+    """Check that silver holds each key once, then replace the gold tables and the standard reports from it."""
+    warehouse = silver.warehouse
+    lines = silver.orders.read()
+    require_unique(lines, "row_id", silver.orders.name)
+
+    def rebuild(name: str, build: Callable[[SilverView], DataFrame]) -> int:
+        return warehouse.table(name).replace(build(SilverView(lines)))
+
+    stored = [*(f"bronze_{name}" for name in (*SOURCES, DAILY)), "silver_orders", "silver_rejected_orders"]
+    actions = {name: partial(rebuild, name, build) for name, build in {**GOLD_TABLES, **STANDARD_REPORTS}.items()}
+    sizes, *written = concurrently(silver.spark, [partial(warehouse.row_counts, stored), *actions.values()])
+    row_counts = sizes | dict(zip(actions, written))
+    log.info("Row counts: %s", row_counts)
+    return RunResult(
+        row_counts,
+        gold={name: warehouse.table(name).read() for name in GOLD_TABLES},
+        reports={name: warehouse.table(name).read() for name in STANDARD_REPORTS},
+    )
+
+
 def run_all_layers(
     spark: SparkSession,
     raw_dir: str,
@@ -58,13 +90,15 @@ def run_all_layers(
     location: str | None = None,
     loaded_at: datetime | None = None,
     multi_line: bool = True,
+    by_month: bool = False,
 ) -> RunResult:
     """Load bronze, build silver, merge the daily files, check the keys, and replace gold and the reports.
 
     ``raw_dir`` holds the eight sources as ``<source>.csv`` and ``daily_dir`` any number of order-line files.
     The tables go to ``schema``, which is created at ``location`` if it is missing. Running again on the same
     files gives the same tables, apart from load times unless ``loaded_at`` fixes them. Turn ``multi_line`` off
-    if no value of a source holds a line break, so that many tasks can share one large file.
+    if no value of a source holds a line break, so that many tasks can share one large file. ``by_month``
+    stores silver in one partition per order month.
     """
     warehouse = Warehouse(spark, schema, location)
     bronze, daily_rows = concurrently(
@@ -74,23 +108,20 @@ def run_all_layers(
             partial(_daily_to_bronze, warehouse, daily_dir, loaded_at),
         ],
     )
-
-    silver = SilverTables(warehouse, Snapshots.take(bronze))
+    silver = stored_silver(warehouse, by_month)
     silver.rebuild(bronze[HISTORY])
     silver.catch_up(daily_rows)
-    require_unique(silver.orders.read(), "row_id", silver.orders.name)
+    return publish(silver)
 
-    def publish(name: str, build: Callable[[SilverView], DataFrame]) -> int:
-        return warehouse.table(name).replace(build(SilverView(silver.orders.read())))
 
-    stored = [*(f"bronze_{name}" for name in (*bronze, DAILY)), "silver_orders", "silver_rejected_orders"]
-    actions = {name: warehouse.table(name).read().count for name in stored}
-    actions |= {name: partial(publish, name, build) for name, build in {**GOLD_TABLES, **STANDARD_REPORTS}.items()}
-    row_counts = dict(zip(actions, concurrently(spark, actions.values())))
-    log.info("Row counts: %s", row_counts)
+def run_daily(warehouse: Warehouse, daily_dir: str, invalid_percent_limit: int = 100) -> RunResult:
+    """After a full run, take in the files that are new in ``daily_dir``, merge them and publish again.
 
-    return RunResult(
-        row_counts,
-        gold={name: warehouse.table(name).read() for name in GOLD_TABLES},
-        reports={name: warehouse.table(name).read() for name in STANDARD_REPORTS},
-    )
+    The history is not read. A file with more than ``invalid_percent_limit`` percent of invalid rows is held
+    back whole; by default none is. A run that failed at any point is completed by the next.
+    """
+    start_bronze_ingest(watch_text_files(warehouse.spark, daily_dir), warehouse).awaitTermination()
+    silver, landed = stored_silver(warehouse), CsvIntake(warehouse).bronze.read()
+    oldest_pending = load_time(nth_load(silver.pending(landed), 1))
+    merge_through_gate(silver, landed.where(F.col(LOAD) >= oldest_pending), invalid_percent_limit)
+    return publish(silver)

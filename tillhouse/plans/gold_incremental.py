@@ -56,7 +56,7 @@ class CustomerTotals:
         new_orders = materialize(self.counted.missing(first_seen, self._ORDER_KEY, key_source=keyed))
         entries = orders.unionByName(new_orders.select("buyer.customer", "*"), allowMissingColumns=True)
         changes = entries.groupBy("customer", LOAD).agg(*self._sums(), F.count("buyer").alias("orders"))
-        changed = self.totals.add_each_load(materialize(changes))
+        changed = self.totals.add_step_by_step(changes)
         self.counted.append(new_orders.select(*self._ORDER_KEY))
         return changed
 
@@ -121,7 +121,7 @@ def gold_daily_incremental(spark: SparkSession, data_dir: str, warehouse: Wareho
     """Refresh daily revenue load by load, and list the dates that each load inserted or updated."""
     gold = daily_totals(warehouse or Warehouse.temporary(spark))
     totals = open_silver(spark, data_dir).by_daily_load().derive(date=F.col("order_date")).totals(LOAD, "date")
-    changes = _follow_loads(materialize(totals), gold.start, gold.add_each_load)
+    changes = _follow_loads(materialize(totals), gold.start, gold.add_step_by_step)
     action = F.when(F.col("is_new"), "insert").otherwise("update")
     return changes.select(LOAD, "date", action.alias("action"), "added_lines", "revenue")
 

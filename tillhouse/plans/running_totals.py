@@ -2,14 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.comparison import same_values
 from tillhouse.functions.money import revenue
-from tillhouse.plans.loads import LOAD, each_load
+from tillhouse.plans.loads import LOAD
 from tillhouse.sources.warehouse import Table
 
 
@@ -41,23 +40,32 @@ class RunningTotals:
     def add(self, changes: DataFrame) -> DataFrame:
         """Add ``changes``, one row per key and step, rewriting only the partitions that they touch.
 
-        Returns the changed rows as stored, with ``is_new`` and each measure's ``added_`` amount.
+        Returns the changed rows as stored.
         """
+        return self.table.upsert(self._after_each_step(changes).where("is_last"), self.keys)
+
+    def add_step_by_step(self, changes: DataFrame) -> DataFrame:
+        """Like :meth:`add`, but publish the table after every step.
+
+        Returns each row as every step left it, with ``is_new`` and each measure's ``added_`` amount.
+        """
+        return self.table.upsert_in_steps(self._after_each_step(changes), self.keys, "applied_through")
+
+    def _after_each_step(self, changes: DataFrame) -> DataFrame:
+        """A key's totals after each step that it does not include yet. Its window holds one row per step."""
         stored = self.table.read()
         met = changes.alias("change").join(stored.alias("stored"), same_values("change", "stored", self.keys), "left")
-        unseen = met.where(f"stored.applied_through IS NULL OR change.{self.step} > stored.applied_through")
-        totals = unseen.groupBy(*(f"change.{key}" for key in self.keys)).agg(
-            F.max(f"change.{self.step}").alias("applied_through"),
-            F.expr("count(stored.sales) = 0 AS is_new"),
-            *(F.expr(f"sum(change.{name}) AS added_{name}") for name in self.measures),
-            *(F.expr(f"sum(change.{name}) + coalesce(max(stored.{name}), 0) AS {name}") for name in self.measures),
+        keys, step = [f"change.{key}" for key in self.keys], f"change.{self.step}"
+        so_far = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {step})"
+        totals = met.where(f"stored.applied_through IS NULL OR {step} > stored.applied_through").selectExpr(
+            *keys,
+            f"{step} AS applied_through",
+            f"stored.sales IS NULL AND lag({step}) {so_far} IS NULL AS is_new",
+            f"lead({step}) {so_far} IS NULL AS is_last",
+            *(f"change.{name} AS added_{name}" for name in self.measures),
+            *(f"sum(change.{name}) {so_far} + coalesce(stored.{name}, 0) AS {name}" for name in self.measures),
         )
-        return self.table.upsert(self._laid_out(totals), self.keys)
-
-    def add_each_load(self, changes: DataFrame) -> DataFrame:
-        """Like :meth:`add`, but publish the table after every load, and return the rows that each one changed."""
-        changed = [self.add(load) for load in each_load(changes)]
-        return reduce(DataFrame.unionByName, changed) if changed else self.add(changes)
+        return self._laid_out(totals)
 
     def _laid_out(self, totals: DataFrame) -> DataFrame:
         return totals.select("*", revenue(), self.partition.alias(self.table.partition_by))

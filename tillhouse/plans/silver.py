@@ -38,6 +38,7 @@ ORDER_MONTH = "order_month"
 PREVIEW_ROWS = 5
 
 _PREVIEW_PROBE_ROWS = 1000
+_NOT_MERGED = "status != 'merged'"
 
 
 class Written(NamedTuple):
@@ -81,9 +82,12 @@ class SilverTables:
         self._reject_key = reject_key
 
     def rebuild(self, order_items: DataFrame) -> Written:
-        """Replace both tables from the history, putting every key in exactly one of them, and clear the log."""
+        """Replace both tables from the history, putting every key in exactly one of them.
+
+        The daily loads that had been merged are pending again. Those held back or withdrawn stay out.
+        """
         if self.load_log.exists():
-            self.load_log.replace(materialize(self.load_log.read().limit(0)))
+            self.load_log.replace(materialize(self.load_log.read().where(_NOT_MERGED)))
         large, small = self._snapshots.large_and_small()
 
         def replace_orders() -> int:
@@ -134,7 +138,7 @@ class SilverTables:
 
     def admitted(self, daily_rows: DataFrame) -> DataFrame:
         """The rows of the loads that were neither held back nor withdrawn."""
-        return self._without_logged(daily_rows, "status != 'merged'")
+        return self._without_logged(daily_rows, _NOT_MERGED)
 
     def record(self, loads: DataFrame) -> None:
         """Log the ``status`` that each load has reached."""

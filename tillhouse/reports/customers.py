@@ -37,7 +37,11 @@ def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     most five per measure, come from a histogram; the customers themselves are never sorted or joined.
     """
     customers = customer_value(open_silver(spark, data_dir))
-    merits = {"recency_score": -F.col("recency_days"), "frequency_score": F.col("orders"), "monetary_score": F.col("revenue")}
+    merits = {
+        "recency_score": -F.col("recency_days"),
+        "frequency_score": F.col("orders"),
+        "monetary_score": F.col("revenue"),
+    }
     rated = customers.withColumns(merits).unpivot([], list(merits), "measure", "merit")
     histogram = rated.groupBy("measure", "merit").agg(F.count("*").alias("equal"))
     ranked = in_sequence(histogram, ["measure"], ["merit"], totals={"no_better": F.col("equal")})
@@ -110,7 +114,7 @@ def segment_revenue_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     sales total per day.
     """
     feeds = FeedFolder(spark, data_dir)
-    sales = SilverView.of_feeds(feeds).derive(day=F.col("order_date")).totals("customer_id", "day")
+    sales = open_silver(spark, data_dir).derive(day=F.col("order_date")).totals("customer_id", "day")
     dated = feeds["customers"].where("customer_id IS NOT NULL").withColumn("day", F.to_date("ingestion_timestamp"))
     # In a struct, a change to a null segment is still a change.
     changes = standardize(latest(dated, ["customer_id", "day"], ARRIVAL)).select(

@@ -2,15 +2,16 @@
 
 import time
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.plans.silver_view import SilverView
+from tillhouse.plans.dimensions import DIMENSIONS, Dimension, Snapshots
+from tillhouse.plans.silver_view import open_silver
 from tillhouse.reports.regions import region_markets
 from tillhouse.scratch import Measured, materialize, measure
-from tillhouse.sources.feeds import FeedFolder
 
 
 class JoinCost(NamedTuple):
@@ -82,6 +83,19 @@ def compare_left_joins(facts: DataFrame, table: Measured, key: str) -> DataFrame
 
 def region_join_cost_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join silver to the regions list with and without hints, and show how much data each way moves."""
-    feeds = FeedFolder(spark, data_dir)
-    lines = materialize(SilverView.of_feeds(feeds).select("row_id", "order_id", "sales", "region", "market"))
-    return compare_left_joins(lines, measure(region_markets(feeds)), "region")
+    silver = open_silver(spark, data_dir)
+    lines = materialize(silver.select("row_id", "order_id", "sales", "region", "market"))
+    return compare_left_joins(lines, measure(region_markets(silver.feeds)), "region")
+
+
+def dimension_join_cost_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join silver's lines to each of the three dimensions with and without hints, to see which deserve a broadcast."""
+    silver = open_silver(spark, data_dir)
+    lines = materialize(silver.select("row_id", "sales", *(dimension.key for dimension in DIMENSIONS)))
+    snapshots = Snapshots.take(silver.feeds).by_key
+
+    def costs(dimension: Dimension) -> DataFrame:
+        compared = compare_left_joins(lines, snapshots[dimension.key], dimension.key)
+        return compared.select(F.lit(dimension.feed).alias("dimension"), "*")
+
+    return reduce(DataFrame.union, map(costs, DIMENSIONS))

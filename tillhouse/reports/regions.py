@@ -9,7 +9,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.rollups import rollup_with_distinct
 from tillhouse.plans.cleaning import HISTORY, standardize
 from tillhouse.plans.dimensions import LOCATIONS
-from tillhouse.plans.silver_view import LINE_KEY, SilverView, open_silver
+from tillhouse.plans.silver_view import LINE_KEY, open_silver
 from tillhouse.reports.revenue import monthly_sales
 from tillhouse.scratch import measure
 from tillhouse.sources.feeds import FeedFolder, Feeds
@@ -29,7 +29,7 @@ def region_market_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     feeds = FeedFolder(spark, data_dir)
     places = LOCATIONS.only(["region", "market"]).current(feeds).join(region_markets(feeds), "region", "left")
-    lines = SilverView.of_feeds(feeds).lines
+    lines = open_silver(spark, data_dir).select("row_id", "order_id", "sales", "location_id")
     joined = lookup(lines, measure(places), ["location_id"], LINE_KEY, key_source=feeds[HISTORY])
     return joined.select("row_id", "order_id", "sales", "region", "market", "region_market")
 

@@ -6,7 +6,7 @@ rewrites the partitions it touches. A table takes one writer at a time.
 
 import uuid
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -30,6 +30,14 @@ def _row_count() -> Column:
     return F.count("*").alias("rows")
 
 
+def _stage_files_apart(spark: SparkSession) -> None:
+    """Give this application's uncommitted files a folder of their own within each table.
+
+    By default all writers share one, and the next commit would publish whatever a killed writer left there.
+    """
+    spark.conf.set("mapreduce.job.application.attempt.id", spark.sparkContext.startTime % 2**31)
+
+
 @dataclass(frozen=True)
 class Table:
     """A catalog table, which need not exist yet. Its partition column has few values and no nulls.
@@ -73,6 +81,7 @@ class Table:
         added = StructType([field for field in rows.schema if field.name not in stored]).toNullable()
         if added.fields:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({added.toDDL()})")
+        _stage_files_apart(rows.sparkSession)
         written = Observation()
         self._gathered(self._conformed(rows)).observe(written, _row_count()).write.insertInto(self.name)
         self.spark.catalog.refreshTable(self.name)
@@ -95,6 +104,16 @@ class Table:
         self.exchange(staged, staged, keys)
         return staged.rows
 
+    def upsert_in_steps(self, rows: DataFrame, keys: Sequence[str], step: str) -> DataFrame:
+        """Upsert the rows of each value of ``step`` in ascending order. They are computed once, for all steps."""
+        staged = measure(rows)
+        steps = staged.rows.groupBy(step).agg(F.collect_set(self._partition_text()), F.col(step).cast("string"))
+        for _, partitions, step_text in sorted(steps.collect()):
+            its_rows = staged.rows.where(F.col(step) == F.lit(step_text).cast(rows.schema[step].dataType))
+            changed = replace(staged.bounding(its_rows), observed={"partitions": partitions})
+            self.exchange(changed, changed, keys)
+        return staged.rows
+
     def stage(self, rows: DataFrame) -> Measured:
         """Fix rows for an :meth:`exchange`, noting the partitions in which they fall."""
         return measure(rows, partitions=F.collect_set(self._partition_text()))
@@ -170,6 +189,11 @@ class Warehouse:
     def table(self, name: str, partition_by: str | None = None, gather: bool = True) -> Table:
         return Table(self.spark, f"{self.schema}.{name}", partition_by, gather)
 
+    def row_counts(self, names: Sequence[str]) -> dict[str, int]:
+        """The number of rows in each named table, from one query."""
+        named_rows = " UNION ALL ".join(f"SELECT '{name}' AS name FROM {self.schema}.{name}" for name in names)
+        return dict.fromkeys(names, 0) | dict(self.spark.sql(named_rows).groupBy("name").count().collect())
+
     def use(self) -> None:
         """Make this the session's current schema, so that SQL can name its tables without a prefix."""
         self.spark.catalog.setCurrentDatabase(self.schema)
