@@ -97,5 +97,5 @@ def test_a_broadcast_gives_the_same_join_without_the_shuffle(spark, sample_dir):
 def test_a_dimension_over_the_limit_is_never_tried_as_a_broadcast(spark_at_scale, sample_dir):
     costs = dimension_join_cost_report(spark_at_scale, sample_dir).collect()
     [(lines,)] = query_layers(sample_dir, "SELECT count(*) FROM silver")
-    assert Counter(row.dimension for row in costs) == {"customers": 2, "products": 2, "locations": 2}
+    assert Counter(row.dimension for row in costs) == {"customers": 1, "products": 1, "locations": 1}
     assert {(row.strategy, row.broadcast_bytes, row.output_rows) for row in costs} == {("SortMergeJoin", 0, lines)}

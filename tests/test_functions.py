@@ -18,7 +18,7 @@ from tests.feeds import BAD_DATES
 from tillhouse.functions.csv_cells import split_cells, typed_cell
 from tillhouse.functions.dates import month_key, strict_date
 from tillhouse.functions.money import to_cents
-from tillhouse.functions.text import title_cased
+from tillhouse.functions.text import sql_text, title_cased
 from tillhouse.schemas import MONEY
 
 
@@ -81,6 +81,11 @@ def test_only_spaces_pad_or_separate_words(spark):
     ]
 
 
+def test_any_text_survives_as_a_sql_literal(spark):
+    texts = ["it's", "back\\", "\\u0041", "\\%", "two\nlines", "${spark.app.name}", ""]
+    assert list(spark.range(1).selectExpr(*map(sql_text, texts)).first()) == texts
+
+
 def test_half_cents_go_away_from_zero(spark):
     assert evaluate(spark, to_cents(F.col("text").cast(MONEY)), ["1.005", "-1.005", "2.67499"]) == [1.01, -1.01, 2.67]
 

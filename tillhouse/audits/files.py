@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_cells import PLAIN_INTEGER, PLAIN_NUMBER, null_if_empty
 from tillhouse.schemas import ORDER_LINE
-from tillhouse.sources.csv_lines import data_lines, file_headers, split_lines
+from tillhouse.sources.csv_lines import data_lines, file_headers, landed_lines, split_lines
 from tillhouse.sources.feeds import FeedFolder
 
 # From narrowest to widest: each type holds every value of those before it.
@@ -71,7 +71,7 @@ def header_drift(lines: DataFrame, declared: list[str]) -> DataFrame:
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each file's column types from all its values, to show where one bad cell turns numbers into text."""
-    return infer_types(FeedFolder(spark, data_dir)["csv_lines"])
+    return infer_types(landed_lines(spark, data_dir))
 
 
 def csv_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

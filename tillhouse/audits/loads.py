@@ -11,14 +11,7 @@ from tillhouse.operators.sequences import in_short_sequence
 from tillhouse.plans.cleaning import DAILY, HISTORY, INVALID, RAW_COLUMNS, VALID, clean_lines
 from tillhouse.plans.daily import load_quality
 from tillhouse.plans.loads import LOAD
-from tillhouse.plans.silver_view import (
-    LINE_KEY,
-    SilverView,
-    first_valid_lines,
-    merged_lines,
-    newest_copies,
-    open_silver,
-)
+from tillhouse.plans.silver_view import LINE_KEY, first_valid_lines, merged_lines, newest_copies, open_silver
 from tillhouse.schemas import ARRIVAL, FILE_POSITION, LINE_VALUES, MONEY
 from tillhouse.scratch import measure
 from tillhouse.sources.feeds import FeedFolder

@@ -1,12 +1,14 @@
 """Text standardization. Only the space character counts as padding or as a word break."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def sql_text(value: object) -> str:
-    """A value as a quoted SQL string literal."""
-    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A value as a quoted SQL string literal. Braces are escaped so that Spark does not expand ``${...}`` in it."""
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", str(value)) + "'"
 
 
 def title_cased(text: Column | str) -> Column:

@@ -15,7 +15,7 @@ from tillhouse.operators.ranking import top_per_group
 from tillhouse.operators.sequences import in_sequence
 from tillhouse.plans.silver_view import open_silver
 from tillhouse.scratch import Measured, materialize, measure
-from tillhouse.session import concurrently
+from tillhouse.session import concurrently, shuffle_partitions
 
 RECOMMENDATIONS = 5
 PROPAGATION_STEPS = 3
@@ -64,15 +64,12 @@ def _places_up_to(customers: DataFrame, last: str) -> DataFrame:
     """Each row once per ``place`` from 1 to ``last``. A long run of places is dealt out to many tasks."""
     runs = customers.selectExpr("*", f"explode(sequence(1L, {last}, {_PLACES_PER_RUN}L)) AS run")
     places = f"explode(sequence(run, least(run + {_PLACES_PER_RUN - 1}, {last}))) AS place"
-    return runs.repartition(_CUSTOMER, "run").selectExpr(*customers.columns, places)
+    dealt = runs.repartition(shuffle_partitions(runs.sparkSession), _CUSTOMER, "run")
+    return dealt.selectExpr(*customers.columns, places)
 
 
 def recommend(lines: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
-    """For each customer in ``lines``, the ``count`` best-scoring products in them that the customer has not bought.
-
-    Someone who bought n products finds these among the first n + ``count`` of their group's ranking and of
-    the overall ranking. Only those places are looked up, and the result is the same as scoring every product.
-    """
+    """For each customer in ``lines``, the ``count`` best-scoring products in them that they have not bought."""
     spark = lines.sparkSession
     bought = materialize(lines.groupBy(_CUSTOMER, _PRODUCT).agg(F.count("*").alias("lines")))
 
@@ -87,24 +84,31 @@ def recommend(lines: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
     popularity = products.rows.select(_PRODUCT, prior.alias("support"))
     tastes, overall = concurrently(spark, [lambda: taste_groups(purchases), lambda: _ranked(popularity, [])])
     in_groups = lookup(purchases, tastes, [_CUSTOMER], [_PRODUCT]).groupBy("taste", _PRODUCT, "buyers").count()
-    by_group, members = concurrently(
-        spark,
-        [
-            lambda: _ranked(in_groups.select("taste", _PRODUCT, (F.col("count") + prior).alias("support")), ["taste"]),
-            lambda: measure(tastes.rows.groupBy("taste").agg(F.count("*").alias("members"))),
-        ],
-    )
+    by_group = _ranked(in_groups.select("taste", _PRODUCT, (F.col("count") + prior).alias("support")), ["taste"])
+
+    group_sizes = tastes.rows.groupBy("taste").agg(F.count("*").alias("members"))
+    groups = measure(group_sizes.join(by_group.rows.groupBy("taste").agg(F.count("*").alias("range")), "taste"))
+    shoppers = lookup(tastes.rows.join(customers.rows, _CUSTOMER), groups, ["taste"], [_CUSTOMER])
+    return _best_unbought(shoppers, by_group, overall, bought, count)
 
-    places = _places_up_to(tastes.rows.join(customers.rows.select(_CUSTOMER, "owned"), _CUSTOMER), f"owned + {count}")
-    candidates = lookup(places, by_group, ["taste", "place"], [_CUSTOMER], "inner").unionByName(
-        lookup(places, overall, ["place"], [_CUSTOMER], "inner")
+
+def _best_unbought(
+    shoppers: DataFrame, by_group: Measured, overall: Measured, bought: DataFrame, count: int
+) -> DataFrame:
+    """Someone who ``owned`` n products finds the best others among the first n + ``count`` of each ranking.
+
+    Only those places are looked up, and the result is the same as scoring every product. All products in a
+    group's ``range`` have a support above 1, so weaker ones from outside it matter only where it runs out.
+    """
+    places = _places_up_to(shoppers, f"owned + {count}")
+    inside = lookup(places, by_group, ["taste", "place"], [_CUSTOMER], "inner")
+    outside = lookup(places, overall, ["place"], [_CUSTOMER], "inner").where(f"support > 1 OR owned + {count} > range")
+    entries = inside.unionByName(outside).unionByName(bought, allowMissingColumns=True)
+    merged = entries.groupBy(_CUSTOMER, _PRODUCT).agg(
+        F.max(F.col("support") / (F.col("members") + PRIOR_CUSTOMERS)).alias("score"), F.max("lines").alias("lines")
     )
-    unbought = candidates.join(bought, [_CUSTOMER, _PRODUCT], "left_anti")
-    scored = unbought.groupBy(_CUSTOMER, _PRODUCT, "taste").agg(F.max("support").alias("support"))
-    best = top_per_group(scored, [_CUSTOMER], [F.desc("support"), _PRODUCT], count)
-    score = (F.col("support") / (F.col("members") + PRIOR_CUSTOMERS)).alias("score")
-    sized = lookup(best, members, ["taste"], [_CUSTOMER], key_source=tastes.rows)
-    return sized.select(_CUSTOMER, "position", _PRODUCT, score)
+    best = top_per_group(merged.where("lines IS NULL"), [_CUSTOMER], [F.desc("score"), _PRODUCT], count)
+    return best.select(_CUSTOMER, "position", _PRODUCT, "score")
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import latest, top_per_group
 from tillhouse.scratch import Measured, materialize, measure
+from tillhouse.session import shuffle_partitions
 
 # Baskets are cut into tiles of about this many items. One that needs several is a bulk order.
 TILE_ITEMS = 256
@@ -54,8 +55,9 @@ def _meetings(left: DataFrame, right: DataFrame) -> DataFrame:
     Only tiles are joined. Their combinations are dealt out to tasks before they are unpacked.
     """
     partners = _tiles(right).withColumnsRenamed({"tile": "partner_tile", "items": "partners"})
-    combined = _tiles(left).join(partners.hint("merge"), "basket").repartition("basket", "tile", "partner_tile")
-    return combined.select("basket", F.explode("items").alias("item"), F.explode("partners").alias("partner"))
+    combined = _tiles(left).join(partners.hint("merge"), "basket")
+    dealt = combined.repartition(shuffle_partitions(left.sparkSession), "basket", "tile", "partner_tile")
+    return dealt.select("basket", F.explode("items").alias("item"), F.explode("partners").alias("partner"))
 
 
 def _present(probes: DataFrame, members: DataFrame, how: str = "left_semi") -> DataFrame:

@@ -1,4 +1,4 @@
-"""Keeping costly column expressions from being evaluated several times per row."""
+"""Evaluating costly column expressions once per row, and on all cores."""
 
 from collections.abc import Mapping
 
@@ -17,3 +17,9 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     values = F.inline(F.array(F.struct(*(value.alias(stand_ins[name]) for name, value in columns.items()))))
     names = dict.fromkeys([*rows.columns, *columns])
     return rows.select("*", values).selectExpr(*(f"`{stand_ins.get(name, name)}` AS `{name}`" for name in names))
+
+
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out a scan that has fewer partitions than there are cores. A large one is left as it is, unshuffled."""
+    too_few = rows.rdd.getNumPartitions() < rows.sparkSession.sparkContext.defaultParallelism
+    return rows.hint("rebalance", *rows.columns) if too_few else rows

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.comparison import same_values
 from tillhouse.scratch import Measured, measure, measure_in_place
+from tillhouse.session import shuffle_partitions
 
 _SAMPLE_FRACTION = 0.02
 _PIECES_PER_PARTITION = 4
@@ -22,16 +23,29 @@ def lookup(
 ) -> DataFrame:
     """Join ``facts``, in which any key may be hot, to a table with few rows per key.
 
-    A small table is broadcast. Otherwise the facts of each hot key are spread over several tasks by
-    the hash of ``spread_by``, and only the table's rows for those keys are repeated. Hot keys are
-    estimated from a sample of ``key_source``, which is ``facts`` unless a cheaper frame has about
-    the same keys. The estimate affects the balance of the join, never its result.
+    A small table is broadcast. Any other goes through :func:`salted_join`, which explains the arguments.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     if table.small:
         return facts.join(F.broadcast(table.rows), list(keys), how)
+    return salted_join(facts, table.rows, keys, spread_by, how, key_source)
 
+
+def salted_join(
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+    key_source: DataFrame | None = None,
+) -> DataFrame:
+    """A shuffle join in which no task gets much more than its share of ``facts``.
+
+    The facts of each hot key are spread over several tasks by the hash of ``spread_by``, and only the table's
+    rows for those keys are repeated. Hot keys are estimated from a sample of ``key_source``, which is ``facts``
+    unless a cheaper frame has about the same keys. The estimate affects the balance of the join, never its result.
+    """
     key_hash = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in keys))
     hot = F.broadcast(_hot_keys(facts if key_source is None else key_source, key_hash))
     pieces = F.coalesce("_pieces", F.lit(1))
@@ -41,7 +55,7 @@ def lookup(
         return marked.withColumn("_salt", salt).drop("_key_hash", "_pieces")
 
     spread = salted(facts, F.pmod(F.xxhash64(*spread_by), pieces))
-    repeated = salted(table.rows, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    repeated = salted(table, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return spread.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
@@ -50,7 +64,7 @@ def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
 
     Shares add up to one, so there are fewer such keys than pieces, whatever the size of the input.
     """
-    all_pieces = _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    all_pieces = _PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     sample = rows.select(key_hash.alias("_key_hash")).sample(_SAMPLE_FRACTION, seed=1)
     counts = measure(sample.groupBy("_key_hash").count(), sampled=F.sum("count"))
     share = F.col("count") / (counts.observed["sampled"] or 1)

@@ -15,7 +15,7 @@ from tillhouse.plans.silver import SilverTables
 from tillhouse.schemas import FILE_POSITION, ORDER_LINE, landed
 from tillhouse.scratch import Measured, materialize, measure
 from tillhouse.session import concurrently
-from tillhouse.sources.csv_lines import cell_named, file_headers, parse_lines, split_lines
+from tillhouse.sources.csv_lines import cells_by_name, file_headers, landed_lines, parse_lines
 from tillhouse.sources.feeds import FeedFolder
 from tillhouse.sources.warehouse import Table, Warehouse
 
@@ -109,21 +109,21 @@ def append_as_text(table: Table, lines: DataFrame) -> dict[str, str]:
     headers = file_headers(lines)
     first_file = first_files(headers)
     unseen = materialize(table.missing(lines, FILE_POSITION)) if table.exists() else lines
-    records = split_lines(unseen, headers).where("cells IS NOT NULL")
+    records = cells_by_name(unseen, headers, list(first_file)).where("cells IS NOT NULL")
+    cells = {name: F.get("cells", place).alias(stored_name(name)) for place, name in enumerate(first_file)}
     widenings = sorted(set(first_file.values()))[1:]
     file_name = F.col("source_file_name")
     for start, end in zip(["", *widenings], [*widenings, None]):
         files = records.where(file_name >= start if end is None else (file_name >= start) & (file_name < end))
-        known = (name for name, first in first_file.items() if end is None or first < end)
-        cells = (cell_named(name).alias(stored_name(name)) for name in known)
-        table.append(files.select(*FILE_POSITION, *cells))
+        known = (cells[name] for name, first in first_file.items() if end is None or first < end)
+        table.append(files.select(*FILE_POSITION, *known))
     return first_file
 
 
 def bronze_csv_ingest(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Check CSV lines against the declared schema, load the sound ones into bronze and quarantine the rest."""
     intake = CsvIntake(warehouse or Warehouse.temporary(spark))
-    intake.ingest(FeedFolder(spark, data_dir)["csv_lines"])
+    intake.ingest(landed_lines(spark, data_dir))
     return intake.stored_lines()
 
 
@@ -132,7 +132,7 @@ def daily_csv_to_silver(spark: SparkSession, data_dir: str, warehouse: Warehouse
     feeds = FeedFolder(spark, data_dir)
     warehouse = warehouse or Warehouse.temporary(spark)
     snapshots, rows = concurrently(
-        spark, [lambda: Snapshots.take(feeds), lambda: CsvIntake(warehouse).ingest(feeds["csv_lines"])]
+        spark, [lambda: Snapshots.take(feeds), lambda: CsvIntake(warehouse).ingest(landed_lines(spark, data_dir))]
     )
     silver = SilverTables(warehouse, snapshots)
     silver.merge(rows)
@@ -157,7 +157,7 @@ def daily_csv_to_silver(spark: SparkSession, data_dir: str, warehouse: Warehouse
 def append_schema_evolution(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Append files with differing columns to one table and report how well each column is filled."""
     table = (warehouse or Warehouse.temporary(spark)).table("bronze_order_text")
-    first_file = append_as_text(table, FeedFolder(spark, data_dir)["csv_lines"])
+    first_file = append_as_text(table, landed_lines(spark, data_dir))
     columns = F.array(
         *(
             F.struct(

@@ -8,13 +8,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import salted_join
 from tillhouse.plans.dimensions import DIMENSIONS, Dimension, Snapshots
-from tillhouse.plans.silver_view import open_silver
+from tillhouse.plans.silver_view import LINE_KEY, open_silver
 from tillhouse.reports.regions import region_markets
 from tillhouse.scratch import Measured, materialize, measure
 
 
 class JoinCost(NamedTuple):
+    """How one join ran. ``broadcast_bytes`` is the size of the joined table if that was broadcast."""
+
     variant: str
     strategy: str | None
     output_rows: int
@@ -57,27 +60,32 @@ def join_cost(variant: str, joined: DataFrame) -> JoinCost:
     operators = list(_operators(digest._jdf.queryExecution().executedPlan()))
     exchanges = [node for node in operators if node.nodeName() == "Exchange"]
     shuffles = [node for node in exchanges if node.outputPartitioning().toString().startswith("hashpartitioning")]
+    strategy = next((node.nodeName() for node in operators if "Join" in node.nodeName()), None)
     broadcasts = [node for node in operators if node.nodeName() == "BroadcastExchange"]
     return JoinCost(
         variant,
-        strategy=next((node.nodeName() for node in operators if "Join" in node.nodeName()), None),
+        strategy=strategy,
         output_rows=output_rows,
         checksum=checksum,
         shuffles=len(shuffles),
         shuffled_rows=_total(shuffles, "shuffleRecordsWritten"),
         shuffled_bytes=_total(shuffles, "shuffleBytesWritten"),
-        broadcast_bytes=_total(broadcasts, "dataSize"),
+        broadcast_bytes=_total(broadcasts, "dataSize") if strategy == "BroadcastHashJoin" else 0,
         seconds=round(seconds, 3),
     )
 
 
-def compare_left_joins(facts: DataFrame, table: Measured, key: str) -> DataFrame:
-    """One row each for a forced shuffle, Spark's own choice and, if the table is small, a broadcast hint."""
-    sides = {"shuffle hint": table.rows.hint("merge"), "no hint": table.rows}
+def compare_left_joins(lines: DataFrame, table: Measured, key: str) -> DataFrame:
+    """One row for a forced shuffle and, if the table is small, one each for Spark's own choice and a broadcast hint.
+
+    The forced shuffle is salted, since a key with few values would otherwise leave the work to a few tasks.
+    """
+    joins = {"shuffle hint": salted_join(lines, table.rows, [key], spread_by=LINE_KEY)}
     if table.small:
-        sides["broadcast hint"] = F.broadcast(table.rows)
-    costs = [join_cost(variant, facts.join(side, key, "left")) for variant, side in sides.items()]
-    report = facts.sparkSession.createDataFrame(costs, _JOIN_COST_SCHEMA)
+        joins["no hint"] = lines.join(table.rows, key, "left")
+        joins["broadcast hint"] = lines.join(F.broadcast(table.rows), key, "left")
+    costs = [join_cost(variant, joined) for variant, joined in joins.items()]
+    report = lines.sparkSession.createDataFrame(costs, _JOIN_COST_SCHEMA)
     return report.withColumn("shuffled_bytes_saved", costs[0].shuffled_bytes - F.col("shuffled_bytes"))
 
 

@@ -86,6 +86,11 @@ class Measured:
         column_bytes = {new_names.get(name, name): size for name, size in self.column_bytes.items()}
         return replace(self, rows=self.rows.toDF(*column_bytes), column_bytes=column_bytes)
 
+    def with_column(self, name: str, value: Column, words: int = 1) -> "Measured":
+        """The rows with one more column, whose values take at most so many 8-byte ``words``."""
+        column_bytes = {**self.column_bytes, name: words * _WORD_BYTES * self.count}
+        return replace(self, rows=self.rows.withColumn(name, value), column_bytes=column_bytes)
+
     def bounding(self, rows: DataFrame) -> "Measured":
         """Other ``rows`` under this size. They must be no larger than these, as a subset or a summary is."""
         return replace(self, rows=rows)

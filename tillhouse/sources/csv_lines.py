@@ -4,14 +4,17 @@ Lines are rows of ``source_file_name``, ``line_no`` and ``line_text``. They are
 lie, so one huge file is shared among as many tasks as many small ones are.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tillhouse.functions.csv_cells import null_if_empty, split_cells, typed_cell
-from tillhouse.operators.columns import with_columns_once
+from tillhouse.functions.csv_cells import split_cells, typed_cell
+from tillhouse.operators.columns import on_all_cores, with_columns_once
 from tillhouse.operators.joins import lookup
 from tillhouse.scratch import Measured, materialize, measure
+from tillhouse.sources.feeds import FeedFolder
 
 
 def with_file_blocks(text: DataFrame) -> DataFrame:
@@ -45,6 +48,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return number_lines(with_file_blocks(spark.read.text(path, recursiveFileLookup=True)))
 
 
+def landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that have landed as the ``csv_lines`` feed."""
+    return on_all_cores(FeedFolder(spark, data_dir)["csv_lines"])
+
+
 def file_headers(lines: DataFrame) -> Measured:
     """One row per file: ``header_text``, its first line, and ``header``, that line's cells if it is well quoted."""
     first = lines.groupBy("source_file_name").agg(F.min_by("line_text", "line_no").alias("header_text"))
@@ -63,9 +71,15 @@ def split_lines(lines: DataFrame, headers: Measured) -> DataFrame:
     return split.withColumn("cells", F.expr("if(array_size(cells) = array_size(header), cells, NULL)"))
 
 
-def cell_named(name: str) -> Column:
-    """The cell of a split line that its header first gives this exact name; null if it is empty or absent."""
-    return null_if_empty(F.get("cells", F.array_position("header", name) - 1))
+def cells_by_name(lines: DataFrame, headers: Measured, names: Sequence[str]) -> DataFrame:
+    """The split lines with their ``cells`` in the order of ``names``. A cell is null if it is empty or absent.
+
+    Names must match exactly, and of a repeated one the first counts. They are looked up once per file.
+    """
+    places = F.transform(F.lit(list(names)).cast("array<string>"), lambda name: F.array_position("header", name) - 1)
+    split = split_lines(lines, headers.with_column("places", places.cast("array<int>"), words=len(names) + 3))
+    picked = F.expr("if(cells IS NULL, NULL, transform(places, place -> nullif(get(cells, place), '')))")
+    return split.withColumn("cells", picked).drop("header_text", "header", "places")
 
 
 def parse_lines(lines: DataFrame, headers: Measured, declared: StructType) -> DataFrame:
@@ -73,13 +87,12 @@ def parse_lines(lines: DataFrame, headers: Measured, declared: StructType) -> Da
 
     A line is malformed if it cannot be split under its header or a cell does not fit its column's type.
     """
-    texts = {f"_text_{name}": cell_named(name) for name in declared.names}
-    values = {field.name: typed_cell(F.col(f"_text_{field.name}"), field.dataType) for field in declared}
+    cells = {name: f"get(cells, {place})" for place, name in enumerate(declared.names)}
+    values = {field.name: typed_cell(F.expr(cells[field.name]), field.dataType) for field in declared}
     unfit = (
-        f"(`{field.name}` IS NULL AND `_text_{field.name}` IS NOT NULL)"
+        f"(`{field.name}` IS NULL AND {cells[field.name]} IS NOT NULL)"
         for field in declared
         if not isinstance(field.dataType, StringType)
     )
-    typed = split_lines(lines, headers).withColumns(texts).withColumns(values)
-    flagged = typed.withColumn("malformed", F.expr(" OR ".join(["cells IS NULL", *unfit])))
-    return flagged.drop("header_text", "header", "cells", *texts)
+    typed = cells_by_name(lines, headers, declared.names).withColumns(values)
+    return typed.withColumn("malformed", F.expr(" OR ".join(["cells IS NULL", *unfit]))).drop("cells")
