@@ -83,6 +83,12 @@ def test_bronze_keeps_values_as_they_are_and_says_where_they_came_from(warehouse
     assert counts["bronze_regions", "market"][:4] == ("regions.csv", 0, 0, 0)
 
 
+def test_order_headers_may_come_as_orders_csv(warehouse, raw_dir):
+    Path(raw_dir, "order_headers.csv").rename(Path(raw_dir, "orders.csv")).write_text("order_id,channel\nO1,web")
+    headers = load_sources(warehouse, raw_dir)["order_headers"]
+    assert headers.select("order_id", "channel", "source_file_name").collect() == [("O1", "web", "orders.csv")]
+
+
 def test_the_command_line_runs_all_layers_without_daily_files(spark, warehouse, raw_dir, tmp_path, capsys):
     (tmp_path / "none").mkdir()
     main(["run", "--raw", raw_dir, "--daily", str(tmp_path / "none"), "--schema", warehouse.schema])

@@ -1,5 +1,6 @@
 """Each model must beat a simple rule on data that it has not seen, and must not have peeked at that data."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from statistics import fmean
@@ -11,14 +12,16 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, query_layers
 from tests.feeds import line, write_feeds
+from tillhouse.models import recommendations
 from tillhouse.models.categories import predict_categories, product_category_imputation
 from tillhouse.models.clusters import customer_value_clusters
 from tillhouse.models.forecast import category_revenue_forecast
 from tillhouse.models.losses import loss_line_classifier, predict_losses
-from tillhouse.models.recommendations import product_recommendations
+from tillhouse.models.recommendations import PRIOR_CUSTOMERS, product_recommendations, recommend
 from tillhouse.models.shipping import predict_shipping_costs, shipping_cost_model
 from tillhouse.plans.dimensions import PRODUCTS
 from tillhouse.plans.silver_view import open_silver
+from tillhouse.scratch import measure
 
 SPLIT = "(SELECT *, order_date > (SELECT max(order_date) - 90 FROM silver) AS holdout FROM silver)"
 
@@ -165,6 +168,31 @@ def test_recommendations_beat_popularity(spark, larger_sample_dir):
     assert sum(len(products & later[customer]) for customer, products in recommended.items()) > plain_hits
 
 
+def test_recommendations_equal_scoring_every_product(either_session, monkeypatch):
+    chance = random.Random(4)
+    on_offer = [f"P{number:02}" for number in range(30)]
+    popularity = [1 / rank for rank in range(1, 31)]
+    names = [f"{group}{number}" for group, size in {"a": 30, "b": 6, "c": 1}.items() for number in range(size)]
+    bought = {name: set(chance.choices(on_offer, popularity, k=chance.choice([1, 3, 8, 40]))) for name in names}
+
+    def grouped_by_initial(purchases):
+        return measure(purchases.selectExpr("customer_id", "left(customer_id, 1) AS taste").distinct())
+
+    def best_five(customer):
+        def support(product):
+            buyers = [name for name in names if product in bought[name]]
+            return sum(name[0] == customer[0] for name in buyers) + len(buyers) * PRIOR_CUSTOMERS / len(names)
+
+        unbought = set().union(*bought.values()) - bought[customer]
+        return sorted(unbought, key=lambda product: (-support(product), product))[:5]
+
+    monkeypatch.setattr(recommendations, "taste_groups", grouped_by_initial)
+    lines = [{"customer_id": name, "product_id": product} for name in names for product in bought[name]]
+    recommended = recommend(either_session.createDataFrame(pa.Table.from_pylist(lines))).drop("score")
+    expected = [(name, *placed) for name in names for placed in enumerate(best_five(name), 1)]
+    assert_same_rows(recommended.collect(), expected)
+
+
 def test_a_list_is_short_only_when_too_few_products_are_left(spark, odd_dir):
     lengths = set(map(len, checked_recommendations(spark, odd_dir).values()))
     assert min(lengths) < max(lengths) == 5

@@ -11,6 +11,7 @@ from tests.comparison import assert_same_rows
 from tests.feeds import frame, landed, line
 from tillhouse.schemas import FEEDS, ORDER_LINE, SOURCES
 from tillhouse.scratch import BROADCAST_LIMIT_SETTING, materialize, measure, new_scratch_path, shared_folder
+from tillhouse.sources import csv_files
 from tillhouse.sources.csv_files import read_csv, write_csv
 from tillhouse.sources.csv_lines import file_headers, read_lines
 from tillhouse.sources.warehouse import Warehouse
@@ -152,6 +153,20 @@ def test_csv_columns_are_matched_by_name(spark, tmp_path, line_end):
     assert rows.collect() == [(7, 1.5, "web", None), (8, 2, "shop", None)]
 
 
+def test_a_large_file_is_split_among_tasks_unless_it_quotes_a_line_break(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 300)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    markets = {"plain": 'one "line"', "broken": "two\nlines"}
+    for name, market in markets.items():
+        quoted = market.replace('"', '""')
+        (tmp_path / f"{name} file.csv").write_text("region,market\n" + f'{name},"{quoted}"\n' * 100)
+    rows = read_csv(session, str(tmp_path), SOURCES["regions"]).withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:2] for row in rows], list(markets.items()) * 100)
+    tasks = {name: len({row.task for row in rows if row.region == name}) for name in markets}
+    assert tasks == {"plain": 7, "broken": 1}
+
+
 def test_a_bad_cell_fails_a_faithful_copy(spark, tmp_path):
     path = tmp_path / "lines.csv"
     path.write_text("row_id,sales\n1,n/a\n")

@@ -56,8 +56,7 @@ def _show(result: RunResult, rows: int) -> None:
 def _run(args: argparse.Namespace) -> None:
     spark = build_session()
     schema = _warehouse(spark, args).schema
-    options = {"multi_line": not args.single_line, "by_month": args.by_month}
-    _show(run_all_layers(spark, args.raw, args.daily, schema, **options), args.rows)
+    _show(run_all_layers(spark, args.raw, args.daily, schema, by_month=args.by_month), args.rows)
 
 
 def _daily(args: argparse.Namespace) -> None:
@@ -138,7 +137,6 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, "rebuild all layers from raw CSV files")
     run.add_argument("--raw", required=True, help="folder with the eight <source>.csv files or folders")
     run.add_argument("--daily", required=True, help="folder with the daily order-line files")
-    run.add_argument("--single-line", action="store_true", help="no value holds a line break, so files can be split")
     run.add_argument("--by-month", action="store_true", help="store silver in one partition per order month")
 
     daily = command("daily", _daily, "merge the daily files that are new since the last run")

@@ -13,10 +13,14 @@ from tillhouse.schemas import LANDING, SOURCES
 from tillhouse.session import concurrently
 from tillhouse.sources.csv_files import read_csv
 from tillhouse.sources.feeds import Feeds
+from tillhouse.sources.folders import exists
 from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# Where a source is looked for if no file has its own name.
+OTHER_FILE_NAMES = {"order_headers": "orders.csv"}
+
 
 def ingestion_time(loaded_at: datetime | None) -> Column:
     """The given load time, or else the time at which the write starts, which is one value for all its rows."""
@@ -24,19 +28,14 @@ def ingestion_time(loaded_at: datetime | None) -> Column:
 
 
 def copy_to_bronze(
-    warehouse: Warehouse,
-    name: str,
-    path: str,
-    declared: StructType,
-    loaded_at: datetime | None = None,
-    multi_line: bool = True,
+    warehouse: Warehouse, name: str, path: str, declared: StructType, loaded_at: datetime | None = None
 ) -> DataFrame:
     """Replace ``bronze_<name>`` with the CSV file or folder at ``path``, and return the stored table.
 
     Nothing is cleaned. The landing columns are added, except those that the files bring along, as
-    exports of earlier loads do. Without ``multi_line``, many tasks can share one file.
+    exports of earlier loads do.
     """
-    rows = read_csv(warehouse.spark, path, declared, multi_line)
+    rows = read_csv(warehouse.spark, path, declared)
     landing = {
         "ingestion_timestamp": ingestion_time(loaded_at),
         "source_file_name": F.lit(path.rstrip("/").rpartition("/")[2]),
@@ -48,14 +47,15 @@ def copy_to_bronze(
     return table.read()
 
 
-def load_sources(
-    warehouse: Warehouse, raw_dir: str, loaded_at: datetime | None = None, multi_line: bool = True
-) -> Feeds:
+def load_sources(warehouse: Warehouse, raw_dir: str, loaded_at: datetime | None = None) -> Feeds:
     """Copy the eight sources, ``<raw_dir>/<source>.csv``, to bronze and return the stored tables by source."""
-    copies = (
-        partial(copy_to_bronze, warehouse, name, f"{raw_dir}/{name}.csv", declared, loaded_at, multi_line)
-        for name, declared in SOURCES.items()
-    )
+
+    def path_of(source: str) -> str:
+        usual = f"{raw_dir}/{source}.csv"
+        renamed = source in OTHER_FILE_NAMES and not exists(warehouse.spark, usual)
+        return f"{raw_dir}/{OTHER_FILE_NAMES[source]}" if renamed else usual
+
+    copies = (partial(copy_to_bronze, warehouse, name, path_of(name), SOURCES[name], loaded_at) for name in SOURCES)
     return dict(zip(SOURCES, concurrently(warehouse.spark, copies)))
 
 

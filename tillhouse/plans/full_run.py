@@ -89,22 +89,20 @@ def run_all_layers(
     schema: str,
     location: str | None = None,
     loaded_at: datetime | None = None,
-    multi_line: bool = True,
     by_month: bool = False,
 ) -> RunResult:
     """Load bronze, build silver, merge the daily files, check the keys, and replace gold and the reports.
 
     ``raw_dir`` holds the eight sources as ``<source>.csv`` and ``daily_dir`` any number of order-line files.
     The tables go to ``schema``, which is created at ``location`` if it is missing. Running again on the same
-    files gives the same tables, apart from load times unless ``loaded_at`` fixes them. Turn ``multi_line`` off
-    if no value of a source holds a line break, so that many tasks can share one large file. ``by_month``
-    stores silver in one partition per order month.
+    files gives the same tables, apart from load times unless ``loaded_at`` fixes them. ``by_month`` stores
+    silver in one partition per order month.
     """
     warehouse = Warehouse(spark, schema, location)
     bronze, daily_rows = concurrently(
         spark,
         [
-            partial(load_sources, warehouse, raw_dir, loaded_at, multi_line),
+            partial(load_sources, warehouse, raw_dir, loaded_at),
             partial(_daily_to_bronze, warehouse, daily_dir, loaded_at),
         ],
     )

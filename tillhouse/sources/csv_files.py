@@ -6,6 +6,9 @@ from pyspark.sql.types import StructField, StructType
 
 from tillhouse.schemas import LANDING, TEXT
 
+# A file up to this size is read by a single task.
+LARGE_FILE_BYTES = 256 * 1024 * 1024
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -21,23 +24,38 @@ def header_of(spark: SparkSession, path: str) -> list[str]:
     return spark.read.options(**_DIALECT, multiLine=True, recursiveFileLookup=True).csv(path).columns
 
 
-def read_csv(spark: SparkSession, path: str, declared: StructType, multi_line: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
     """A CSV file, or a folder of files with the same header, under declared types.
 
     Columns are matched by name: a missing declared column is null and an unknown one is text. A cell
     of the wrong type or a file with another header fails the read, which keeps the copy faithful;
-    :mod:`tillhouse.sources.csv_lines` is the reader that sets bad lines aside. A file that may hold
-    line breaks inside quotes cannot be split among tasks, so deliver a large source in many files or
-    pass ``multi_line=False``.
+    :mod:`tillhouse.sources.csv_lines` is the reader that sets bad lines aside.
+
+    Large files are shared among many tasks, unless they hold line breaks inside quotes. A task that
+    starts in the middle could not tell those from the end of a record.
     """
     types = {field.name: field.dataType for field in [*declared, *LANDING]}
     header = header_of(spark, path)
     schema = StructType([StructField(name, types.get(name, TEXT)) for name in header])
-    reader = spark.read.schema(schema).options(**_DIALECT, multiLine=multi_line, recursiveFileLookup=True)
-    rows = reader.options(enforceSchema=False, mode="FAILFAST").csv(path)
+
+    def read(whole_files: bool) -> DataFrame:
+        reader = spark.read.schema(schema).options(**_DIALECT, multiLine=whole_files, recursiveFileLookup=True)
+        return reader.options(enforceSchema=False, mode="FAILFAST").csv(path)
+
+    rows = read(whole_files=True)
+    if splittable := _large_files_without_quoted_breaks(spark, path):
+        is_splittable = F.col("_metadata.file_path").isin(splittable)
+        rows = rows.where(~is_splittable).union(read(whole_files=False).where(is_splittable))
     return rows.withColumns({name: F.lit(None).cast(types[name]) for name in declared.names if name not in header})
 
 
+def _large_files_without_quoted_breaks(spark: SparkSession, path: str) -> list[str]:
+    """A line that ends inside quotes has an odd number of them. Small files are not opened to look for one."""
+    lines = spark.read.text(path, recursiveFileLookup=True).where(f"_metadata.file_size > {LARGE_FILE_BYTES}")
+    closed = F.expr("""every((octet_length(value) - octet_length(replace(value, '"'))) % 2 = 0)""").alias("closed")
+    return [file.file_path for file in lines.groupBy("_metadata.file_path").agg(closed).where("closed").collect()]
+
+
 def write_csv(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write ``rows`` to a new folder of CSV files that :func:`read_csv` reads back."""
     writer = rows.write.options(**_DIALECT)
