@@ -69,6 +69,14 @@ def test_a_failed_update_leaves_the_table_as_it_was(spark, warehouse):
     assert table.read().collect() == [(1, "old", 1)]
 
 
+def test_a_failed_rebuild_leaves_a_published_table_as_it_was(spark, warehouse):
+    table = warehouse.table("things")
+    table.republish(values(spark, "(1, 'old', 1)"))
+    with pytest.raises(Exception, match="task failed on purpose"):
+        table.republish(spark.range(1).select(F.raise_error("task failed on purpose").cast("int").alias("key")))
+    assert table.read().collect() == [(1, "old", 1)]
+
+
 def test_files_left_by_a_killed_writer_never_reach_the_table(spark, tmp_path):
     table = Warehouse(spark, "interrupted", str(tmp_path)).table("things")
     table.replace(spark.range(1))

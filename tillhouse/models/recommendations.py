@@ -15,7 +15,7 @@ from tillhouse.operators.ranking import top_per_group
 from tillhouse.operators.sequences import in_sequence
 from tillhouse.plans.silver_view import open_silver
 from tillhouse.scratch import Measured, materialize, measure
-from tillhouse.session import concurrently, shuffle_partitions
+from tillhouse.session import concurrently, tasks_for
 
 RECOMMENDATIONS = 5
 PROPAGATION_STEPS = 3
@@ -60,12 +60,11 @@ def _ranked(products: DataFrame, within: list[str]) -> Measured:
     return measure(in_sequence(products, within, [F.desc("support"), _PRODUCT], totals={"place": F.lit(1)}))
 
 
-def _places_up_to(customers: DataFrame, last: str) -> DataFrame:
-    """Each row once per ``place`` from 1 to ``last``. A long run of places is dealt out to many tasks."""
+def _places_up_to(customers: DataFrame, last: str, tasks: int) -> DataFrame:
+    """Each row once per ``place`` from 1 to ``last``. A long run of places is dealt out to many ``tasks``."""
     runs = customers.selectExpr("*", f"explode(sequence(1L, {last}, {_PLACES_PER_RUN}L)) AS run")
     places = f"explode(sequence(run, least(run + {_PLACES_PER_RUN - 1}, {last}))) AS place"
-    dealt = runs.repartition(shuffle_partitions(runs.sparkSession), _CUSTOMER, "run")
-    return dealt.selectExpr(*customers.columns, places)
+    return runs.repartition(tasks, _CUSTOMER, "run").selectExpr(*customers.columns, places)
 
 
 def recommend(lines: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
@@ -100,7 +99,7 @@ def _best_unbought(
     Only those places are looked up, and the result is the same as scoring every product. All products in a
     group's ``range`` have a support above 1, so weaker ones from outside it matter only where it runs out.
     """
-    places = _places_up_to(shoppers, f"owned + {count}")
+    places = _places_up_to(shoppers, f"owned + {count}", tasks_for(bought.sparkSession, bought.count()))
     inside = lookup(places, by_group, ["taste", "place"], [_CUSTOMER], "inner")
     outside = lookup(places, overall, ["place"], [_CUSTOMER], "inner").where(f"support > 1 OR owned + {count} > range")
     entries = inside.unionByName(outside).unionByName(bought, allowMissingColumns=True)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import latest, top_per_group
 from tillhouse.scratch import Measured, materialize, measure
-from tillhouse.session import shuffle_partitions
+from tillhouse.session import tasks_for
 
 # Baskets are cut into tiles of about this many items. One that needs several is a bulk order.
 TILE_ITEMS = 256
@@ -28,19 +28,22 @@ class Baskets:
     """``members`` has one row per ``basket`` and distinct ``item``, with the basket's ``size``.
 
     Baskets of one item pair nothing, so they show only in ``count`` and in each item's ``baskets`` in ``items``.
+    ``tasks`` is a number of partitions that suits the members.
     """
 
     members: DataFrame
     items: DataFrame
     count: int
+    tasks: int
 
     @classmethod
     def of(cls, rows: DataFrame, basket: str, item: str) -> "Baskets":
         """The baskets in ``rows``. Repeated rows count once and rows with a null id not at all."""
         members = materialize(rows.select(F.col(basket).alias("basket"), F.col(item).alias("item")).dropna().distinct())
-        sizes = measure(members.groupBy("basket").agg(F.count("*").alias("size")))
+        sizes = measure(members.groupBy("basket").agg(F.count("*").alias("size")), members=F.sum("size"))
         sized = lookup(members, sizes, ["basket"], spread_by=["item"], how="inner").where("size > 1")
-        return cls(materialize(sized), members.groupBy("item").agg(F.count("*").alias("baskets")), sizes.count)
+        items = members.groupBy("item").agg(F.count("*").alias("baskets"))
+        return cls(materialize(sized), items, sizes.count, tasks_for(rows.sparkSession, sizes.observed["members"] or 0))
 
 
 def _tiles(members: DataFrame) -> DataFrame:
@@ -49,14 +52,14 @@ def _tiles(members: DataFrame) -> DataFrame:
     return members.groupBy("basket", tile).agg(F.collect_list("item").alias("items"))
 
 
-def _meetings(left: DataFrame, right: DataFrame) -> DataFrame:
+def _meetings(left: DataFrame, right: DataFrame, tasks: int) -> DataFrame:
     """Rows of ``basket``, ``item`` and ``partner`` for members of ``left`` and ``right`` that share a basket.
 
-    Only tiles are joined. Their combinations are dealt out to tasks before they are unpacked.
+    Only tiles are joined. Their combinations are dealt out to ``tasks`` before they are unpacked.
     """
     partners = _tiles(right).withColumnsRenamed({"tile": "partner_tile", "items": "partners"})
     combined = _tiles(left).join(partners.hint("merge"), "basket")
-    dealt = combined.repartition(shuffle_partitions(left.sparkSession), "basket", "tile", "partner_tile")
+    dealt = combined.repartition(tasks, "basket", "tile", "partner_tile")
     return dealt.select("basket", F.explode("items").alias("item"), F.explode("partners").alias("partner"))
 
 
@@ -77,7 +80,7 @@ def _pair_occurrences(baskets: Baskets, frequent_items: Measured, min_baskets: i
     ranked = top_per_group(bulk, ["item"], [F.desc(name) for name in _LARGEST_FIRST], min_baskets - 1)
     deferred = measure(ranked.select("item", "basket"))
     listed = members.join(deferred.broadcast_if_small(), ["item", "basket"], "left_anti") if deferred.count else members
-    met = _meetings(listed, listed).where("item < partner").selectExpr("basket", "item AS a", "partner AS b")
+    met = _meetings(listed, listed, baskets.tasks).toDF("basket", "a", "b").where("a < b")
     if not deferred.count:
         return met
 
@@ -135,7 +138,7 @@ def partner_counts(baskets: Baskets) -> DataFrame:
     largest = measure(latest(members, ["item"], _LARGEST_FIRST))
     homes = largest.select("item", "basket")
     elsewhere = members.join(homes.broadcast_if_small(), ["item", "basket"], "left_anti")
-    met = _meetings(elsewhere, members).select("item", "partner").distinct()
+    met = _meetings(elsewhere, members, baskets.tasks).select("item", "partner").distinct()
     further = _present(lookup(met, homes, ["item"], spread_by=["partner"], key_source=members), members, "left_anti")
     shares = largest.rows.selectExpr("item", "size - 1 AS partners").union(further.selectExpr("item", "1L"))
     return shares.groupBy("item").agg(F.sum("partners").alias("partners"))
@@ -167,7 +170,7 @@ def page_rank(baskets: Baskets, iterations: int, damping: float) -> DataFrame:
             scores = measure(received(lookup(shares, pools, ["basket"], spread_by=["item"], how="inner")))
         return scores.rows.drop("places")
 
-    members = members.repartition("basket").sortWithinPartitions("basket").persist()
+    members = members.repartition(baskets.tasks, "basket").sortWithinPartitions("basket").persist()
     members.count()
     pool = F.sum(share).over(Window.partitionBy("basket"))
     latest_scores = scores.rows

@@ -68,7 +68,7 @@ def publish(silver: SilverTables) -> RunResult:
     require_unique(lines, "row_id", silver.orders.name)
 
     def rebuild(name: str, build: Callable[[SilverView], DataFrame]) -> int:
-        return warehouse.table(name).replace(build(SilverView(lines)))
+        return warehouse.table(name).republish(build(SilverView(lines)))
 
     stored = [*(f"bronze_{name}" for name in (*SOURCES, DAILY)), "silver_orders", "silver_rejected_orders"]
     actions = {name: partial(rebuild, name, build) for name, build in {**GOLD_TABLES, **STANDARD_REPORTS}.items()}

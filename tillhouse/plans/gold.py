@@ -53,7 +53,7 @@ def stacked(gold: Mapping[str, DataFrame]) -> DataFrame:
 
 def _rebuilt(spark: SparkSession, data_dir: str, warehouse: Warehouse | None, name: str) -> DataFrame:
     table = (warehouse or Warehouse.temporary(spark)).table(name)
-    table.replace(GOLD_TABLES[name](open_silver(spark, data_dir)))
+    table.republish(GOLD_TABLES[name](open_silver(spark, data_dir)))
     return table.read()
 
 

@@ -86,21 +86,22 @@ class SilverTables:
 
         The daily loads that had been merged are pending again. Those held back or withdrawn stay out.
         """
-        if self.load_log.exists():
-            self.load_log.replace(materialize(self.load_log.read().where(_NOT_MERGED)))
         large, small = self._snapshots.large_and_small()
 
         def replace_orders() -> int:
             lines = self._laid_out(history_lines(order_items))
             return self.orders.replace(large.enrich(lines, order_items), widen=small.enrich)
 
-        def replace_rejects() -> int:
-            return self.rejects.replace(self._as_rejects(history_rejects(order_items), order_items))
-
-        written = Written(*concurrently(self.spark, [replace_orders, replace_rejects]))
+        written = Written(*concurrently(self.spark, [replace_orders, lambda: self.rebuild_rejects(order_items)]))
         log.info("Built silver with %d lines and %d rejects", *written)
         return written
 
+    def rebuild_rejects(self, order_items: DataFrame) -> int:
+        """The half of :meth:`rebuild` that replaces the rejects. Returns their number."""
+        if self.load_log.exists():
+            self.load_log.replace(materialize(self.load_log.read().where(_NOT_MERGED)))
+        return self.rejects.replace(self._as_rejects(history_rejects(order_items), order_items))
+
     def is_built(self) -> bool:
         """Whether both tables are there."""
         return self.orders.exists() and self.rejects.exists()
@@ -163,21 +164,21 @@ class SilverTables:
         return daily_rows.join(logged.broadcast_if_small(), LOAD, "left_anti")
 
 
-def _built_silver(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> SilverTables:
+def silver_orders_build(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Build silver from the history and return its lines: newest copies, enriched, cleaned and valid."""
     feeds = FeedFolder(spark, data_dir)
     silver = SilverTables(warehouse or Warehouse.temporary(spark), Snapshots.take(feeds))
     silver.rebuild(feeds[HISTORY])
-    return silver
-
-
-def silver_orders_build(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Build silver from the history and return its lines: newest copies, enriched, cleaned and valid."""
-    return _built_silver(spark, data_dir, warehouse).orders.read().select(*SILVER_COLUMNS)
+    return silver.orders.read().select(*SILVER_COLUMNS)
 
 
 def silver_rejected_build(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Build silver from the history and return the lines it refused, each with the first rule it breaks."""
-    return _built_silver(spark, data_dir, warehouse).rejects.read().select(*SILVER_COLUMNS, "rejection_reason")
+    """Store and return the history's lines that silver refuses, each with the first rule it breaks."""
+    feeds = FeedFolder(spark, data_dir)
+    silver = SilverTables(warehouse or Warehouse.temporary(spark), Snapshots.take(feeds))
+    rejected = silver.rebuild_rejects(feeds[HISTORY])
+    log.info("Stored %d rejects", rejected)
+    return silver.rejects.read().select(*SILVER_COLUMNS, "rejection_reason")
 
 
 def silver_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,7 @@ def activity_by_period(summaries: DataFrame) -> DataFrame:
 def approx_active_customers(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store small monthly summaries and estimate from them each region's distinct customers and orders."""
     summaries = (warehouse or Warehouse.temporary(spark)).table("gold_monthly_activity")
-    summaries.replace(monthly_activity(open_silver(spark, data_dir)))
+    summaries.republish(monthly_activity(open_silver(spark, data_dir)))
     return activity_by_period(summaries.read())
 
 

@@ -24,6 +24,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_ROWS_PER_TASK = 2_000_000
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Leave ``master`` unset under ``spark-submit``."""
@@ -31,9 +33,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """How many partitions a shuffle has before small ones are merged."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many partitions to ask for where Spark cannot size them: enough to use every core, and none too large."""
+    return max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_TASK)
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.text import sql_text
 from tillhouse.operators.joins import not_yet_stored, without_keys
-from tillhouse.scratch import Measured, measure, new_scratch_path
+from tillhouse.scratch import Measured, materialize, measure, new_scratch_path
 from tillhouse.sources.folders import has_files, subfolders
 
 HASH_BUCKETS = 8
@@ -73,6 +73,10 @@ class Table:
         self.spark.catalog.refreshTable(self.name)
         return written.get["rows"]
 
+    def republish(self, rows: DataFrame) -> int:
+        """Like :meth:`replace`, for a table that people read: the old rows stay until the new ones are computed."""
+        return self.replace(materialize(rows) if self.exists() else rows)
+
     def append(self, rows: DataFrame) -> int:
         """Add rows and return their number. Columns match by name, and new ones widen the table."""
         if not self.exists():

@@ -63,9 +63,10 @@ def start_product_board(
     keys = ["region", "product_name"]
     live = LiveTotals(warehouse, feeds, "gold_product_sales_live", keys, hash_bucket(*keys))
     live.start_from(first_valid_lines(empty_feed(warehouse.spark, DAILY)))
+    board = warehouse.table("gold_product_board")
 
     def refresh(rows: DataFrame, batch_id: int) -> None:
         live.add(rows, batch_id)
-        warehouse.table("gold_product_board").replace(best_sellers(live.totals.table.read(), ["region"], BOARD_PLACES))
+        board.republish(best_sellers(live.totals.table.read(), ["region"], BOARD_PLACES))
 
     return start(daily, refresh, warehouse, "product_board", every)

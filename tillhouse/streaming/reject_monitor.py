@@ -6,13 +6,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.plans.cleaning import DAILY, INVALID_PERCENT_LIMIT, clean_lines
 from tillhouse.plans.loads import LOAD
-from tillhouse.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.runner import start
+from tillhouse.streaming.runner import start, state_partitions
 
 WINDOW = "24 hours"
 SLIDE = "6 hours"
 
+# Rows are counted per window before the shuffle, so this is plenty for a feed of any size.
+_STATE_PARTITIONS = 2
+
 
 def invalid_rows_by_window(daily_rows: DataFrame) -> DataFrame:
     """Rows and invalid rows per window of load time, with an ``alert`` where too many are invalid."""
@@ -38,6 +40,8 @@ def start_reject_monitor(daily: DataFrame, warehouse: Warehouse, every: str | No
     table = warehouse.table("reject_windows")
 
     def publish(windows: DataFrame, _batch_id: int) -> None:
-        table.replace(materialize(windows.hint("rebalance")))
+        table.republish(windows)
 
-    return start(invalid_rows_by_window(daily), publish, warehouse, "reject_monitor", every, output_mode="complete")
+    windows = invalid_rows_by_window(daily)
+    with state_partitions(daily.sparkSession, _STATE_PARTITIONS):
+        return start(windows, publish, warehouse, "reject_monitor", every, output_mode="complete")
