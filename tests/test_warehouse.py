@@ -86,16 +86,29 @@ def test_files_left_by_a_killed_writer_never_reach_the_table(spark, tmp_path):
     assert sorted(row.id for row in table.read().collect()) == [0, 1]
 
 
-def test_tables_of_an_earlier_session_can_be_attached_and_replaced(spark, warehouse):
+def test_tables_of_an_earlier_session_can_be_attached_updated_and_replaced(spark, tmp_path):
+    warehouse = Warehouse(spark, "earlier", str(tmp_path / "100% of the tables"))
     warehouse.table("things", partition_by="part").replace(values(spark, "(1, 'old', 1)"))
     later = Warehouse(spark, f"{warehouse.schema}_later", warehouse.location)
     later.attach_stored_tables()
     table = later.table("things", partition_by="part")
     assert table.read().collect() == [(1, "old", 1)]
+    table.upsert(values(spark, "(1, 'updated', 1)"), ["key"])
+    assert table.read().collect() == [(1, "updated", 1)]
     table.replace(values(spark, "(2, 'new', 2)"))
     assert table.read().collect() == [(2, "new", 2)]
 
 
+def test_a_table_that_an_earlier_session_left_empty_can_be_filled(spark, warehouse):
+    rows = values(spark, "(1, 'new', 1)")
+    warehouse.table("things", partition_by="part").replace(rows.limit(0))
+    later = Warehouse(spark, f"{warehouse.schema}_later", warehouse.location)
+    later.attach_stored_tables()
+    table = later.table("things", partition_by="part")
+    assert table.insert_new(rows, ["key"]) == 1
+    assert table.read().collect() == [(1, "new", 1)]
+
+
 def test_files_that_the_catalog_does_not_know_are_never_overwritten(spark, tmp_path):
     foreign = tmp_path / "things" / "notes.txt"
     foreign.parent.mkdir()

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.text import sql_text
 from tillhouse.operators.joins import not_yet_stored, without_keys
 from tillhouse.scratch import Measured, materialize, measure, new_scratch_path
-from tillhouse.sources.folders import has_files, subfolders
+from tillhouse.sources.folders import exists, has_files, subfolders
 
 HASH_BUCKETS = 8
 
@@ -40,7 +41,7 @@ def _stage_files_apart(spark: SparkSession) -> None:
 
 @dataclass(frozen=True)
 class Table:
-    """A catalog table, which need not exist yet. Its partition column has few values and no nulls.
+    """A catalog table, made in ``folder`` if it does not exist yet. Its partition column has few values and no nulls.
 
     Writes ``gather`` each partition's rows first, so that files come out large and evenly sized. A table
     of just two or three partitions can do without that shuffle.
@@ -48,6 +49,7 @@ class Table:
 
     spark: SparkSession
     name: str
+    folder: str
     partition_by: str | None = None
     gather: bool = True
 
@@ -62,6 +64,8 @@ class Table:
 
         ``widen`` adds columns after the rows were gathered, which keeps those columns out of the shuffle.
         """
+        if not self.exists() and exists(self.spark, self.folder) and not has_files(self.spark, self.folder):
+            return self._fill_empty_folder(widen(rows) if widen else rows)
         rows = widen(self._gathered(rows)) if widen else self._gathered(rows)
         written = Observation()
         writer = rows.observe(written, _row_count()).write.format("parquet").mode("overwrite")
@@ -149,6 +153,14 @@ class Table:
         writer.partitionBy(self.partition_by).parquet(self._location)
         self.spark.catalog.refreshTable(self.name)
 
+    def _fill_empty_folder(self, rows: DataFrame) -> int:
+        """Create the table over the folder that an earlier session left without rows, which a save would refuse."""
+        columns = rows.schema.toNullable().toDDL()
+        partitions = f"PARTITIONED BY ({self.partition_by})" if self.partition_by else ""
+        location = f"LOCATION {sql_text(self.folder)}"
+        self.spark.sql(f"CREATE TABLE {self.name} ({columns}) USING parquet {partitions} {location}")
+        return self.append(rows)
+
     @cached_property
     def _location(self) -> str:
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
@@ -186,12 +198,12 @@ class Warehouse:
         """A new, empty schema whose files last as long as the application."""
         return cls(spark, f"tillhouse_{uuid.uuid4().hex}", new_scratch_path(spark))
 
-    @property
+    @cached_property
     def location(self) -> str:
-        return self.spark.catalog.getDatabase(self.schema).locationUri
+        return unquote(self.spark.catalog.getDatabase(self.schema).locationUri)
 
     def table(self, name: str, partition_by: str | None = None, gather: bool = True) -> Table:
-        return Table(self.spark, f"{self.schema}.{name}", partition_by, gather)
+        return Table(self.spark, f"{self.schema}.{name}", f"{self.location}/{name}", partition_by, gather)
 
     def row_counts(self, names: Sequence[str]) -> dict[str, int]:
         """The number of rows in each named table, from one query."""
