@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tillhouse.plans.loads import LOAD, rows_of_load
 from tillhouse.schemas import FEEDS, ORDER_LINE
 
 HEADER = ",".join(ORDER_LINE.names)
@@ -66,6 +67,11 @@ def frame(spark: SparkSession, rows: list[dict], feed: str = "order_items") -> D
     return spark.createDataFrame(arrow_table(feed, rows), FEEDS[feed])
 
 
+def each_load(rows: DataFrame) -> list[DataFrame]:
+    """A feed's loads, oldest first."""
+    return [rows_of_load(rows, load) for (load,) in sorted(rows.select(LOAD).distinct().collect())]
+
+
 def write_feeds(folder: Path, **feeds: list[dict]) -> str:
     """Write all feeds to ``folder``; those not given are empty."""
     for name in FEEDS:

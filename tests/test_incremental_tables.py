@@ -4,13 +4,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.feeds import each_load
 from tillhouse.plans import csv_intake, dimension_tables, gold, gold_incremental
 from tillhouse.plans.cleaning import DAILY, HISTORY
 from tillhouse.plans.corrections import apply_corrections
 from tillhouse.plans.dimensions import CUSTOMERS, PRODUCTS
-from tillhouse.plans.loads import LOAD, each_load
+from tillhouse.plans.loads import LOAD
 from tillhouse.plans.silver import SilverTables
 from tillhouse.plans.silver_view import SilverView, open_silver
+from tillhouse.sources import warehouse as warehouse_tables
 from tillhouse.sources.feeds import FeedFolder
 from tillhouse.specs import spec_sql, with_layers
 
@@ -23,6 +25,14 @@ def test_daily_revenue_ends_as_a_rebuild_however_often_loads_are_added(spark, wa
     assert_matches_sql(totals.table.read().select("date", "revenue"), odd_dir, spec_sql(gold.gold_sales_daily))
 
 
+def test_a_long_backlog_is_published_at_once_and_still_reported_load_by_load(spark, warehouse, odd_dir, monkeypatch):
+    monkeypatch.setattr(warehouse_tables, "MAX_PUBLISHED_STEPS", 2)
+    job = gold_incremental.gold_daily_incremental
+    assert_matches_sql(job(spark, odd_dir, warehouse), odd_dir, spec_sql(job))
+    stored = warehouse.table("gold_sales_daily").read().select("date", "revenue")
+    assert_matches_sql(stored, odd_dir, spec_sql(gold.gold_sales_daily))
+
+
 def test_customer_metrics_end_as_a_rebuild_however_often_loads_are_added(spark, warehouse, odd_dir):
     gold_incremental.gold_customer_incremental(spark, odd_dir, warehouse)
     customers = gold_incremental.CustomerTotals(warehouse)

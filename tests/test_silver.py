@@ -7,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.comparison import assert_same_rows
-from tests.feeds import frame, landed, line, load_at, write_feeds
+from tests.feeds import each_load, frame, landed, line, load_at, write_feeds
 from tillhouse.operators.validation import Rule
 from tillhouse.plans.backfill import backfill, dated_snapshots, late_dimension_backfill, orders_as_loaded
 from tillhouse.plans.cleaning import DAILY, HISTORY, LINE_RULES, clean_lines
@@ -15,7 +15,6 @@ from tillhouse.plans.compaction import compact_appended_partitions
 from tillhouse.plans.corrections import apply_corrections, replay_rejects, superseded_lines, withdraw_load
 from tillhouse.plans.daily import merge_through_gate
 from tillhouse.plans.dimensions import Snapshots
-from tillhouse.plans.loads import each_load
 from tillhouse.plans.silver import SilverTables
 from tillhouse.plans.silver_view import merged_lines
 from tillhouse.sources.feeds import FeedFolder

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.comparison import names_where
 from tillhouse.functions.money import revenue, to_cents
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, measure_keys, narrowed_to, only_matching
 from tillhouse.operators.ranking import earliest
 from tillhouse.operators.sequences import in_short_sequence
 from tillhouse.plans.cleaning import DAILY, HISTORY, INVALID, RAW_COLUMNS, VALID, clean_lines
@@ -111,13 +111,12 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def resend_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the valid daily rows that the insert-only merge ignores although their values differ from silver's."""
     feeds = FeedFolder(spark, data_dir)
-    history, daily = feeds[HISTORY], feeds[DAILY]
-    resent_keys = measure(daily.select("row_id").distinct())
-    if resent_keys.small:
-        history = history.join(F.broadcast(resent_keys.rows), "row_id", "left_semi")
+    daily = feeds[DAILY]
+    daily_keys = measure_keys(daily, LINE_KEY)
+    silver = only_matching(merged_lines(narrowed_to(feeds[HISTORY], daily_keys), daily), daily_keys)
 
     delivered = {name: RAW_COLUMNS.get(name, name) for name in LINE_VALUES}
-    held = merged_lines(history, daily).selectExpr(
+    held = silver.selectExpr(
         "row_id", "source_file_name AS silver_file", *(f"{raw} AS held_{name}" for name, raw in delivered.items())
     )
     compared = lookup(clean_lines(daily, DAILY).where(VALID), measure(held), LINE_KEY, ARRIVAL, "inner", daily)

@@ -30,6 +30,7 @@ def split_cells(line: Column) -> Column:
 
 
 def null_if_empty(cell: Column) -> Column:
+    """An empty cell stands for a missing value."""
     return F.nullif(cell, F.lit(""))
 
 

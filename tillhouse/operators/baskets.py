@@ -119,6 +119,7 @@ def frequent_sets(baskets: Baskets, min_baskets: int) -> DataFrame:
     steps = measure(occurrences.selectExpr("basket", "items[0] AS last", "items[1] AS next"))
     occurrences = steps.rows.selectExpr("basket", "array(last, next) AS items")
     levels = [sets]
+    # A frequent set of k + 1 items has k + 1 frequent subsets of k, so with fewer than that the search is over.
     while sets.count > len(levels) + 1:
         ends = occurrences.withColumn("last", F.element_at("items", -1))
         longer = lookup(ends, steps, ["basket", "last"], spread_by=["items"], how="inner")

@@ -95,6 +95,13 @@ def narrowed_to(stored: DataFrame, batch_keys: Measured) -> DataFrame:
     return in_range.join(F.broadcast(batch_keys.rows), batch_keys.rows.columns, "left_semi")
 
 
+def only_matching(narrowed: DataFrame, batch_keys: Measured) -> DataFrame:
+    """Finish what :func:`narrowed_to` began, after the rows were reduced to one per key so that none is hot."""
+    if batch_keys.small:
+        return narrowed
+    return narrowed.join(batch_keys.rows.distinct(), batch_keys.rows.columns, "left_semi")
+
+
 def not_yet_stored(
     batch: DataFrame, stored: DataFrame, keys: Sequence[str], key_source: DataFrame | None = None
 ) -> DataFrame:

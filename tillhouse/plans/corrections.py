@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.comparison import same_values
 from tillhouse.functions.dates import FEED_DATE_PATTERN
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, measure_keys, narrowed_to
 from tillhouse.operators.ranking import earliest, latest
 from tillhouse.plans.cleaning import DAILY, HISTORY, RAW_COLUMNS, VALID, clean_lines
 from tillhouse.plans.loads import LOAD, nth_load, rows_of_load
@@ -34,6 +34,8 @@ class Corrections(NamedTuple):
 def find_corrections(stored: DataFrame, daily_rows: DataFrame) -> Corrections:
     """What changes if the latest valid daily copy of each key wins. Copies no newer than the stored one do not."""
     batch = measure(latest(clean_lines(daily_rows, DAILY).where(VALID), LINE_KEY, ARRIVAL))
+    if not batch.small:
+        stored = narrowed_to(stored, measure_keys(batch.rows, LINE_KEY))
     offers = batch.select("row_id", *ARRIVAL).broadcast_if_small().select("row_id", F.struct(*ARRIVAL).alias("offer"))
     outdated = (F.col("feed") == HISTORY) | (F.struct(*ARRIVAL) < F.col("offer"))
     met = materialize(stored.join(offers, "row_id").withColumn("outdated", outdated).drop("offer"))

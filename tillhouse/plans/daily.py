@@ -31,14 +31,14 @@ def load_quality(daily_rows: DataFrame) -> DataFrame:
 def merge_through_gate(
     silver: SilverTables, daily_rows: DataFrame, invalid_percent_limit: int = INVALID_PERCENT_LIMIT
 ) -> DataFrame:
-    """Judge every load first, then merge the sound ones and put the others whole in ``held_loads``.
+    """Assess every load first, then merge the sound ones and put the others whole in ``held_loads``.
 
     Returns each load's quality figures and its ``status``, 'merged' or 'held'.
     """
     too_many = F.col("invalid_rows") * 100 > F.col("total_rows") * invalid_percent_limit
     verdicts = measure(load_quality(daily_rows).withColumn("status", F.when(too_many, "held").otherwise("merged")))
-    judged = lookup(silver.pending(daily_rows), verdicts.select(LOAD, "status"), [LOAD], spread_by=["line_no"])
-    held, sound = (judged.where(F.col("status") == status).drop("status") for status in ("held", "merged"))
+    assessed = lookup(silver.pending(daily_rows), verdicts.select(LOAD, "status"), [LOAD], spread_by=["line_no"])
+    held, sound = (assessed.where(F.col("status") == status).drop("status") for status in ("held", "merged"))
     quarantine = silver.warehouse.table("held_loads")
     writes = [lambda: quarantine.insert_new(held, [LOAD], key_source=verdicts.rows), lambda: silver.merge(sound)]
     concurrently(silver.spark, writes)

@@ -32,7 +32,7 @@ def upsert_snapshot(table: Table, dimension: Dimension, rows: DataFrame) -> None
     """Apply loads to a table of one row per id: insert new ids and overwrite those whose attributes changed."""
     key = dimension.key
     stored = table.read() if table.exists() else None
-    current = stored and stored.withColumns({LOAD: F.col("last_changed"), "version": F.col("updates") + 1})
+    current = None if stored is None else stored.selectExpr("*", f"last_changed AS {LOAD}", "updates + 1 AS version")
     newest = F.struct(F.col(LOAD).alias("last_changed"), (F.col("version") - 1).alias("updates"), *dimension.attributes)
     versions = _changes(dimension, rows, current)
     changed = versions.groupBy(key).agg(F.max(newest).alias("newest"), F.min(LOAD).alias(LOAD))

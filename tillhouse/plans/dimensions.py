@@ -25,6 +25,7 @@ class Dimension:
 
     @classmethod
     def of_source(cls, feed: str) -> "Dimension":
+        """The dimension whose id is the source's first column."""
         key, *attributes = SOURCES[feed].names
         return cls(feed, key, tuple(attributes))
 
@@ -58,6 +59,7 @@ class Snapshots:
 
     @classmethod
     def take(cls, feeds: Feeds, dimensions: Sequence[Dimension] = DIMENSIONS) -> "Snapshots":
+        """Store each dimension's current rows and measure them."""
         tables = [dimension.current(feeds) for dimension in dimensions]
         measured = concurrently(tables[0].sparkSession, (partial(measure, rows) for rows in tables))
         return cls({dimension.key: snapshot for dimension, snapshot in zip(dimensions, measured)})

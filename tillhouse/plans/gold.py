@@ -18,6 +18,7 @@ def revenue_by(silver: SilverView, column: str) -> DataFrame:
 
 
 def revenue_by_date(silver: SilverView) -> DataFrame:
+    """Revenue per order ``date``. Days without lines have no row."""
     return revenue_by(silver, "order_date").withColumnRenamed("order_date", "date")
 
 

@@ -83,6 +83,7 @@ class RegionMonthTotals:
         self._feeds = feeds
 
     def start(self, history: DataFrame) -> None:
+        """Replace the table with the totals of the history's lines."""
         nothing = F.lit(0).cast("decimal(18,5)")
         totals = self._view(history).totals("region", "the_month")
         self.totals.start(totals.withColumns({"retracted": nothing, "added": nothing}))

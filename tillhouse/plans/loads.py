@@ -1,6 +1,5 @@
 """Picking loads out of a feed. A load is the rows that share one ``ingestion_timestamp``."""
 
-from collections.abc import Iterator
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +14,7 @@ def load_time(load: datetime | None) -> Column:
 
 
 def rows_of_load(rows: DataFrame, load: datetime | None) -> DataFrame:
+    """The rows loaded at this time; none if it is None."""
     return rows.where(F.col(LOAD) == load_time(load))
 
 
@@ -22,9 +22,3 @@ def nth_load(rows: DataFrame, number: int) -> datetime | None:
     """The time of the load with this number, from 1. It is the last if there are fewer, and None if none."""
     first = rows.select(LOAD).distinct().orderBy(LOAD).limit(number)
     return first.select(F.max(LOAD)).first()[0]
-
-
-def each_load(rows: DataFrame) -> Iterator[DataFrame]:
-    """The loads one by one, oldest first. Only their times leave the cluster."""
-    for (load,) in rows.select(LOAD).distinct().orderBy(LOAD).collect():
-        yield rows_of_load(rows, load)

@@ -76,6 +76,7 @@ class SilverView:
 
     @classmethod
     def of_feeds(cls, feeds: Feeds) -> "SilverView":
+        """Silver as it follows from the history and all daily loads."""
         return cls(merged_lines(feeds[HISTORY], feeds[DAILY]), feeds)
 
     def derive(self, **columns: Column) -> "SilverView":

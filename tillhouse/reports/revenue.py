@@ -23,6 +23,7 @@ def best_products(silver: SilverView, count: int = 5) -> DataFrame:
 
 
 def best_region(silver: SilverView) -> DataFrame:
+    """The region with the highest revenue; no row if silver is empty."""
     return revenue_by(silver, "region").orderBy(F.desc("revenue"), "region").limit(1)
 
 
@@ -33,6 +34,7 @@ def best_sellers(totals: DataFrame, within: Sequence[str], count: int) -> DataFr
 
 
 def best_product_per_region(silver: SilverView) -> DataFrame:
+    """Each region's best-selling product name, the strongest first."""
     winners = best_sellers(silver.totals("region", "product_name"), ["region"], 1)
     return winners.drop("position").orderBy(F.desc("revenue"), "region")
 
@@ -48,6 +50,7 @@ def monthly_sales(silver: SilverView, *within: str) -> DataFrame:
 
 
 def monthly_trend(silver: SilverView) -> DataFrame:
+    """Each month's revenue beside the last month present. Changes and totals are taken before rounding."""
     trend = monthly_sales(silver).select(
         month_key("month").alias("the_month"),
         to_cents("sales").alias("monthly_revenue"),

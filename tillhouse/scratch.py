@@ -79,10 +79,12 @@ class Measured:
     observed: dict[str, Any]
 
     def select(self, *columns: str) -> "Measured":
+        """Some of the columns, with their size alone."""
         column_bytes = {name: self.column_bytes[name] for name in columns}
         return replace(self, rows=self.rows.select(*columns), column_bytes=column_bytes)
 
     def rename(self, **new_names: str) -> "Measured":
+        """The same rows with columns renamed, as ``old_name="new_name"``."""
         column_bytes = {new_names.get(name, name): size for name, size in self.column_bytes.items()}
         return replace(self, rows=self.rows.toDF(*column_bytes), column_bytes=column_bytes)
 
@@ -107,6 +109,7 @@ class Measured:
         return self.size_bytes <= int(limit)
 
     def broadcast_if_small(self) -> DataFrame:
+        """The rows, with a broadcast hint if they fit the limit."""
         return F.broadcast(self.rows) if self.small else self.rows
 
 

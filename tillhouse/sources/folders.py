@@ -37,6 +37,7 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
 
 
 def exists(spark: SparkSession, folder: str) -> bool:
+    """Whether there is a file or folder at this path."""
     file_system, path = _resolve(spark, folder)
     return file_system.exists(path)
 

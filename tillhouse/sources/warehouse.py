@@ -16,11 +16,15 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.text import sql_text
 from tillhouse.operators.joins import not_yet_stored, without_keys
+from tillhouse.operators.ranking import latest
 from tillhouse.scratch import Measured, materialize, measure, new_scratch_path
 from tillhouse.sources.folders import exists, has_files, subfolders
 
 HASH_BUCKETS = 8
 
+# Up to about a month of daily steps are published one by one.
+MAX_PUBLISHED_STEPS = 31
+
 
 def hash_bucket(*keys: str) -> Column:
     """A partition for keys that have no natural one. Large buckets are still written by many tasks."""
@@ -54,9 +58,11 @@ class Table:
     gather: bool = True
 
     def exists(self) -> bool:
+        """Whether the catalog knows the table."""
         return self.spark.catalog.tableExists(self.name)
 
     def read(self) -> DataFrame:
+        """The stored rows, with the partition column last."""
         return self.spark.table(self.name)
 
     def replace(self, rows: DataFrame, widen: Callable[[DataFrame], DataFrame] | None = None) -> int:
@@ -113,12 +119,19 @@ class Table:
         return staged.rows
 
     def upsert_in_steps(self, rows: DataFrame, keys: Sequence[str], step: str) -> DataFrame:
-        """Upsert the rows of each value of ``step`` in ascending order. They are computed once, for all steps."""
+        """Upsert the rows of each value of ``step`` in ascending order. They are computed once, for all steps.
+
+        A long backlog of steps is applied in one write, which leaves the same table.
+        """
         staged = measure(rows)
-        steps = staged.rows.groupBy(step).agg(F.collect_set(self._partition_text()), F.col(step).cast("string"))
-        for _, partitions, step_text in sorted(steps.collect()):
+        partitions = staged.rows.groupBy(step).agg(F.collect_set(self._partition_text()).alias("partitions"))
+        steps = partitions.orderBy(step).select(F.col(step).cast("string"), "partitions").take(MAX_PUBLISHED_STEPS + 1)
+        if len(steps) > MAX_PUBLISHED_STEPS:
+            self.upsert(latest(staged.rows, keys, [step]), keys)
+            return staged.rows
+        for step_text, touched in steps:
             its_rows = staged.rows.where(F.col(step) == F.lit(step_text).cast(rows.schema[step].dataType))
-            changed = replace(staged.bounding(its_rows), observed={"partitions": partitions})
+            changed = replace(staged.bounding(its_rows), observed={"partitions": touched})
             self.exchange(changed, changed, keys)
         return staged.rows
 
@@ -200,9 +213,11 @@ class Warehouse:
 
     @cached_property
     def location(self) -> str:
+        """The folder under which the schema's tables are stored."""
         return unquote(self.spark.catalog.getDatabase(self.schema).locationUri)
 
     def table(self, name: str, partition_by: str | None = None, gather: bool = True) -> Table:
+        """The schema's table of this name, which is created by the first write to it."""
         return Table(self.spark, f"{self.schema}.{name}", f"{self.location}/{name}", partition_by, gather)
 
     def row_counts(self, names: Sequence[str]) -> dict[str, int]:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.joins import lookup, measure_keys, narrowed_to
+from tillhouse.operators.joins import lookup, measure_keys, narrowed_to, only_matching
 from tillhouse.operators.ranking import latest
 from tillhouse.operators.versions import new_versions
 from tillhouse.plans.silver_view import LINE_KEY
@@ -22,8 +22,8 @@ def log_changes(table: Table, rows: DataFrame) -> None:
     """
     sightings, current = rows.where("row_id IS NOT NULL"), None
     if table.exists():
-        logged = narrowed_to(table.read(), measure_keys(sightings, LINE_KEY))
-        newest = measure(latest(logged, LINE_KEY, ["version"]))
+        keys = measure_keys(sightings, LINE_KEY)
+        newest = measure(only_matching(latest(narrowed_to(table.read(), keys), LINE_KEY, ["version"]), keys))
         marks = newest.select("row_id", *ARRIVAL).rename(ingestion_timestamp="seen_load", line_no="seen_line")
         unseen = "seen_load IS NULL OR (ingestion_timestamp, line_no) > (seen_load, seen_line)"
         sightings, current = lookup(sightings, marks, LINE_KEY, ARRIVAL).where(unseen), newest.rows

@@ -37,6 +37,7 @@ class LiveTotals:
             self.totals.start(SilverView(self.ledger.read(), self._feeds).totals(*self.totals.keys))
 
     def add(self, daily_rows: DataFrame, batch_id: int) -> None:
+        """Enter a micro-batch's new lines in the ledger and add them to the totals."""
         self.ledger.insert_new(self._entries(first_valid_lines(daily_rows), batch_id), LINE_KEY, key_source=daily_rows)
         brought = SilverView(self.ledger.read().where(F.col("batch_id") == batch_id), self._feeds)
         self.totals.add(brought.totals(*self.totals.keys, "batch_id"))
