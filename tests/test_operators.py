@@ -151,7 +151,8 @@ class TestBaskets:
     def baskets(self, either_session, contents, monkeypatch):
         monkeypatch.setattr(basket_operators, "TILE_ITEMS", 3)
         rows = [(f"{number}", item) for number, items in enumerate(contents) for item in items]
-        odd_rows = [*rows[:9], (None, "a"), ("1", None)]
+        one_item_in_bulk = [row for row in rows if row[1] == "z"] * 5
+        odd_rows = [*rows[:9], (None, "a"), ("1", None), *one_item_in_bulk]
         return Baskets.of(table(either_session, rows + odd_rows, "order", "sku"), "order", "sku")
 
     @staticmethod

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from tests.comparison import assert_same_rows
 from tests.feeds import each_load, frame, landed, line, load_at, write_feeds
@@ -153,6 +154,21 @@ def test_a_merge_that_lost_one_write_is_completed_by_the_next_run(spark, silver,
     assert restarted.pending(daily).isEmpty()
 
 
+def test_tasks_that_are_lost_halfway_change_neither_rows_nor_counts(spark, silver, odd_dir):
+    def lost_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor was lost")
+
+    feeds = FeedFolder(spark, odd_dir)
+    history, daily = (feeds[name].mapInArrow(lost_on_first_attempt, feeds[name].schema) for name in (HISTORY, DAILY))
+    disturbed = SilverTables(Warehouse.temporary(spark))
+    assert disturbed.rebuild(history) == silver.rebuild(feeds[HISTORY])
+    assert disturbed.merge(daily) == silver.merge(feeds[DAILY])
+    assert_same_tables(silver, disturbed)
+    assert silver.warehouse.table("copy").replace(daily) == feeds[DAILY].count()
+
+
 def test_the_gate_holds_a_bad_load_whole_and_lets_its_keys_come_later(spark, silver):
     at_the_limit = [line(key, 1, quantity=0 if key == 0 else 1) for key in range(10)]
     over_it = [line(20, 2, sales=1), line(20, 2, sales=1), line(21, 2, quantity=0)]

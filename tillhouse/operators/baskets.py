@@ -1,8 +1,9 @@
 """Exact co-occurrence of items in baskets of any size.
 
 Listing the pairs of a basket costs the square of its size, so a single bulk order would dominate every
-job here. None of these operators does that. Sums pass through baskets as a whole, and where partners
-must be named, each item's largest baskets are only probed for partners that it has met elsewhere.
+job here. Only ordinary baskets, whose size is bounded, are simply paired. Sums pass through baskets as a
+whole, and where partners must be named, each item's largest baskets are only probed for partners that it
+has met elsewhere.
 """
 
 from dataclasses import dataclass
@@ -12,89 +13,116 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ranking import latest, top_per_group
+from tillhouse.operators.ranking import top_per_group
 from tillhouse.scratch import Measured, materialize, measure
-from tillhouse.session import tasks_for
+from tillhouse.session import concurrently, tasks_for
 
-# Baskets are cut into tiles of about this many items. One that needs several is a bulk order.
+# A basket of more lines than this is a bulk order. Those are cut into tiles of about this many items.
 TILE_ITEMS = 256
 
-_LARGEST_FIRST = ("size", "basket")
 _ITERATIONS_PER_PLAN = 5
 
 
 @dataclass(frozen=True)
 class Baskets:
-    """``members`` has one row per ``basket`` and distinct ``item``, with the basket's ``size``.
+    """All ``count`` baskets, in two forms.
 
-    Baskets of one item pair nothing, so they show only in ``count`` and in each item's ``baskets`` in ``items``.
-    ``tasks`` is a number of partitions that suits the members.
+    ``ordinary`` has one row per ``basket``, with its distinct ``items`` as an array. ``bulk`` has one row per
+    ``basket`` and distinct ``item``, with the basket's ``size``. ``tasks`` is a number of partitions that suits them.
     """
 
-    members: DataFrame
-    items: DataFrame
+    ordinary: DataFrame
+    bulk: Measured
     count: int
     tasks: int
 
     @classmethod
     def of(cls, rows: DataFrame, basket: str, item: str) -> "Baskets":
         """The baskets in ``rows``. Repeated rows count once and rows with a null id not at all."""
-        members = materialize(rows.select(F.col(basket).alias("basket"), F.col(item).alias("item")).dropna().distinct())
-        sizes = measure(members.groupBy("basket").agg(F.count("*").alias("size")), members=F.sum("size"))
-        sized = lookup(members, sizes, ["basket"], spread_by=["item"], how="inner").where("size > 1")
-        items = members.groupBy("item").agg(F.count("*").alias("baskets"))
-        return cls(materialize(sized), items, sizes.count, tasks_for(rows.sparkSession, sizes.observed["members"] or 0))
+        spark = rows.sparkSession
+        lines = measure(rows.select(F.col(basket).alias("basket"), F.col(item).alias("item")).dropna())
+        bulk_orders = measure(lines.rows.groupBy("basket").count().where(F.col("count") > TILE_ITEMS))
+
+        def packed() -> DataFrame:
+            short = lookup(lines.rows, bulk_orders, ["basket"], spread_by=["item"], how="left_anti")
+            return materialize(short.groupBy("basket").agg(F.collect_set("item").alias("items")))
+
+        def listed() -> Measured:
+            members = lookup(lines.rows, bulk_orders, ["basket"], spread_by=["item"], how="left_semi").distinct()
+            sizes = bulk_orders.bounding(members.groupBy("basket").agg(F.count("*").alias("size")))
+            return measure(lookup(members, sizes, ["basket"], spread_by=["item"], how="inner"))
+
+        ordinary, bulk = concurrently(spark, [packed, listed])
+        return cls(ordinary, bulk, ordinary.count() + bulk_orders.count, tasks_for(spark, lines.count))
+
+    def members(self) -> DataFrame:
+        """All baskets in the form of ``bulk``."""
+        unpacked = self.ordinary.selectExpr("basket", "explode(items) AS item", "size(items) AS size")
+        return unpacked.unionByName(self.bulk.rows)
+
+    def frequent_items(self, min_baskets: int) -> Measured:
+        """Each ``item`` that is in at least ``min_baskets`` ``baskets``."""
+        counts = self.members().groupBy("item").agg(F.count("*").alias("baskets"))
+        return measure(counts.where(F.col("baskets") >= min_baskets))
+
+    def largest_bulk(self, per_item: int) -> tuple[Measured, DataFrame]:
+        """The rows of ``bulk`` for each item's largest baskets, and the rest. All items rank baskets alike."""
+        ranked = top_per_group(self.bulk.rows, ["item"], [F.desc("size"), "basket"], per_item)
+        largest = measure(ranked.drop("position")) if self.bulk.count else self.bulk
+        return largest, self.bulk.rows.join(largest.broadcast_if_small(), ["item", "basket"], "left_anti")
+
+    def probe(self, pairs: DataFrame, largest: Measured, how: str) -> DataFrame:
+        """Look for each pair's ``partner`` in its ``item``'s ``largest`` baskets, by a semi or an anti join."""
+        keep_others = "left" if how == "left_anti" else "inner"
+        probes = lookup(pairs, largest.select("item", "basket"), ["item"], spread_by=["partner"], how=keep_others)
+        present = self.bulk.select("basket", "item").rename(item="partner")
+        return lookup(probes, present, ["basket", "partner"], spread_by=["item"], how=how)
 
 
 def _tiles(members: DataFrame) -> DataFrame:
-    """Each basket's members packed into arrays of ``items``, one per tile."""
+    """Each bulk order's members packed into arrays of ``items``, one per tile."""
     tile = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / TILE_ITEMS)).alias("tile")
     return members.groupBy("basket", tile).agg(F.collect_list("item").alias("items"))
 
 
-def _meetings(left: DataFrame, right: DataFrame, tasks: int) -> DataFrame:
-    """Rows of ``basket``, ``item`` and ``partner`` for members of ``left`` and ``right`` that share a basket.
+def _meetings(baskets: Baskets, left: DataFrame, right: DataFrame) -> DataFrame:
+    """Rows of ``basket``, ``item`` and ``partner``: in ordinary baskets, and between two sets of bulk members.
 
-    Only tiles are joined. Their combinations are dealt out to ``tasks`` before they are unpacked.
+    Only tiles are joined. Their combinations are dealt out to tasks before they are unpacked.
     """
-    partners = _tiles(right).withColumnsRenamed({"tile": "partner_tile", "items": "partners"})
-    combined = _tiles(left).join(partners.hint("merge"), "basket")
-    dealt = combined.repartition(tasks, "basket", "tile", "partner_tile")
-    return dealt.select("basket", F.explode("items").alias("item"), F.explode("partners").alias("partner"))
-
-
-def _present(probes: DataFrame, members: DataFrame, how: str = "left_semi") -> DataFrame:
-    """The probes whose ``partner`` is in their ``basket``, or with an anti join those where it is not."""
-    return probes.join(members.selectExpr("basket", "item AS partner"), ["basket", "partner"], how)
+    packed = baskets.ordinary.withColumn("partners", F.col("items"))
+    if baskets.bulk.count:
+        partners = _tiles(right).withColumnsRenamed({"tile": "partner_tile", "items": "partners"})
+        combined = _tiles(left).join(partners.hint("merge"), "basket")
+        dealt = combined.repartition(baskets.tasks, "basket", "tile", "partner_tile")
+        packed = packed.union(dealt.select(*packed.columns))
+    return packed.selectExpr("basket", "explode(items) AS item", "explode(partners) AS partner")
 
 
 def _pair_occurrences(baskets: Baskets, frequent_items: Measured, min_baskets: int) -> DataFrame:
     """Rows of ``basket``, ``a`` and ``b`` with a < b, complete for every pair that shares ``min_baskets`` baskets.
 
-    This is prefix filtering. Each item defers its largest baskets, fewer than ``min_baskets`` of them. As all
-    items rank baskets alike, a frequent pair still meets in one that neither of them deferred. Only pairs
+    This is prefix filtering. Each item defers its largest bulk orders, fewer than ``min_baskets`` of them. As
+    all items rank baskets alike, a frequent pair still meets in one that neither of them deferred. Only pairs
     that met are then looked up in the deferred baskets.
     """
-    members = lookup(baskets.members, frequent_items.select("item"), ["item"], spread_by=["basket"], how="left_semi")
-    bulk = members.where(F.col("size") > TILE_ITEMS)
-    ranked = top_per_group(bulk, ["item"], [F.desc(name) for name in _LARGEST_FIRST], min_baskets - 1)
-    deferred = measure(ranked.select("item", "basket"))
-    listed = members.join(deferred.broadcast_if_small(), ["item", "basket"], "left_anti") if deferred.count else members
-    met = _meetings(listed, listed, baskets.tasks).toDF("basket", "a", "b").where("a < b")
+    deferred, listed = baskets.largest_bulk(min_baskets - 1)
+    met = _meetings(baskets, listed, listed).toDF("basket", "a", "b").where("a < b")
+    if frequent_items.small:
+        for end in ("a", "b"):
+            met = met.join(F.broadcast(frequent_items.rows), F.col(end) == F.col("item"), "left_semi")
     if not deferred.count:
         return met
 
-    met = materialize(met)
     either_way = "inline(array(struct(a AS item, b AS partner), struct(b AS item, a AS partner)))"
-    candidates = met.select("a", "b").distinct().selectExpr(either_way)
-    found = _present(lookup(candidates, deferred, ["item"], spread_by=["partner"], how="inner"), bulk)
+    found = baskets.probe(met.selectExpr(either_way), deferred, "left_semi")
     ordered = found.selectExpr("basket", "least(item, partner) AS a", "greatest(item, partner) AS b")
     return met.unionByName(ordered.distinct())
 
 
 def frequent_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
     """The pairs ``a`` < ``b`` in at least ``min_baskets`` baskets, with the baskets holding both and each."""
-    items = measure(baskets.items.where(F.col("baskets") >= min_baskets))
+    items = baskets.frequent_items(min_baskets)
     together = _pair_occurrences(baskets, items, min_baskets).groupBy("a", "b").agg(F.count("*").alias("baskets"))
     pairs = materialize(together.where(F.col("baskets") >= min_baskets))
     with_a = lookup(pairs, items.rename(item="a", baskets="baskets_a"), ["a"], spread_by=["b"])
@@ -113,7 +141,7 @@ def frequent_sets(baskets: Baskets, min_baskets: int) -> DataFrame:
         sets = measure(counts.where(F.col("baskets") >= min_baskets))
         return sets, lookup(occurrences, sets.select("items"), ["items"], spread_by=["basket"], how="left_semi")
 
-    items = measure(baskets.items.where(F.col("baskets") >= min_baskets))
+    items = baskets.frequent_items(min_baskets)
     pairs = _pair_occurrences(baskets, items, min_baskets).selectExpr("basket", "array(a, b) AS items")
     sets, occurrences = keep_frequent(materialize(pairs))
     steps = measure(occurrences.selectExpr("basket", "items[0] AS last", "items[1] AS next"))
@@ -132,17 +160,14 @@ def frequent_sets(baskets: Baskets, min_baskets: int) -> DataFrame:
 def partner_counts(baskets: Baskets) -> DataFrame:
     """For each ``item`` that shares a basket, the number of distinct ``partners`` it shares one with.
 
-    Its largest basket is counted by size alone. Partners from its other baskets add to that unless they
+    Its largest bulk order is counted by size alone. Partners from its other baskets add to that unless they
     are in the largest too.
     """
-    members = baskets.members
-    largest = measure(latest(members, ["item"], _LARGEST_FIRST))
-    homes = largest.select("item", "basket")
-    elsewhere = members.join(homes.broadcast_if_small(), ["item", "basket"], "left_anti")
-    met = _meetings(elsewhere, members, baskets.tasks).select("item", "partner").distinct()
-    further = _present(lookup(met, homes, ["item"], spread_by=["partner"], key_source=members), members, "left_anti")
+    largest, elsewhere = baskets.largest_bulk(1)
+    met = _meetings(baskets, elsewhere, baskets.bulk.rows).where("item != partner").select("item", "partner").distinct()
+    further = baskets.probe(met, largest, "left_anti")
     shares = largest.rows.selectExpr("item", "size - 1 AS partners").union(further.selectExpr("item", "1L"))
-    return shares.groupBy("item").agg(F.sum("partners").alias("partners"))
+    return shares.groupBy("item").agg(F.sum("partners").alias("partners")).where("partners > 0")
 
 
 def page_rank(baskets: Baskets, iterations: int, damping: float) -> DataFrame:
@@ -154,16 +179,17 @@ def page_rank(baskets: Baskets, iterations: int, damping: float) -> DataFrame:
     If the scores are few enough to broadcast, no basket is larger than that either. The members then stay
     in place, sorted by basket, and only sums per item are shuffled. Otherwise both steps are salted joins.
     """
-    places = measure(baskets.members.groupBy("item").agg(F.sum(F.col("size") - 1).alias("places")))
+    shared = baskets.members().where("size > 1")
+    places = measure(shared.groupBy("item").agg(F.sum(F.col("size") - 1).alias("places")))
     start = 1.0 / max(places.count, 1)
-    scores = measure(places.rows.withColumn("score", F.lit(start)))
+    scores = places.with_column("score", F.lit(start))
     share = F.col("score") / F.col("places")
 
     def received(pooled: DataFrame) -> DataFrame:
         score = (1 - damping) * start + damping * F.sum(F.col("pool") - share)
         return pooled.groupBy("item").agg(F.max("places").alias("places"), score.alias("score"))
 
-    members = baskets.members.select("basket", "item")
+    members = shared.select("basket", "item")
     if not scores.small:
         for _ in range(iterations):
             shares = materialize(lookup(members, scores, ["item"], spread_by=["basket"], how="inner"))
