@@ -5,8 +5,7 @@ import pytest
 from hypothesis import HealthCheck, settings
 
 from tests.feeds import odd_feeds, write_feeds
-from tillhouse.scratch import BROADCAST_LIMIT_SETTING
-from tillhouse.session import build_session
+from tillhouse.session import BROADCAST_LIMIT_SETTING, build_session
 from tillhouse.sources.warehouse import Warehouse
 
 pytest.register_assert_rewrite("tests.comparison")

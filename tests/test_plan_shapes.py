@@ -11,7 +11,8 @@ from tillhouse.plans.gold import revenue_by
 from tillhouse.plans.silver import SilverTables
 from tillhouse.plans.silver_view import SilverView, open_silver
 from tillhouse.reports.revenue import best_product_per_region, top_five_products, top_region
-from tillhouse.scratch import BROADCAST_LIMIT_SETTING, measure
+from tillhouse.scratch import measure
+from tillhouse.session import BROADCAST_LIMIT_SETTING
 from tillhouse.sources.feeds import FeedFolder
 
 

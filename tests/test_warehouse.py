@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows
 from tests.feeds import frame, landed, line
 from tillhouse.schemas import FEEDS, ORDER_LINE, SOURCES
-from tillhouse.scratch import BROADCAST_LIMIT_SETTING, materialize, measure, new_scratch_path, shared_folder
+from tillhouse.scratch import materialize, measure, new_scratch_path, scratch_scope, shared_folder
+from tillhouse.session import BROADCAST_LIMIT_SETTING, broadcast_limit
 from tillhouse.sources import csv_files
 from tillhouse.sources.csv_files import read_csv, write_csv
 from tillhouse.sources.csv_lines import file_headers, read_lines
+from tillhouse.sources.folders import exists
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -123,6 +125,24 @@ def test_scratch_results_go_to_the_shared_folder(spark):
     assert all(folder in name for name in materialize(spark.range(1)).inputFiles())
 
 
+def test_a_scope_frees_its_own_results_and_no_others(spark):
+    [outer] = materialize(spark.range(1).coalesce(1)).inputFiles()
+    with scratch_scope(spark):
+        [inner] = materialize(spark.range(1).coalesce(1)).inputFiles()
+        assert exists(spark, inner)
+    assert [exists(spark, name) for name in (outer, inner)] == [True, False]
+
+
+@pytest.mark.parametrize(
+    ("master", "own_heap", "executor_heap", "megabytes"),
+    [("local[2]", "1g", "64g", 32), ("local[2]", "32G", "1g", 128), ("yarn", "32g", "4096m", 64)],
+)
+def test_the_broadcast_limit_follows_the_smallest_heap(master, own_heap, executor_heap, megabytes):
+    settings = {"spark.driver.memory": own_heap, "spark.executor.memory": executor_heap}
+    session = SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master))
+    assert broadcast_limit(session) == megabytes * 2**20
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(master, folder):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -14,11 +14,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from tillhouse.session import broadcast_limit, is_local
 from tillhouse.sources.folders import folder_until_exit, temporary_folder
 
-BROADCAST_LIMIT_SETTING = "spark.tillhouse.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
-
 _WORD_BYTES = 8
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
@@ -32,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] == "local":
+    if is_local(spark):
         return Path(tempfile.gettempdir()).as_uri()
     raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
 
@@ -105,8 +103,7 @@ class Measured:
     @property
     def small(self) -> bool:
         """Whether the rows fit the broadcast limit."""
-        limit = self.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        return self.size_bytes <= int(limit)
+        return self.size_bytes <= broadcast_limit(self.rows.sparkSession)
 
     def broadcast_if_small(self) -> DataFrame:
         """The rows, with a broadcast hint if they fit the limit."""

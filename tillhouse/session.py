@@ -1,5 +1,6 @@
-"""Starting a Spark session and running independent jobs on it side by side."""
+"""Starting a Spark session, sizing work to it, and running independent jobs on it side by side."""
 
+import re
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -24,6 +25,10 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+BROADCAST_LIMIT_SETTING = "spark.tillhouse.broadcastLimitBytes"
+
+_MB = 2**20
+_MEMORY_UNITS = {"b": 1, "k": 2**10, "m": _MB, "g": 2**30, "t": 2**40}
 _ROWS_PER_TASK = 2_000_000
 
 
@@ -33,6 +38,24 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a table may have to be broadcast.
+
+    Unless it is set, this is a sixty-fourth of the smallest heap that must hold the table, from 32 to 128 MB.
+    """
+    if limit := spark.conf.get(BROADCAST_LIMIT_SETTING, None):
+        return int(limit)
+    settings = ["spark.driver.memory", *([] if is_local(spark) else ["spark.executor.memory"])]
+    heaps = (re.match(r"\s*(\d+)(\w?)", spark.conf.get(setting, "1g").lower()).groups() for setting in settings)
+    smallest = min(int(amount) * _MEMORY_UNITS[unit or "m"] for amount, unit in heaps)
+    return min(max(smallest // 64, 32 * _MB), 128 * _MB)
+
+
 def tasks_for(spark: SparkSession, rows: int) -> int:
     """How many partitions to ask for where Spark cannot size them: enough to use every core, and none too large."""
     return max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_TASK)
