@@ -1,6 +1,6 @@
 """Evaluating costly column expressions once per row, and on all cores."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,10 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     return rows.select("*", values).selectExpr(*(f"`{stand_ins.get(name, name)}` AS `{name}`" for name in names))
 
 
-def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out a scan that has fewer partitions than there are cores. A large one is left as it is, unshuffled."""
+def on_all_cores(rows: DataFrame, spread_by: Sequence[str] = ()) -> DataFrame:
+    """Deal out a scan that has fewer partitions than there are cores. A large one is left as it is, unshuffled.
+
+    Rows are dealt by the columns in ``spread_by``, or else by all of them.
+    """
     too_few = rows.rdd.getNumPartitions() < rows.sparkSession.sparkContext.defaultParallelism
-    return rows.hint("rebalance", *rows.columns) if too_few else rows
+    return rows.hint("rebalance", *(spread_by or rows.columns)) if too_few else rows

@@ -21,11 +21,14 @@ def links_by_shared_key(members: DataFrame, keys: Sequence[str]) -> DataFrame:
     return linked.where("a != node").select("a", F.col("node").alias("b"))
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, sums: Sequence[str] = ()) -> DataFrame:
+def connected_components(
+    nodes: DataFrame, links: DataFrame, sums: Sequence[str] = (), minima: Sequence[str] = ()
+) -> DataFrame:
     """Each ``node`` with the smallest node of its component as ``group_id``, and the ``group_size``.
 
     ``nodes`` has one row per node, and ``links`` has pairs of nodes in columns ``a`` and ``b``. The
-    columns of ``nodes`` that ``sums`` names are totalled per component, as ``group_<column>``.
+    columns of ``nodes`` that ``sums`` names are totalled per component, and of those that ``minima``
+    names the smallest value is taken, each as ``group_<column>``.
     """
     passes = []
     remaining = measure(_simplified(links))
@@ -40,8 +43,8 @@ def connected_components(nodes: DataFrame, links: DataFrame, sums: Sequence[str]
     rooted = nodes.withColumns({"target": F.col("node"), "size": F.lit(1)})
     rooted = materialize(_followed(rooted, roots) if roots else rooted)
 
-    totalled = ["size", *sums]
-    totals = (F.sum(name).alias(f"group_{name}") for name in totalled)
+    totalled = ["size", *sums, *minima]
+    totals = ((F.min if name in minima else F.sum)(name).alias(f"group_{name}") for name in totalled)
     groups = rooted.groupBy("target").agg(F.min("node").alias("group_id"), *totals).where("group_size > 1")
     return lookup(rooted, measure(groups), ["target"], spread_by=["node"]).select(
         "node",
