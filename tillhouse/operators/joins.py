@@ -45,7 +45,7 @@ def salted_join(
     rows for those keys are repeated. Hot keys are estimated from a sample of ``key_source``, which is ``facts``
     unless a cheaper frame has about the same keys. The estimate affects the balance of the join, never its result.
     """
-    key_hash = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in keys))
+    key_hash = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType.simpleString()) for key in keys))
     hot = F.broadcast(_hot_keys(facts if key_source is None else key_source, key_hash))
     pieces = F.coalesce("_pieces", F.lit(1))
 
