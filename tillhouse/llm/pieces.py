@@ -1,6 +1,7 @@
-"""SentencePiece encoding and decoding. Each task cuts every distinct word of a few megabytes of text only once."""
+"""SentencePiece encoding and decoding. Each task cuts every distinct word of some megabytes of text only once."""
 
 from collections.abc import Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -10,13 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tillhouse.llm.batches import with_text_columns
+from tillhouse.llm.batches import text_slices, with_text_columns
 from tillhouse.llm.segmentation import Segmenter
 
 # What SentencePiece writes for a space.
 _MARK = "▁"
 
-_SLICE_BYTES = 8 * 2**20
+_SLICE_BYTES = 16 * 2**20
+_DECODED_BYTES = 2**20
 
 
 def encode_pieces(docs: DataFrame, model_file: str, verify: bool = False) -> DataFrame:
@@ -37,7 +39,8 @@ def encode_pieces(docs: DataFrame, model_file: str, verify: bool = False) -> Dat
             ids = codec.encode(texts)
             columns = {"token_ids": ids, "n_tokens": pc.list_value_length(ids).fill_null(0)}
             if verify:
-                columns["round_trip"] = pc.equal(codec.decode(ids), texts).fill_null(True)
+                same = [pc.equal(codec.decode(ids[run]), texts[run]) for run in text_slices(texts, _DECODED_BYTES)]
+                columns["round_trip"] = pa.concat_arrays(same).fill_null(True)
             return columns
 
         return encode
@@ -77,12 +80,15 @@ class PieceCodec:
             else:
                 self._ids[piece] = piece_id
                 spellings.append(piece.encode())
-        if any(" " in piece.lstrip(" ") for piece in self._ids):
-            raise ValueError("the model has pieces that span words")
+
+        # The pairs of bytes that a word goes on between: those within a piece or within a character.
+        self._joined = np.zeros((256, 256), bool)
+        self._joined[:, 0x80:0xC0] = True
+        for pair in {pair for piece in self._ids for pair in pairwise(piece.encode())}:
+            self._joined[pair] = True
 
         self._spellings = pa.array(spellings, pa.large_binary())
         self._adds_mark = processor.normalize("a").startswith(_MARK)
-        self._splits_lines = not any("\n" in piece for piece in self._ids)
         scores = {piece: processor.get_score(piece_id) for piece, piece_id in self._ids.items()}
         # A BPE model scores its pieces by their rank, and a unigram model by their log probability.
         self._segmenter = Segmenter(scores, by_merges=all(score.is_integer() for score in scores.values()))
@@ -93,8 +99,8 @@ class PieceCodec:
         distinct = words.dictionary_encode()
         order = pc.sort_indices(distinct.dictionary)
         cuts = self._segmenter.segment(distinct.dictionary.take(order).to_numpy(zero_copy_only=False))
-        sorted_ids = pa.array(map(self._piece_ids, cuts), pa.list_(pa.int32()), size=len(order))
-        word_ids = sorted_ids.take(pc.sort_indices(order)).take(distinct.indices)
+        sorted_ids = self._as_ids(pa.array(cuts, pa.list_(pa.string()), size=len(order)))
+        word_ids = sorted_ids.take(pc.inverse_permutation(order.cast(pa.int64()))).take(distinct.indices)
         ids, offsets = word_ids.values.to_numpy(), word_ids.offsets.to_numpy()[first_words]
         if not self._byte_ids:
             ids, offsets = self._without_unknown_runs(ids, offsets)
@@ -116,24 +122,23 @@ class PieceCodec:
         normalized = [self._processor.normalize(text or "").replace(_MARK, " ").encode() for text in texts.to_pylist()]
         text_starts = np.cumsum([0, *map(len, normalized)])
         data = np.frombuffer(b"".join(normalized), np.uint8)
-        is_mark, is_line_end = data == ord(" "), (data == ord("\n")) & self._splits_lines
         is_start = np.zeros(len(data) + 1, bool)
-        is_start[1:-1] = is_mark[1:] & ~is_mark[:-1] | is_line_end[1:] | is_line_end[:-1]
+        is_start[1:-1] = ~self._joined[data[:-1], data[1:]]
         is_start[text_starts] = True
         starts = np.flatnonzero(is_start)
         words = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
         return words, np.searchsorted(starts, text_starts)
 
-    def _piece_ids(self, pieces: list[str]) -> list[int]:
-        ids = []
-        for piece in pieces:
-            if piece in self._ids:
-                ids.append(self._ids[piece])
-            elif self._byte_ids:
-                ids.extend(self._byte_ids[byte] for byte in piece.encode())
-            else:
-                ids.append(self._processor.unk_id())
-        return ids
+    def _as_ids(self, cuts: pa.ListArray) -> pa.ListArray:
+        pieces = cuts.values.dictionary_encode()
+        ids = pa.array(list(map(self._piece_ids, pieces.dictionary.to_pylist())), pa.list_(pa.int32()))
+        per_piece = ids.take(pieces.indices)
+        return pa.ListArray.from_arrays(per_piece.offsets.take(cuts.offsets), per_piece.values)
+
+    def _piece_ids(self, piece: str) -> list[int]:
+        if piece in self._ids:
+            return [self._ids[piece]]
+        return [self._byte_ids[byte] for byte in piece.encode()] if self._byte_ids else [self._processor.unk_id()]
 
     def _without_unknown_runs(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A run of unknown characters within a text is a single unknown token."""

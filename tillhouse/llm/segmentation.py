@@ -9,15 +9,18 @@ differently (Berglund and van der Merwe, NCMA 2023). There, all other steps are
 """
 
 import math
+import sys
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
+from itertools import chain
 
 _BARRED = -math.inf
 
 # How much worse than the worst piece a character scores that the vocabulary lacks.
 _UNKNOWN_PENALTY = 10.0
 
-# A table of remembered results is emptied when it has more entries than this.
-_REMEMBERED = 400_000
+# The remembered steps are forgotten when there are more of them than this.
+_REMEMBERED = 1_000_000
 
 
 class Segmenter:
@@ -28,21 +31,23 @@ class Segmenter:
         self._by_merges = by_merges
         self._unknown_score = min(scores.values(), default=0.0) - _UNKNOWN_PENALTY
         self._beginnings = {piece[:size] for piece in scores for size in range(len(piece) + 1)} | {""}
-        self._endings: dict[str, tuple[str, list[tuple[str, int, float]]]] = {}
-        self._neighbours: dict[tuple[str, str], bool] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        # For each beginning of a piece, what each next character leads to; for each piece, which ones it may follow.
+        self._steps: dict[str, dict[str, tuple]] = defaultdict(dict)
+        self._may_follow: dict[str, dict[str, bool]] = defaultdict(lambda: {"": True})
         self._histories: dict[str, list[tuple[float, str, str]]] = {}
 
     def segment(self, words: Iterable[str]) -> Iterator[list[str]]:
         """The pieces of each of ``words``. Any order gives the same pieces, and sorted order takes the least work."""
-        endings, neighbours, by_merges = self._endings, self._neighbours, self._by_merges
-        for remembered in (endings, neighbours):
-            if len(remembered) > _REMEMBERED:
-                remembered.clear()
-
-        # For each prefix of the current word: its best score and path, and its longest end that begins a piece.
-        # A path is the path before its last piece, paired with that piece.
-        stack: list[tuple[float, tuple, str]] = [(0.0, (), "")]
-        previous = ""
+        if sum(map(len, chain(self._steps.values(), self._may_follow.values()))) > _REMEMBERED:
+            self._forget()
+
+        # For each prefix of the current word: the best path's score, its last piece and the entry before that piece,
+        # then the prefix's longest end that begins a piece, and the steps from there.
+        root = (0.0, "", None, "", self._steps[""])
+        stack, previous, by_merges = [root], "", self._by_merges
         for word in words:
             shared = 0
             for character, earlier in zip(word, previous):
@@ -50,36 +55,41 @@ class Segmenter:
                     break
                 shared += 1
             del stack[shared + 1 :]
-            tail, previous = stack[-1][2], word
+            entry, previous = stack[-1], word
 
             for character in word[shared:]:
-                tail, candidates = endings.get(tail + character) or self._ending(tail + character)
-                best_score, best_path = _BARRED, ()
-                for piece, size, piece_score in candidates:
-                    score, path, _ = stack[-size]
-                    if by_merges and path:
-                        allowed = neighbours.get((path[1], piece))
-                        if not (self._stay_apart(path[1], piece) if allowed is None else allowed):
-                            continue
-                    if score + piece_score > best_score:
-                        best_score, best_path = score + piece_score, (path, piece)
-                        if by_merges:
+                candidates, tail, steps = entry[4].get(character) or self._step(entry[3], character)
+                best_score = _BARRED
+                for piece, back, piece_score, may_follow in candidates:
+                    before = stack[back]
+                    if by_merges:
+                        allowed = may_follow.get(before[1])
+                        if allowed is None:
+                            allowed = may_follow[before[1]] = self._stay_apart(before[1], piece)
+                        if allowed:
+                            entry = (before[0] + piece_score, piece, before, tail, steps)
                             break
-                stack.append((best_score, best_path, tail))
-
-            pieces, path = [], stack[-1][1]
-            while path:
-                path, piece = path
-                pieces.append(piece)
-            yield pieces[::-1]
-
-    def _ending(self, text: str) -> tuple[str, list[tuple[str, int, float]]]:
-        """The longest end of ``text`` that begins a piece, and the pieces that end it, longest first."""
-        ends = [text[start:] for start in range(len(text) + 1)]
+                    elif before[0] + piece_score > best_score:
+                        best_score = before[0] + piece_score
+                        entry = (best_score, piece, before, tail, steps)
+                stack.append(entry)
+
+            pieces = []
+            while entry is not root:
+                pieces.append(entry[1])
+                entry = entry[2]
+            pieces.reverse()
+            yield pieces
+
+    def _step(self, tail: str, character: str) -> tuple[list[tuple], str, dict]:
+        """The pieces that end in ``character`` after ``tail``, longest first, and the next tail with its steps."""
+        ends = [sys.intern((tail + character)[start:]) for start in range(len(tail) + 2)]
         pieces = [end for end in ends if len(end) == 1 or end in self._scores and self._can_form(end)]
-        scored = [(piece, len(piece), self._scores.get(piece, self._unknown_score)) for piece in pieces]
-        self._endings[text] = next(end for end in ends if end in self._beginnings), scored
-        return self._endings[text]
+        scores = [self._scores.get(piece, self._unknown_score) for piece in pieces]
+        candidates = [(piece, -len(piece), score, self._may_follow[piece]) for piece, score in zip(pieces, scores)]
+        next_tail = next(end for end in ends if end in self._beginnings)
+        self._steps[tail][character] = candidates, next_tail, self._steps[next_tail]
+        return self._steps[tail][character]
 
     def _can_form(self, piece: str) -> bool:
         return not self._by_merges or self._history(piece)[-1][1] == piece
@@ -107,7 +117,6 @@ class Segmenter:
             across = self._scores.get(last + first, _BARRED)
             crosses = across > left_priority and across >= right_priority
             if crosses or left_priority == right_priority == _BARRED:
-                self._neighbours[left, right] = not crosses
                 return not crosses
             if left_priority >= right_priority:
                 left_priority, _, last = next(lefts)
