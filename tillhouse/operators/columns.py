@@ -1,10 +1,14 @@
-"""Evaluating costly column expressions once per row, and on all cores."""
+"""Evaluating costly column expressions once per row, and in a fitting number of tasks."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.session import tasks_for
+
+_ROWS_WORTH_A_TASK = 20_000
+
 
 def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Like ``withColumns``, for expressions that a later filter will test.
@@ -26,3 +30,8 @@ def on_all_cores(rows: DataFrame, spread_by: Sequence[str] = ()) -> DataFrame:
     """
     too_few = rows.rdd.getNumPartitions() < rows.sparkSession.sparkContext.defaultParallelism
     return rows.hint("rebalance", *(spread_by or rows.columns)) if too_few else rows
+
+
+def sized_for(rows: DataFrame, count: int) -> DataFrame:
+    """``rows`` in no more partitions than about ``count`` rows need, so that a small step writes few files."""
+    return rows.coalesce(min(tasks_for(rows.sparkSession, count), 1 + count // _ROWS_WORTH_A_TASK))

@@ -10,8 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.columns import sized_for
 from tillhouse.operators.joins import lookup
-from tillhouse.scratch import Measured, materialize, measure
+from tillhouse.scratch import Measured, measure
 
 
 def links_by_shared_key(members: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -33,20 +34,20 @@ def connected_components(
     passes = []
     remaining = measure(_simplified(links))
     while remaining.count:
-        passes.append(measure(_moves(remaining.rows, seed=len(passes))))
-        remaining = measure(_simplified(_redrawn(remaining.rows, passes[-1])))
+        passes.append(measure(sized_for(_moves(remaining.rows, seed=len(passes)), 2 * remaining.count)))
+        remaining = measure(sized_for(_simplified(_redrawn(remaining.rows, passes[-1])), remaining.count))
 
     # Composed from the last pass backwards, so that each join is no larger than its own pass.
     roots = passes.pop() if passes else None
     for moves in reversed(passes):
         roots = measure(_followed(moves.rows, roots))
     rooted = nodes.withColumns({"target": F.col("node"), "size": F.lit(1)})
-    rooted = materialize(_followed(rooted, roots) if roots else rooted)
+    rooted = measure(_followed(rooted, roots) if roots else rooted)
 
     totalled = ["size", *sums, *minima]
     totals = ((F.min if name in minima else F.sum)(name).alias(f"group_{name}") for name in totalled)
-    groups = rooted.groupBy("target").agg(F.min("node").alias("group_id"), *totals).where("group_size > 1")
-    return lookup(rooted, measure(groups), ["target"], spread_by=["node"]).select(
+    groups = rooted.rows.groupBy("target").agg(F.min("node").alias("group_id"), *totals).where("group_size > 1")
+    return lookup(rooted.rows, measure(sized_for(groups, rooted.count)), ["target"], spread_by=["node"]).select(
         "node",
         F.coalesce("group_id", "node").alias("group_id"),
         *(F.coalesce(f"group_{name}", name).alias(f"group_{name}") for name in totalled),
