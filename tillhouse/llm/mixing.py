@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.words import WORD_PATTERN
-from tillhouse.operators.columns import with_columns_once
+from tillhouse.operators.columns import sized_for, with_columns_once
 from tillhouse.operators.joins import lookup
 from tillhouse.scratch import Measured, materialize, measure
 
@@ -54,7 +54,7 @@ class Recipe:
 
 def leaf_budgets(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """Each leaf's ``path`` through the tree, its ``docs`` and ``tokens``, and its ``budget`` of tokens."""
-    return _budgets(_counted(docs, recipe), recipe)
+    return _budgets(_counted(docs, recipe), recipe).rows
 
 
 def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
@@ -69,8 +69,10 @@ def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """
     counted = materialize(_counted(docs, recipe))
     budgets = _budgets(counted, recipe)
-    leaves = measure(budgets.selectExpr("path", "docs", "int(budget div tokens) AS epochs", "budget % tokens AS rest"))
-    plan = measure(leaves.rows.select("path", "epochs").join(_cut_offs(counted, leaves, recipe.seed), "path", "left"))
+    leaves = budgets.with_column("epochs", F.expr("int(budget div tokens)"))
+    leaves = leaves.with_column("rest", F.expr("budget % tokens")).select("path", "docs", "epochs", "rest")
+    plan = leaves.rows.select("path", "epochs").join(_cut_offs(counted, leaves, recipe.seed), "path", "left")
+    plan = measure(sized_for(plan, leaves.count))
 
     placed = docs.select(F.struct("*").alias("doc"), *_place(recipe))
     planned = lookup(placed, plan, ["path"], spread_by=["identity"], how="inner", key_source=counted)
@@ -103,7 +105,7 @@ def _counted(docs: DataFrame, recipe: Recipe) -> DataFrame:
     return docs.select(*_place(recipe), _tokens(F.col("text")).alias("tokens"))
 
 
-def _budgets(counted: DataFrame, recipe: Recipe) -> DataFrame:
+def _budgets(counted: DataFrame, recipe: Recipe) -> Measured:
     """Hand the budget down the tree, level by level, over one row per leaf."""
     sized = counted.groupBy("path").agg(F.count("*").alias("docs"), F.sum("tokens").alias("tokens")).where("tokens > 0")
     weights = [level.weight(F.col("path")[depth]) for depth, level in enumerate(recipe.levels)]
@@ -120,7 +122,8 @@ def _budgets(counted: DataFrame, recipe: Recipe) -> DataFrame:
             nodes = _share_out(children.withColumn("available", F.lit(total)))
         else:
             nodes = _share_out(children.join(nodes.toDF("parent", "available"), "parent"))
-    return leaves.rows.drop("capacity").join(nodes, "path", "left").fillna(0, ["budget"])
+    budgets = leaves.rows.drop("capacity").join(nodes, "path", "left").fillna(0, ["budget"])
+    return measure(sized_for(budgets, leaves.count))
 
 
 def _share_out(children: DataFrame) -> DataFrame:
@@ -151,7 +154,7 @@ def _cut_offs(counted: DataFrame, leaves: Measured, seed: int) -> DataFrame:
     placed = lookup(counted.where("tokens > 0"), leaves, ["path"], spread_by=["identity"], how="inner")
     turn = _turn(seed)
     ordered = placed.where("rest > 0").withColumns({"turn": turn, "slice": F.floor(turn / 2.0**63 * F.sqrt("docs"))})
-    last_slices = measure(_where_spent(ordered, "slice").select("path", "slice", "rest"))
+    last_slices = measure(sized_for(_where_spent(ordered, "slice").select("path", "slice", "rest"), leaves.count))
     in_last_slice = lookup(ordered.drop("rest"), last_slices, ["path", "slice"], spread_by=["identity"], how="inner")
     last = _where_spent(in_last_slice, "turn")
     return last.selectExpr("path", "turn AS last_turn", "(rest + copies - 1) div copies AS last_tokens")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.ranking import earliest
 from tillhouse.scratch import materialize
+from tillhouse.session import tasks_for
 
 
 def in_fold(folds: int, fold: int) -> Column:
@@ -22,7 +23,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, size: int)
     usable = labels.select("doc_id", F.col(column).cast("int").alias("label")).where("label IN (0, 1)").dropna()
     drawn = usable.groupBy("doc_id").agg(F.max("label").alias("label")).orderBy(F.xxhash64("doc_id")).limit(size)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(drawn), "doc_id")
-    return materialize(earliest(texts, ["doc_id"], ["text"]))
+    return materialize(earliest(texts, ["doc_id"], ["text"]).coalesce(tasks_for(docs.sparkSession, size)))
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
