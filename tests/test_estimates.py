@@ -86,7 +86,7 @@ def test_compaction_keeps_every_month_and_never_adds_files(spark, odd_dir):
 
 def test_a_broadcast_gives_the_same_join_without_the_shuffle(spark, sample_dir):
     costs = {row.variant: row for row in region_join_cost_report(spark, sample_dir).collect()}
-    shuffled, broadcast = costs["shuffle hint"], costs["broadcast hint"]
+    shuffled, broadcast = costs["salted shuffle"], costs["broadcast hint"]
     assert len({(row.output_rows, row.checksum) for row in costs.values()}) == 1
     assert (shuffled.strategy, shuffled.shuffles, shuffled.broadcast_bytes) == ("SortMergeJoin", 2, 0)
     assert (broadcast.strategy, broadcast.shuffles, broadcast.shuffled_bytes) == ("BroadcastHashJoin", 0, 0)
@@ -94,8 +94,12 @@ def test_a_broadcast_gives_the_same_join_without_the_shuffle(spark, sample_dir):
     assert broadcast.shuffled_bytes_saved == shuffled.shuffled_bytes > 0
 
 
-def test_a_dimension_over_the_limit_is_never_tried_as_a_broadcast(spark_at_scale, sample_dir):
-    costs = dimension_join_cost_report(spark_at_scale, sample_dir).collect()
+@pytest.mark.parametrize(("job", "joins"), [(region_join_cost_report, 1), (dimension_join_cost_report, 3)])
+def test_over_the_limit_every_variant_is_reported_and_the_broadcast_refused(spark_at_scale, sample_dir, job, joins):
+    costs = job(spark_at_scale, sample_dir).collect()
     [(lines,)] = query_layers(sample_dir, "SELECT count(*) FROM silver")
-    assert Counter(row.dimension for row in costs) == {"customers": 1, "products": 1, "locations": 1}
-    assert {(row.strategy, row.broadcast_bytes, row.output_rows) for row in costs} == {("SortMergeJoin", 0, lines)}
+    assert Counter((row.variant, row.strategy, row.output_rows, row.broadcast_bytes > 0) for row in costs) == {
+        ("salted shuffle", "SortMergeJoin", lines, False): joins,
+        ("no hint", "SortMergeJoin", lines, False): joins,
+        ("broadcast hint", "refused", None, True): joins,
+    }

@@ -38,12 +38,14 @@ def salted_join(
     spread_by: Sequence[str],
     how: str = "left",
     key_source: DataFrame | None = None,
+    hint: str | None = "merge",
 ) -> DataFrame:
     """A shuffle join in which no task gets much more than its share of ``facts``.
 
     The facts of each hot key are spread over several tasks by the hash of ``spread_by``, and only the table's
     rows for those keys are repeated. Hot keys are estimated from a sample of ``key_source``, which is ``facts``
     unless a cheaper frame has about the same keys. The estimate affects the balance of the join, never its result.
+    Without a ``hint``, Spark picks the strategy.
     """
     key_hash = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType.simpleString()) for key in keys))
     hot = F.broadcast(_hot_keys(facts if key_source is None else key_source, key_hash))
@@ -55,7 +57,7 @@ def salted_join(
 
     spread = salted(facts, F.pmod(F.xxhash64(*spread_by), pieces))
     repeated = salted(table, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return spread.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return spread.join(repeated.hint(hint) if hint else repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
@@ -70,6 +72,11 @@ def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
     return counts.rows.select("_key_hash", F.ceil(share * all_pieces).alias("_pieces")).where("_pieces > 1")
 
 
+def with_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``wanted``. Null is a key value like any other."""
+    return rows.alias("kept").join(wanted.alias("wanted"), same_values("kept", "wanted", keys), "left_semi")
+
+
 def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``unwanted``. Null is a key value like any other."""
     return rows.alias("kept").join(unwanted.alias("unwanted"), same_values("kept", "unwanted", keys), "left_anti")

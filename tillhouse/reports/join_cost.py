@@ -16,17 +16,17 @@ from tillhouse.scratch import Measured, materialize, measure
 
 
 class JoinCost(NamedTuple):
-    """How one join ran. ``broadcast_bytes`` is the size of the joined table if that was broadcast."""
+    """How one join ran. ``broadcast_bytes`` is the size of the joined table if that was broadcast or refused."""
 
     variant: str
     strategy: str | None
-    output_rows: int
-    checksum: int | None
-    shuffles: int
-    shuffled_rows: int
-    shuffled_bytes: int
-    broadcast_bytes: int
-    seconds: float
+    output_rows: int | None = None
+    checksum: int | None = None
+    shuffles: int | None = None
+    shuffled_rows: int | None = None
+    shuffled_bytes: int | None = None
+    broadcast_bytes: int | None = None
+    seconds: float | None = None
 
 
 _JOIN_COST_SCHEMA = (
@@ -75,16 +75,27 @@ def join_cost(variant: str, joined: DataFrame) -> JoinCost:
     )
 
 
+def _plans_a_broadcast(joined: DataFrame) -> bool:
+    planned = _operators(joined._jdf.queryExecution().sparkPlan())
+    return any(node.nodeName() == "BroadcastHashJoin" for node in planned)
+
+
 def compare_left_joins(lines: DataFrame, table: Measured, key: str) -> DataFrame:
-    """One row for a forced shuffle and, if the table is small, one each for Spark's own choice and a broadcast hint.
+    """One row each for a salted shuffle, Spark's own choice of strategy and a broadcast hint, at any size.
 
-    The forced shuffle is salted, since a key with few values would otherwise leave the work to a few tasks.
+    Where Spark chooses to shuffle, hot keys are salted there too, or a few tasks would do all the work. A table over
+    the broadcast limit is not broadcast: its row says 'refused' and gives the measured size.
     """
-    joins = {"shuffle hint": salted_join(lines, table.rows, [key], spread_by=LINE_KEY)}
-    if table.small:
-        joins["no hint"] = lines.join(table.rows, key, "left")
-        joins["broadcast hint"] = lines.join(F.broadcast(table.rows), key, "left")
-    costs = [join_cost(variant, joined) for variant, joined in joins.items()]
+    unhinted = lines.join(table.rows, key, "left")
+    if not _plans_a_broadcast(unhinted):
+        unhinted = salted_join(lines, table.rows, [key], spread_by=LINE_KEY, hint=None)
+    costs = [
+        join_cost("salted shuffle", salted_join(lines, table.rows, [key], spread_by=LINE_KEY)),
+        join_cost("no hint", unhinted),
+        join_cost("broadcast hint", lines.join(F.broadcast(table.rows), key, "left"))
+        if table.small
+        else JoinCost("broadcast hint", "refused", broadcast_bytes=table.size_bytes),
+    ]
     report = lines.sparkSession.createDataFrame(costs, _JOIN_COST_SCHEMA)
     return report.withColumn("shuffled_bytes_saved", costs[0].shuffled_bytes - F.col("shuffled_bytes"))
 
