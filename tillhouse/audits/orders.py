@@ -68,11 +68,12 @@ def order_header_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the silver lines priced ten times above or below their product's median, which validation lets through.
 
-    The unit price is taken before the discount. ``excess_sales`` is what the line adds to revenue beyond the
-    same units at the median price; it is negative for a line that is too cheap.
+    The unit price is taken before the discount. A discount that is missing, or is 1 or more and so cannot be undone,
+    counts as none. ``excess_sales`` is what the line adds to revenue beyond the same units at the median price; it is
+    negative for a line that is too cheap.
     """
-    lines = open_silver(spark, data_dir).lines.where("product_id IS NOT NULL AND discount < 1")
-    paid_units = F.col("quantity") * (1 - F.col("discount").cast("double"))
+    lines = open_silver(spark, data_dir).lines.where("product_id IS NOT NULL")
+    paid_units = F.col("quantity") * (1 - F.expr("double(if(discount < 1, discount, 0))"))
     priced = materialize(lines.select("row_id", "product_id", "sales", paid_units.alias("paid_units")))
     priced = priced.withColumn("unit_price", F.col("sales") / F.col("paid_units"))
     medians = lower_median(priced, ["product_id"], "unit_price").where(f"size >= {PRICE_MIN_LINES}")

@@ -36,10 +36,11 @@ def _both_feeds(feeds: Feeds) -> DataFrame:
     return history.unionByName(daily)
 
 
-def profile_columns(rows: DataFrame, by: str, columns: StructType) -> DataFrame:
+def profile_columns(rows: DataFrame, by: str, groups: list[str], columns: StructType) -> DataFrame:
     """Per group and column: rows, nulls, exact distinct values, and text lengths or numeric range.
 
     All columns go through one scan and one shuffle of their distinct values, which each task counts first.
+    The ``groups`` are reported even if they have no rows.
     """
 
     def cell(field: StructField) -> Column:
@@ -52,7 +53,9 @@ def profile_columns(rows: DataFrame, by: str, columns: StructType) -> DataFrame:
         return F.struct(F.lit(field.name).alias("column_name"), *slots)
 
     cells = rows.select(by, F.inline(F.array(*map(cell, columns))))
-    values = cells.groupBy(*cells.columns).agg(F.count("*").alias("times"))
+    blanks = rows.sparkSession.range(1).select(F.explode(F.lit(groups)).alias(by)).to(rows.schema)
+    never_seen = blanks.select(by, F.inline(F.array(*map(cell, columns))), F.lit(0))
+    values = cells.groupBy(*cells.columns).agg(F.count("*").alias("times")).union(never_seen)
     number = F.coalesce(F.col("whole").cast("double"), F.col("amount").cast("double"))
     is_null = F.isnull("text") & number.isNull()
     return values.groupBy(by, "column_name").agg(
@@ -92,7 +95,7 @@ def hot_values(rows: DataFrame, columns: list[str], percent: float) -> DataFrame
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every source column of both order-line feeds, to compare the daily files with the history."""
-    return profile_columns(_both_feeds(FeedFolder(spark, data_dir)), "table_name", ORDER_LINE)
+    return profile_columns(_both_feeds(FeedFolder(spark, data_dir)), "table_name", [HISTORY, DAILY], ORDER_LINE)
 
 
 def rule_failure_profile(spark: SparkSession, data_dir: str) -> DataFrame:

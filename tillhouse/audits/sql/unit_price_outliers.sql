@@ -1,7 +1,8 @@
 WITH priced AS (
-    SELECT *, quantity * (1 - discount::DOUBLE) AS paid_units, sales::DOUBLE / paid_units AS unit_price
+    SELECT *, quantity * (1 - if(discount < 1, discount, 0)::DOUBLE) AS paid_units,
+        sales::DOUBLE / paid_units AS unit_price
     FROM silver
-    WHERE product_id IS NOT NULL AND discount < 1
+    WHERE product_id IS NOT NULL
 ),
 usual AS (
     SELECT product_id, list_sort(list(unit_price))[(count(*) + 1) // 2] AS median_price
