@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import top_per_group
-from tillhouse.scratch import Measured, materialize, measure
+from tillhouse.scratch import Measured, materialize, measure, new_scratch_path, scratch_scope
 from tillhouse.session import concurrently, tasks_for
 
 # A basket of more lines than this is a bulk order. Those are cut into tiles of about this many items.
@@ -191,11 +191,7 @@ def page_rank(baskets: Baskets, iterations: int, damping: float) -> DataFrame:
 
     members = shared.select("basket", "item")
     if not scores.small:
-        for _ in range(iterations):
-            shares = materialize(lookup(members, scores, ["item"], spread_by=["basket"], how="inner"))
-            pools = measure(shares.groupBy("basket").agg(F.sum(share).alias("pool")))
-            scores = measure(received(lookup(shares, pools, ["basket"], spread_by=["item"], how="inner")))
-        return scores.rows.drop("places")
+        return _page_rank_by_joins(members, scores, iterations, damping, start)
 
     members = members.repartition(baskets.tasks, "basket").sortWithinPartitions("basket").persist()
     members.count()
@@ -207,3 +203,25 @@ def page_rank(baskets: Baskets, iterations: int, damping: float) -> DataFrame:
             latest_scores = materialize(latest_scores)
     members.unpersist()
     return latest_scores.drop("places")
+
+
+def _page_rank_by_joins(
+    members: DataFrame, scores: Measured, iterations: int, damping: float, start: float
+) -> DataFrame:
+    """The members are stored once. An iteration stores one row per basket, which it frees, and one per item."""
+    spark = members.sparkSession
+    share = F.col("score") / F.col("places")
+    score = (1 - damping) * start + damping * (F.col("pools") - F.col("baskets") * share)
+    result = new_scratch_path(spark)
+    with scratch_scope(spark):
+        members = materialize(members)
+        for _ in range(iterations):
+            kept = new_scratch_path(spark)
+            with scratch_scope(spark):
+                shares = lookup(members, scores, ["item"], spread_by=["basket"], how="inner")
+                pools = measure(shares.groupBy("basket").agg(F.sum(share).alias("pool")))
+                pooled = lookup(members, pools, ["basket"], spread_by=["item"], how="inner")
+                received = pooled.groupBy("item").agg(F.sum("pool").alias("pools"), F.count("*").alias("baskets"))
+                updated = received.join(scores.rows, "item").select("item", "places", score.alias("score"))
+                scores = scores.bounding(materialize(updated, kept))
+        return materialize(scores.rows.drop("places"), result)

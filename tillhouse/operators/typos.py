@@ -21,14 +21,14 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     shuffle linear in the length of the texts and the result exact.
     """
     positions = texts.select("*", F.explode(F.sequence(F.lit(0), F.length("text"))).alias("position"))
-    forms = positions.withColumn("form", without_character("text", F.col("position")))
-    forms = forms.withColumn("form_hash", F.xxhash64("form"))
+    form = without_character("text", F.col("position"))
 
     # Leaving out either of two equal neighbours gives the same form, which must not count as shared.
     repeats_previous = F.expr("position > 1 AND substr(text, position, 1) = substr(text, position - 1, 1)")
-    shared = forms.where(~repeats_previous).groupBy("form_hash").count().where("count > 1").select("form_hash")
-    suspects = lookup(forms, measure(shared), ["form_hash"], spread_by=["node"], how="left_semi")
-    suspects = materialize(suspects.select("node", "form", "position"))
+    hashed = positions.select("node", "position", F.xxhash64(form).alias("form_hash"), repeats_previous.alias("repeat"))
+    shared = hashed.where("NOT repeat").groupBy("form_hash").count().where("count > 1").select("form_hash")
+    survivors = lookup(hashed.drop("repeat"), measure(shared), ["form_hash"], spread_by=["node"], how="left_semi")
+    suspects = materialize(survivors.join(texts, "node").select("node", form.alias("form"), "position"))
 
     shortened = suspects.where("position > 0")
     whole = measure(suspects.where("position = 0").selectExpr("form", "node AS a"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_key, month_start
 from tillhouse.functions.money import revenue, to_cents
 from tillhouse.operators.ranking import latest
-from tillhouse.operators.sequences import in_sequence
+from tillhouse.operators.sequences import in_sequence, in_short_sequence, split_off_long_groups
 from tillhouse.plans.cleaning import standardize
 from tillhouse.plans.silver_view import SilverView, open_silver
 from tillhouse.schemas import ARRIVAL
@@ -59,19 +59,22 @@ def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each customer's orders in sequence, with the days between them and the running spend."""
-    orders = (
+    orders = materialize(
         open_silver(spark, data_dir)
         .lines.dropna(subset=["customer_id", "order_id"])
         .groupBy("customer_id", "order_id")
         .agg(F.min("order_date").alias("order_date"), F.count("*").alias("line_count"), F.sum("sales").alias("sales"))
     )
-    sequence = in_sequence(
-        orders,
-        ["customer_id"],
-        ["order_date", "order_id"],
-        totals={"order_no": F.lit(1), "running_sales": F.col("sales")},
-        previous={"previous_date": F.col("order_date")},
-    )
+    walk = {
+        "keys": ["customer_id"],
+        "order_by": ["order_date", "order_id"],
+        "totals": {"order_no": F.lit(1), "running_sales": F.col("sales")},
+        "previous": {"previous_date": F.col("order_date")},
+    }
+    ordinary, hot = split_off_long_groups(orders, ["customer_id"], spread_by=["order_id"])
+    sequence = in_short_sequence(ordinary, **walk)
+    if hot is not None:
+        sequence = sequence.unionByName(in_sequence(hot, **walk))
     return sequence.select(
         "customer_id",
         "order_id",

@@ -59,10 +59,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(token)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return them without lineage, unaffected by later writes to their inputs."""
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute ``rows`` once and return them without lineage, unaffected by later writes to their inputs.
+
+    A ``path`` from :func:`new_scratch_path` in an outer scope lets them outlive the current one.
+    """
     spark = rows.sparkSession
-    path = new_scratch_path(spark)
+    path = path or new_scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
