@@ -6,7 +6,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from tillhouse.schemas import FEEDS
+from tillhouse.plans.gold_layer import GoldLayer
+from tillhouse.plans.silver import SilverTables
 from tillhouse.specs import with_layers
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
@@ -14,8 +15,8 @@ _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_n
 
 def _run(folder: str, sql: str) -> tuple[dict[str, str], list[tuple]]:
     with duckdb.connect() as connection:
-        for name in FEEDS:
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{Path(folder, f'{name}.parquet')}'")
+        for table in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
         result = connection.sql(sql)
         types = (_SPARK_TYPES.get(str(data_type), str(data_type).lower()) for data_type in result.types)
         return dict(zip(result.columns, types)), result.fetchall()
@@ -49,3 +50,16 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     types, expected = _run(folder, sql)
     assert dict(result.dtypes) == types
     assert_same_rows(result.select(*types).collect(), expected)
+
+
+def assert_gold_equals_a_rebuild(silver: SilverTables) -> None:
+    """Rebuilding the gold tables and the reports from silver changes none of their rows."""
+    gold = GoldLayer(silver)
+
+    def contents() -> list[list[tuple]]:
+        return [table.collect() for table in (gold.tables() | gold.reports()).values()]
+
+    maintained = contents()
+    gold.rebuild()
+    for kept, rebuilt in zip(maintained, contents()):
+        assert_same_rows(kept, rebuilt)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillhouse.plans.loads import LOAD, rows_of_load
-from tillhouse.schemas import FEEDS, ORDER_LINE
+from tillhouse.schemas import FEEDS, ORDER_LINE, SOURCES
 
 HEADER = ",".join(ORDER_LINE.names)
 AMOUNTS = ("sales", "discount", "profit", "shipping_cost")
@@ -79,6 +79,15 @@ def write_feeds(folder: Path, **feeds: list[dict]) -> str:
     return str(folder)
 
 
+def write_sources(parent: Path, **records: list[str]) -> str:
+    """Write a raw folder with one CSV file for each source; those not given hold only their header."""
+    folder = parent / "raw"
+    folder.mkdir()
+    for name, schema in SOURCES.items():
+        (folder / f"{name}.csv").write_text("\n".join([",".join(schema.names), *records.get(name, [])]))
+    return str(folder)
+
+
 def land(folder: Path, feed: str, rows: list[dict]) -> None:
     """Deliver one more file of a feed to a landing folder, with a modification time after those before it."""
     folder.mkdir(exist_ok=True)

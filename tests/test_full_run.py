@@ -1,17 +1,17 @@
 """From CSV files to gold and the reports, through the library and through the command line."""
 
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
 import pytest
 
 from tests.comparison import assert_same_rows
-from tests.feeds import HEADER, csv_text, land, line, load_at
+from tests.feeds import HEADER, csv_text, land, line, load_at, write_sources
 from tillhouse.cli import main
 from tillhouse.jobs import JOBS
 from tillhouse.plans.bronze import column_counts, load_sources
 from tillhouse.plans.full_run import run_all_layers
-from tillhouse.schemas import SOURCES
 
 
 @pytest.fixture
@@ -27,11 +27,7 @@ def raw_dir(tmp_path):
         "products": ['P1, Tools ,Saws,"Saw, 12"""', 'P2,Lights,Lamps,"Lamp\non two lines"'],
         "locations": ["L1,Town,,Land,M, FAR north"],
     }
-    folder = tmp_path / "raw"
-    folder.mkdir()
-    for name, schema in SOURCES.items():
-        (folder / f"{name}.csv").write_text("\n".join([",".join(schema.names), *records.get(name, [])]))
-    return str(folder)
+    return write_sources(tmp_path, **records)
 
 
 @pytest.fixture
@@ -93,6 +89,7 @@ def test_the_command_line_runs_all_layers_without_daily_files(spark, warehouse,
     (tmp_path / "none").mkdir()
     main(["run", "--raw", raw_dir, "--daily", str(tmp_path / "none"), "--schema", warehouse.schema])
     assert "silver_orders: 2 rows" in capsys.readouterr().out
+    main(["deliveries", "--schema", warehouse.schema])
     main(["sql", "SELECT * FROM gold_sales_region", "--schema", warehouse.schema])
     spark.catalog.setCurrentDatabase("default")
     assert "Far North" in capsys.readouterr().out
@@ -121,11 +118,16 @@ def test_the_command_line_keeps_a_warehouse_current_from_day_to_day(warehouse, r
 
     revenue_after("compact")
     orders = warehouse.table("silver_orders").read()
-    assert sum("feed=daily_items" in name for name in orders.inputFiles()) == 1
+    assert set(Counter(name.split("/")[-2] for name in orders.inputFiles() if "=loaded-" in name).values()) == {1}
+    assert warehouse.table("gold_sales_region_versions").read().count() == 1
     assert sorted(row.row_id for row in orders.collect()) == [1, 2, 4, 7, 8]
 
     assert revenue_after("run", "--raw", raw_dir, "--daily", daily_dir) == 202.01
 
+    Path(raw_dir, "locations.csv").write_text("location_id,region\nL1,south")
+    revenue_after("refresh", "--raw", raw_dir)
+    assert warehouse.table("report_top_region").read().collect() == [("South", 202.01)]
+
 
 def test_the_command_line_lists_and_runs_jobs(spark, warehouse, sample_dir, tmp_path, capsys):
     main(["list"])

@@ -4,43 +4,46 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.feeds import each_load
+from tests.feeds import each_load, frame, landed, line, write_feeds
 from tillhouse.plans import csv_intake, dimension_tables, gold, gold_incremental
 from tillhouse.plans.cleaning import DAILY, HISTORY
 from tillhouse.plans.corrections import apply_corrections
 from tillhouse.plans.dimensions import CUSTOMERS, PRODUCTS
 from tillhouse.plans.loads import LOAD
 from tillhouse.plans.silver import SilverTables
-from tillhouse.plans.silver_view import SilverView, open_silver
-from tillhouse.sources import warehouse as warehouse_tables
+from tillhouse.plans.silver_view import open_silver
+from tillhouse.sources.csv_lines import stored_name
 from tillhouse.sources.feeds import FeedFolder
+from tillhouse.sources.warehouse import KeyedTable
 from tillhouse.specs import spec_sql, with_layers
 
 
-def test_daily_revenue_ends_as_a_rebuild_however_often_loads_are_added(spark, warehouse, odd_dir):
-    gold_incremental.gold_daily_incremental(spark, odd_dir, warehouse)
-    totals = gold_incremental.daily_totals(warehouse)
-    added = open_silver(spark, odd_dir).by_daily_load().derive(date=F.col("order_date")).totals(LOAD, "date").dropna()
-    assert totals.add(added).isEmpty()
-    assert_matches_sql(totals.table.read().select("date", "revenue"), odd_dir, spec_sql(gold.gold_sales_daily))
-
-
-def test_a_long_backlog_is_published_at_once_and_still_reported_load_by_load(spark, warehouse, odd_dir, monkeypatch):
-    monkeypatch.setattr(warehouse_tables, "MAX_PUBLISHED_STEPS", 2)
-    job = gold_incremental.gold_daily_incremental
-    assert_matches_sql(job(spark, odd_dir, warehouse), odd_dir, spec_sql(job))
-    stored = warehouse.table("gold_sales_daily").read().select("date", "revenue")
-    assert_matches_sql(stored, odd_dir, spec_sql(gold.gold_sales_daily))
+@pytest.mark.parametrize(
+    ("job", "table", "rebuild"),
+    [
+        (gold_incremental.gold_daily_incremental, gold.SALES_DAILY, gold.gold_sales_daily),
+        (gold_incremental.gold_customer_incremental, gold.CUSTOMER_METRICS, gold.gold_customer_metrics),
+    ],
+)
+def test_gold_ends_as_a_rebuild_however_often_loads_are_added(spark, warehouse, odd_dir, job, table, rebuild):
+    job(spark, odd_dir, warehouse)
+    lines = open_silver(spark, odd_dir).by_daily_load().select(LOAD, *table.columns, "order_id", "sales")
+    again = table.changes(lines.where(F.isnotnull(LOAD)), earlier=lines.where(F.isnull(LOAD)))
+    assert table.stored_in(warehouse).add(again) == 0
+    assert_matches_sql(warehouse.table(table.name).read(), odd_dir, spec_sql(rebuild))
 
 
-def test_customer_metrics_end_as_a_rebuild_however_often_loads_are_added(spark, warehouse, odd_dir):
-    gold_incremental.gold_customer_incremental(spark, odd_dir, warehouse)
-    customers = gold_incremental.CustomerTotals(warehouse)
-    lines = open_silver(spark, odd_dir).by_daily_load().select(LOAD, "customer_name", "order_id", "sales")
-    added = SilverView(lines.withColumnRenamed("customer_name", "customer")).totals(LOAD, "customer", "order_id")
-    assert customers.add(added.where(F.isnotnull(LOAD))).isEmpty()
-    stored = customers.totals.table.read().select("customer", "revenue", "orders")
-    assert_matches_sql(stored, odd_dir, spec_sql(gold.gold_customer_metrics))
+def test_forty_loads_are_forty_upserts_of_just_the_rows_that_they_change(spark, warehouse, tmp_path, monkeypatch):
+    customers = [landed(0, number, customer_id=f"C{number}", customer_name=f"N{number}") for number in range(100)]
+    history = [line(number, customer_id=f"C{number}") for number in range(100)]
+    daily = [line(100 * load + n, load, customer_id=f"C{n}") for load in range(1, 41) for n in range(1 + load % 3)]
+    folder = write_feeds(tmp_path, customers=customers, order_items=history, daily_items=daily)
+    written, put = [], KeyedTable.put
+    monkeypatch.setattr(KeyedTable, "put", lambda table, rows: written.append(put(table, rows)))
+    gold_incremental.gold_customer_incremental(spark, folder, warehouse)
+    assert written == [1 + load % 3 for load in range(1, 41)]
+    assert warehouse.table("gold_customer_metrics_versions").read().count() == 100 + len(daily)
+    assert_matches_sql(warehouse.table("gold_customer_metrics").read(), folder, spec_sql(gold.gold_customer_metrics))
 
 
 def test_restating_load_by_load_ends_as_a_rebuild(spark, warehouse, odd_dir):
@@ -56,26 +59,40 @@ def test_restating_load_by_load_ends_as_a_rebuild(spark, warehouse, odd_dir):
         SELECT region, strftime(order_date, '%Y-%m') AS the_month, round(sum(sales), 2)::DOUBLE AS revenue
         FROM corrected_silver GROUP BY ALL
     """
-    stored = regions.totals.table.read().where("line_count > 0").select("region", "the_month", "revenue")
+    stored = regions.totals.table.read().select("region", "the_month", "revenue")
     assert_matches_sql(stored, odd_dir, with_layers(rebuilt))
 
 
+DIMENSION_TABLES = {
+    "dim_products": (dimension_tables.upsert_snapshot, PRODUCTS, ["product_id"]),
+    "dim_customer_history": (dimension_tables.merge_history, CUSTOMERS, ["customer_id", "version"]),
+}
+
+
 @pytest.mark.parametrize(
-    ("job", "apply", "dimension", "table_name"),
-    [
-        (dimension_tables.product_dimension_upsert, dimension_tables.upsert_snapshot, PRODUCTS, "dim_products"),
-        (dimension_tables.customer_history_scd2, dimension_tables.merge_history, CUSTOMERS, "dim_customer_history"),
-    ],
+    ("job", "name"),
+    list(zip([dimension_tables.product_dimension_upsert, dimension_tables.customer_history_scd2], DIMENSION_TABLES)),
 )
-def test_a_dimension_built_load_by_load_is_untouched_by_all_loads_again(
-    spark, warehouse, odd_dir, job, apply, dimension, table_name
-):
-    table = warehouse.table(table_name, partition_by="bucket")
+def test_a_dimension_built_load_by_load_is_untouched_by_all_loads_again(spark, warehouse, odd_dir, job, name):
+    apply, dimension, keys = DIMENSION_TABLES[name]
+    table = warehouse.keyed_table(name, keys)
     for load in each_load(FeedFolder(spark, odd_dir)[dimension.feed]):
         apply(table, dimension, load)
-    files = set(table.read().inputFiles())
+    files = set(table.versions.read().inputFiles())
     assert_matches_sql(job(spark, odd_dir, warehouse), odd_dir, spec_sql(job))
-    assert set(table.read().inputFiles()) == files
+    assert set(table.versions.read().inputFiles()) == files
+
+
+@pytest.mark.parametrize(("name", "rows_per_change"), list(zip(DIMENSION_TABLES, [1, 2])))
+def test_a_dimension_load_writes_only_what_it_changes(spark, warehouse, name, rows_per_change):
+    apply, dimension, keys = DIMENSION_TABLES[name]
+
+    def load(number, changed):
+        key, attribute = dimension.key, dimension.attributes[0]
+        rows = [landed(number, n, **{key: str(n), attribute: str(n < changed)}) for n in range(50)]
+        return apply(warehouse.keyed_table(name, keys), dimension, frame(spark, rows, dimension.feed))
+
+    assert [load(0, changed=0), load(1, changed=3)] == [50, 3 * rows_per_change]
 
 
 @pytest.mark.parametrize("job", [csv_intake.daily_csv_to_silver, csv_intake.append_schema_evolution])
@@ -93,6 +110,6 @@ def test_files_taken_in_again_add_nothing(spark, warehouse, odd_dir, job):
 
 def test_header_names_get_distinct_table_columns():
     names = ["sales", "Sales", "sales ", "a b", "a.b", "a_b", "line_no", "é", "_"]
-    stored = [csv_intake.stored_name(name) for name in names]
+    stored = [stored_name(name) for name in names]
     assert stored[0] == "sales"
     assert len({*map(str.lower, stored), "line_no"}) == len(names) + 1

@@ -3,17 +3,26 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from tests.feeds import frame, line
 from tillhouse.operators.joins import lookup, not_yet_stored
+from tillhouse.operators.typos import one_edit_links
 from tillhouse.plans.dimensions import Snapshots
 from tillhouse.plans.gold import revenue_by
+from tillhouse.plans.gold_layer import GoldLayer
 from tillhouse.plans.silver import SilverTables
 from tillhouse.plans.silver_view import SilverView, open_silver
+from tillhouse.reports.affinity import product_copurchase_rank
+from tillhouse.reports.customers import customer_order_history
 from tillhouse.reports.revenue import best_product_per_region, top_five_products, top_region
 from tillhouse.scratch import measure
 from tillhouse.session import BROADCAST_LIMIT_SETTING
 from tillhouse.sources.feeds import FeedFolder
+from tillhouse.sources.folders import exists
+from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.changes import log_changes
 
 
 @pytest.fixture
@@ -25,6 +34,26 @@ def plan_of(capsys):
     return explained
 
 
+@pytest.fixture
+def stored_steps(monkeypatch):
+    """The intermediate results that a job stores, by path."""
+    steps, write = {}, DataFrameWriter.parquet
+
+    def recording(writer, path, **options):
+        steps[path] = writer._df
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return steps
+
+
+def shuffled_columns(node):
+    """The names of all columns that pass through an exchange at or below a node of a physical plan."""
+    own = re.findall(r"(\w+)#", node.output().toString()) if node.nodeName() == "Exchange" else []
+    below = (shuffled_columns(node.children().apply(index)) for index in range(node.children().size()))
+    return set(own).union(*below)
+
+
 def test_silver_shuffles_each_feed_once_after_dropping_copies(spark, sample_dir, plan_of):
     plan = plan_of(open_silver(spark, sample_dir).lines)
     assert re.findall(r"Exchange (\w+\(\w+)", plan) == ["hashpartitioning(row_id"] * 2
@@ -67,3 +96,43 @@ def test_a_table_over_the_limit_is_not_broadcast_however_well_it_compresses(spar
     facts = session.range(1000)
     assert "SortMergeJoin" in plan_of(lookup(facts, table, ["id"], ["id"]))
     assert "SortMergeJoin" not in plan_of(lookup(facts, table.select("id"), ["id"], ["id"]))
+
+
+def test_all_of_gold_and_the_reports_come_from_two_passes_over_silver(spark_at_scale, odd_dir, stored_steps, plan_of):
+    feeds = FeedFolder(spark_at_scale, odd_dir)
+    silver = SilverTables(Warehouse.temporary(spark_at_scale), Snapshots.take(feeds))
+    silver.rebuild(feeds["order_items"])
+    stored_steps.clear()
+    GoldLayer(silver).rebuild()
+    scans = [re.findall(r"FileScan parquet \S*silver_orders", plan_of(step)) for step in stored_steps.values()]
+    assert list(map(len, scans)) == [1, 1]
+
+
+def test_names_are_spelled_out_only_after_their_hashes_have_met(spark_at_scale, stored_steps):
+    one_edit_links(spark_at_scale.range(3).selectExpr("id AS node", "repeat('ab', int(id)) AS text"))
+    suspects = next(step for step in stored_steps.values() if step.columns == ["node", "form", "position"])
+    plan = suspects._jdf.queryExecution().executedPlan().executedPlan()
+    assert "form" not in shuffled_columns(plan)
+    assert "text" not in shuffled_columns(plan.children().head().children().head())
+
+
+def test_page_rank_at_scale_stores_its_members_once_and_frees_its_iterations(spark_at_scale, odd_dir, stored_steps):
+    product_copurchase_rank(spark_at_scale, odd_dir)
+    assert not any({"basket", "score"} <= set(step.columns) for step in stored_steps.values())
+    iterations = [path for path, step in stored_steps.items() if step.columns[-1] in ("pool", "score")]
+    assert [exists(spark_at_scale, path) for path in iterations] == [False] * 30 + [True]
+
+
+def test_ordinary_customers_orders_are_sequenced_in_one_shuffle(spark_at_scale, sample_dir, stored_steps, plan_of):
+    plan = plan_of(customer_order_history(spark_at_scale, sample_dir))
+    assert re.findall(r"Exchange (\w+\(\w+)", plan) == ["hashpartitioning(customer_id"]
+    assert not any("rangepartitioning" in plan_of(step) for step in stored_steps.values())
+
+
+def test_a_batch_reads_only_fingerprints_and_sales_of_the_change_log(spark, warehouse, stored_steps, plan_of):
+    table = warehouse.table("changes")
+    for load in (1, 2):
+        log_changes(table, frame(spark, [line(1, load, sales=load)]))
+    scans = re.findall(r"FileScan parquet \S*changes\[(.*?)\]", "".join(map(plan_of, stored_steps.values())))
+    read = {"row_id", "version", "ingestion_timestamp", "line_no", "fingerprint", "sales"}
+    assert [set(re.findall(r"(\w+)#", scan)) for scan in scans] == [read]

@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from tests.comparison import assert_same_rows
 from tests.feeds import each_load, frame, landed, line, load_at, write_feeds
 from tillhouse.operators.validation import Rule
-from tillhouse.plans.backfill import backfill, dated_snapshots, late_dimension_backfill, orders_as_loaded
+from tillhouse.plans.backfill import backfill, dated_snapshots, late_dimension_backfill
 from tillhouse.plans.cleaning import DAILY, HISTORY, LINE_RULES, clean_lines
 from tillhouse.plans.compaction import compact_appended_partitions
 from tillhouse.plans.corrections import apply_corrections, replay_rejects, superseded_lines, withdraw_load
@@ -174,7 +174,7 @@ def test_the_gate_holds_a_bad_load_whole_and_lets_its_keys_come_later(spark, sil
     over_it = [line(20, 2, sales=1), line(20, 2, sales=1), line(21, 2, quantity=0)]
     daily = frame(spark, [*at_the_limit, *over_it, line(20, 3, sales=2)])
     for _ in range(2):
-        verdicts = merge_through_gate(silver, daily)
+        verdicts, _ = merge_through_gate(silver, daily)
     assert [row.status for row in verdicts.orderBy("ingestion_timestamp").collect()] == ["merged", "held", "merged"]
     assert sales_by_key(silver.orders) == [*((key, 10) for key in range(1, 10)), (20, 2)]
     assert sales_by_key(silver.warehouse.table("held_loads")) == [(20, 1), (20, 1), (21, 10)]
@@ -187,7 +187,7 @@ def test_a_correction_can_move_a_line_and_an_older_one_cannot_undo_it(spark, eit
     older, newer = line(1, 1, sales=3), line(1, 2, sales=4, order_date="01-03-2024")
     for batch in ([newer, line(2, 2, sales=-1)], [older, newer]):
         apply_corrections(silver, frame(spark, batch))
-    expected = {"order_month": [("2024-02", 2), ("2024-03", 4)], "feed": [(HISTORY, 2), (DAILY, 4)]}
+    expected = {"order_month": [("2024-02", 2), ("2024-03", 4)], "load_day": [("history", 2), ("loaded-2024-03-11", 4)]}
     partition = silver.orders.partition_by
     assert_same_rows(silver.orders.read().select(partition, "sales").collect(), expected[partition])
     assert sales_by_key(superseded_lines(silver)) == [(1, 1)]
@@ -208,6 +208,15 @@ def test_withdrawn_loads_stay_out(spark, either_silver):
     assert sales_by_key(silver.orders) == [(1, 3), (9, 9)]
 
 
+def test_a_withdrawal_leaves_the_files_of_other_days_alone(spark, silver):
+    silver.rebuild(frame(spark, [line(9)]))
+    daily = frame(spark, [line(load, load) for load in (1, 2, 3)])
+    silver.catch_up(daily)
+    files = set(silver.orders.read().inputFiles())
+    withdraw_load(silver, daily, load_at(2))
+    assert set(silver.orders.read().inputFiles()) == {name for name in files if "2024-03-11" not in name} != files
+
+
 def test_silver_that_is_stored_by_month_stays_so(spark, silver_by_month):
     silver_by_month.rebuild(frame(spark, [line(1)]))
     reopened = SilverTables(silver_by_month.warehouse)
@@ -220,24 +229,29 @@ def test_a_replay_recovers_once_and_keeps_the_reject_on_record(spark, silver):
     misdated = {"order_date": "2024-01-15", "ship_date": "17/01/2024"}
     silver.rebuild(frame(spark, [line(1, sales=1, **misdated), line(2, sales=2), line(3, order_date="soon")]))
     silver.merge(frame(spark, [line(1, 1, sales=5, **misdated), line(2, 1, sales=6, **misdated)]))
+    files = set(silver.rejects.read().inputFiles())
     assert [replay_rejects(silver).count() for _ in range(2)] == [1, 0]
+    assert set(silver.rejects.read().inputFiles()) == files
     assert sales_by_key(silver.orders) == [(1, 1), (2, 2)]
-    on_record = {int(row.sales): row.resolved for row in silver.rejects.read().collect()}
+    on_record = {int(row.sales): row.resolved for row in silver.rejects_with_status().collect()}
     assert on_record == {1: True, 5: False, 6: False, 10: False}
 
 
 def test_a_backfill_changes_only_the_lines_whose_ids_have_arrived(spark, warehouse, tmp_path):
-    lines = [line(1), line(2, customer_id="C2"), line(3, customer_id="never")]
     customers = [
         landed(0, 1, customer_id="C1", customer_name="Early"),
         landed(1, 1, customer_id="C2", customer_name="Late"),
     ]
-    folder = write_feeds(tmp_path, order_items=lines, customers=customers)
-    assert late_dimension_backfill(spark, folder, warehouse).collect() == [(2, "customers", "C2", load_at(1), "Late")]
-    orders = orders_as_loaded(warehouse)
-    assert backfill(orders, dated_snapshots(spark, FeedFolder(spark, folder))).isEmpty()
-    stored = orders.read().select("row_id", "customer_name", "awaits_customers")
-    assert_same_rows(stored.collect(), [(1, "Early", False), (2, "Late", False), (3, None, True)])
+    products = [landed(product_id="P1", product_name="Lamp")]
+    feeds = FeedFolder(spark, write_feeds(tmp_path, customers=customers, products=products))
+    silver = SilverTables(warehouse, Snapshots.take({**feeds, "customers": frame(spark, customers[:1], "customers")}))
+    silver.rebuild(frame(spark, [line(1), line(2, customer_id="C2"), line(3, customer_id="never")]))
+    complete = {name for name in silver.orders.read().inputFiles() if "=history/" in name}
+
+    filled = [backfill(silver, dated_snapshots(spark, feeds)).collect() for _ in range(2)]
+    assert filled == [[(2, "customers", "C2", load_at(1), "Late")], []]
+    assert dict(silver.orders.read().select("row_id", "customer_name").collect()) == {1: "Early", 2: "Late", 3: None}
+    assert set() < complete < set(silver.orders.read().inputFiles())
 
 
 def test_compaction_merges_the_files_of_appended_months_only(spark, silver_by_month):
@@ -252,3 +266,5 @@ def test_compaction_merges_the_files_of_appended_months_only(spark, silver_by_mo
     assert Counter(name.split("/")[-2] for name in after) == {"order_month=2024-01": 1, "order_month=2024-02": 1}
     assert [name.split("/")[-2] for name in files & after] == ["order_month=2024-02"]
     assert_same_rows(silver.orders.read().collect(), rows)
+    compact_appended_partitions(silver.orders)
+    assert set(silver.orders.read().inputFiles()) == after

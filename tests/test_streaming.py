@@ -18,10 +18,10 @@ from tillhouse.sources.feeds import FeedFolder
 from tillhouse.specs import spec_sql, with_layers
 from tillhouse.streaming.changes import log_changes, start_change_log
 from tillhouse.streaming.header_match import start_header_match
-from tillhouse.streaming.layers import start_bronze_ingest, start_daily_merge
+from tillhouse.streaming.layers import start_daily_merge, start_folder_ingest
 from tillhouse.streaming.live_revenue import start_daily_revenue, start_product_board
 from tillhouse.streaming.reject_monitor import start_reject_monitor
-from tillhouse.streaming.runner import watch_feed, watch_text_files
+from tillhouse.streaming.runner import watch_feed
 
 
 @pytest.fixture
@@ -39,9 +39,9 @@ def deliver(spark, folder, loads, feed="daily_items"):
 
 def test_csv_files_reach_bronze_once_across_a_restart(spark, warehouse, tmp_path):
     (tmp_path / "b.csv").write_text("\n".join([HEADER, csv_text(line(1)), "", "not,a,line", csv_text(line(1))]))
-    start_bronze_ingest(watch_text_files(spark, str(tmp_path)), warehouse).awaitTermination()
+    start_folder_ingest(str(tmp_path), warehouse).awaitTermination()
     (tmp_path / "a.csv").write_text(HEADER)
-    start_bronze_ingest(watch_text_files(spark, str(tmp_path)), warehouse).awaitTermination()
+    start_folder_ingest(str(tmp_path), warehouse).awaitTermination()
     intake = CsvIntake(warehouse)
     assert_same_rows(intake.file_totals().collect(), [("a.csv", 0, 0, 0.0), ("b.csv", 2, 1, 20.0)])
     assert intake.quarantine.read().select("line_no", "line_text").collect() == [(4, "not,a,line")]
@@ -86,6 +86,7 @@ def test_a_product_off_the_board_keeps_its_sales_for_a_comeback(spark, warehouse
         board = warehouse.table("gold_product_board").read().orderBy("position")
         boards.append(board.select("product_name", "revenue").collect())
     assert boards == [[("A", 9), ("B", 8), ("C", 7)], [("D", 10), ("A", 9), ("B", 8)]]
+    assert warehouse.table("gold_product_sales_live_versions").read().count() == len(first) + 1
 
 
 def test_the_change_log_drops_only_resends_that_alter_nothing(spark, warehouse, tmp_path):
@@ -99,11 +100,13 @@ def test_the_change_log_drops_only_resends_that_alter_nothing(spark, warehouse,
     assert logged.collect() == [(1, 1, 1, None), (2, 3, None, 1), (3, 2, 1, None)]
 
 
-def test_reject_windows_remember_their_counts_and_follow_the_stored_clock(spark_at_scale, warehouse, tmp_path):
+def test_reject_windows_remember_their_counts_and_follow_the_stored_clock(spark_at_scale, tmp_path):
+    warehouse = Warehouse.temporary(spark_at_scale)
     noon = datetime(2024, 3, 10, 12)
     before = [line(key, ingestion_timestamp=noon - timedelta(microseconds=1)) for key in range(9)]
     for load in (before, [line(9, ingestion_timestamp=noon, quantity=0)]):
-        start_reject_monitor(deliver(spark_at_scale, tmp_path, [load]), warehouse).awaitTermination()
+        land(tmp_path, "daily_items", load)
+        start_reject_monitor(str(tmp_path), warehouse).awaitTermination()
     windows = warehouse.table("reject_windows").read().orderBy("window_start").collect()
     assert [row.window_start for row in windows] == [noon + timedelta(hours=hours) for hours in range(-24, 1, 6)]
     assert [row[2:] for row in windows] == [(9, 0, False), *[(10, 1, False)] * 3, (1, 1, True)]

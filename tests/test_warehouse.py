@@ -1,5 +1,6 @@
 """Warehouse tables, scratch storage and CSV files."""
 
+import atexit
 from datetime import datetime
 from itertools import product
 from types import SimpleNamespace
@@ -11,10 +12,9 @@ from tests.comparison import assert_same_rows
 from tests.feeds import frame, landed, line
 from tillhouse.schemas import FEEDS, ORDER_LINE, SOURCES
 from tillhouse.scratch import materialize, measure, new_scratch_path, scratch_scope, shared_folder
-from tillhouse.session import BROADCAST_LIMIT_SETTING, broadcast_limit
-from tillhouse.sources import csv_files
+from tillhouse.session import BROADCAST_LIMIT_SETTING, broadcast_limit, side_session
 from tillhouse.sources.csv_files import read_csv, write_csv
-from tillhouse.sources.csv_lines import file_headers, read_lines
+from tillhouse.sources.csv_lines import file_headers, read_lines, scan_text
 from tillhouse.sources.folders import exists
 from tillhouse.sources.warehouse import Warehouse
 
@@ -71,12 +71,40 @@ def test_a_failed_update_leaves_the_table_as_it_was(spark, warehouse):
     assert table.read().collect() == [(1, "old", 1)]
 
 
-def test_a_failed_rebuild_leaves_a_published_table_as_it_was(spark, warehouse):
-    table = warehouse.table("things")
-    table.republish(values(spark, "(1, 'old', 1)"))
+@pytest.mark.parametrize("partition_by", [None, "part"])
+def test_a_failed_replacement_leaves_the_old_rows_until_a_retry(spark, warehouse, partition_by):
+    table = warehouse.table("things", partition_by, gather=False)
+    table.replace(values(spark, "(1, 'old', 1)"))
+    new = spark.range(4).selectExpr("if(id < 3, id, raise_error('task failed on purpose')) AS key", "2 AS part")
     with pytest.raises(Exception, match="task failed on purpose"):
-        table.republish(spark.range(1).select(F.raise_error("task failed on purpose").cast("int").alias("key")))
+        table.replace(new)
     assert table.read().collect() == [(1, "old", 1)]
+    assert table.replace(table.read().withColumn("part", F.lit(2))) == 1
+    assert table.read().collect() == [(1, "old", 2)]
+
+
+def test_a_keyed_table_changes_by_appending_and_shows_its_newest_rows(spark, warehouse):
+    table = warehouse.keyed_table("things", ["key"], private=["part"])
+    table.replace(values(spark, "(1, 'old', 1)", "(NULL, 'old', 1)", "(2, 'old', 1)"))
+    files = set(table.versions.read().inputFiles())
+    changes = values(spark, "(NULL, 'new', 1)", "(2, 'gone', 1)")
+    assert table.put(changes.selectExpr("*", "2 AS row_version", "value = 'gone' AS row_removed")) == 2
+    assert files < set(table.versions.read().inputFiles())
+
+    later = Warehouse(spark, f"{warehouse.schema}_later", warehouse.location)
+    later.attach_stored_tables()
+    assert_same_rows(later.table("things").read().collect(), [(1, "old"), (None, "new")])
+    assert [stored.compact() for stored in later.keyed_tables()] == [2]
+    assert_same_rows(later.table("things").read().collect(), [(1, "old"), (None, "new")])
+
+
+def test_a_temporary_schema_is_dropped_when_the_program_ends(spark, monkeypatch):
+    at_exit = []
+    monkeypatch.setattr(atexit, "register", at_exit.append)
+    warehouse = Warehouse.temporary(spark)
+    warehouse.keyed_table("things", ["id"]).replace(spark.range(1))
+    at_exit[0]()
+    assert not spark.catalog.databaseExists(warehouse.schema)
 
 
 def test_files_left_by_a_killed_writer_never_reach_the_table(spark, tmp_path):
@@ -170,7 +198,7 @@ def test_text_survives_csv_except_that_empty_becomes_null(spark):
     path = new_scratch_path(spark)
     write_csv(rows, path)
     expected = [tuple(text or None for text in record) for record in records]
-    assert_same_rows(read_csv(spark, path, SOURCES["customers"]).collect(), expected)
+    assert_same_rows(read_csv(spark, path, SOURCES["customers"]).select(*names).collect(), expected)
 
 
 def test_typed_values_survive_csv(spark_at_scale):
@@ -181,7 +209,7 @@ def test_typed_values_survive_csv(spark_at_scale):
     ]
     rows, path = frame(spark_at_scale, records), new_scratch_path(spark_at_scale)
     write_csv(rows, path)
-    read = read_csv(spark_at_scale, path, ORDER_LINE)
+    read = read_csv(spark_at_scale, path, FEEDS["order_items"]).select(*rows.columns)
     assert read.schema == FEEDS["order_items"]
     assert_same_rows(read.collect(), rows.collect())
 
@@ -194,25 +222,24 @@ def test_csv_columns_are_matched_by_name(spark, tmp_path, line_end):
     assert rows.collect() == [(7, 1.5, "web", None), (8, 2, "shop", None)]
 
 
-def test_a_large_file_is_split_among_tasks_unless_it_quotes_a_line_break(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 300)
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "300")
-    markets = {"plain": 'one "line"', "broken": "two\nlines"}
-    for name, market in markets.items():
-        quoted = market.replace('"', '""')
-        (tmp_path / f"{name} file.csv").write_text("region,market\n" + f'{name},"{quoted}"\n' * 100)
-    rows = read_csv(session, str(tmp_path), SOURCES["regions"]).withColumn("task", F.spark_partition_id()).collect()
-    assert_same_rows([row[:2] for row in rows], list(markets.items()) * 100)
-    tasks = {name: len({row.task for row in rows if row.region == name}) for name in markets}
-    assert tasks == {"plain": 7, "broken": 1}
+def test_a_large_file_is_split_among_tasks_although_it_quotes_line_breaks(spark, tmp_path):
+    session = side_session(spark, {"spark.sql.files.maxPartitionBytes": "300"})
+    markets = [f'"{number}"' + "\n,\r\n" * (number % 90) for number in range(100)]
+    escaped = (market.replace('"', '""') for market in markets)
+    records = (f'{number},"{market}"' for number, market in enumerate(escaped))
+    (tmp_path / "one file.csv").write_bytes("\r\n".join(["region,market", *records]).encode())
+    assert scan_text(session, str(tmp_path)).select(F.spark_partition_id()).distinct().count() > 50
+    rows = read_csv(session, str(tmp_path), SOURCES["regions"]).orderBy("origin.position").collect()
+    assert [(row.region, row.market) for row in rows] == [(str(number), text) for number, text in enumerate(markets)]
 
 
-def test_a_bad_cell_fails_a_faithful_copy(spark, tmp_path):
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_bad_cells_and_stray_quotes_spoil_only_their_own_lines(spark, tmp_path, multi_line):
     path = tmp_path / "lines.csv"
-    path.write_text("row_id,sales\n1,n/a\n")
-    with pytest.raises(Exception, match="MALFORMED_RECORD"):
-        read_csv(spark, str(path), ORDER_LINE).collect()
+    path.write_text('row_id,sales\n1,n/a\n"2,1\n3,1\n4,"1\n5,1\n6,1"\n7,1\n')
+    rows = read_csv(spark, str(path), ORDER_LINE, multi_line).orderBy("origin.line").collect()
+    read = [row.line_text if row.malformed else row.row_id for row in rows]
+    assert read == ["1,n/a", '"2,1', 3, '4,"1', 5, '6,1"', 7]
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_split_file(spark, tmp_path):

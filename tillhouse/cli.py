@@ -9,22 +9,26 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.audits.intake import delivery_report
 from tillhouse.jobs import JOBS
+from tillhouse.plans.bronze import load_sources
 from tillhouse.plans.cleaning import DAILY, HISTORY
 from tillhouse.plans.compaction import compact_appended_partitions, partition_layout
 from tillhouse.plans.corrections import replay_rejects, withdraw_load
 from tillhouse.plans.csv_intake import CsvIntake
+from tillhouse.plans.dimensions import DIMENSIONS
 from tillhouse.plans.full_run import RunResult, publish, run_all_layers, run_daily, stored_silver
+from tillhouse.plans.refresh import refresh_dimensions
 from tillhouse.plans.silver import SilverTables
 from tillhouse.session import build_session
 from tillhouse.sources.feeds import FeedFolder
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.changes import start_change_log
 from tillhouse.streaming.header_match import start_header_match
-from tillhouse.streaming.layers import start_bronze_ingest, start_daily_merge
+from tillhouse.streaming.layers import start_daily_merge, start_folder_ingest
 from tillhouse.streaming.live_revenue import start_daily_revenue, start_product_board
 from tillhouse.streaming.reject_monitor import start_reject_monitor
-from tillhouse.streaming.runner import watch_feed, watch_text_files
+from tillhouse.streaming.runner import watch_feed
 
 _ENRICHED_STREAMS = {
     "daily_merge": start_daily_merge,
@@ -56,11 +60,23 @@ def _show(result: RunResult, rows: int) -> None:
 def _run(args: argparse.Namespace) -> None:
     spark = build_session()
     schema = _warehouse(spark, args).schema
-    _show(run_all_layers(spark, args.raw, args.daily, schema, by_month=args.by_month), args.rows)
+    options = {"by_month": args.by_month, "multi_line": not args.single_line}
+    _show(run_all_layers(spark, args.raw, args.daily, schema, **options), args.rows)
 
 
 def _daily(args: argparse.Namespace) -> None:
-    _show(run_daily(_warehouse(build_session(), args), args.daily, args.max_invalid), args.rows)
+    _show(run_daily(_warehouse(build_session(), args), args.daily, args.max_invalid, args.by_arrival), args.rows)
+
+
+def _deliveries(args: argparse.Namespace) -> None:
+    report = delivery_report(_warehouse(build_session(), args))
+    report.orderBy(report.ingestion_timestamp.desc()).show(args.rows, truncate=False)
+
+
+def _refresh(args: argparse.Namespace) -> None:
+    warehouse = _warehouse(build_session(), args)
+    load_sources(warehouse, args.raw, sources=[dimension.feed for dimension in DIMENSIONS])
+    refresh_dimensions(stored_silver(warehouse)).show(args.rows)
 
 
 def _withdraw(args: argparse.Namespace) -> None:
@@ -77,7 +93,10 @@ def _replay(args: argparse.Namespace) -> None:
 
 
 def _compact(args: argparse.Namespace) -> None:
-    orders = SilverTables(_warehouse(build_session(), args)).orders
+    warehouse = _warehouse(build_session(), args)
+    for table in warehouse.keyed_tables():
+        table.compact()
+    orders = SilverTables(warehouse).orders
     compact_appended_partitions(orders)
     partition_layout(orders).orderBy(orders.partition_by).show(args.rows)
 
@@ -101,12 +120,12 @@ def _sql(args: argparse.Namespace) -> None:
 def _start_stream(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
     target = (_warehouse(spark, args), args.every)
     if args.name == "bronze_ingest":
-        return start_bronze_ingest(watch_text_files(spark, args.landing), *target)
+        return start_folder_ingest(args.landing, *target)
     if args.name == "change_log":
         return start_change_log(watch_feed(spark, args.landing, HISTORY), *target)
-    daily = watch_feed(spark, args.landing, DAILY)
     if args.name == "reject_monitor":
-        return start_reject_monitor(daily, *target)
+        return start_reject_monitor(args.landing, *target)
+    daily = watch_feed(spark, args.landing, DAILY)
     if args.name == "header_match":
         return start_header_match(daily, watch_feed(spark, args.headers, "order_headers"), *target)
     return _ENRICHED_STREAMS[args.name](daily, FeedFolder(spark, args.data), *target)
@@ -138,16 +157,23 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--raw", required=True, help="folder with the eight <source>.csv files or folders")
     run.add_argument("--daily", required=True, help="folder with the daily order-line files")
     run.add_argument("--by-month", action="store_true", help="store silver in one partition per order month")
+    run.add_argument("--single-line", action="store_true", help="take every line of a raw file for one record")
 
-    daily = command("daily", _daily, "merge the daily files that are new since the last run")
+    daily = command("daily", _daily, "merge the daily files that are new or changed since the last run")
     daily.add_argument("--daily", required=True, help="folder with the daily order-line files")
     daily.add_argument("--max-invalid", type=int, default=100, metavar="PERCENT", help="hold back files with more")
+    daily.add_argument("--by-arrival", action="store_true", help="order files by modification time, not by path")
+
+    command("deliveries", _deliveries, "show what became of the lines of each delivered file")
+
+    refresh = command("refresh", _refresh, "carry changed customers, products and locations into silver and gold")
+    refresh.add_argument("--raw", required=True, help="folder with the current files of those three sources")
 
     withdraw = command("withdraw", _withdraw, "take one daily load out of silver")
     withdraw.add_argument("--load", required=True, type=datetime.fromisoformat, help="its ingestion_timestamp")
 
     command("replay", _replay, "recover the lines that were rejected only for their date format")
-    command("compact", _compact, "merge the small files that daily loads have left in silver")
+    command("compact", _compact, "merge the small files in silver and drop outdated versions of gold rows")
 
     job = command("job", _job, "run one batch job on the landed feeds")
     job.add_argument("name", choices=JOBS, metavar="NAME")

@@ -6,7 +6,7 @@ report both, so that such lines can be set aside.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, IntegralType, StringType
+from pyspark.sql.types import DataType, DecimalType, IntegralType, StringType, TimestampNTZType
 
 # Possessive quantifiers keep matching linear and off the stack, however long a cell is.
 _CELL = r'"(?:[^"]++|"")*+"|[^",]*+'
@@ -35,9 +35,11 @@ def null_if_empty(cell: Column) -> Column:
 
 
 def typed_cell(cell: Column, data_type: DataType) -> Column:
-    """A cell's value as ``data_type``; null unless it is a plain number that fits without rounding."""
+    """A cell's value as ``data_type``, or null. A number must be plain and fit without rounding."""
     if isinstance(data_type, StringType):
         return cell
+    if isinstance(data_type, TimestampNTZType):
+        return cell.try_cast(data_type)
     if isinstance(data_type, IntegralType):
         shape = PLAIN_INTEGER
     elif isinstance(data_type, DecimalType):

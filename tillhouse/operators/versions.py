@@ -14,21 +14,24 @@ def new_versions(
     key: str,
     order_by: Sequence[str],
     tracked: Sequence[str],
+    carried: Sequence[str] = (),
     few_per_key: bool = False,
 ) -> DataFrame:
     """The sightings that are a key's first or differ in a ``tracked`` column from the one before.
 
     ``current`` holds each known key's newest version with its ``version`` number, and numbering goes
     on from there. Sightings must be newer than that version. The result has the key, ``order_by``
-    and ``tracked`` columns, ``version``, and the preceding version's values as the struct ``before``.
+    and ``tracked`` columns, ``version``, and the preceding version's values as the struct ``before``. It also has
+    the sightings' ``carried`` columns, which are not compared and which ``current`` need not have.
 
     Ordinary keys take one shuffle. Keys with very many sightings are looked for, unless ``few_per_key``
     rules them out, and are compared in slices once their identical copies are gone.
     """
     columns = [key, *order_by, *tracked]
-    timeline = sightings.select(*columns, F.lit(None).cast("long").alias("_stored_version"))
+    timeline = sightings.select(*columns, *carried, F.lit(None).cast("long").alias("_stored_version"))
     if current is not None:
-        timeline = timeline.unionByName(current.select(*columns, F.col("version").alias("_stored_version")))
+        stored = current.select(*columns, F.col("version").alias("_stored_version"))
+        timeline = timeline.unionByName(stored, allowMissingColumns=True)
 
     def versions(rows: DataFrame, sequence: Callable[..., DataFrame]) -> DataFrame:
         values = F.struct(*tracked)

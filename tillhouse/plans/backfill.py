@@ -1,23 +1,22 @@
 """Late dimensions: lines can reach silver before their customer or product does, and are filled in later."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.plans.cleaning import HISTORY, RAW_COLUMNS
-from tillhouse.plans.dimensions import CUSTOMERS, PRODUCTS, Dimension
-from tillhouse.plans.loads import LOAD
+from tillhouse.plans.cleaning import HISTORY
+from tillhouse.plans.dimensions import LATE_DIMENSIONS, Dimension
+from tillhouse.plans.loads import LOAD, LOAD_DAY
+from tillhouse.plans.silver import INCOMPLETE, SilverTables
 from tillhouse.plans.silver_view import LINE_KEY, SilverView
-from tillhouse.scratch import Measured, measure
+from tillhouse.scratch import Measured, materialize, measure
 from tillhouse.session import concurrently
 from tillhouse.sources.feeds import FeedFolder, Feeds
-from tillhouse.sources.warehouse import Table, Warehouse
-
-# The dimensions whose rows can be late, each with the attribute that names its members.
-LATE_DIMENSIONS = {CUSTOMERS: "customer_name", PRODUCTS: "product_name"}
+from tillhouse.sources.warehouse import Warehouse
 
 DatedSnapshots = Mapping[Dimension, Measured]
 
@@ -33,56 +32,43 @@ def dated_snapshots(spark: SparkSession, feeds: Feeds) -> DatedSnapshots:
     return dict(zip(LATE_DIMENSIONS, concurrently(spark, (partial(snapshot, late) for late in LATE_DIMENSIONS))))
 
 
-def _awaits(dimension: Dimension) -> str:
-    return f"awaits_{dimension.feed}"
-
-
-def _awaits_any(snapshots: DatedSnapshots) -> Column:
-    return F.expr(" OR ".join(map(_awaits, snapshots)))
-
-
 def _beside_members(lines: DataFrame, snapshots: DatedSnapshots, raw_rows: DataFrame) -> DataFrame:
     for dimension, snapshot in snapshots.items():
         lines = lookup(lines, snapshot, [dimension.key], LINE_KEY, key_source=raw_rows)
     return lines
 
 
-def _filled(dimension: Dimension, known: Column, otherwise: Callable[[str], Column | None]) -> dict[str, Column]:
-    member = F.col(dimension.feed)
-    return {name: F.when(known, member[name]).otherwise(otherwise(name)) for name in dimension.attributes}
+def _came_later(dimension: Dimension) -> Column:
+    return F.col(dimension.feed)["first_load"] > F.col(LOAD)
 
 
-def enrich_as_loaded(lines: DataFrame, snapshots: DatedSnapshots, raw_rows: DataFrame) -> DataFrame:
-    """Give each line the attributes of the ids that were known when it was loaded, and flag those it awaits.
-
-    ``loaded_as`` is 'incomplete' for a line that awaits any, else 'complete'.
-    """
-    columns = {}
-    for dimension in snapshots:
-        known = F.expr(f"coalesce({dimension.feed}.first_load <= {LOAD}, false)")
-        columns |= _filled(dimension, known, otherwise=lambda name: None)
-        columns[_awaits(dimension)] = F.col(dimension.key).isNotNull() & ~known
-    enriched = _beside_members(lines, snapshots, raw_rows).withColumns(columns).drop(*(late.feed for late in snapshots))
-    return enriched.withColumn("loaded_as", F.when(_awaits_any(snapshots), "incomplete").otherwise("complete"))
+def _has_values(dimension: Dimension) -> Column:
+    return F.coalesce(*(F.col(dimension.feed)[name] for name in dimension.attributes)).isNotNull()
 
 
-def orders_as_loaded(warehouse: Warehouse) -> Table:
-    """Silver with its incomplete lines in a partition of their own, the only one that a backfill reads or writes."""
-    return warehouse.table("silver_orders_as_loaded", partition_by="loaded_as", gather=False)
+def enrich_as_loaded(lines: DataFrame, snapshots: DatedSnapshots, raw_rows: DataFrame) -> DataFrame:
+    """Give each line the attributes of the ids that were known when it was loaded."""
+    known = {name: F.when(~_came_later(late), F.col(late.feed)[name]) for late in snapshots for name in late.attributes}
+    return _beside_members(lines, snapshots, raw_rows).withColumns(known).drop(*(late.feed for late in snapshots))
 
 
-def backfill(orders: Table, snapshots: DatedSnapshots) -> DataFrame:
-    """Fill in the stored lines whose awaited ids have arrived. Returns one row per line and dimension filled."""
-    waiting = orders.read().where("loaded_as = 'incomplete'").where(_awaits_any(snapshots))
-    arrivals = {late.feed: F.when(F.col(_awaits(late)), F.col(late.feed)) for late in snapshots}
-    matched = _beside_members(waiting, snapshots, waiting).withColumns(arrivals)
+def backfill(silver: SilverTables, snapshots: DatedSnapshots) -> DataFrame:
+    """Fill in the lines of ``silver_orders`` whose ids have arrived. Returns one row per line and dimension filled.
 
-    columns = {}
-    for dimension in snapshots:
-        arrived = F.col(dimension.feed).isNotNull()
-        columns |= _filled(dimension, arrived, otherwise=F.col)
-        columns[_awaits(dimension)] = F.col(_awaits(dimension)) & ~arrived
-    updated = orders.upsert(matched.dropna(how="all", subset=list(arrivals)).withColumns(columns), LINE_KEY)
+    Unless silver is stored by month, only its partitions of incomplete lines are read or written.
+    """
+    lines = silver.orders.read()
+    if silver.orders.partition_by == LOAD_DAY:
+        lines = lines.where(F.col(LOAD_DAY).endswith(INCOMPLETE))
+    waiting = lines.where(reduce(or_, (late.is_lacking() for late in snapshots)))
+    arrivals = {
+        late.feed: F.when(late.is_lacking() & (_came_later(late) | _has_values(late)), F.col(late.feed))
+        for late in snapshots
+    }
+    matched = _beside_members(waiting, snapshots, waiting).withColumns(arrivals).dropna("all", subset=list(arrivals))
+    values = {name: F.coalesce(name, F.col(late.feed)[name]) for late in snapshots for name in late.attributes}
+    updated = materialize(matched.withColumns(values))
+    silver.orders.upsert(updated.where(reduce(or_, map(_has_values, snapshots))), LINE_KEY)
 
     filled = (
         updated.where(F.col(dimension.feed).isNotNull()).select(
@@ -101,7 +87,7 @@ def late_dimension_backfill(spark: SparkSession, data_dir: str, warehouse: Wareh
     """Store silver as each line looked when it was loaded, then fill in the customers and products that came later."""
     feeds = FeedFolder(spark, data_dir)
     snapshots = dated_snapshots(spark, feeds)
-    orders = orders_as_loaded(warehouse or Warehouse.temporary(spark))
-    lines = SilverView.of_feeds(feeds).lines.drop("rejection_reason", *RAW_COLUMNS.values())
-    orders.replace(enrich_as_loaded(lines, snapshots, feeds[HISTORY]))
-    return backfill(orders, snapshots)
+    silver = SilverTables(warehouse or Warehouse.temporary(spark))
+    lines = enrich_as_loaded(SilverView.of_feeds(feeds).lines, snapshots, feeds[HISTORY])
+    silver.orders.replace(silver.laid_out(lines))
+    return backfill(silver, snapshots)

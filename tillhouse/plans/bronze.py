@@ -1,20 +1,21 @@
 """The bronze layer: faithful copies of the raw CSV sources, with a record of when and whence they came."""
 
 import logging
+from collections.abc import Collection
 from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tillhouse.plans.loads import load_time
-from tillhouse.schemas import LANDING, SOURCES
+from tillhouse.plans.cleaning import DAILY
+from tillhouse.plans.loads import LOAD, LOAD_DAY, load_day, load_time
+from tillhouse.schemas import ORDER_LINE, SOURCES, landed
 from tillhouse.session import concurrently
 from tillhouse.sources.csv_files import read_csv
 from tillhouse.sources.feeds import Feeds
 from tillhouse.sources.folders import exists
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -27,36 +28,65 @@ def ingestion_time(loaded_at: datetime | None) -> Column:
     return load_time(loaded_at) if loaded_at else F.localtimestamp()
 
 
+def bronze_table(warehouse: Warehouse, name: str) -> Table:
+    """A feed's bronze table. That of the daily feed, which grows load by load, has a partition for each day."""
+    return warehouse.table(f"bronze_{name}", partition_by=LOAD_DAY if name == DAILY else None, gather=False)
+
+
+def raw_quarantine(warehouse: Warehouse, name: str) -> Table:
+    """The table of a raw source's malformed records. It exists only once there have been any."""
+    return warehouse.table(f"bronze_{name}_quarantine")
+
+
 def copy_to_bronze(
-    warehouse: Warehouse, name: str, path: str, declared: StructType, loaded_at: datetime | None = None
+    warehouse: Warehouse, name: str, path: str, loaded_at: datetime | None = None, multi_line: bool = True
 ) -> DataFrame:
-    """Replace ``bronze_<name>`` with the CSV file or folder at ``path``, and return the stored table.
+    """Replace ``bronze_<name>`` with the source's CSV file or folder at ``path``, and return the stored table.
 
-    Nothing is cleaned. The landing columns are added, except those that the files bring along, as
-    exports of earlier loads do.
+    Nothing is cleaned, but a malformed record goes to :func:`raw_quarantine` with its raw text. The files are one
+    load, whose ``line_no`` runs through them in order of path; ``file_line_no`` is the line in the record's own file.
+    Exports of earlier loads bring their landing columns along, and keep them.
     """
-    rows = read_csv(warehouse.spark, path, declared)
-    landing = {
-        "ingestion_timestamp": ingestion_time(loaded_at),
-        "source_file_name": F.lit(path.rstrip("/").rpartition("/")[2]),
-        "line_no": F.monotonically_increasing_id(),
+    declared = SOURCES.get(name, ORDER_LINE)
+    own = {
+        LOAD: ingestion_time(loaded_at),
+        "source_file_name": F.col("origin.file"),
+        "line_no": F.col("origin.position"),
     }
-    table = warehouse.table(f"bronze_{name}")
-    written = table.replace(rows.withColumns({key: value for key, value in landing.items() if key not in rows.columns}))
-    log.info("Loaded %d rows into %s", written, table.name)
+    records = read_csv(warehouse.spark, path, landed(declared), multi_line)
+    landing = {**{key: F.coalesce(key, value) for key, value in own.items()}, "file_line_no": F.col("origin.line")}
+    others = (column for column in records.columns if column not in (*landing, "origin", "malformed", "line_text"))
+
+    table, quarantine, found = bronze_table(warehouse, name), raw_quarantine(warehouse, name), Observation()
+    sound = records.observe(found, F.count_if("malformed").alias("malformed")).where("NOT malformed")
+    rows = sound.withColumns(landing).select(*others, *landing)
+    written = table.replace(rows.withColumn(LOAD_DAY, load_day(F.col(LOAD))) if table.partition_by else rows)
+    # A source without records is planned away, together with the count.
+    malformed = found.get["malformed"] if written else records.where("malformed").count()
+    if malformed or quarantine.exists():
+        places = ["origin.file AS source_file_name", "origin.line AS file_line_no"]
+        set_aside = records.where("malformed").selectExpr(*places, "line_text")
+        quarantine.replace(set_aside.withColumn(LOAD, own[LOAD]))
+    log.info("Loaded %d rows into %s and set %d aside", written, table.name, malformed)
     return table.read()
 
 
-def load_sources(warehouse: Warehouse, raw_dir: str, loaded_at: datetime | None = None) -> Feeds:
-    """Copy the eight sources, ``<raw_dir>/<source>.csv``, to bronze and return the stored tables by source."""
+def load_sources(
+    warehouse: Warehouse,
+    raw_dir: str,
+    loaded_at: datetime | None = None,
+    multi_line: bool = True,
+    sources: Collection[str] = tuple(SOURCES),
+) -> Feeds:
+    """Copy the sources, ``<raw_dir>/<source>.csv``, to bronze and return the stored tables by source."""
 
     def path_of(source: str) -> str:
         usual = f"{raw_dir}/{source}.csv"
         renamed = source in OTHER_FILE_NAMES and not exists(warehouse.spark, usual)
         return f"{raw_dir}/{OTHER_FILE_NAMES[source]}" if renamed else usual
 
-    copies = (partial(copy_to_bronze, warehouse, name, path_of(name), SOURCES[name], loaded_at) for name in SOURCES)
-    return dict(zip(SOURCES, concurrently(warehouse.spark, copies)))
+    copies = (partial(copy_to_bronze, warehouse, name, path_of(name), loaded_at, multi_line) for name in sources)
+    return dict(zip(sources, concurrently(warehouse.spark, copies)))
 
 
 def column_counts(bronze: Feeds) -> DataFrame:
@@ -73,9 +103,10 @@ def _table_counts(source: str, table: DataFrame) -> DataFrame:
             characters.cast("long").alias("char_count"),
         )
 
-    columns = F.array(*(counts(name, data_type) for name, data_type in table.dtypes if name not in LANDING.names))
+    columns = F.array(*(counts(name, data_type) for name, data_type in table.dtypes if name in SOURCES[source].names))
+    delivered_as = F.substring_index(F.max("source_file_name"), "/", 1)
     summary = table.agg(
-        F.coalesce(F.max("source_file_name"), F.lit(f"{source}.csv")).alias("source_file_name"),
+        F.coalesce(delivered_as, F.lit(f"{source}.csv")).alias("source_file_name"),
         F.max("ingestion_timestamp").alias("ingestion_timestamp"),
         F.count("*").alias("row_count"),
         columns.alias("columns"),

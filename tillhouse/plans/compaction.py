@@ -6,42 +6,42 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import revenue
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.cleaning import DAILY, HISTORY
-from tillhouse.plans.silver import SilverTables
+from tillhouse.plans.silver import ORDER_MONTH, SilverTables
 from tillhouse.plans.silver_view import LINE_KEY
 from tillhouse.scratch import measure
 from tillhouse.sources.feeds import FeedFolder
-from tillhouse.sources.warehouse import Table, Warehouse
+from tillhouse.sources.folders import list_files
+from tillhouse.sources.warehouse import APPENDED_FILE, Table, Warehouse
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
 
 def partition_layout(orders: Table) -> DataFrame:
-    """Per partition: its rows, those of them from daily loads, its sales, and the count and size of its files."""
-    files = (
-        orders.read()
-        .groupBy(orders.partition_by, "_metadata.file_name", "_metadata.file_size")
+    """Per partition, from the listing alone: its ``files``, their size, and how many of them appends wrote."""
+    partition = F.regexp_extract("path", "=([^/]*)/", 1).alias(orders.partition_by)
+    return (
+        list_files(orders.spark, orders.location)
+        .groupBy(partition)
         .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(F.col("feed") == DAILY).alias("added_rows"),
-            F.sum("sales").alias("sales"),
+            F.count("*").alias("files"),
+            F.sum("file_size").alias("file_size"),
+            F.count_if(F.col("path").contains(f"/{APPENDED_FILE}")).alias("appended_files"),
         )
     )
-    sums = (F.sum(name).alias(name) for name in ("row_count", "added_rows", "sales", "file_size"))
-    return files.groupBy(orders.partition_by).agg(F.count("*").alias("files"), *sums)
 
 
 def compact_appended_partitions(orders: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Rewrite each partition that holds daily lines into files of about the target size, never more than it had.
+    """Rewrite each partition that was appended to since it was last written whole, into files of the target size.
 
-    Every new file is its own slice of the shuffle, so a large partition is written by many tasks. The files
-    of the others are neither read again nor touched. Returns the layout as it was before.
+    It never gets more files than it had. Every new file is its own slice of the shuffle, so a large partition is
+    written by many tasks. The files of the others are not even opened. Returns the layout as it was before.
     """
     partition = orders.partition_by
     wanted_files = F.least(F.ceil(F.col("file_size") / target_file_bytes), "files")
     layout = measure(
         partition_layout(orders).withColumn("wanted_files", wanted_files),
-        appended=F.expr(f"collect_set(if(added_rows > 0, {partition}, NULL))"),
-        new_files=F.expr("sum(if(added_rows > 0, wanted_files, 0))"),
+        appended=F.expr(f"collect_set(if(appended_files > 0, {partition}, NULL))"),
+        new_files=F.expr("sum(if(appended_files > 0, wanted_files, 0))"),
     )
     if appended := list(layout.observed["appended"]):
         lines = orders.read().where(F.col(partition).isin(appended))
@@ -57,17 +57,26 @@ def silver_month_rewrite(spark: SparkSession, data_dir: str, warehouse: Warehous
     silver = SilverTables(warehouse or Warehouse.temporary(spark), by_month=True)
     silver.rebuild(feeds[HISTORY])
     silver.catch_up(feeds[DAILY])
-    before = compact_appended_partitions(silver.orders).select("order_month", F.col("files").alias("files_before"))
+    before = compact_appended_partitions(silver.orders).alias("before")
+    months = (
+        silver.orders.read()
+        .groupBy(ORDER_MONTH)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(F.col("feed") == DAILY).alias("added_rows"),
+            revenue(F.sum("sales")),
+        )
+    )
     return (
-        partition_layout(silver.orders)
-        .join(before, "order_month")
-        .select(
-            F.col("order_month").alias("the_month"),
+        months.join(before, ORDER_MONTH)
+        .join(partition_layout(silver.orders).alias("after"), ORDER_MONTH)
+        .selectExpr(
+            f"{ORDER_MONTH} AS the_month",
             "row_count",
             "added_rows",
-            (F.col("added_rows") > 0).alias("rewritten"),
-            revenue(),
-            "files_before",
-            F.col("files").alias("files_after"),
+            "before.appended_files > 0 AS rewritten",
+            "revenue",
+            "before.files AS files_before",
+            "after.files AS files_after",
         )
     )

@@ -12,7 +12,7 @@ from tillhouse.operators.joins import lookup, measure_keys, narrowed_to
 from tillhouse.operators.ranking import earliest, latest
 from tillhouse.plans.cleaning import DAILY, HISTORY, RAW_COLUMNS, VALID, clean_lines
 from tillhouse.plans.loads import LOAD, nth_load, rows_of_load
-from tillhouse.plans.silver import SilverTables
+from tillhouse.plans.silver import REJECT_IDENTITY, SilverTables
 from tillhouse.plans.silver_view import LINE_KEY, first_valid_lines
 from tillhouse.schemas import ARRIVAL, FEEDS, LINE_VALUES
 from tillhouse.scratch import materialize, measure
@@ -88,8 +88,8 @@ def withdraw_load(silver: SilverTables, daily_rows: DataFrame, load: datetime |
 def replay_rejects(silver: SilverTables) -> DataFrame:
     """Validate the rejects again under more date formats, merge those that pass and return them.
 
-    The history's copy of a key goes before the daily ones. Rejects are marked ``resolved`` before silver
-    gets their lines, so a replay that stops in between finds the same lines again.
+    The history's copy of a key goes before the daily ones. The rejects stay as they are and are noted as
+    resolved in a table beside them, before silver gets their lines, so a replay that stops in between finds them again.
     """
     unreadable = silver.rejects.read().where("rejection_reason = 'unknown'")
     delivered = [F.col(RAW_COLUMNS.get(name, name)).alias(name) for name in FEEDS[DAILY].names]
@@ -101,9 +101,7 @@ def replay_rejects(silver: SilverTables) -> DataFrame:
     offered = earliest(passing(HISTORY).unionByName(passing(DAILY)), LINE_KEY, [F.col("feed") == DAILY, *ARRIVAL])
     recovered = materialize(silver.orders.missing(offered, LINE_KEY, key_source=unreadable))
 
-    identity = ["feed", *ARRIVAL, "source_file_name"]
-    resolved = unreadable.join(recovered, identity, "left_semi").withColumn("resolved", F.lit(True))
-    silver.rejects.upsert(resolved, identity)
+    silver.resolutions.insert_new(recovered.select(*REJECT_IDENTITY, F.lit(True).alias("resolved")), REJECT_IDENTITY)
     silver.orders.append(silver.as_orders(recovered))
     return recovered
 

@@ -1,61 +1,155 @@
 """Taking in order-line CSV files line by line, so that a bad line is set aside and the rest goes on."""
 
-import hashlib
-import re
 from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.sequences import in_sequence, in_short_sequence
-from tillhouse.plans.bronze import ingestion_time
+from tillhouse.operators.joins import lookup
+from tillhouse.plans.bronze import bronze_table, ingestion_time
+from tillhouse.plans.cleaning import DAILY
 from tillhouse.plans.dimensions import Snapshots
-from tillhouse.plans.loads import LOAD
+from tillhouse.plans.loads import LOAD, LOAD_DAY, load_day, loaded_since
 from tillhouse.plans.silver import SilverTables
-from tillhouse.schemas import FILE_POSITION, ORDER_LINE, landed
+from tillhouse.schemas import ARRIVAL, FILE_POSITION, ORDER_LINE, landed
 from tillhouse.scratch import Measured, materialize, measure
 from tillhouse.session import concurrently
-from tillhouse.sources.csv_lines import cells_by_name, file_headers, landed_lines, parse_lines
+from tillhouse.sources.csv_lines import (
+    cells_by_name,
+    file_headers,
+    first_files,
+    landed_lines,
+    number_lines,
+    parse_lines,
+    per_file,
+    scan_text,
+    stored_name,
+)
 from tillhouse.sources.feeds import FeedFolder
+from tillhouse.sources.folders import list_files
 from tillhouse.sources.warehouse import Table, Warehouse
 
-# More columns than this mean that data lines were taken for headers.
-MAX_TABLE_COLUMNS = 10_000
+# What a listing tells about a file. While these stay the same, it need not be read again.
+_LISTED = ("source_file_name", "file_size", "modified_at")
 
 
-def _with_load_times(headers: Measured, loaded_at: datetime | None) -> Measured:
-    """Make each file a load of its own. In order of name they are a microsecond apart, so they merge in that order."""
-    numbering = in_short_sequence if headers.small else in_sequence
-    numbered = numbering(headers.rows, [], ["source_file_name"], totals={"file_no": F.lit(1)})
-    load = F.timestamp_add("microsecond", F.col("file_no") - 1, ingestion_time(loaded_at))
-    return measure(numbered.withColumn(LOAD, load).drop("file_no"))
+class Taken(NamedTuple):
+    """How many deliveries an intake registered, and how many of their lines it loaded and set aside."""
+
+    files: int = 0
+    loaded: int = 0
+    quarantined: int = 0
+
+
+def _content_fingerprint() -> Column:
+    """Aggregate a file's lines into 128 bits that change with any line's text or place."""
+    halves = (F.bit_xor(F.xxhash64(*columns)) for columns in (("line_no", "line_text"), ("line_text", "line_no")))
+    return F.concat_ws("-", *map(F.hex, halves))
 
 
 class CsvIntake:
-    """``bronze_daily_items``, the quarantine for malformed lines, and the register of files seen."""
+    """``bronze_daily_items``, the quarantine for malformed lines, and ``bronze_files``, the register of deliveries.
+
+    A delivery is known by its path and its content, and is a load of its own. Its ``status`` is 'new' for a path's
+    first, 'repeat' if the path has had that content before, and else 'changed'. A repeat stores no lines.
+
+    The register gets a delivery twice: before its lines are stored, which fixes its load time for any retry, and
+    again as ``complete``. It has one row per file, so no window over it is larger than the listing of a folder.
+    """
 
     def __init__(self, warehouse: Warehouse):
         self.spark = warehouse.spark
-        self.bronze = warehouse.table("bronze_daily_items")
-        self.quarantine = warehouse.table("bronze_quarantine")
+        self.bronze = bronze_table(warehouse, DAILY)
+        self.quarantine = warehouse.table("bronze_quarantine", partition_by=LOAD_DAY, gather=False)
         self.files = warehouse.table("bronze_files")
 
-    def ingest(self, lines: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
-        """Store the lines of whole files and return the well-formed ones. A file seen before adds nothing."""
-        headers = _with_load_times(file_headers(lines), loaded_at)
-        kept_text = F.when(F.col("malformed"), F.col("line_text"))
-        parsed = materialize(parse_lines(lines, headers, ORDER_LINE).withColumn("line_text", kept_text))
-        sound = parsed.where("NOT malformed").select(*landed(ORDER_LINE).names)
-        malformed = parsed.where("malformed").select(*FILE_POSITION, LOAD, "line_text")
-        concurrently(
-            self.spark,
-            [
-                lambda: self.bronze.insert_new(sound, FILE_POSITION),
-                lambda: self.quarantine.insert_new(malformed, FILE_POSITION),
-                lambda: self.files.insert_new(headers.rows.drop("header"), ["source_file_name"]),
-            ],
+    def deliveries(self) -> DataFrame:
+        """The deliveries that have been taken in."""
+        return self.files.read().where("complete").drop("complete")
+
+    def ingest_folder(
+        self, folder: str, loaded_at: datetime | None = None, by_arrival: bool = False, reread: bool = False
+    ) -> Taken:
+        """Take in the files under ``folder`` whose path, size or modification time is new; with ``reread``, all.
+
+        They count in order of path, or ``by_arrival`` in order of modification time.
+        """
+        listed = list_files(self.spark, folder).toDF(*_LISTED)
+        if self.files.exists() and not reread:
+            listed = listed.join(self.deliveries(), list(_LISTED), "left_anti")
+        files = measure(listed, oldest=F.min(F.unix_micros("modified_at")))
+        if not files.count and self._is_set_up():
+            return Taken()
+        oldest = F.timestamp_micros(F.lit(files.observed["oldest"] or 0))
+        recent = scan_text(self.spark, folder).where(F.col("_metadata.file_modification_time") >= oldest)
+        lines = number_lines(recent, folder)
+        offered = per_file(lines, fingerprint=_content_fingerprint())
+        offered = lookup(offered, files, ["source_file_name"], ["source_file_name"], how="inner")
+        return self._store(lines, self._as_loads(offered, loaded_at, by_arrival))
+
+    def ingest(self, lines: DataFrame, loaded_at: datetime | None = None) -> Taken:
+        """Take in whole files that are given as numbered lines, in order of name."""
+        unlisted = {"file_size": F.lit(None).cast("long"), "modified_at": F.lit(None).cast("timestamp")}
+        offered = per_file(lines, fingerprint=_content_fingerprint()).withColumns(unlisted)
+        return self._store(lines, self._as_loads(offered, loaded_at, by_arrival=False))
+
+    def _is_set_up(self) -> bool:
+        return all(table.exists() for table in (self.files, self.bronze, self.quarantine))
+
+    def _as_loads(self, offered: DataFrame, loaded_at: datetime | None, by_arrival: bool) -> Measured:
+        """The offered files that are not registered, with a status, and load times that follow all earlier ones."""
+        first_load = ingestion_time(loaded_at)
+        assessed = offered.withColumns({"status": F.lit("new"), "begun": F.lit(None).cast("timestamp_ntz")})
+        if self.files.exists():
+            assessed = self._assessed(offered)
+            last_load = self.files.read().select(F.max(LOAD)).scalar()
+            first_load = F.greatest(first_load, F.timestamp_add("microsecond", F.lit(1), last_load))
+        order = Window.orderBy(*(["modified_at"] if by_arrival else []), "source_file_name")
+        load = F.coalesce("begun", F.timestamp_add("microsecond", F.row_number().over(order) - 1, first_load))
+        return measure(assessed.withColumn(LOAD, load), resumed=F.min("begun").cast("string"))
+
+    def _assessed(self, offered: DataFrame) -> DataFrame:
+        """``begun`` is the load time that a failed intake gave the same delivery, if none has succeeded since."""
+        same_content, complete = F.expr("known.fingerprint = file.fingerprint"), F.col("complete")
+        same_listing = F.expr("known.file_size <=> file.file_size AND known.modified_at <=> file.modified_at")
+        overtaken = F.col(LOAD) <= self.deliveries().select(F.max(LOAD)).scalar()
+        status = F.when(F.bool_or(complete & same_content), "repeat").when(F.bool_or(complete), "changed")
+        return (
+            offered.alias("file")
+            .join(self.files.read().alias("known"), "source_file_name", "left")
+            .withColumn("resumable", same_content & ~overtaken.eqNullSafe(True))
+            .groupBy(*(f"file.{name}" for name in offered.columns))
+            .agg(
+                status.otherwise("new").alias("status"),
+                F.max(F.when(F.col("resumable"), F.col(LOAD))).alias("begun"),
+                F.count_if(complete & same_content & same_listing).alias("registered"),
+            )
+            .where("registered = 0")
+            .drop("registered")
         )
-        return sound
+
+    def _store(self, lines: DataFrame, loads: Measured) -> Taken:
+        if not loads.count and self._is_set_up():
+            return Taken()
+        entries = loads.rows.select(*_LISTED, "fingerprint", "status", LOAD, "header_text")
+        headers = loads.bounding(loads.rows.where("status != 'repeat'"))
+        records = parse_lines(lines, headers.select("source_file_name", "header_text", "header", LOAD), ORDER_LINE)
+        kept = {"line_text": F.when(F.col("malformed"), F.col("line_text")), LOAD_DAY: load_day(F.col(LOAD))}
+        begun = entries.withColumn("complete", F.lit(False))
+        steps = [lambda: materialize(records.withColumns(kept)), lambda: self.files.append(begun)]
+        parsed, _ = concurrently(self.spark, steps)
+
+        def append(table: Table, rows: DataFrame) -> int:
+            if (resumed := loads.observed["resumed"]) and table.exists():
+                rows = rows.join(loaded_since(table.read(), datetime.fromisoformat(resumed)), [*ARRIVAL], "left_anti")
+            return table.append(rows)
+
+        sound = parsed.where("NOT malformed").select(*landed(ORDER_LINE).names, LOAD_DAY)
+        malformed = parsed.where("malformed").select(*FILE_POSITION, LOAD, "line_text", LOAD_DAY)
+        steps = [lambda: append(self.bronze, sound), lambda: append(self.quarantine, malformed)]
+        stored = concurrently(self.spark, steps)
+        return Taken(self.files.append(entries.withColumn("complete", F.lit(True))), *stored)
 
     def stored_lines(self) -> DataFrame:
         """Loaded and quarantined lines together. The declared columns are null where ``malformed`` is set."""
@@ -75,29 +169,8 @@ class CsvIntake:
                 F.sum("sales").cast("double").alias("sales_total"),
             )
         )
-        return self.files.read().select("source_file_name").join(totals, "source_file_name", "left").fillna(0)
-
-
-def stored_name(header_name: str) -> str:
-    """The table column for a header name.
-
-    Header names are exact text, while table columns ignore case and allow few characters. A name that
-    is not a plain lower-case identifier gets a digest, which keeps ``Sales`` and ``sales`` apart.
-    """
-    if re.fullmatch(r"[a-z][a-z0-9]*(_[a-z0-9]+)*", header_name) and header_name not in FILE_POSITION:
-        return header_name
-    readable = re.sub(r"[^a-z0-9]+", "_", header_name.lower())
-    return f"{readable}__{hashlib.sha256(header_name.encode()).hexdigest()[:16]}"
-
-
-def first_files(headers: Measured) -> dict[str, str]:
-    """For each name in any header, the first file that has it. This is the schema of the widened table."""
-    names = headers.rows.select("source_file_name", F.posexplode("header").alias("position", "name"))
-    firsts = names.where("name != ''").groupBy("name").agg(F.min(F.struct("source_file_name", "position")).alias("at"))
-    found = firsts.orderBy("at").take(MAX_TABLE_COLUMNS + 1)
-    if len(found) > MAX_TABLE_COLUMNS:
-        raise ValueError(f"The headers name more than {MAX_TABLE_COLUMNS} columns.")
-    return {row.name: row.at.source_file_name for row in found}
+        files = self.deliveries().select("source_file_name").distinct()
+        return files.join(totals, "source_file_name", "left").fillna(0)
 
 
 def append_as_text(table: Table, lines: DataFrame) -> dict[str, str]:
@@ -131,11 +204,11 @@ def daily_csv_to_silver(spark: SparkSession, data_dir: str, warehouse: Warehouse
     """Take CSV files from raw text through bronze into silver, where the first valid line of a key wins."""
     feeds = FeedFolder(spark, data_dir)
     warehouse = warehouse or Warehouse.temporary(spark)
-    snapshots, rows = concurrently(
-        spark, [lambda: Snapshots.take(feeds), lambda: CsvIntake(warehouse).ingest(landed_lines(spark, data_dir))]
-    )
-    silver = SilverTables(warehouse, snapshots)
-    silver.merge(rows)
+    intake = CsvIntake(warehouse)
+    steps = [lambda: Snapshots.take(feeds), lambda: intake.ingest(landed_lines(spark, data_dir))]
+    snapshots, _ = concurrently(spark, steps)
+    silver = SilverTables(warehouse, snapshots, reject_key=ARRIVAL)
+    silver.merge(intake.bronze.read())
     return silver.orders.read().select(
         "row_id",
         "order_id",

@@ -7,43 +7,52 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.validation import key_counts
 from tillhouse.plans.cleaning import DAILY, HISTORY, INVALID_PERCENT_LIMIT, clean_lines
 from tillhouse.plans.dimensions import Snapshots
+from tillhouse.plans.history import counts_by_file
 from tillhouse.plans.loads import LOAD, load_time, nth_load, rows_of_load
-from tillhouse.plans.silver import SILVER_COLUMNS, SilverTables
+from tillhouse.plans.silver import SILVER_COLUMNS, SilverTables, Written
 from tillhouse.scratch import measure
 from tillhouse.session import concurrently
 from tillhouse.sources.feeds import FeedFolder
 from tillhouse.sources.warehouse import Warehouse
 
 
-def load_quality(daily_rows: DataFrame) -> DataFrame:
-    """One row per load: its first file name and how many of its rows there are and are invalid."""
-    return (
-        clean_lines(daily_rows, DAILY)
-        .groupBy(LOAD)
-        .agg(
-            F.min("source_file_name").alias("source_file_name"),
-            F.count("*").alias("total_rows"),
-            F.count("rejection_reason").alias("invalid_rows"),
-        )
+def load_quality(daily_rows: DataFrame, unparsed: DataFrame | None = None) -> DataFrame:
+    """One row per load: its first file name and how many of its rows there are and are invalid.
+
+    ``unparsed`` gives loads' numbers of ``malformed_rows``, which count as invalid rows.
+    """
+    flags = ["1 AS total", "int(rejection_reason IS NOT NULL) AS invalid"]
+    counted = clean_lines(daily_rows, DAILY).selectExpr(LOAD, "source_file_name", *flags)
+    if unparsed is not None:
+        counted = counted.union(unparsed.select(LOAD, "source_file_name", "malformed_rows", "malformed_rows"))
+    return counted.groupBy(LOAD).agg(
+        F.min("source_file_name").alias("source_file_name"),
+        F.sum("total").alias("total_rows"),
+        F.sum("invalid").alias("invalid_rows"),
     )
 
 
 def merge_through_gate(
-    silver: SilverTables, daily_rows: DataFrame, invalid_percent_limit: int = INVALID_PERCENT_LIMIT
-) -> DataFrame:
+    silver: SilverTables,
+    daily_rows: DataFrame,
+    invalid_percent_limit: int = INVALID_PERCENT_LIMIT,
+    unparsed: DataFrame | None = None,
+) -> tuple[DataFrame, Written]:
     """Assess every load first, then merge the sound ones and put the others whole in ``held_loads``.
 
-    Returns each load's quality figures and its ``status``, 'merged' or 'held'.
+    Returns each load's :func:`load_quality` with its ``status``, 'merged' or 'held', and what the merge wrote.
     """
     too_many = F.col("invalid_rows") * 100 > F.col("total_rows") * invalid_percent_limit
-    verdicts = measure(load_quality(daily_rows).withColumn("status", F.when(too_many, "held").otherwise("merged")))
-    assessed = lookup(silver.pending(daily_rows), verdicts.select(LOAD, "status"), [LOAD], spread_by=["line_no"])
+    quality = load_quality(daily_rows, unparsed).withColumn("status", F.when(too_many, "held").otherwise("merged"))
+    verdicts = measure(quality, held=F.count_if(too_many))
+    decided = verdicts.bounding(silver.pending(verdicts.rows)).select(LOAD, "status")
+    assessed = lookup(daily_rows, decided, [LOAD], spread_by=["line_no"], how="inner")
     held, sound = (assessed.where(F.col("status") == status).drop("status") for status in ("held", "merged"))
-    quarantine = silver.warehouse.table("held_loads")
-    writes = [lambda: quarantine.insert_new(held, [LOAD], key_source=verdicts.rows), lambda: silver.merge(sound)]
-    concurrently(silver.spark, writes)
-    silver.record(silver.pending(verdicts.rows))
-    return verdicts.rows
+    if verdicts.observed["held"]:
+        silver.warehouse.table("held_loads").insert_new(held, [LOAD], key_source=verdicts.rows)
+    written = silver.merge(sound)
+    silver.record(decided.rows)
+    return verdicts.rows, written
 
 
 def daily_merge(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -68,7 +77,7 @@ def load_quality_gate(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     feeds = FeedFolder(spark, data_dir)
     silver = SilverTables(warehouse or Warehouse.temporary(spark))
     silver.rebuild(feeds[HISTORY])
-    verdicts = merge_through_gate(silver, feeds[DAILY])
+    verdicts, _ = merge_through_gate(silver, feeds[DAILY])
     inserted = silver.orders.read().where(F.col("feed") == DAILY).groupBy(LOAD).agg(F.count("*").alias("inserted"))
     return verdicts.join(inserted, LOAD, "left").fillna(0, ["inserted"])
 
@@ -105,17 +114,4 @@ def daily_merge_restart(spark: SparkSession, data_dir: str, warehouse: Warehouse
     restarted = SilverTables(warehouse)
     restarted.catch_up(daily)
     restarted.merge(rows_of_load(daily, second))
-
-    orders, rejects = (
-        table.read().select(F.lit(name).alias("table_name"), "source_file_name", "row_id", "sales")
-        for name, table in (("silver_orders", restarted.orders), ("silver_rejected_orders", restarted.rejects))
-    )
-    return (
-        orders.unionByName(rejects)
-        .groupBy("table_name", "source_file_name")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("row_id").alias("distinct_keys"),
-            F.sum("sales").cast("double").alias("sales_total"),
-        )
-    )
+    return counts_by_file(restarted.orders, restarted.rejects)

@@ -9,9 +9,9 @@ from tillhouse.operators.versions import new_versions
 from tillhouse.plans.cleaning import standardize
 from tillhouse.plans.dimensions import CUSTOMERS, PRODUCTS, Dimension
 from tillhouse.plans.loads import LOAD, load_time, nth_load, rows_of_load
-from tillhouse.scratch import materialize
+from tillhouse.scratch import materialize, measure, measure_in_place
 from tillhouse.sources.feeds import FeedFolder
-from tillhouse.sources.warehouse import Table, Warehouse, hash_bucket
+from tillhouse.sources.warehouse import ROW_VERSION, KeyedTable, Warehouse
 
 
 def _changes(dimension: Dimension, rows: DataFrame, current: DataFrame | None) -> DataFrame:
@@ -28,10 +28,15 @@ def _changes(dimension: Dimension, rows: DataFrame, current: DataFrame | None) -
     return new_versions(sightings, current, key, [LOAD], dimension.attributes, few_per_key=True).drop("before")
 
 
-def upsert_snapshot(table: Table, dimension: Dimension, rows: DataFrame) -> None:
-    """Apply loads to a table of one row per id: insert new ids and overwrite those whose attributes changed."""
+def _stored_rows_for(table: KeyedTable, dimension: Dimension, rows: DataFrame) -> DataFrame | None:
+    """The table's rows for at least the ids in ``rows``, or None if it has not been written."""
+    return table.read(measure_in_place(rows.select(dimension.key))) if table.exists() else None
+
+
+def upsert_snapshot(table: KeyedTable, dimension: Dimension, rows: DataFrame) -> int:
+    """Apply loads to a table keyed by id: insert new ids and overwrite changed ones. Returns the rows written."""
     key = dimension.key
-    stored = table.read() if table.exists() else None
+    stored = _stored_rows_for(table, dimension, rows)
     current = None if stored is None else stored.selectExpr("*", f"last_changed AS {LOAD}", "updates + 1 AS version")
     newest = F.struct(F.col(LOAD).alias("last_changed"), (F.col("version") - 1).alias("updates"), *dimension.attributes)
     versions = _changes(dimension, rows, current)
@@ -40,15 +45,19 @@ def upsert_snapshot(table: Table, dimension: Dimension, rows: DataFrame) -> None
     if stored is not None:
         changed = changed.join(stored.select(key, "first_loaded"), key, "left")
         first_loaded = F.coalesce("first_loaded", LOAD)
-    bucket = hash_bucket(key).alias(table.partition_by)
-    table.upsert(changed.select(key, "newest.*", first_loaded.alias("first_loaded"), bucket), [key])
+    changed = changed.select(key, "newest.*", first_loaded.alias("first_loaded"))
+    return _put_any(table, changed.withColumn(ROW_VERSION, F.col("updates") + 1))
+
 
+def merge_history(table: KeyedTable, dimension: Dimension, rows: DataFrame) -> int:
+    """Apply loads to a table keyed by id and ``version``: open a version for each change and close the one before.
 
-def merge_history(table: Table, dimension: Dimension, rows: DataFrame) -> None:
-    """Apply loads to a table of versions: open one for each change and close the one that it replaces."""
+    A version is written at most twice, once open and once closed. Returns the rows written.
+    """
     key = dimension.key
     columns = [key, "version", *dimension.attributes, LOAD]
-    current = table.read().where("is_current").withColumnRenamed("valid_from", LOAD) if table.exists() else None
+    stored = _stored_rows_for(table, dimension, rows)
+    current = None if stored is None else stored.where("is_current").withColumnRenamed("valid_from", LOAD)
     versions = _changes(dimension, rows, current).select(*columns)
     if current is not None:
         versions = materialize(versions)
@@ -59,10 +68,18 @@ def merge_history(table: Table, dimension: Dimension, rows: DataFrame) -> None:
             "version": F.col("version").cast("int"),
             "valid_to": valid_to,
             "is_current": valid_to.isNull(),
-            table.partition_by: hash_bucket(key),
+            ROW_VERSION: F.when(valid_to.isNull(), 1).otherwise(2),
         }
     )
-    table.upsert(periods.withColumnRenamed(LOAD, "valid_from"), [key, "version"])
+    return _put_any(table, periods.withColumnRenamed(LOAD, "valid_from"))
+
+
+def _put_any(table: KeyedTable, rows: DataFrame) -> int:
+    """Put the rows in, but leave an existing table's files alone if there are none."""
+    if not table.exists():
+        return table.replace(rows)
+    changed = measure(rows)
+    return table.put(changed.rows) if changed.count else 0
 
 
 def _first_and_later_loads(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -72,7 +89,7 @@ def _first_and_later_loads(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def product_dimension_upsert(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep one current row per product, with when it first came, when it last changed and how often."""
-    table = (warehouse or Warehouse.temporary(spark)).table("dim_products", partition_by="bucket")
+    table = (warehouse or Warehouse.temporary(spark)).keyed_table("dim_products", ["product_id"])
     for loads in _first_and_later_loads(FeedFolder(spark, data_dir)["products"]):
         upsert_snapshot(table, PRODUCTS, loads)
     require_unique(table.read(), "product_id", table.name)
@@ -81,7 +98,7 @@ def product_dimension_upsert(spark: SparkSession, data_dir: str, warehouse: Ware
 
 def customer_history_scd2(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep every version of each customer's name and segment, with validity periods that never overlap."""
-    table = (warehouse or Warehouse.temporary(spark)).table("dim_customer_history", partition_by="bucket")
+    table = (warehouse or Warehouse.temporary(spark)).keyed_table("dim_customer_history", ["customer_id", "version"])
     for loads in _first_and_later_loads(FeedFolder(spark, data_dir)["customers"]):
         merge_history(table, CUSTOMERS, loads)
     return table.read().select("customer_id", "version", *CUSTOMERS.attributes, "valid_from", "valid_to", "is_current")

@@ -4,7 +4,8 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import latest
@@ -33,6 +34,10 @@ class Dimension:
         """The same dimension with just the attributes among ``columns``."""
         return replace(self, attributes=tuple(name for name in self.attributes if name in columns))
 
+    def is_lacking(self) -> Column:
+        """Whether an enriched line has an id of this dimension but none of its attributes."""
+        return F.isnotnull(self.key) & F.coalesce(*self.attributes).isNull()
+
     def current(self, feeds: Feeds) -> DataFrame:
         """Each id's latest row, standardized. Ids are unique here, so a join can never multiply lines."""
         rows = feeds[self.feed].where(f"{self.key} IS NOT NULL")
@@ -50,6 +55,9 @@ LOCATIONS = Dimension.of_source("locations")
 # Largest first: lines are still narrow when they go through the joins that may have to shuffle.
 DIMENSIONS = (CUSTOMERS, PRODUCTS, LOCATIONS)
 
+# The dimensions whose rows can come after their first order lines, each with the attribute that names its members.
+LATE_DIMENSIONS = {CUSTOMERS: "customer_name", PRODUCTS: "product_name"}
+
 
 @dataclass(frozen=True)
 class Snapshots:

@@ -1,7 +1,6 @@
 """The two runs from CSV files to gold and the standard reports: a full rebuild, and the daily increment."""
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -9,77 +8,72 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.validation import require_unique
-from tillhouse.plans.bronze import copy_to_bronze, load_sources
-from tillhouse.plans.cleaning import DAILY, HISTORY
+from tillhouse.plans.bronze import bronze_table, copy_to_bronze, load_sources
+from tillhouse.plans.cleaning import DAILY
 from tillhouse.plans.csv_intake import CsvIntake
 from tillhouse.plans.daily import merge_through_gate
 from tillhouse.plans.dimensions import DIMENSIONS, Snapshots
-from tillhouse.plans.gold import GOLD_TABLES
-from tillhouse.plans.loads import LOAD, load_time, nth_load
-from tillhouse.plans.silver import SilverTables
-from tillhouse.plans.silver_view import SilverView
-from tillhouse.reports.revenue import STANDARD_REPORTS
-from tillhouse.schemas import LANDING, ORDER_LINE, SOURCES
+from tillhouse.plans.gold_layer import GoldLayer
+from tillhouse.plans.history import stored_history
+from tillhouse.plans.loads import LOAD, loaded_since, nth_load
+from tillhouse.plans.silver import SilverTables, Written
+from tillhouse.schemas import ARRIVAL, FEEDS, FILE_POSITION, LANDING, SOURCES
 from tillhouse.session import concurrently
 from tillhouse.sources.csv_files import header_of
-from tillhouse.sources.csv_lines import read_lines
 from tillhouse.sources.folders import has_files
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.layers import start_bronze_ingest
-from tillhouse.streaming.runner import watch_text_files
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class RunResult:
-    """What a run stored, by table name."""
+    """The rows that a run wrote, by table name, and the tables that it published."""
 
     row_counts: dict[str, int]
     gold: dict[str, DataFrame]
     reports: dict[str, DataFrame]
 
 
+def _result(row_counts: dict[str, int], gold: GoldLayer) -> RunResult:
+    log.info("Row counts: %s", row_counts)
+    return RunResult(row_counts, gold.tables(), gold.reports())
+
+
 def _daily_to_bronze(warehouse: Warehouse, daily_dir: str, loaded_at: datetime | None) -> DataFrame:
-    """Bring ``bronze_daily_items`` up to date and return it.
+    """Bring ``bronze_daily_items`` up to date and return its order lines.
 
-    Exports of earlier loads bring their own load times. Fresh files count in order of name, and their
-    malformed lines go to quarantine.
+    Exports of earlier loads bring their own load times. Any other file is read again and taken in if its content
+    is new, in order of path.
     """
-    spark = warehouse.spark
+    spark, intake = warehouse.spark, CsvIntake(warehouse)
     if has_files(spark, daily_dir) and set(LANDING.names) <= set(header_of(spark, daily_dir)):
-        return copy_to_bronze(warehouse, DAILY, daily_dir, ORDER_LINE)
-    intake = CsvIntake(warehouse)
-    intake.ingest(read_lines(spark, daily_dir), loaded_at)
-    return intake.bronze.read()
+        copy_to_bronze(warehouse, DAILY, daily_dir)
+    else:
+        intake.ingest_folder(daily_dir, loaded_at, reread=True)
+    return intake.bronze.read().select(*FEEDS[DAILY].names)
+
+
+def _stored_snapshots(warehouse: Warehouse) -> Snapshots:
+    feeds = (dimension.feed for dimension in DIMENSIONS)
+    return Snapshots.take({feed: bronze_table(warehouse, feed).read() for feed in feeds})
 
 
 def stored_silver(warehouse: Warehouse, by_month: bool = False) -> SilverTables:
-    """The warehouse's silver tables, ready to enrich lines from the dimensions in its bronze layer."""
-    dimensions = {dimension.feed: warehouse.table(f"bronze_{dimension.feed}").read() for dimension in DIMENSIONS}
-    return SilverTables(warehouse, Snapshots.take(dimensions), by_month=by_month)
+    """The warehouse's silver tables, ready to enrich lines from the dimensions in its bronze layer.
+
+    The intake passes on a file's lines only if its content is new, so each of its invalid rows is a reject of its own.
+    """
+    reject_key = ARRIVAL if CsvIntake(warehouse).files.exists() else FILE_POSITION
+    return SilverTables(warehouse, _stored_snapshots(warehouse), reject_key, by_month)
 
 
 def publish(silver: SilverTables) -> RunResult:
     """Check that silver holds each key once, then replace the gold tables and the standard reports from it."""
-    warehouse = silver.warehouse
-    lines = silver.orders.read()
-    require_unique(lines, "row_id", silver.orders.name)
-
-    def rebuild(name: str, build: Callable[[SilverView], DataFrame]) -> int:
-        return warehouse.table(name).republish(build(SilverView(lines)))
-
+    gold = GoldLayer(silver)
     stored = [*(f"bronze_{name}" for name in (*SOURCES, DAILY)), "silver_orders", "silver_rejected_orders"]
-    actions = {name: partial(rebuild, name, build) for name, build in {**GOLD_TABLES, **STANDARD_REPORTS}.items()}
-    sizes, *written = concurrently(silver.spark, [partial(warehouse.row_counts, stored), *actions.values()])
-    row_counts = sizes | dict(zip(actions, written))
-    log.info("Row counts: %s", row_counts)
-    return RunResult(
-        row_counts,
-        gold={name: warehouse.table(name).read() for name in GOLD_TABLES},
-        reports={name: warehouse.table(name).read() for name in STANDARD_REPORTS},
-    )
+    sizes, written = concurrently(silver.spark, [partial(silver.warehouse.row_counts, stored), gold.rebuild])
+    return _result(sizes | written, gold)
 
 
 def run_all_layers(
@@ -90,36 +84,56 @@ def run_all_layers(
     location: str | None = None,
     loaded_at: datetime | None = None,
     by_month: bool = False,
+    multi_line: bool = True,
 ) -> RunResult:
     """Load bronze, build silver, merge the daily files, check the keys, and replace gold and the reports.
 
     ``raw_dir`` holds the eight sources as ``<source>.csv`` and ``daily_dir`` any number of order-line files.
     The tables go to ``schema``, which is created at ``location`` if it is missing. Running again on the same
     files gives the same tables, apart from load times unless ``loaded_at`` fixes them. ``by_month`` stores
-    silver in one partition per order month.
+    silver in one partition per order month. Without ``multi_line``, every line of a source is a record.
     """
     warehouse = Warehouse(spark, schema, location)
-    bronze, daily_rows = concurrently(
+    _, daily_rows = concurrently(
         spark,
         [
-            partial(load_sources, warehouse, raw_dir, loaded_at),
+            partial(load_sources, warehouse, raw_dir, loaded_at, multi_line),
             partial(_daily_to_bronze, warehouse, daily_dir, loaded_at),
         ],
     )
     silver = stored_silver(warehouse, by_month)
-    silver.rebuild(bronze[HISTORY])
+    silver.rebuild(stored_history(warehouse))
     silver.catch_up(daily_rows)
     return publish(silver)
 
 
-def run_daily(warehouse: Warehouse, daily_dir: str, invalid_percent_limit: int = 100) -> RunResult:
-    """After a full run, take in the files that are new in ``daily_dir``, merge them and publish again.
+def merge_deliveries(silver: SilverTables, invalid_percent_limit: int = 100) -> Written:
+    """Merge the deliveries that are in bronze but not yet in silver, reading only the days on which they came."""
+    intake = CsvIntake(silver.warehouse)
+    pending = silver.pending(intake.deliveries().where("status != 'repeat'"))
+    if not (oldest := nth_load(pending, 1)):
+        return Written(0, 0)
+    malformed = loaded_since(intake.quarantine.read(), oldest).select(LOAD, "source_file_name", F.lit(1))
+    unparsed = pending.select(LOAD, "source_file_name", F.lit(0).alias("malformed_rows")).union(malformed)
+    rows = loaded_since(intake.bronze.read(), oldest).select(*FEEDS[DAILY].names)
+    return merge_through_gate(silver, rows, invalid_percent_limit, unparsed)[1]
+
 
-    The history is not read. A file with more than ``invalid_percent_limit`` percent of invalid rows is held
-    back whole; by default none is. A run that failed at any point is completed by the next.
+def run_daily(
+    warehouse: Warehouse, daily_dir: str, invalid_percent_limit: int = 100, by_arrival: bool = False
+) -> RunResult:
+    """After a full run, take in the new and changed files in ``daily_dir``, merge them and add their lines to gold.
+
+    Of the lines already in silver only keys are read, and nothing is summed again. A file with more than
+    ``invalid_percent_limit`` percent of invalid or malformed rows is held back whole; by default none is. Files count
+    in order of path, or ``by_arrival``. A run that failed at any point is completed by the next.
     """
-    start_bronze_ingest(watch_text_files(warehouse.spark, daily_dir), warehouse).awaitTermination()
-    silver, landed = stored_silver(warehouse), CsvIntake(warehouse).bronze.read()
-    oldest_pending = load_time(nth_load(silver.pending(landed), 1))
-    merge_through_gate(silver, landed.where(F.col(LOAD) >= oldest_pending), invalid_percent_limit)
-    return publish(silver)
+    steps = [
+        partial(CsvIntake(warehouse).ingest_folder, daily_dir, by_arrival=by_arrival),
+        partial(_stored_snapshots, warehouse),
+    ]
+    taken, snapshots = concurrently(warehouse.spark, steps)
+    silver = SilverTables(warehouse, snapshots, reject_key=ARRIVAL)
+    merged, gold = merge_deliveries(silver, invalid_percent_limit), GoldLayer(silver)
+    tables = ("bronze_files", "bronze_daily_items", "bronze_quarantine", "silver_orders", "silver_rejected_orders")
+    return _result(dict(zip(tables, (*taken, *merged))) | gold.catch_up(), gold)

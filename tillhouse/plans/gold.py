@@ -1,13 +1,17 @@
-"""The four gold tables, rebuilt in full from silver. Revenue is the sum of ``sales``."""
+"""The gold tables: what they hold, and their rebuild in full from silver. Revenue is the sum of ``sales``."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import revenue
+from tillhouse.operators.joins import not_yet_stored
 from tillhouse.operators.sequences import in_sequence
+from tillhouse.plans.loads import LOAD
+from tillhouse.plans.running_totals import RunningTotals
 from tillhouse.plans.silver_view import SilverView, open_silver
 from tillhouse.sources.warehouse import Warehouse
 
@@ -22,23 +26,64 @@ def revenue_by_date(silver: SilverView) -> DataFrame:
     return revenue_by(silver, "order_date").withColumnRenamed("order_date", "date")
 
 
-def customer_metrics(silver: SilverView) -> DataFrame:
-    """Revenue and distinct orders per customer name.
+@dataclass(frozen=True, eq=False)
+class GoldTable:
+    """Revenue, and perhaps distinct orders, per group of silver ``columns``, which the table calls ``keys``."""
+
+    name: str
+    keys: list[str]
+    columns: list[str]
+    counts_orders: bool = False
+
+    def stored_in(self, warehouse: Warehouse) -> RunningTotals:
+        """The stored table. Rebuilds and incremental runs share this one layout."""
+        return RunningTotals(warehouse, self.name, self.keys, ["orders"] if self.counts_orders else [])
+
+    def keyed(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the silver columns renamed to this table's keys."""
+        return rows.withColumnsRenamed(dict(zip(self.columns, self.keys)))
+
+    def as_lines(self, totals: DataFrame) -> SilverView:
+        """This table's exact totals, for reports that need no more of silver than its columns."""
+        return SilverView(totals.withColumnsRenamed(dict(zip(self.keys, self.columns))))
+
+    def totals(self, silver: SilverView) -> DataFrame:
+        """Each group's exact totals. Distinct orders are shuffled by group and order, which spreads a hot group."""
+        if not self.counts_orders:
+            return self.keyed(silver.totals(*self.columns))
+        counted = silver if "line_count" in silver.lines.columns else silver.derive(line_count=F.lit(1))
+        groups = counted.select(*self.columns, "order_id", "sales", "line_count").groupBy(*self.columns)
+        sums = (F.sum(name).alias(name) for name in ("sales", "line_count"))
+        return self.keyed(groups.agg(*sums, F.count_distinct("order_id").alias("orders")))
+
+    def changes(self, new_lines: DataFrame, earlier: DataFrame) -> DataFrame:
+        """What each load of enriched ``new_lines`` adds to each group.
+
+        Distinct counts do not add up, so an order counts in its group's first load, and only if none of the
+        ``earlier`` lines has it there. Nothing but their order ids and groups is read.
+        """
+        if not self.counts_orders:
+            return self.keyed(SilverView(new_lines).totals(LOAD, *self.columns))
+
+        def orders(lines: DataFrame) -> DataFrame:
+            # Inside a struct, the null group is a join key like any other.
+            return lines.where("order_id IS NOT NULL").withColumn("group", F.struct(*self.columns))
+
+        first_seen = orders(new_lines).groupBy("order_id", "group").agg(F.min(LOAD).alias(LOAD))
+        unseen = not_yet_stored(first_seen, orders(earlier), ["order_id", "group"], key_source=orders(new_lines))
+        entries = SilverView(new_lines).totals(LOAD, *self.columns).withColumn("orders", F.lit(0))
+        entries = entries.unionByName(unseen.selectExpr(LOAD, "group.*", "1 AS orders"), allowMissingColumns=True)
+        return self.keyed(SilverView(entries).totals(LOAD, *self.columns, orders=F.col("orders")))
 
-    The exact distinct count shuffles by name and order, so a hot customer is spread over all tasks.
-    """
-    lines = silver.select("customer_name", "order_id", "sales")
-    return lines.groupBy(F.col("customer_name").alias("customer")).agg(
-        revenue(F.sum("sales")), F.count_distinct("order_id").alias("orders")
-    )
 
+SALES_DAILY = GoldTable("gold_sales_daily", ["date"], ["order_date"])
+SALES_REGION = GoldTable("gold_sales_region", ["region"], ["region"])
+SALES_CATEGORY = GoldTable("gold_sales_category", ["category"], ["category"])
+CUSTOMER_METRICS = GoldTable("gold_customer_metrics", ["customer"], ["customer_name"], counts_orders=True)
+GOLD_TABLES = (SALES_DAILY, SALES_REGION, SALES_CATEGORY, CUSTOMER_METRICS)
 
-GOLD_TABLES: Mapping[str, Callable[[SilverView], DataFrame]] = {
-    "gold_sales_daily": revenue_by_date,
-    "gold_sales_region": partial(revenue_by, column="region"),
-    "gold_sales_category": partial(revenue_by, column="category"),
-    "gold_customer_metrics": customer_metrics,
-}
+# Kept beside the four, so that the product reports need not go back to silver.
+SALES_PRODUCT = GoldTable("gold_sales_product", ["region", "product_name"], ["region", "product_name"])
 
 
 def stacked(gold: Mapping[str, DataFrame]) -> DataFrame:
@@ -52,30 +97,30 @@ def stacked(gold: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(stack, (labelled(name, table) for name, table in gold.items()))
 
 
-def _rebuilt(spark: SparkSession, data_dir: str, warehouse: Warehouse | None, name: str) -> DataFrame:
-    table = (warehouse or Warehouse.temporary(spark)).table(name)
-    table.republish(GOLD_TABLES[name](open_silver(spark, data_dir)))
-    return table.read()
+def _rebuilt(spark: SparkSession, data_dir: str, warehouse: Warehouse | None, table: GoldTable) -> DataFrame:
+    warehouse = warehouse or Warehouse.temporary(spark)
+    table.stored_in(warehouse).start(table.totals(open_silver(spark, data_dir)))
+    return warehouse.table(table.name).read()
 
 
 def gold_sales_daily(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Rebuild revenue per order date. A late line counts on the day it was ordered."""
-    return _rebuilt(spark, data_dir, warehouse, "gold_sales_daily")
+    return _rebuilt(spark, data_dir, warehouse, SALES_DAILY)
 
 
 def gold_sales_region(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Rebuild revenue per region. Lines without a known location form the null region."""
-    return _rebuilt(spark, data_dir, warehouse, "gold_sales_region")
+    return _rebuilt(spark, data_dir, warehouse, SALES_REGION)
 
 
 def gold_sales_category(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Rebuild revenue per product category. Lines without a known product form the null category."""
-    return _rebuilt(spark, data_dir, warehouse, "gold_sales_category")
+    return _rebuilt(spark, data_dir, warehouse, SALES_CATEGORY)
 
 
 def gold_customer_metrics(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Rebuild revenue and distinct orders per customer name. Ids that share a name count together."""
-    return _rebuilt(spark, data_dir, warehouse, "gold_customer_metrics")
+    return _rebuilt(spark, data_dir, warehouse, CUSTOMER_METRICS)
 
 
 def gold_revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

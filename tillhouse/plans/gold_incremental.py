@@ -1,14 +1,13 @@
 """Gold tables that follow the daily loads by changing only the rows that a load touches."""
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_key
 from tillhouse.functions.money import to_cents
 from tillhouse.plans.cleaning import DAILY, HISTORY
 from tillhouse.plans.corrections import Corrections, find_corrections
+from tillhouse.plans.gold import CUSTOMER_METRICS, SALES_DAILY, GoldTable
 from tillhouse.plans.loads import LOAD
 from tillhouse.plans.running_totals import RunningTotals
 from tillhouse.plans.silver_view import SilverView, history_lines, open_silver
@@ -16,57 +15,7 @@ from tillhouse.schemas import ARRIVAL
 from tillhouse.scratch import materialize
 from tillhouse.session import concurrently
 from tillhouse.sources.feeds import FeedFolder, Feeds
-from tillhouse.sources.warehouse import Warehouse, hash_bucket
-
-
-def daily_totals(warehouse: Warehouse) -> RunningTotals:
-    """``gold_sales_daily`` as running totals."""
-    table = warehouse.table("gold_sales_daily", partition_by="year")
-    return RunningTotals(table, ["date"], ["sales", "line_count"], F.year("date"))
-
-
-class CustomerTotals:
-    """``gold_customer_metrics`` as running totals.
-
-    Distinct counts do not add up, so the orders already counted for each customer are kept beside the
-    table. Both methods take order totals: rows of ``customer``, ``order_id``, ``sales`` and ``line_count``.
-    """
-
-    # Inside the ``buyer`` struct, the null customer is a join key like any other.
-    _ORDER_KEY = ("order_id", "buyer")
-
-    def __init__(self, warehouse: Warehouse):
-        table = warehouse.table("gold_customer_metrics", partition_by="bucket")
-        self.totals = RunningTotals(table, ["customer"], ["sales", "line_count", "orders"], hash_bucket("customer"))
-        self.counted = warehouse.table("gold_customer_orders")
-
-    def start(self, orders: DataFrame) -> None:
-        """Replace both tables from the history, given as one row per customer and order."""
-        totals = orders.groupBy("customer").agg(*self._sums(), F.count("order_id").alias("orders"))
-        counted = self._keyed(orders).select(*self._ORDER_KEY)
-        concurrently(orders.sparkSession, [lambda: self.totals.start(totals), lambda: self.counted.replace(counted)])
-
-    def add(self, orders: DataFrame) -> DataFrame:
-        """Add new silver lines, given as one row per load, customer and order. Returns what each load changed.
-
-        Orders are noted as counted last: if that write is lost, a rerun repeats it and leaves the totals alone.
-        """
-        keyed = self._keyed(orders)
-        first_seen = keyed.groupBy(*self._ORDER_KEY).agg(F.min(LOAD).alias(LOAD))
-        new_orders = materialize(self.counted.missing(first_seen, self._ORDER_KEY, key_source=keyed))
-        entries = orders.unionByName(new_orders.select("buyer.customer", "*"), allowMissingColumns=True)
-        changes = entries.groupBy("customer", LOAD).agg(*self._sums(), F.count("buyer").alias("orders"))
-        changed = self.totals.add_step_by_step(changes)
-        self.counted.append(new_orders.select(*self._ORDER_KEY))
-        return changed
-
-    @staticmethod
-    def _keyed(orders: DataFrame) -> DataFrame:
-        return orders.where("order_id IS NOT NULL").withColumn("buyer", F.struct("customer"))
-
-    @staticmethod
-    def _sums() -> list[Column]:
-        return [F.sum("sales").alias("sales"), F.sum("line_count").alias("line_count")]
+from tillhouse.sources.warehouse import Warehouse
 
 
 class RegionMonthTotals:
@@ -76,10 +25,8 @@ class RegionMonthTotals:
     """
 
     def __init__(self, warehouse: Warehouse, feeds: Feeds):
-        table = warehouse.table("gold_sales_region_month", partition_by="year")
-        measures = ["sales", "line_count", "retracted", "added"]
-        year = F.substring("the_month", 1, 4).cast("int")
-        self.totals = RunningTotals(table, ["region", "the_month"], measures, year)
+        keys = ["region", "the_month"]
+        self.totals = RunningTotals(warehouse, "gold_sales_region_month", keys, ["retracted", "added"])
         self._feeds = feeds
 
     def start(self, history: DataFrame) -> None:
@@ -109,30 +56,31 @@ class RegionMonthTotals:
         return SilverView(lines, self._feeds).derive(the_month=month_key("order_date"))
 
 
-def _follow_loads(
-    totals: DataFrame, start: Callable[[DataFrame], None], add: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Start from the history's totals, which have no load time, add the daily loads' and return the changes."""
-    start(totals.where(F.isnull(LOAD)))
-    changes = add(totals.where(F.isnotnull(LOAD)))
+def follow_loads(table: GoldTable, warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """Start a gold table from the history's lines, which have no load time, and upsert it once for each daily load.
+
+    The ``lines`` may be summed already, as far as the table allows. Returns the rows as each load left them.
+    """
+    history, daily = lines.where(F.isnull(LOAD)), lines.where(F.isnotnull(LOAD))
+    totals = table.stored_in(warehouse)
+    totals.start(table.totals(SilverView(history)))
+    changes = totals.add_step_by_step(table.changes(daily, earlier=history))
     return changes.withColumnsRenamed({"applied_through": LOAD, "added_line_count": "added_lines"})
 
 
 def gold_daily_incremental(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Refresh daily revenue load by load, and list the dates that each load inserted or updated."""
-    gold = daily_totals(warehouse or Warehouse.temporary(spark))
-    totals = open_silver(spark, data_dir).by_daily_load().derive(date=F.col("order_date")).totals(LOAD, "date")
-    changes = _follow_loads(materialize(totals), gold.start, gold.add_step_by_step)
+    days = materialize(open_silver(spark, data_dir).by_daily_load().totals(LOAD, "order_date"))
+    changes = follow_loads(SALES_DAILY, warehouse or Warehouse.temporary(spark), days)
     action = F.when(F.col("is_new"), "insert").otherwise("update")
     return changes.select(LOAD, "date", action.alias("action"), "added_lines", "revenue")
 
 
 def gold_customer_incremental(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Refresh customer revenue and distinct orders load by load, counting an order that spans loads once."""
-    gold = CustomerTotals(warehouse or Warehouse.temporary(spark))
     lines = open_silver(spark, data_dir).by_daily_load().select(LOAD, "customer_name", "order_id", "sales")
-    orders = SilverView(lines.withColumnRenamed("customer_name", "customer")).totals(LOAD, "customer", "order_id")
-    changes = _follow_loads(materialize(orders), gold.start, gold.add)
+    orders = materialize(SilverView(lines).totals(LOAD, "customer_name", "order_id"))
+    changes = follow_loads(CUSTOMER_METRICS, warehouse or Warehouse.temporary(spark), orders)
     return changes.select(LOAD, "customer", "added_lines", "revenue", "orders")
 
 
@@ -144,7 +92,7 @@ def gold_region_restatement(spark: SparkSession, data_dir: str, warehouse: Wareh
     history = materialize(history_lines(feeds[HISTORY]).select(*columns))
     _, corrections = concurrently(spark, [lambda: gold.start(history), lambda: find_corrections(history, feeds[DAILY])])
     gold.restate(corrections)
-    return gold.totals.table.read().select(
+    return gold.totals.table.newest().select(
         "region",
         "the_month",
         to_cents(F.expr("sales + retracted - added")).alias("revenue_before"),

@@ -7,12 +7,26 @@ from pyspark.sql import functions as F
 
 LOAD = "ingestion_timestamp"
 
+# The partition column of tables that grow load by load.
+LOAD_DAY = "load_day"
+
 
 def load_time(load: datetime | None) -> Column:
     """A load's time as a literal that no time zone can shift."""
     return F.lit(load and load.isoformat()).cast("timestamp_ntz")
 
 
+def load_day(load: Column) -> Column:
+    """The partition for a daily load, such as ``loaded-2025-01-02``. Names sort by day, and after ``history``."""
+    return F.concat(F.lit("loaded-"), load.cast("date").cast("string"))
+
+
+def loaded_since(rows: DataFrame, load: datetime | None) -> DataFrame:
+    """The daily rows loaded at this time or later, skipping the partitions of earlier days; none if it is None."""
+    recent = rows.where(F.col(LOAD_DAY) >= load_day(load_time(load))) if LOAD_DAY in rows.columns else rows
+    return recent.where(F.col(LOAD) >= load_time(load))
+
+
 def rows_of_load(rows: DataFrame, load: datetime | None) -> DataFrame:
     """The rows loaded at this time; none if it is None."""
     return rows.where(F.col(LOAD) == load_time(load))

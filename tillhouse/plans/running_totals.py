@@ -1,71 +1,104 @@
 """Stored totals that are kept current by adding changes instead of being rebuilt."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.comparison import same_values
 from tillhouse.functions.money import revenue
 from tillhouse.plans.loads import LOAD
-from tillhouse.sources.warehouse import Table
+from tillhouse.scratch import Measured, measure
+from tillhouse.sources.warehouse import ROW_REMOVED, ROW_VERSION, Warehouse
+
+_BASE_MEASURES = ("sales", "line_count")
 
 
-@dataclass(frozen=True)
 class RunningTotals:
-    """A partitioned table of additive ``measures`` per key. ``partition`` derives the partition from the keys.
+    """A keyed table of additive measures: exact ``sales``, ``line_count`` and any ``further`` ones.
 
-    Exact ``sales`` is always among the measures and ``revenue`` is rounded from it afresh, so rounding
-    never builds up. Changes come in ascending steps, such as loads or micro-batches. Every row records
-    the last step it includes, so a step applied twice, or after a partial write, counts once.
+    It shows the keys, ``revenue`` and the further measures. Revenue is rounded from the exact sales afresh, so
+    rounding never builds up. Changes come in ascending steps, such as loads or micro-batches, and only the rows that
+    they touch are written. Every row records the last step it includes, so a step applied twice, or after a partial
+    write, counts once.
     """
 
-    table: Table
-    keys: Sequence[str]
-    measures: Sequence[str]
-    partition: Column
-    step: str = LOAD
-    step_type: str = "timestamp_ntz"
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        name: str,
+        keys: Sequence[str],
+        further: Sequence[str] = (),
+        step: str = LOAD,
+        step_type: str = "timestamp_ntz",
+    ):
+        self.table = warehouse.keyed_table(name, keys, private=[*_BASE_MEASURES, "applied_through"])
+        self.keys = keys
+        self.measures = [*_BASE_MEASURES, *further]
+        self._step = step
+        self._step_type = step_type
+
+    def start(self, totals: DataFrame) -> int:
+        """Replace the table with one row per key, and return their number.
 
-    def start(self, totals: DataFrame) -> None:
-        """Replace the table with starting totals, one row per key."""
+        The totals include no step, unless they say otherwise in ``applied_through``.
+        """
         widened = (
             F.col(name).cast("decimal(38,5)" if data_type.startswith("decimal") else "long")
             for name, data_type in totals.select(*self.measures).dtypes
         )
-        before_any_step = F.lit(None).cast(self.step_type).alias("applied_through")
-        self.table.replace(self._laid_out(totals.select(*self.keys, *widened, before_any_step)))
-
-    def add(self, changes: DataFrame) -> DataFrame:
-        """Add ``changes``, one row per key and step, rewriting only the partitions that they touch.
+        included = F.col("applied_through") if "applied_through" in totals.columns else F.lit(None)
+        applied_through = included.cast(self._step_type).alias("applied_through")
+        return self.table.replace(totals.select(*self.keys, revenue(), *widened, applied_through))
 
-        Returns the changed rows as stored.
-        """
-        return self.table.upsert(self._after_each_step(changes).where("is_last"), self.keys)
+    def add(self, changes: DataFrame) -> int:
+        """Add ``changes``, one row per key and step, in one write. Returns the number of keys that changed."""
+        return self._put(self._after_each_step(measure(changes)).where("is_last"))
 
     def add_step_by_step(self, changes: DataFrame) -> DataFrame:
-        """Like :meth:`add`, but publish the table after every step.
+        """Like :meth:`add`, but publish the table after every step. All steps are computed together first.
 
         Returns each row as every step left it, with ``is_new`` and each measure's ``added_`` amount.
         """
-        return self.table.upsert_in_steps(self._after_each_step(changes), self.keys, "applied_through")
+        step = F.col("applied_through")
+        steps = F.array_sort(F.collect_set(step)).cast("array<string>")
+        staged = measure(self._after_each_step(measure(changes)), steps=steps)
+        for text in staged.observed["steps"]:
+            self._put(staged.rows.where(step == F.lit(text).cast(self._step_type)))
+        return staged.rows.select("*", revenue())
+
+    def restate(self, totals: DataFrame) -> int:
+        """Overwrite the measures of some keys, and remove those without lines. Returns the number that differed."""
+        met = self._beside_stored(measure(totals)).where(~same_values("change", "stored", self.measures))
+        return self._put(
+            met.selectExpr(
+                *(f"change.{name}" for name in (*self.keys, *self.measures)),
+                "stored.applied_through",
+                f"coalesce(stored.{ROW_VERSION}, 0) + 1 AS {ROW_VERSION}",
+            )
+        )
+
+    def _beside_stored(self, changes: Measured) -> DataFrame:
+        stored = self.table.newest(changes).alias("stored")
+        return changes.rows.alias("change").join(stored, same_values("change", "stored", self.keys), "left")
 
-    def _after_each_step(self, changes: DataFrame) -> DataFrame:
+    def _after_each_step(self, changes: Measured) -> DataFrame:
         """A key's totals after each step that it does not include yet. Its window holds one row per step."""
-        stored = self.table.read()
-        met = changes.alias("change").join(stored.alias("stored"), same_values("change", "stored", self.keys), "left")
-        keys, step = [f"change.{key}" for key in self.keys], f"change.{self.step}"
+        keys, step = [f"change.{key}" for key in self.keys], f"change.{self._step}"
         so_far = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {step})"
-        totals = met.where(f"stored.applied_through IS NULL OR {step} > stored.applied_through").selectExpr(
+        unapplied = f"stored.applied_through IS NULL OR {step} > stored.applied_through"
+        pending = self._beside_stored(changes).where(unapplied)
+        return pending.selectExpr(
             *keys,
             f"{step} AS applied_through",
-            f"stored.sales IS NULL AND lag({step}) {so_far} IS NULL AS is_new",
+            f"coalesce(stored.{ROW_VERSION}, 0) + row_number() {so_far} AS {ROW_VERSION}",
+            f"coalesce(stored.{ROW_REMOVED}, true) AND lag({step}) {so_far} IS NULL AS is_new",
             f"lead({step}) {so_far} IS NULL AS is_last",
             *(f"change.{name} AS added_{name}" for name in self.measures),
             *(f"sum(change.{name}) {so_far} + coalesce(stored.{name}, 0) AS {name}" for name in self.measures),
         )
-        return self._laid_out(totals)
 
-    def _laid_out(self, totals: DataFrame) -> DataFrame:
-        return totals.select("*", revenue(), self.partition.alias(self.table.partition_by))
+    def _put(self, totals: DataFrame) -> int:
+        emptied = (F.col("line_count") == 0).alias(ROW_REMOVED)
+        columns = [*self.keys, ROW_VERSION, emptied, revenue(), *self.measures, "applied_through"]
+        return self.table.put(totals.select(*columns))

@@ -2,23 +2,26 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_key
 from tillhouse.operators.joins import not_yet_stored
 from tillhouse.operators.ranking import earliest
 from tillhouse.plans.cleaning import DAILY, DATE_COLUMNS, HISTORY, INVALID, RAW_COLUMNS, clean_lines
-from tillhouse.plans.dimensions import DIMENSIONS, NO_SNAPSHOTS, Snapshots
-from tillhouse.plans.loads import LOAD
+from tillhouse.plans.dimensions import DIMENSIONS, LATE_DIMENSIONS, NO_SNAPSHOTS, Snapshots
+from tillhouse.plans.loads import LOAD, LOAD_DAY, load_day
 from tillhouse.plans.silver_view import LINE_KEY, first_valid_lines, history_lines, history_rejects
 from tillhouse.schemas import ARRIVAL, FILE_POSITION, ORDER_LINE
 from tillhouse.scratch import materialize, measure, measure_in_place
 from tillhouse.session import concurrently
 from tillhouse.sources.feeds import FeedFolder
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +37,9 @@ SILVER_COLUMNS = (
 )
 
 ORDER_MONTH = "order_month"
+INCOMPLETE = "incomplete"
+
+REJECT_IDENTITY = (*ARRIVAL, "feed", "source_file_name")
 
 PREVIEW_ROWS = 5
 
@@ -48,6 +54,15 @@ class Written(NamedTuple):
     rejects: int
 
 
+def _load_partition() -> Column:
+    return F.when(F.col("feed") == HISTORY, "history").otherwise(load_day(F.col(LOAD)))
+
+
+def _for_history(table: Table) -> Table:
+    """Unless it is stored by month, the history fills too few partitions to be worth gathering."""
+    return replace(table, gather=table.partition_by == ORDER_MONTH)
+
+
 class SilverTables:
     """``silver_orders``, ``silver_rejected_orders`` and the log of the daily loads applied to them.
 
@@ -58,9 +73,10 @@ class SilverTables:
     Without ``snapshots`` the tables hold dimension ids but no attributes. ``reject_key`` says when
     two invalid daily rows are the same reject.
 
-    Lines are stored in one partition per feed, which takes no shuffle beyond the de-duplication and lets a
-    daily load be withdrawn without rewriting the history. Where history lines get corrected, store them
-    ``by_month`` of ordering: the build then takes a second shuffle, but an update rewrites only its months.
+    The history is one partition, which takes no shuffle beyond the de-duplication, and so is each day's loads, so
+    that withdrawing a load leaves the other days alone. Lines that lack their customer or product are kept in
+    ``-incomplete`` partitions beside those, the only ones that a backfill touches. Where lines get corrected, store
+    them ``by_month`` of ordering: the build then takes a second shuffle, but an update rewrites only its months.
     A table that is already stored by month stays so.
     """
 
@@ -73,12 +89,13 @@ class SilverTables:
     ):
         self.spark = warehouse.spark
         self.warehouse = warehouse
-        self.orders = warehouse.table("silver_orders", partition_by="feed", gather=False)
+        self.orders = warehouse.table("silver_orders", partition_by=LOAD_DAY)
         if by_month or (self.orders.exists() and ORDER_MONTH in self.orders.read().columns):
             self.orders = warehouse.table("silver_orders", partition_by=ORDER_MONTH)
-        self.rejects = warehouse.table("silver_rejected_orders", partition_by="feed", gather=False)
+        self.rejects = warehouse.table("silver_rejected_orders", partition_by=LOAD_DAY)
+        self.resolutions = warehouse.table("silver_resolved_rejects")
         self.load_log = warehouse.table("silver_load_log")
-        self._snapshots = snapshots
+        self.snapshots = snapshots
         self._reject_key = reject_key
 
     def rebuild(self, order_items: DataFrame) -> Written:
@@ -86,11 +103,11 @@ class SilverTables:
 
         The daily loads that had been merged are pending again. Those held back or withdrawn stay out.
         """
-        large, small = self._snapshots.large_and_small()
+        large, small = self.snapshots.large_and_small()
 
         def replace_orders() -> int:
-            lines = self._laid_out(history_lines(order_items))
-            return self.orders.replace(large.enrich(lines, order_items), widen=small.enrich)
+            lines = large.enrich(self.laid_out(history_lines(order_items)), order_items)
+            return _for_history(self.orders).replace(lines, widen=lambda rows: self.laid_out(small.enrich(rows)))
 
         written = Written(*concurrently(self.spark, [replace_orders, lambda: self.rebuild_rejects(order_items)]))
         log.info("Built silver with %d lines and %d rejects", *written)
@@ -99,8 +116,17 @@ class SilverTables:
     def rebuild_rejects(self, order_items: DataFrame) -> int:
         """The half of :meth:`rebuild` that replaces the rejects. Returns their number."""
         if self.load_log.exists():
-            self.load_log.replace(materialize(self.load_log.read().where(_NOT_MERGED)))
-        return self.rejects.replace(self._as_rejects(history_rejects(order_items), order_items))
+            self.load_log.replace(self.load_log.read().where(_NOT_MERGED))
+        if self.resolutions.exists():
+            self.resolutions.replace(self.resolutions.read().limit(0))
+        return _for_history(self.rejects).replace(self._as_rejects(history_rejects(order_items), order_items))
+
+    def rejects_with_status(self) -> DataFrame:
+        """The rejects, each marked ``resolved`` if a replay has since put it in silver."""
+        rejects = self.rejects.read()
+        if not self.resolutions.exists():
+            return rejects.withColumn("resolved", F.lit(False))
+        return rejects.join(self.resolutions.read(), list(REJECT_IDENTITY), "left").fillna(False, ["resolved"])
 
     def is_built(self) -> bool:
         """Whether both tables are there."""
@@ -148,14 +174,19 @@ class SilverTables:
 
     def as_orders(self, lines: DataFrame, raw_rows: DataFrame | None = None) -> DataFrame:
         """Valid cleaned lines, enriched and in the layout of ``silver_orders``."""
-        return self._snapshots.enrich(self._laid_out(lines), raw_rows)
+        return self.laid_out(self.snapshots.enrich(lines, raw_rows))
 
-    def _laid_out(self, lines: DataFrame) -> DataFrame:
-        lean = lines.drop("rejection_reason", *(RAW_COLUMNS[name] for name in DATE_COLUMNS))
-        return lean if self.orders.partition_by == "feed" else lean.withColumn(ORDER_MONTH, month_key("order_date"))
+    def laid_out(self, lines: DataFrame) -> DataFrame:
+        """Valid cleaned lines with the columns that ``silver_orders`` keeps of them, and their partition."""
+        lean = lines.drop(LOAD_DAY, "rejection_reason", *(RAW_COLUMNS[name] for name in DATE_COLUMNS))
+        if self.orders.partition_by == ORDER_MONTH:
+            return lean.withColumn(ORDER_MONTH, month_key("order_date"))
+        lacking = [late.is_lacking() for late in LATE_DIMENSIONS if set(late.attributes) <= set(lines.columns)]
+        mark = F.when(reduce(or_, lacking, F.lit(False)), INCOMPLETE)
+        return lean.withColumn(LOAD_DAY, F.concat_ws("-", _load_partition(), mark))
 
     def _as_rejects(self, lines: DataFrame, raw_rows: DataFrame) -> DataFrame:
-        return self._snapshots.enrich(lines, raw_rows).withColumn("resolved", F.lit(False))
+        return self.snapshots.enrich(lines, raw_rows).withColumn(LOAD_DAY, _load_partition())
 
     def _without_logged(self, daily_rows: DataFrame, condition: str) -> DataFrame:
         if not self.load_log.exists():

@@ -61,14 +61,6 @@ def monthly_trend(silver: SilverView) -> DataFrame:
     return trend.orderBy("the_month")
 
 
-STANDARD_REPORTS = {
-    "report_top_products": best_products,
-    "report_top_region": best_region,
-    "report_monthly_trend": monthly_trend,
-    "report_top_product_per_region": best_product_per_region,
-}
-
-
 def top_five_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the five product names with the highest revenue."""
     return best_products(open_silver(spark, data_dir))

@@ -1,13 +1,12 @@
 """Whole CSV files, read and written so that every value survives except that empty text becomes null."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from tillhouse.schemas import LANDING, TEXT
-
-# A file up to this size is read by a single task.
-LARGE_FILE_BYTES = 256 * 1024 * 1024
+from tillhouse.schemas import FILE_POSITION
+from tillhouse.scratch import measure
+from tillhouse.sources.csv_lines import first_files, number_lines, parse_lines, per_file, scan_text
 
 _DIALECT = {
     "header": True,
@@ -24,36 +23,27 @@ def header_of(spark: SparkSession, path: str) -> list[str]:
     return spark.read.options(**_DIALECT, multiLine=True, recursiveFileLookup=True).csv(path).columns
 
 
-def read_csv(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
-    """A CSV file, or a folder of files with the same header, under declared types.
+def read_csv(spark: SparkSession, path: str, declared: StructType, multi_line: bool = True) -> DataFrame:
+    """The records of a CSV file or a folder of them under declared types. A file of any size is shared among tasks.
 
-    Columns are matched by name: a missing declared column is null and an unknown one is text. A cell
-    of the wrong type or a file with another header fails the read, which keeps the copy faithful;
-    :mod:`tillhouse.sources.csv_lines` is the reader that sets bad lines aside.
+    Columns are matched by each file's own header: a missing declared column is null and an unknown one is text. A
+    record that cannot be read is flagged ``malformed`` and has only its ``line_text``. Quoted values may hold line
+    breaks if ``multi_line`` is set.
 
-    Large files are shared among many tasks, unless they hold line breaks inside quotes. A task that
-    starts in the middle could not tell those from the end of a record.
+    ``origin`` says where a record stands: its ``file``, from the last part of ``path`` on, its ``line`` there, and
+    its ``position`` among the lines of all the files in order of their paths.
     """
-    types = {field.name: field.dataType for field in [*declared, *LANDING]}
-    header = header_of(spark, path)
-    schema = StructType([StructField(name, types.get(name, TEXT)) for name in header])
-
-    def read(whole_files: bool) -> DataFrame:
-        reader = spark.read.schema(schema).options(**_DIALECT, multiLine=whole_files, recursiveFileLookup=True)
-        return reader.options(enforceSchema=False, mode="FAILFAST").csv(path)
-
-    rows = read(whole_files=True)
-    if splittable := _large_files_without_quoted_breaks(spark, path):
-        is_splittable = F.col("_metadata.file_path").isin(splittable)
-        rows = rows.where(~is_splittable).union(read(whole_files=False).where(is_splittable))
-    return rows.withColumns({name: F.lit(None).cast(types[name]) for name in declared.names if name not in header})
-
-
-def _large_files_without_quoted_breaks(spark: SparkSession, path: str) -> list[str]:
-    """A line that ends inside quotes has an odd number of them. Small files are not opened to look for one."""
-    lines = spark.read.text(path, recursiveFileLookup=True).where(f"_metadata.file_size > {LARGE_FILE_BYTES}")
-    closed = F.expr("""every((octet_length(value) - octet_length(replace(value, '"'))) % 2 = 0)""").alias("closed")
-    return [file.file_path for file in lines.groupBy("_metadata.file_path").agg(closed).where("closed").collect()]
+    lines = number_lines(scan_text(spark, path), f"{path}/..", multi_line)
+    earlier_files = Window.orderBy("source_file_name").rowsBetween(Window.unboundedPreceding, -1)
+    files = per_file(lines, last=F.max("line_no")).withColumn("_before", F.sum("last").over(earlier_files))
+    has_unknown = F.array_size(F.array_except("header", F.lit(declared.names))) > 0
+    headers = measure(files.drop("last"), unknown=F.count_if(has_unknown))
+    names = first_files(headers) if headers.observed["unknown"] else []
+
+    located = lines.withColumn("origin", F.expr("struct(source_file_name AS file, line_no AS line)"))
+    records = parse_lines(located, headers, declared, [name for name in names if name not in declared.names])
+    origin = F.col("origin").withField("position", F.zeroifnull("_before") + F.col("origin.line"))
+    return records.withColumn("origin", origin).drop("_before", *(set(FILE_POSITION) - set(declared.names)))
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: str | None = None) -> None:

@@ -4,48 +4,89 @@ Lines are rows of ``source_file_name``, ``line_no`` and ``line_text``. They are
 lie, so one huge file is shared among as many tasks as many small ones are.
 """
 
+import hashlib
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tillhouse.functions.csv_cells import split_cells, typed_cell
 from tillhouse.operators.columns import on_all_cores, with_columns_once
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.sequences import in_sequence, in_short_sequence
+from tillhouse.schemas import FILE_POSITION
 from tillhouse.scratch import Measured, materialize, measure
 from tillhouse.sources.feeds import FeedFolder
+from tillhouse.sources.folders import path_under
 
+# Two quotes this many lines apart are taken for strays, and not for the ends of one value.
+STRAY_QUOTE_LINES = 100_000
+
+_ODD_QUOTES = """(octet_length(line_text) - octet_length(replace(line_text, '"'))) % 2 = 1"""
+
+# The columns that the readers add to a file's own.
+_ADDED_COLUMNS = (*FILE_POSITION, "line_text", "cells", "malformed", "origin", "file_line_no")
 
-def with_file_blocks(text: DataFrame) -> DataFrame:
-    """The rows of Spark's text source, batch or streaming, with the file and block they come from."""
-    return text.selectExpr(
-        "_metadata.file_name AS source_file_name",
-        "struct(_metadata.file_path, _metadata.file_block_start) AS block",
-        "value AS line_text",
-    )
 
+def scan_text(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the text files at ``path``, cut at line feeds only. Filters on ``_metadata`` skip whole files."""
+    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
 
-def number_lines(blocks: DataFrame) -> DataFrame:
-    """Number each file's lines from 1, however the file was split among tasks.
 
-    A scan hands out consecutive ids within a block, so only the blocks' line counts are shuffled.
+def number_lines(text: DataFrame, folder: str, multi_line: bool = False) -> DataFrame:
+    """Number each file's lines from 1, however it was split among tasks. Files are named by path under ``folder``.
+
+    A scan hands out consecutive ids within a block, so only the blocks' line counts are shuffled. With
+    ``multi_line``, the lines that a quoted value spans are joined into one, under the number of the first.
     """
-    scanned = materialize(blocks.withColumn("scan_id", F.monotonically_increasing_id()))
-    block = ["source_file_name", "block"]
-    lines_through = F.sum("lines").over(Window.partitionBy("source_file_name").orderBy("block"))
+    blocks = text.selectExpr("_metadata.file_path", "_metadata.file_block_start", "value AS line_text")
+    unclosed = {"unclosed": F.count_if(F.expr(_ODD_QUOTES))} if multi_line else {}
+    scanned = measure(blocks.withColumn("scan_id", F.monotonically_increasing_id()), **unclosed)
+    block = ["file_path", "file_block_start"]
+    lines_through = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start"))
+    name = path_under(text.sparkSession, folder, F.col("file_path"))
     shifts = (
-        scanned.groupBy(*block)
+        scanned.rows.groupBy(*block)
         .agg(F.count("*").alias("lines"), F.max("scan_id").alias("last_id"))
-        .select(*block, (lines_through - F.col("last_id")).alias("shift"))
+        .select(*block, name.alias("source_file_name"), (lines_through - F.col("last_id")).alias("shift"))
     )
-    numbered = lookup(scanned, measure(shifts), block, spread_by=["scan_id"], how="inner")
-    return numbered.selectExpr("source_file_name", "scan_id + shift AS line_no", "line_text")
+    numbered = lookup(scanned.rows, measure(shifts), block, spread_by=["scan_id"], how="inner")
+    lines = numbered.selectExpr("source_file_name", "scan_id + shift AS line_no", "line_text")
+    if scanned.observed.get("unclosed"):
+        lines = _join_quoted_breaks(lines)
+    return lines.withColumn("line_text", _without_final_return(F.col("line_text")))
+
+
+def _without_final_return(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+
+
+def _join_quoted_breaks(lines: DataFrame) -> DataFrame:
+    """Join each line that ends inside quotes with those up to the one that closes them.
+
+    Both have an odd number of quotes, so a file's odd lines pair up in order. Only the lines within a pair are
+    shuffled. If they do not make a well-quoted record, the quotes were strays and the lines stay apart.
+    """
+    odd = measure(lines.where(_ODD_QUOTES).select(*FILE_POSITION))
+    sequence = in_short_sequence if odd.small else in_sequence
+    paired = sequence(odd.rows, ["source_file_name"], ["line_no"], {"nth": F.lit(1)}, {"opened": F.col("line_no")})
+    spans = paired.where(f"nth % 2 = 0 AND line_no - opened < {STRAY_QUOTE_LINES}")
+    spanned = measure(spans.selectExpr("source_file_name", "explode(sequence(opened, line_no)) AS line_no", "opened"))
+
+    inside, outside = (lookup(lines, spanned, FILE_POSITION, ["line_no"], how) for how in ("inner", "left_anti"))
+    pieces = F.array_sort(F.collect_list(F.struct("line_no", "line_text")))
+    grouped = inside.groupBy("source_file_name", "opened").agg(pieces.alias("pieces"))
+    record = F.array_join("pieces.line_text", "\n")
+    joined = F.array(F.struct(F.col("opened").alias("line_no"), record.alias("line_text")))
+    kept = F.when(split_cells(_without_final_return(record)).isNotNull(), joined).otherwise(F.col("pieces"))
+    return outside.unionByName(materialize(grouped.select("source_file_name", F.inline(kept))))
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The numbered lines of the text files at ``path``. A file is known by its name alone."""
-    return number_lines(with_file_blocks(spark.read.text(path, recursiveFileLookup=True)))
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The numbered lines of the text files under ``folder``."""
+    return number_lines(scan_text(spark, folder), folder)
 
 
 def landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,10 +94,38 @@ def landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_all_cores(FeedFolder(spark, data_dir)["csv_lines"])
 
 
+def per_file(lines: DataFrame, **aggregates: Column) -> DataFrame:
+    """One row per file: its first line as ``header_text``, its cells as ``header``, and further ``aggregates``.
+
+    ``header`` is null if its quoting is broken.
+    """
+    further = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    first = lines.groupBy("source_file_name").agg(F.min_by("line_text", "line_no").alias("header_text"), *further)
+    return first.withColumn("header", split_cells(F.col("header_text")))
+
+
 def file_headers(lines: DataFrame) -> Measured:
-    """One row per file: ``header_text``, its first line, and ``header``, that line's cells if it is well quoted."""
-    first = lines.groupBy("source_file_name").agg(F.min_by("line_text", "line_no").alias("header_text"))
-    return measure(first.withColumn("header", split_cells(F.col("header_text"))))
+    """The stored header of each file, as :func:`per_file` gives it."""
+    return measure(per_file(lines))
+
+
+def first_files(headers: Measured) -> dict[str, str]:
+    """For each name in any header, the first file that has it. This is the schema of a table that holds them all."""
+    names = headers.rows.select("source_file_name", F.posexplode("header").alias("position", "name"))
+    firsts = names.where("name != ''").groupBy("name").agg(F.min(F.struct("source_file_name", "position")).alias("at"))
+    return {row.name: row.at.source_file_name for row in sorted(firsts.collect(), key=lambda row: row.at)}
+
+
+def stored_name(header_name: str) -> str:
+    """The table column for a header name.
+
+    Header names are exact text, while table columns ignore case and allow few characters. A name that
+    is not a plain lower-case identifier gets a digest, which keeps ``Sales`` and ``sales`` apart.
+    """
+    if re.fullmatch(r"[a-z][a-z0-9]*(_[a-z0-9]+)*", header_name) and header_name not in _ADDED_COLUMNS:
+        return header_name
+    readable = re.sub(r"[^a-z0-9]+", "_", header_name.lower())
+    return f"{readable}__{hashlib.sha256(header_name.encode()).hexdigest()[:16]}"
 
 
 def data_lines(lines: DataFrame, headers: Measured) -> DataFrame:
@@ -82,10 +151,11 @@ def cells_by_name(lines: DataFrame, headers: Measured, names: Sequence[str]) ->
     return split.withColumn("cells", picked).drop("header_text", "header", "places")
 
 
-def parse_lines(lines: DataFrame, headers: Measured, declared: StructType) -> DataFrame:
+def parse_lines(lines: DataFrame, headers: Measured, declared: StructType, others: Sequence[str] = ()) -> DataFrame:
     """Every data line with a ``malformed`` flag and the declared columns, which mean nothing if it is set.
 
     A line is malformed if it cannot be split under its header or a cell does not fit its column's type.
+    The cells of the header names in ``others`` are kept too, as text.
     """
     cells = {name: f"get(cells, {place})" for place, name in enumerate(declared.names)}
     values = {field.name: typed_cell(F.expr(cells[field.name]), field.dataType) for field in declared}
@@ -94,5 +164,6 @@ def parse_lines(lines: DataFrame, headers: Measured, declared: StructType) -> Da
         for field in declared
         if not isinstance(field.dataType, StringType)
     )
-    typed = cells_by_name(lines, headers, declared.names).withColumns(values)
+    values |= {stored_name(name): F.get("cells", place) for place, name in enumerate(others, len(declared))}
+    typed = cells_by_name(lines, headers, [*declared.names, *others]).withColumns(values)
     return typed.withColumn("malformed", F.expr(" OR ".join(["cells IS NULL", *unfit]))).drop("cells")

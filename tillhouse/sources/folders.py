@@ -4,7 +4,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _resolve(spark: SparkSession, folder: str):
@@ -36,6 +37,17 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         file_system.delete(created, True)
 
 
+def move_contents(spark: SparkSession, source: str, target: str) -> None:
+    """Move the visible files and folders directly under ``source`` into the folder ``target``."""
+    file_system, source_path = _resolve(spark, source)
+    _, target_path = _resolve(spark, target)
+    for entry in file_system.listStatus(source_path):
+        path = entry.getPath()
+        name = path.getName()
+        if not name.startswith(("_", ".")) and not file_system.rename(path, target_path.suffix(f"/{name}")):
+            raise OSError(f"could not move {name} to {target}")
+
+
 def exists(spark: SparkSession, folder: str) -> bool:
     """Whether there is a file or folder at this path."""
     file_system, path = _resolve(spark, folder)
@@ -54,3 +66,17 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
 def has_files(spark: SparkSession, folder: str) -> bool:
     """Whether there is any data file under ``folder``, at any depth."""
     return bool(spark.read.text(folder, recursiveFileLookup=True).inputFiles())
+
+
+def path_under(spark: SparkSession, folder: str, uri: Column) -> Column:
+    """The plain path under ``folder`` of a file that a scan names by its encoded ``uri``."""
+    file_system, path = _resolve(spark, folder)
+    ancestors = rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{file_system.makeQualified(path).depth()}}}/"
+    return F.url_decode(F.replace(F.regexp_replace(uri, ancestors, ""), F.lit("+"), F.lit("%2B")))
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` under ``folder``, ``file_size`` and ``modified_at`` of each data file there. None is opened."""
+    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    named = files.select(path_under(spark, folder, F.col("_metadata.file_path")), "length", "modificationTime")
+    return named.toDF("path", "file_size", "modified_at")

@@ -1,48 +1,41 @@
 """Parquet tables in one catalog schema, with the writes that the layers need.
 
-Plain Parquet has no ``MERGE``. An insert-only merge is an anti join and an append, and an update
-rewrites the partitions it touches. A table takes one writer at a time.
+Plain Parquet has no ``MERGE``. An insert-only merge is an anti join and an append. An update either rewrites the
+partitions it touches or, where changed keys lie all over the table, appends newer versions of their rows. A table
+takes one writer at a time.
 """
 
+import atexit
 import uuid
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark import SparkContext
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.text import sql_text
-from tillhouse.operators.joins import not_yet_stored, without_keys
+from tillhouse.operators.joins import not_yet_stored, with_keys, without_keys
 from tillhouse.operators.ranking import latest
-from tillhouse.scratch import Measured, materialize, measure, new_scratch_path
-from tillhouse.sources.folders import exists, has_files, subfolders
+from tillhouse.scratch import Measured, measure, new_scratch_path
+from tillhouse.sources.folders import exists, has_files, move_contents, subfolders, temporary_folder
 
-HASH_BUCKETS = 8
+# How the names of the files that appends write begin, which tells a compaction where it is needed.
+APPENDED_FILE = "appended"
 
-# Up to about a month of daily steps are published one by one.
-MAX_PUBLISHED_STEPS = 31
+ROW_VERSION = "row_version"
+ROW_REMOVED = "row_removed"
 
-
-def hash_bucket(*keys: str) -> Column:
-    """A partition for keys that have no natural one. Large buckets are still written by many tasks."""
-    return F.pmod(F.hash(*keys), F.lit(HASH_BUCKETS))
+_VERSIONS_SUFFIX = "_versions"
 
 
 def _row_count() -> Column:
     return F.count("*").alias("rows")
 
 
-def _stage_files_apart(spark: SparkSession) -> None:
-    """Give this application's uncommitted files a folder of their own within each table.
-
-    By default all writers share one, and the next commit would publish whatever a killed writer left there.
-    """
-    spark.conf.set("mapreduce.job.application.attempt.id", spark.sparkContext.startTime % 2**31)
-
-
 @dataclass(frozen=True)
 class Table:
     """A catalog table, made in ``folder`` if it does not exist yet. Its partition column has few values and no nulls.
@@ -68,25 +61,28 @@ class Table:
     def replace(self, rows: DataFrame, widen: Callable[[DataFrame], DataFrame] | None = None) -> int:
         """Create the table, or replace its rows and its columns. Returns the number of rows written.
 
-        ``widen`` adds columns after the rows were gathered, which keeps those columns out of the shuffle.
+        The new files are written beside the table and moved in once all are complete, so a failed write leaves the
+        old rows readable, and ``rows`` may come from the table itself. ``widen`` adds columns after the rows were
+        gathered, which keeps those columns out of the shuffle.
         """
-        if not self.exists() and exists(self.spark, self.folder) and not has_files(self.spark, self.folder):
+        known = self.exists()
+        if not known and exists(self.spark, self.folder) and not has_files(self.spark, self.folder):
             return self._fill_empty_folder(widen(rows) if widen else rows)
         rows = widen(self._gathered(rows)) if widen else self._gathered(rows)
         written = Observation()
-        writer = rows.observe(written, _row_count()).write.format("parquet").mode("overwrite")
+        writer = self._writer(rows.observe(written, _row_count()))
+        if not known:
+            writer.saveAsTable(self.name)
+            return written.get["rows"]
+        with temporary_folder(self.spark, f"{self.location.rpartition('/')[0]}/_staged") as staged:
+            writer.mode("append").save(staged)
+            self._start_over(rows.schema)
+            move_contents(self.spark, staged, self.location)
         if self.partition_by:
-            writer = writer.partitionBy(self.partition_by)
-        if self.exists() and self.spark.catalog.getTable(self.name).tableType == "EXTERNAL":
-            writer = writer.option("path", self._location)
-        writer.option("partitionOverwriteMode", "static").saveAsTable(self.name)
+            self.spark.catalog.recoverPartitions(self.name)
         self.spark.catalog.refreshTable(self.name)
         return written.get["rows"]
 
-    def republish(self, rows: DataFrame) -> int:
-        """Like :meth:`replace`, for a table that people read: the old rows stay until the new ones are computed."""
-        return self.replace(materialize(rows) if self.exists() else rows)
-
     def append(self, rows: DataFrame) -> int:
         """Add rows and return their number. Columns match by name, and new ones widen the table."""
         if not self.exists():
@@ -95,9 +91,13 @@ class Table:
         added = StructType([field for field in rows.schema if field.name not in stored]).toNullable()
         if added.fields:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({added.toDDL()})")
-        _stage_files_apart(rows.sparkSession)
         written = Observation()
-        self._gathered(self._conformed(rows)).observe(written, _row_count()).write.insertInto(self.name)
+        partitions = [F.collect_set(self._partition_text()).alias("partitions")] if self.partition_by else []
+        writer = self._writer(self._gathered(self._conformed(rows)).observe(written, _row_count(), *partitions))
+        # Writers share one folder for uncommitted files by default, so a commit would publish a killed writer's too.
+        writer = writer.option("mapreduce.job.application.attempt.id", self.spark.sparkContext.startTime % 2**31)
+        writer.option("mapreduce.output.basename", APPENDED_FILE).mode("append").save(self.location)
+        self._add_partitions(written.get.get("partitions", []))
         self.spark.catalog.refreshTable(self.name)
         return written.get["rows"]
 
@@ -118,23 +118,6 @@ class Table:
         self.exchange(staged, staged, keys)
         return staged.rows
 
-    def upsert_in_steps(self, rows: DataFrame, keys: Sequence[str], step: str) -> DataFrame:
-        """Upsert the rows of each value of ``step`` in ascending order. They are computed once, for all steps.
-
-        A long backlog of steps is applied in one write, which leaves the same table.
-        """
-        staged = measure(rows)
-        partitions = staged.rows.groupBy(step).agg(F.collect_set(self._partition_text()).alias("partitions"))
-        steps = partitions.orderBy(step).select(F.col(step).cast("string"), "partitions").take(MAX_PUBLISHED_STEPS + 1)
-        if len(steps) > MAX_PUBLISHED_STEPS:
-            self.upsert(latest(staged.rows, keys, [step]), keys)
-            return staged.rows
-        for step_text, touched in steps:
-            its_rows = staged.rows.where(F.col(step) == F.lit(step_text).cast(rows.schema[step].dataType))
-            changed = replace(staged.bounding(its_rows), observed={"partitions": touched})
-            self.exchange(changed, changed, keys)
-        return staged.rows
-
     def stage(self, rows: DataFrame) -> Measured:
         """Fix rows for an :meth:`exchange`, noting the partitions in which they fall."""
         return measure(rows, partitions=F.collect_set(self._partition_text()))
@@ -161,11 +144,31 @@ class Table:
 
     def overwrite_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
         """Replace the ``partitions`` in which ``rows`` fall. Their old files stay until the job commits."""
-        self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(map(self._partition_clause, partitions))}")
-        writer = self._conformed(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.partition_by).parquet(self._location)
+        self._add_partitions(partitions)
+        self._writer(self._conformed(rows)).save(self.location, mode="overwrite", partitionOverwriteMode="dynamic")
         self.spark.catalog.refreshTable(self.name)
 
+    @cached_property
+    def location(self) -> str:
+        """The folder in which the catalog keeps the existing table."""
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
+        return {row.col_name: row.data_type for row in details}["Location"]
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        writer = rows.write.format("parquet")
+        return writer.partitionBy(self.partition_by) if self.partition_by else writer
+
+    def _start_over(self, schema: StructType) -> None:
+        """Empty the table and give it these columns."""
+        writer = self._writer(self.spark.range(0).select().to(schema.toNullable())).mode("overwrite")
+        if self.spark.catalog.getTable(self.name).tableType == "EXTERNAL":
+            writer = writer.option("path", self.location)
+        writer.option("partitionOverwriteMode", "static").saveAsTable(self.name)
+
+    def _add_partitions(self, partitions: Collection[str]) -> None:
+        if clauses := " ".join(map(self._partition_clause, partitions)):
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {clauses}")
+
     def _fill_empty_folder(self, rows: DataFrame) -> int:
         """Create the table over the folder that an earlier session left without rows, which a save would refuse."""
         columns = rows.schema.toNullable().toDDL()
@@ -174,11 +177,6 @@ class Table:
         self.spark.sql(f"CREATE TABLE {self.name} ({columns}) USING parquet {partitions} {location}")
         return self.append(rows)
 
-    @cached_property
-    def _location(self) -> str:
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
-        return {row.col_name: row.data_type for row in details}["Location"]
-
     def _partition_text(self) -> Column:
         return F.col(self.partition_by).cast("string")
 
@@ -197,6 +195,80 @@ class Table:
         return rows.hint("rebalance", self.partition_by) if self.partition_by and self.gather else rows
 
 
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table of one row per key that is changed by appending, so that a write is only as large as its change.
+
+    The stored ``versions`` hold the keys, ``row_version``, the public columns, ``row_removed`` and the ``private``
+    columns, in that order. The table's own name is a view of the public part of each key's newest version. Null is
+    a key like any other.
+    """
+
+    versions: Table
+    keys: Sequence[str]
+    private: Sequence[str] = ()
+
+    @classmethod
+    def over(cls, versions: Table) -> "KeyedTable":
+        """The table whose versions are stored there."""
+        columns = versions.read().columns
+        return cls(versions, columns[: columns.index(ROW_VERSION)], columns[columns.index(ROW_REMOVED) + 1 :])
+
+    @property
+    def name(self) -> str:
+        """The name of the view."""
+        return self.versions.name.removesuffix(_VERSIONS_SUFFIX)
+
+    def exists(self) -> bool:
+        """Whether the table has been written."""
+        return self.versions.exists() and self.versions.spark.catalog.tableExists(self.name)
+
+    def newest(self, wanted: Measured | None = None) -> DataFrame:
+        """Each key's newest version, removed or not.
+
+        ``wanted`` has some or all of the key columns. If its rows are few, the other keys are dropped unshuffled.
+        """
+        rows = self.versions.read()
+        if wanted and (keys := wanted.select(*(key for key in self.keys if key in wanted.column_bytes))).small:
+            rows = with_keys(rows, F.broadcast(keys.rows), keys.rows.columns)
+        return latest(rows, self.keys, [ROW_VERSION])
+
+    def read(self, wanted: Measured | None = None) -> DataFrame:
+        """The current rows, private columns included: at least those of the ``wanted`` keys, or else all."""
+        return self.newest(wanted).where(~F.col(ROW_REMOVED)).drop(ROW_VERSION, ROW_REMOVED)
+
+    def replace(self, rows: DataFrame) -> int:
+        """Start over from one row per key. Returns their number."""
+        written = self.versions.replace(self._laid_out(rows))
+        self.declare_view()
+        return written
+
+    def put(self, rows: DataFrame) -> int:
+        """Insert, replace or, where ``row_removed`` is set, remove rows. Each needs a higher ``row_version``."""
+        return self.versions.append(self._laid_out(rows)) if self.exists() else self.replace(rows)
+
+    def compact(self) -> int:
+        """Keep only the current rows, which makes reading cheaper. Returns their number."""
+        return self.versions.replace(self.newest().where(~F.col(ROW_REMOVED)))
+
+    def declare_view(self) -> None:
+        """Make the current rows readable under the table's name."""
+        shown = (name for name in self.versions.read().columns if name not in (ROW_VERSION, ROW_REMOVED, *self.private))
+        age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY {ROW_VERSION} DESC)"
+        self.versions.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.name} AS SELECT {', '.join(shown)} "
+            f"FROM (SELECT *, {age} AS row_age FROM {self.versions.name}) WHERE row_age = 1 AND NOT {ROW_REMOVED}"
+        )
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        public = (name for name in rows.columns if name not in (*self.keys, ROW_VERSION, ROW_REMOVED, *self.private))
+        version = F.col(ROW_VERSION) if ROW_VERSION in rows.columns else F.lit(1)
+        removed = F.col(ROW_REMOVED) if ROW_REMOVED in rows.columns else F.lit(False)
+        return rows.select(
+            *self.keys, version.cast("long").alias(ROW_VERSION), *public, removed.alias(ROW_REMOVED), *self.private
+        )
+
+
 class Warehouse:
     """The catalog schema that holds the layers. It is created if it is missing."""
 
@@ -208,8 +280,15 @@ class Warehouse:
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
-        """A new, empty schema whose files last as long as the application."""
-        return cls(spark, f"tillhouse_{uuid.uuid4().hex}", new_scratch_path(spark))
+        """A new, empty schema that is dropped, with its files, when the program ends."""
+        warehouse = cls(spark, f"tillhouse_{uuid.uuid4().hex}", new_scratch_path(spark))
+
+        @atexit.register
+        def drop() -> None:
+            if SparkContext._active_spark_context is spark.sparkContext:
+                spark.sql(f"DROP SCHEMA IF EXISTS {warehouse.schema} CASCADE")
+
+        return warehouse
 
     @cached_property
     def location(self) -> str:
@@ -220,6 +299,15 @@ class Warehouse:
         """The schema's table of this name, which is created by the first write to it."""
         return Table(self.spark, f"{self.schema}.{name}", f"{self.location}/{name}", partition_by, gather)
 
+    def keyed_table(self, name: str, keys: Sequence[str], private: Sequence[str] = ()) -> KeyedTable:
+        """The schema's table of this name with one row per key, stored as ``<name>_versions``."""
+        return KeyedTable(self.table(name + _VERSIONS_SUFFIX), keys, private)
+
+    def keyed_tables(self) -> list[KeyedTable]:
+        """All the keyed tables that are stored here."""
+        names = (name for name in subfolders(self.spark, self.location) if name.endswith(_VERSIONS_SUFFIX))
+        return [KeyedTable.over(versions) for versions in map(self.table, names) if versions.exists()]
+
     def row_counts(self, names: Sequence[str]) -> dict[str, int]:
         """The number of rows in each named table, from one query."""
         named_rows = " UNION ALL ".join(f"SELECT '{name}' AS name FROM {self.schema}.{name}" for name in names)
@@ -238,3 +326,5 @@ class Warehouse:
             self.spark.catalog.createTable(table.name, folder, "parquet", mergeSchema="true")
             if subfolders(self.spark, folder):
                 self.spark.catalog.recoverPartitions(table.name)
+        for keyed in self.keyed_tables():
+            keyed.declare_view()

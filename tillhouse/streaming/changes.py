@@ -13,21 +13,27 @@ from tillhouse.scratch import measure
 from tillhouse.sources.warehouse import Table, Warehouse
 from tillhouse.streaming.runner import start
 
+_COMPARED = ("fingerprint", "sales")
+
 
 def log_changes(table: Table, rows: DataFrame) -> None:
     """Append the rows that are their key's first or differ from its preceding row, numbered by ``version``.
 
-    The table is its own memory: a key's newest version holds its last values. Rows that arrived no later
-    than that version have been seen before, so a repeated batch appends nothing.
+    The table is its own memory: a key's newest version holds a ``fingerprint`` of its last values, so of those
+    values only ``sales`` is ever read back. Rows that arrived no later than that version have been seen before, so a
+    repeated batch appends nothing.
     """
-    sightings, current = rows.where("row_id IS NOT NULL"), None
+    fingerprint = F.unhex(F.sha2(F.to_json(F.struct(*LINE_VALUES)), 256))
+    sightings, current = rows.where("row_id IS NOT NULL").withColumn("fingerprint", fingerprint), None
     if table.exists():
         keys = measure_keys(sightings, LINE_KEY)
-        newest = measure(only_matching(latest(narrowed_to(table.read(), keys), LINE_KEY, ["version"]), keys))
+        states = narrowed_to(table.read().select("row_id", "version", *ARRIVAL, *_COMPARED), keys)
+        newest = measure(only_matching(latest(states, LINE_KEY, ["version"]), keys))
         marks = newest.select("row_id", *ARRIVAL).rename(ingestion_timestamp="seen_load", line_no="seen_line")
         unseen = "seen_load IS NULL OR (ingestion_timestamp, line_no) > (seen_load, seen_line)"
         sightings, current = lookup(sightings, marks, LINE_KEY, ARRIVAL).where(unseen), newest.rows
-    versions = new_versions(sightings, current, "row_id", ARRIVAL, LINE_VALUES)
+    carried = [name for name in LINE_VALUES if name not in _COMPARED]
+    versions = new_versions(sightings, current, "row_id", ARRIVAL, _COMPARED, carried)
     columns = {"version": F.col("version").cast("int"), "previous_sales": F.col("before.sales")}
     table.append(versions.withColumns(columns).drop("before"))
 

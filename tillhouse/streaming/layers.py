@@ -7,23 +7,28 @@ from tillhouse.plans.cleaning import HISTORY
 from tillhouse.plans.csv_intake import CsvIntake
 from tillhouse.plans.dimensions import Snapshots
 from tillhouse.plans.silver import SilverTables
-from tillhouse.sources.csv_lines import number_lines
 from tillhouse.sources.feeds import Feeds
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.runner import start
+from tillhouse.streaming.runner import start, ticks
 
 
 def start_bronze_ingest(files: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append each arriving CSV file to bronze once, and its malformed lines to the quarantine.
 
-    ``files`` streams whole files, as raw text or as numbered lines.
+    ``files`` streams whole files as numbered lines.
     """
     intake = CsvIntake(warehouse)
+    return start(files, lambda lines, _batch_id: intake.ingest(lines), warehouse, "bronze_ingest", every)
 
-    def ingest(lines: DataFrame, _batch_id: int) -> None:
-        intake.ingest(lines if "line_no" in lines.columns else number_lines(lines))
 
-    return start(files, ingest, warehouse, "bronze_ingest", every)
+def start_folder_ingest(folder: str, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Like :func:`start_bronze_ingest`, for the CSV files that land in ``folder`` or are replaced there.
+
+    Spark's file source never reads a path twice and would miss a repaired file. So each micro-batch compares the
+    folder with the register of deliveries, which is this job's saved progress.
+    """
+    intake = CsvIntake(warehouse)
+    return start(ticks(warehouse.spark), lambda *_: intake.ingest_folder(folder), warehouse, "folder_ingest", every)
 
 
 def start_daily_merge(daily: DataFrame, feeds: Feeds, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,7 +11,7 @@ from tillhouse.plans.running_totals import RunningTotals
 from tillhouse.plans.silver_view import LINE_KEY, SilverView, first_valid_lines, history_lines
 from tillhouse.reports.revenue import best_sellers
 from tillhouse.sources.feeds import Feeds, empty_feed
-from tillhouse.sources.warehouse import Warehouse, hash_bucket
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import start
 
 BOARD_PLACES = 3
@@ -24,9 +24,8 @@ class LiveTotals:
     repeated after a failure between the two writes therefore still finds its own lines.
     """
 
-    def __init__(self, warehouse: Warehouse, feeds: Feeds, name: str, keys: Sequence[str], partition: Column):
-        table = warehouse.table(name, partition_by="part")
-        self.totals = RunningTotals(table, keys, ["sales", "line_count"], partition, "batch_id", "long")
+    def __init__(self, warehouse: Warehouse, feeds: Feeds, name: str, keys: Sequence[str]):
+        self.totals = RunningTotals(warehouse, name, keys, step="batch_id", step_type="long")
         self.ledger = warehouse.table(f"{name}_ledger")
         self._feeds = feeds
 
@@ -52,7 +51,7 @@ def start_daily_revenue(
     daily: DataFrame, feeds: Feeds, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``gold_sales_daily_live`` equal to a full rebuild over the history and the loads that have arrived."""
-    live = LiveTotals(warehouse, feeds, "gold_sales_daily_live", ["date"], F.year("date"))
+    live = LiveTotals(warehouse, feeds, "gold_sales_daily_live", ["date"])
     live.start_from(history_lines(feeds[HISTORY]))
     return start(daily, live.add, warehouse, "daily_revenue", every)
 
@@ -61,13 +60,12 @@ def start_product_board(
     daily: DataFrame, feeds: Feeds, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``gold_product_board``: each region's three best-selling product names in the daily feed alone."""
-    keys = ["region", "product_name"]
-    live = LiveTotals(warehouse, feeds, "gold_product_sales_live", keys, hash_bucket(*keys))
+    live = LiveTotals(warehouse, feeds, "gold_product_sales_live", ["region", "product_name"])
     live.start_from(first_valid_lines(empty_feed(warehouse.spark, DAILY)))
     board = warehouse.table("gold_product_board")
 
     def refresh(rows: DataFrame, batch_id: int) -> None:
         live.add(rows, batch_id)
-        board.republish(best_sellers(live.totals.table.read(), ["region"], BOARD_PLACES))
+        board.replace(best_sellers(live.totals.table.read(), ["region"], BOARD_PLACES))
 
     return start(daily, refresh, warehouse, "product_board", every)

@@ -6,8 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.plans.cleaning import DAILY, INVALID_PERCENT_LIMIT, clean_lines
 from tillhouse.plans.loads import LOAD
+from tillhouse.session import side_session
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.runner import start, state_partitions
+from tillhouse.streaming.runner import start, watch_feed
 
 WINDOW = "24 hours"
 SLIDE = "6 hours"
@@ -32,16 +33,17 @@ def invalid_rows_by_window(daily_rows: DataFrame) -> DataFrame:
     )
 
 
-def start_reject_monitor(daily: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep ``reject_windows`` current, windows that are still open included.
+def start_reject_monitor(folder: str, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Keep ``reject_windows`` current from the daily loads in ``folder``, windows that are still open included.
 
-    The state grows by four small rows a day, so no watermark is set and no late row is ever dropped.
+    The state grows by four small rows a day, so no watermark is set and no late row is ever dropped. A query
+    takes its number of state partitions from its session, so this one has a session of its own.
     """
     table = warehouse.table("reject_windows")
 
     def publish(windows: DataFrame, _batch_id: int) -> None:
-        table.republish(windows)
+        table.replace(windows)
 
-    windows = invalid_rows_by_window(daily)
-    with state_partitions(daily.sparkSession, _STATE_PARTITIONS):
-        return start(windows, publish, warehouse, "reject_monitor", every, output_mode="complete")
+    session = side_session(warehouse.spark, {"spark.sql.shuffle.partitions": str(_STATE_PARTITIONS)})
+    windows = invalid_rows_by_window(watch_feed(session, folder, DAILY))
+    return start(windows, publish, warehouse, "reject_monitor", every, output_mode="complete")

@@ -5,29 +5,24 @@ change, which makes the tables exactly-once. Keys never expire, so the jobs keep
 tables, where it is compressed and can be queried, and not in the executors' state stores.
 """
 
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.schemas import FEEDS
 from tillhouse.scratch import scratch_scope
-from tillhouse.sources.csv_lines import with_file_blocks
 from tillhouse.sources.warehouse import Warehouse
 
-_starting = threading.Lock()
-
 
 def watch_feed(spark: SparkSession, folder: str, feed: str, **options: object) -> DataFrame:
     """The Parquet files of a feed as they land in ``folder``. Loads must land whole and oldest first."""
     return spark.readStream.schema(FEEDS[feed]).options(recursiveFileLookup=True, **options).parquet(folder)
 
 
-def watch_text_files(spark: SparkSession, folder: str, **options: object) -> DataFrame:
-    """The lines of the text files that land in ``folder``, not yet numbered."""
-    return with_file_blocks(spark.readStream.options(recursiveFileLookup=True, **options).text(folder))
+def ticks(spark: SparkSession) -> DataFrame:
+    """One row for each micro-batch, for a job that looks for its own input."""
+    return spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
 
 
 def start(
@@ -50,19 +45,3 @@ def start(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_and_tidy).trigger(**trigger)
     return writer.option("checkpointLocation", f"{warehouse.location}/_progress/{name}").start()
-
-
-@contextmanager
-def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Give the queries started in this block ``count`` state partitions, each of which writes files in every batch.
-
-    A query takes that number from the session's shuffle partitions at the moment it starts.
-    """
-    setting = "spark.sql.shuffle.partitions"
-    with _starting:
-        usual = spark.conf.get(setting)
-        spark.conf.set(setting, count)
-        try:
-            yield
-        finally:
-            spark.conf.set(setting, usual)
