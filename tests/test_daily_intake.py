@@ -110,7 +110,7 @@ def test_a_daily_run_reads_nothing_but_keys_of_the_lines_already_stored(shop):
         stored = pq.ParquetFile(path).read()
         unreadable = {column: [True] * len(stored) for column in stored.column_names if column not in keys}
         pq.write_table(pa.table({**{key: stored[key] for key in keys}, **unreadable}), path)
-        path.with_name(f".{path.name}.crc").write_bytes(b"")
+        path.with_name(f".{path.name}.crc").unlink()
     shop.warehouse.spark.catalog.refreshTable(f"{shop.warehouse.schema}.silver_orders")
     shop.deliver("a.csv", line(1, sales=99), line(2, sales=5))
     assert shop.daily().gold["gold_customer_metrics"].collect() == [("Vorla", 15.0, 1)]

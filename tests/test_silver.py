@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from tests.comparison import assert_same_rows
 from tests.feeds import each_load, frame, landed, line, load_at, write_feeds
 from tillhouse.operators.validation import Rule
-from tillhouse.plans.backfill import backfill, dated_snapshots, late_dimension_backfill
+from tillhouse.plans.backfill import backfill, dated_snapshots
 from tillhouse.plans.cleaning import DAILY, HISTORY, LINE_RULES, clean_lines
 from tillhouse.plans.compaction import compact_appended_partitions
 from tillhouse.plans.corrections import apply_corrections, replay_rejects, superseded_lines, withdraw_load

@@ -11,7 +11,6 @@ from tillhouse.plans.history import counts_by_file
 from tillhouse.plans.loads import LOAD, load_time, nth_load, rows_of_load
 from tillhouse.plans.silver import SILVER_COLUMNS, SilverTables, Written
 from tillhouse.scratch import measure
-from tillhouse.session import concurrently
 from tillhouse.sources.feeds import FeedFolder
 from tillhouse.sources.warehouse import Warehouse
 
