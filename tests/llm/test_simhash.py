@@ -8,6 +8,7 @@ import xxhash
 
 from tests.llm.corpus import AWKWARD_TEXTS, in_id_order, lower_ascii, prose, texts_frame, words_of
 from tillhouse.llm.simhash import CROWDED_BUCKET, drop_near_duplicates, hamming_links, near_duplicate_groups
+from tillhouse.scratch import measure
 
 
 def simhash(text):
@@ -65,7 +66,7 @@ def test_links_connect_chains_and_crowds_exactly(spark_at_scale, max_distance):
     values = list(map(signed, values))
 
     fingerprints = spark_at_scale.createDataFrame([(value,) for value in values], "simhash bigint")
-    links = hamming_links(fingerprints, max_distance).collect()
+    links = hamming_links(measure(fingerprints), max_distance).collect()
     assert all(0 < distance(a, b) <= max_distance for a, b in links)
     every_link = [(a, b) for a, b in combinations(values, 2) if distance(a, b) <= max_distance]
     assert components(values, links) == components(values, every_link)

@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import with_text_columns
+from tillhouse.operators.columns import sized_for
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import earliest, top_per_group
-from tillhouse.scratch import materialize, measure
+from tillhouse.scratch import Measured, measure
 
 # A table entry with more fingerprints than this is not fetched. Its neighbourhood is searched as one segment instead.
 CROWDED_BUCKET = 32
@@ -70,7 +71,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     return kept.select("row.*")
 
 
-def hamming_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+def hamming_links(fingerprints: Measured, max_distance: int) -> DataFrame:
     """Links ``(a, b)`` that connect distinct ``simhash`` values just as all pairs within ``max_distance`` bits would.
 
     Each link is such a pair. In crowded neighbourhoods, the pairs that other links already connect are left out.
@@ -79,20 +80,22 @@ def hamming_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         raise ValueError(f"fingerprints cannot be searched within {max_distance} bits")
     # Fingerprints that are outside both balls differ in more than max_distance bits.
     radii = [radius for radius in (max_distance // 2, (max_distance - 1) // 2) if radius >= 0]
-    entries = fingerprints.select("simhash", _segment_balls([0] * len(radii)).alias("bucket"))
-    probes = fingerprints.select("simhash", _segment_balls(radii).alias("bucket"))
+    entries = fingerprints.rows.select("simhash", _segment_balls([0] * len(radii)).alias("bucket"))
+    probes = fingerprints.rows.select("simhash", _segment_balls(radii).alias("bucket"))
 
     # One fingerprint over the limit shows that a bucket is crowded, so no task needs more of it.
     sampled = top_per_group(entries, ["bucket"], ["simhash"], CROWDED_BUCKET + 1)
-    table = measure(sampled.groupBy("bucket").agg(F.collect_list("simhash").alias("members")))
+    buckets = sampled.groupBy("bucket").agg(F.collect_list("simhash").alias("members"))
+    table = measure(sized_for(buckets, len(radii) * fingerprints.count))
     crowded = F.size("members") > CROWDED_BUCKET
     near = F.filter("members", lambda member: _distance(member, F.col("simhash")).between(1, max_distance))
     fetched = lookup(probes, table, ["bucket"], spread_by=["simhash"], how="inner")
     verified = fetched.select("simhash", crowded.alias("crowded"), F.when(~crowded, near).alias("near"))
-    matches = materialize(verified.where("crowded OR size(near) > 0"))
+    matches = measure(verified.where("crowded OR size(near) > 0"), crowded=F.count_if("crowded"))
 
-    links = matches.select(F.col("simhash").alias("a"), F.explode("near").alias("b"))
-    return links.union(_links_in_crowds(matches.where("crowded").select("simhash").distinct(), max_distance))
+    links = matches.rows.select(F.col("simhash").alias("a"), F.explode("near").alias("b"))
+    in_crowds = matches.rows.where("crowded").select("simhash").distinct()
+    return links.union(_links_in_crowds(in_crowds, max_distance)) if matches.observed["crowded"] else links
 
 
 def _links_in_crowds(fingerprints: DataFrame, max_distance: int) -> DataFrame:
@@ -112,14 +115,15 @@ def _links_in_crowds(fingerprints: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _grouped(hashed: DataFrame, max_distance: int) -> DataFrame:
-    hashed = materialize(hashed)
-    distinct = materialize(hashed.groupBy("simhash").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("docs")))
+    stored = measure(hashed)
+    distinct = stored.rows.groupBy("simhash").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("docs"))
+    distinct = measure(sized_for(distinct, stored.count))
     links = hamming_links(distinct.select("simhash"), max_distance)
-    nodes = distinct.withColumnRenamed("simhash", "node")
+    nodes = distinct.rows.withColumnRenamed("simhash", "node")
     named = connected_components(nodes, links, sums=["docs"], minima=["doc_id"]).selectExpr(
         "node AS simhash", "group_id", "group_doc_id AS component_id", "group_docs AS component_size"
     )
-    grouped = lookup(hashed, measure(named), ["simhash"], spread_by=["doc_id"], how="inner")
+    grouped = lookup(stored.rows, measure(sized_for(named, distinct.count)), ["simhash"], ["doc_id"], how="inner")
     return grouped.select(*hashed.columns, "group_id", "component_id", "component_size")
 
 
