@@ -8,6 +8,8 @@ from tillhouse.schemas import FILE_POSITION
 from tillhouse.scratch import measure
 from tillhouse.sources.csv_lines import first_files, number_lines, parse_lines, per_file, scan_text
 
+_POSITIONS_PER_FILE = 10**11
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -31,18 +33,18 @@ def read_csv(spark: SparkSession, path: str, declared: StructType, multi_line: b
     breaks if ``multi_line`` is set.
 
     ``origin`` says where a record stands: its ``file``, from the last part of ``path`` on, its ``line`` there, and
-    its ``position`` among the lines of all the files in order of their paths.
+    a ``position`` that rises, with gaps, through all the files in order of their paths.
     """
     lines = number_lines(scan_text(spark, path), f"{path}/..", multi_line)
-    earlier_files = Window.orderBy("source_file_name").rowsBetween(Window.unboundedPreceding, -1)
-    files = per_file(lines, last=F.max("line_no")).withColumn("_before", F.sum("last").over(earlier_files))
+    earlier_files = F.row_number().over(Window.orderBy("source_file_name")) - 1
+    files = per_file(lines.where("line_no = 1")).withColumn("_before", earlier_files * _POSITIONS_PER_FILE)
     has_unknown = F.array_size(F.array_except("header", F.lit(declared.names))) > 0
-    headers = measure(files.drop("last"), unknown=F.count_if(has_unknown))
+    headers = measure(files, unknown=F.count_if(has_unknown))
     names = first_files(headers) if headers.observed["unknown"] else []
 
     located = lines.withColumn("origin", F.expr("struct(source_file_name AS file, line_no AS line)"))
     records = parse_lines(located, headers, declared, [name for name in names if name not in declared.names])
-    origin = F.col("origin").withField("position", F.zeroifnull("_before") + F.col("origin.line"))
+    origin = F.col("origin").withField("position", F.col("_before") + F.col("origin.line"))
     return records.withColumn("origin", origin).drop("_before", *(set(FILE_POSITION) - set(declared.names)))
 
 

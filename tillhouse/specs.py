@@ -10,8 +10,8 @@ from importlib.resources import files
 
 def spec_sql(job: Callable) -> str | None:
     """The self-contained statement that specifies ``job``, or None if its result cannot be stated in SQL."""
-    spec = files(job.__module__.rpartition(".")[0] or "tillhouse") / "sql" / f"{job.__name__}.sql"
-    if not spec.is_file():
+    package = job.__module__.rpartition(".")[0]
+    if not package or not (spec := files(package) / "sql" / f"{job.__name__}.sql").is_file():
         return None
     return with_layers(spec.read_text(encoding="utf-8"))
 
