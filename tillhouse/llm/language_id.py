@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import with_text_columns
+from tillhouse.llm.training import OVERDRAW, lot
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.scratch import measure
 
@@ -48,7 +49,8 @@ def fit_dictionaries(docs: DataFrame, sample_docs: int = 512, dictionary_bytes:
     if languages.count * dictionary_bytes > MODEL_BYTES:
         raise ValueError(f"{languages.count} languages are too many for dictionaries of {dictionary_bytes} bytes")
 
-    drawn = top_per_group(labelled, ["lang"], [F.xxhash64("doc_id", "text")], sample_docs)
+    sized = labelled.join(F.broadcast(languages.rows), "lang").withColumn("lot", lot("doc_id", "text"))
+    drawn = top_per_group(sized.where(f"lot * count < {OVERDRAW * sample_docs}"), ["lang"], ["lot"], sample_docs)
     cut = F.regexp_extract_all(F.make_valid_utf8("text"), F.lit(f"(?s).{{1,{_EXCERPT_CHARS}}}"), 0)
     shuffled = F.array_sort(F.transform(cut, lambda excerpt: F.struct(F.xxhash64(excerpt), excerpt.alias("excerpt"))))
     offered = drawn.select("lang", F.posexplode(shuffled["excerpt"]).alias("turn", "excerpt"))

@@ -8,12 +8,20 @@ from tillhouse.operators.ranking import earliest
 from tillhouse.scratch import materialize
 from tillhouse.session import tasks_for
 
+# A sample is the rows with the lowest lots. Only about this many times as many are sorted, however large the corpus.
+OVERDRAW = 2
+
 
 def in_fold(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of ``doc_id``, written as text, leaves the remainder ``fold``. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def lot(*columns: str) -> Column:
+    """A repeatable draw from 0 to 1 for each row, by the values of ``columns``."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2.0**53
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, size: int) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` of at most ``size`` documents, drawn by a hash of their ids.
 
@@ -21,7 +29,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, size: int)
     first in sort order is used. Only the drawn ids are broadcast, so the corpus is scanned but not shuffled.
     """
     usable = labels.select("doc_id", F.col(column).cast("int").alias("label")).where("label IN (0, 1)").dropna()
-    drawn = usable.groupBy("doc_id").agg(F.max("label").alias("label")).orderBy(F.xxhash64("doc_id")).limit(size)
+    likely = usable.where(lot("doc_id") * usable.count() < OVERDRAW * size)
+    drawn = likely.groupBy("doc_id").agg(F.max("label").alias("label")).orderBy(lot("doc_id")).limit(size)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(drawn), "doc_id")
     return materialize(earliest(texts, ["doc_id"], ["text"]).coalesce(tasks_for(docs.sparkSession, size)))
 
