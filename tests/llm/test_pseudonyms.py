@@ -103,6 +103,10 @@ def test_neighbouring_values_are_all_found_to_the_end_of_a_long_text(spark):
     assert [row.text[span.start : span.stop] for span in row.pseudonyms] == pseudonyms_of(spark, values)
 
 
+def test_an_address_without_letters_or_digits_has_nothing_to_replace(spark):
+    assert pseudonyms_of(spark, ["_@-.org"]) == ["_@-.org"]
+
+
 def test_a_key_is_required(spark):
     with pytest.raises(ValueError, match="key"):
         pseudonymize(texts_frame(spark, []), b"")

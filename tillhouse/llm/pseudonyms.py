@@ -54,7 +54,7 @@ def _alphanumeric(written: str) -> str:
     return "".join(filter(str.isalnum, written))
 
 
-def _scrambled(cipher: Feistel, characters: str, tweak: str, valid: Callable[[str], bool] = bool) -> str:
+def _scrambled(cipher: Feistel, characters: str, tweak: str, valid: Callable[[str], bool] = lambda _: True) -> str:
     """Digits permuted into digits and letters into capitals."""
     alphabets = [string.digits if character.isdigit() else string.ascii_uppercase for character in characters]
     return "".join(cipher.permute_symbols(characters.upper(), alphabets, tweak, lambda image: valid("".join(image))))
