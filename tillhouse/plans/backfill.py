@@ -1,6 +1,7 @@
 """Late dimensions: lines can reach silver before their customer or product does, and are filled in later."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import partial, reduce
 from operator import or_
 
@@ -89,5 +90,5 @@ def late_dimension_backfill(spark: SparkSession, data_dir: str, warehouse: Wareh
     snapshots = dated_snapshots(spark, feeds)
     silver = SilverTables(warehouse or Warehouse.temporary(spark))
     lines = enrich_as_loaded(SilverView.of_feeds(feeds).lines, snapshots, feeds[HISTORY])
-    silver.orders.replace(silver.laid_out(lines))
+    replace(silver.orders, gather=False).replace(silver.laid_out(lines))
     return backfill(silver, snapshots)
