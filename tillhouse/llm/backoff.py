@@ -5,30 +5,37 @@ from its history. Any other token is read after following failure arcs, each of
 history at the price of its backoff weight (Allauzen, Mohri and Roark, ACL 2003).
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 
-from tillhouse.llm.words import positions_in_runs
-
 # The token that ends a text. As a history it stands for the start of the next one.
 END = 0
 
 _ROOT = 0
+_NO_NGRAM = 0
 _LANE_TOKENS = 256
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
 class Ngrams:
-    """A stream's n-grams of one length: the sorted distinct ``keys``, and ``which`` ends at each of ``positions``."""
+    """A stream's n-grams of one length: their distinct ``keys``, and ``which`` of those ends at each position.
+
+    Keys come in order of first occurrence, so that what is computed from them is read almost in sequence. The first
+    is a placeholder for the positions at which no n-gram ends.
+    """
 
     keys: np.ndarray
-    positions: np.ndarray
     which: np.ndarray
 
+    def first_positions(self) -> np.ndarray:
+        """Where each key but the placeholder first ends."""
+        highest = np.maximum.accumulate(self.which)
+        return 1 + np.flatnonzero(highest[1:] != highest[:-1])
+
 
 @dataclass(frozen=True)
 class TokenStream:
@@ -40,13 +47,21 @@ class TokenStream:
 
     def ngrams(self, length: int) -> Ngrams:
         """The n-grams that lie within one text and the END before it."""
-        token_hashes = self.hashes[self.tokens]
-        positions = 1 + np.flatnonzero(positions_in_runs(self.lengths) >= length - 2)
-        keys = token_hashes[positions]
+        if length == 1:
+            which, tokens = pd.factorize(np.append(np.int32(-1), self.tokens[1:]), size_hint=len(self.hashes))
+            return Ngrams(self.hashes[tokens], which)
+        token_hashes = self.hashes.take(self.tokens)
+        keys = token_hashes.copy()
         for back in range(1, length):
-            keys = (keys ^ keys >> np.uint64(32)) * _ODD_MULTIPLIER + token_hashes[positions - back]
-        keys, which = np.unique(keys, return_inverse=True)
-        return Ngrams(keys, positions, which)
+            keys ^= keys >> np.uint64(32)
+            keys *= _ODD_MULTIPLIER
+            keys[back:] += token_hashes[:-back]
+        text_starts = 1 + np.cumsum(self.lengths) - self.lengths
+        keys[0] = _NO_NGRAM
+        for offset in range(length - 2):
+            keys[(text_starts + offset)[self.lengths > offset]] = _NO_NGRAM
+        which, keys = pd.factorize(keys)
+        return Ngrams(keys, which)
 
     def total(self, per_token: np.ndarray) -> np.ndarray:
         """Each text's sum of a value that is given for every position of the stream."""
@@ -76,46 +91,49 @@ class Smoothing:
 
 
 class BackoffAutomaton:
-    """The states and arcs that a stream can reach, built from the training counts of its n-grams."""
+    """The states and arcs that a stream can reach. ``counts_of`` gives the training counts of keys of a length."""
 
-    def __init__(self, stream: TokenStream, counts_by_length: Iterable[np.ndarray], order: int, smoothing: Smoothing):
+    def __init__(
+        self, stream: TokenStream, counts_of: Callable[[int, np.ndarray], np.ndarray], order: int, smoothing: Smoothing
+    ):
         self._order = order
         self._labels = len(stream.hashes)
         self._unknown_weight = np.log10(smoothing.unigram(0))
         self.token_counts = np.zeros(self._labels, np.int64)
 
-        state_counts, state_probability, failure = np.zeros(1, np.int64), np.ones(1), np.array([_ROOT], np.int32)
+        state_counts, state_probability, state_backoff = np.zeros(1, np.int64), np.ones(1), np.ones(1)
+        failure = np.array([_ROOT], np.int32)
         state_at = np.full(len(stream.tokens), _ROOT, np.int32)
         start, arcs = _ROOT, []
-        for length, all_counts in enumerate(counts_by_length, start=1):
+        for length in range(1, order + 1):
             ngrams = stream.ngrams(length)
-            example = np.empty(len(ngrams.keys), np.int64)
-            example[ngrams.which] = ngrams.positions
+            all_counts = counts_of(length, ngrams.keys[1:])
             seen = all_counts > 0
-            at, counts = example[seen], all_counts[seen]
+            at, counts = ngrams.first_positions()[seen], all_counts[seen]
             label, history, suffix = stream.tokens[at], state_at[at - 1], state_at[at]
 
             if length == 1:
                 self.token_counts[label] = counts
                 probability = smoothing.unigram(counts)
             else:
-                share = smoothing.backoff(state_counts)[history]
+                share = state_backoff[history]
                 probability = (1 - share) * counts / state_counts[history] + share * state_probability[suffix]
 
             target = suffix
             if length < order:
                 states = np.where(seen, len(failure) + np.cumsum(seen, dtype=np.int32) - 1, _ROOT)
-                target, state_at[ngrams.positions] = states[seen], states[ngrams.which]
+                target, state_at = states[seen], np.append(np.int32(_ROOT), states)[ngrams.which]
                 start = state_at[-1] if length == 1 else start
                 state_at[0] = start
                 state_counts = np.concatenate([state_counts, counts])
                 state_probability = np.concatenate([state_probability, probability])
+                state_backoff = np.concatenate([state_backoff, smoothing.backoff(counts)])
                 failure = np.concatenate([failure, suffix])
             arcs.append((self._arc_key(history, label), np.log10(probability), np.where(label == END, start, target)))
 
         keys, self._arc_weight, self._arc_target = map(np.concatenate, zip(*arcs))
         self._arcs = pd.Index(keys)
-        self._failure, self._failure_weight = failure, np.log10(smoothing.backoff(state_counts))
+        self._failure, self._failure_weight = failure, np.log10(state_backoff)
 
     def _arc_key(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         return states.astype(np.int64) * self._labels + tokens

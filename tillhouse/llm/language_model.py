@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from functools import partial, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
@@ -28,9 +29,10 @@ BLOCK_BYTES = 6 * 2**20
 SHARD_TOKENS = 1_000_000
 
 _END_HASH = np.uint64(1)
+_LARGE_COUNT = 255
 _BLOCK = "doc_ids array<bigint>, training array<boolean>, lengths array<bigint>, hashes binary, tokens binary"
-_QUESTION = "block bigint, shard int, keys array<bigint>, counts array<int>"
-_ANSWER = "block bigint, shard int, counts array<bigint>, distinct_in_shard bigint"
+_QUESTION = "block bigint, shard int, keys binary, counts binary, large_counts binary"
+_ANSWER = "block bigint, shard int, counts binary, large_counts binary, distinct_in_shard bigint"
 _SCORES = (
     "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, unigram_score double, score double, "
     "perplexity double"
@@ -64,8 +66,8 @@ def score_texts(docs: DataFrame, training: Column, order: int = 3) -> DataFrame:
     smoothing = Smoothing(train_tokens, distinct_tokens)
 
     by_block = reduce(DataFrame.unionByName, answers.values()).drop("distinct_in_shard").groupBy("block")
-    blocks = _read_blocks(spark, blocks_path).groupBy("block")
-    return blocks.cogroup(by_block).applyInArrow(lambda block, found: _score(block, found, order, smoothing), _SCORES)
+    met = _read_blocks(spark, blocks_path).groupBy("block").cogroup(by_block)
+    return met.applyInArrow(lambda block, found: _score(block, found, order, shards, smoothing), _SCORES)
 
 
 def _store_blocks(texts: DataFrame) -> tuple[str, int, int]:
@@ -74,7 +76,8 @@ def _store_blocks(texts: DataFrame) -> tuple[str, int, int]:
     blocks = on_all_cores(texts, ["doc_id"]).mapInArrow(partial(_tokenize, block_bytes=BLOCK_BYTES), _BLOCK)
     lengths = {"tokens": "lengths", "training": "filter(lengths, (length, index) -> training[index])"}
     totals = (F.expr(f"sum(aggregate({of}, 0L, (a, b) -> a + b)) AS {name}") for name, of in lengths.items())
-    blocks.withColumn("block", F.monotonically_increasing_id()).observe(sizes, *totals).write.parquet(path)
+    numbered = blocks.withColumn("block", F.monotonically_increasing_id()).observe(sizes, *totals)
+    numbered.write.parquet(path, compression="none")
     return path, sizes.get["tokens"] or 0, sizes.get["training"] or 0
 
 
@@ -100,9 +103,9 @@ def _tokenize(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[p
             byte_planes = tokens.view(np.uint8).reshape(-1, 4).T
             yield pa.record_batch(
                 {
-                    "doc_ids": _lists([0], docs["doc_id"]),
-                    "training": _lists([0], docs["training"]),
-                    "lengths": _lists([0], words.per_text + 1),
+                    "doc_ids": _as_one_list(docs["doc_id"]),
+                    "training": _as_one_list(docs["training"]),
+                    "lengths": _as_one_list(words.per_text + 1),
                     "hashes": [np.append(_END_HASH, words.vocabulary_hashes()).astype("<u8").tobytes()],
                     "tokens": [zstandard.compress(byte_planes.tobytes(), 1)],
                 }
@@ -115,50 +118,83 @@ def _stream(block: pa.RecordBatch | pa.Table) -> TokenStream:
     return TokenStream(tokens, np.frombuffer(block["hashes"][0].as_py(), "<u8"), _flat(block["lengths"]))
 
 
-def _lists(starts: np.ndarray | list[int], values: np.ndarray | pa.Array) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.append(starts, len(values)).astype(np.int32), values)
+def _as_one_list(values: np.ndarray | pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays([0, len(values)], values)
 
 
 def _flat(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy(zero_copy_only=False)
 
 
+def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The runs of ``values`` between ``bounds`` as bytes, which Spark copies whole and not number by number."""
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def _unpacked(runs: pa.ChunkedArray, dtype: str) -> np.ndarray:
+    return np.frombuffer(b"".join(runs.to_numpy()), dtype)
+
+
+def _packed_counts(counts: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:
+    """One byte for each count, and the few that need more in a column of their own."""
+    large = np.flatnonzero(counts >= _LARGE_COUNT)
+    return {
+        "counts": _packed(np.minimum(counts, _LARGE_COUNT).astype("u1"), bounds),
+        "large_counts": _packed(counts[large].astype("<i8"), np.searchsorted(large, bounds)),
+    }
+
+
+def _unpacked_counts(rows: pa.Table) -> np.ndarray:
+    counts = _unpacked(rows["counts"], "u1").astype(np.int64)
+    counts[counts == _LARGE_COUNT] = _unpacked(rows["large_counts"], "<i8")
+    return counts
+
+
+def _shards_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    return ((keys >> 32) * shards >> 32).astype(np.min_scalar_type(shards))
+
+
 def _ask(batches: Iterator[pa.RecordBatch], length: int, shards: int) -> Iterator[pa.RecordBatch]:
     for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
         stream = _stream(block)
         ngrams = stream.ngrams(length)
-        in_training = np.repeat(_flat(block["training"]), stream.lengths)[ngrams.positions - 1]
-        counts = np.bincount(ngrams.which[in_training], minlength=len(ngrams.keys))
-        shard = ((ngrams.keys >> 32) * shards >> 32).astype(np.int32)
-        starts = np.flatnonzero(np.diff(shard, prepend=-1))
+        in_training = np.repeat(_flat(block["training"]), stream.lengths)
+        keys, counts = ngrams.keys[1:], np.bincount(ngrams.which[1:][in_training], minlength=len(ngrams.keys))[1:]
+        shard = _shards_of(keys, shards)
+        order = np.argsort(shard, kind="stable")
+        shard = shard[order].astype(np.int32)
+        bounds = np.append(np.flatnonzero(np.diff(shard, prepend=-1)), len(shard))
         yield pa.record_batch(
             {
-                "block": pa.repeat(block["block"][0], len(starts)),
-                "shard": shard[starts],
-                "keys": _lists(starts, ngrams.keys.view(np.int64)),
-                "counts": _lists(starts, counts.astype(np.int32)),
+                "block": pa.repeat(block["block"][0], len(bounds) - 1),
+                "shard": shard[bounds[:-1]],
+                "keys": _packed(keys[order].astype("<u8", copy=False), bounds),
+                **_packed_counts(counts[order], bounds),
             }
         )
 
 
 def _answer(questions: pa.Table) -> pa.Table:
     """Totals in the order in which they were asked for, so that no key has to travel back."""
-    which = pa.array(_flat(questions["keys"])).dictionary_encode().indices.to_numpy()
-    totals = np.bincount(which, _flat(questions["counts"])).astype(np.int64)
-    sizes = pc.list_value_length(questions["keys"]).to_numpy()
+    which, _ = pd.factorize(_unpacked(questions["keys"], "<u8"))
+    totals = np.bincount(which, _unpacked_counts(questions))
+    bounds = np.append(0, np.cumsum(pc.binary_length(questions["counts"])))
     distinct = np.zeros(len(questions), np.int64)
     distinct[0] = np.count_nonzero(totals)
-    counts = _lists(np.cumsum(sizes) - sizes, totals[which])
-    return pa.table(
-        {"block": questions["block"], "shard": questions["shard"], "counts": counts, "distinct_in_shard": distinct}
-    )
+    asker = {"block": questions["block"], "shard": questions["shard"]}
+    return pa.table({**asker, **_packed_counts(totals[which], bounds), "distinct_in_shard": distinct})
+
 
+def _score(block: pa.Table, answers: pa.Table, order: int, shards: int, smoothing: Smoothing) -> pa.Table:
+    def training_counts(length: int, keys: np.ndarray) -> np.ndarray:
+        found = answers.filter(pc.equal(answers["length"], length)).sort_by("shard")
+        counts = np.empty(len(keys), np.int64)
+        counts[np.argsort(_shards_of(keys, shards), kind="stable")] = _unpacked_counts(found)
+        return counts
 
-def _score(block: pa.Table, answers: pa.Table, order: int, smoothing: Smoothing) -> pa.Table:
     stream = _stream(block)
-    by_length = (answers.filter(pc.equal(answers["length"], length)) for length in range(1, order + 1))
-    counts = (_flat(found["counts"].take(pc.sort_indices(found["shard"]))) for found in by_length)
-    automaton = BackoffAutomaton(stream, counts, order, smoothing)
+    automaton = BackoffAutomaton(stream, training_counts, order, smoothing)
     token_counts = automaton.token_counts
     score = stream.total(automaton.traverse(stream.tokens))
     return pa.table(
