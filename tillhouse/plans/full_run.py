@@ -20,7 +20,6 @@ from tillhouse.plans.silver import SilverTables, Written
 from tillhouse.schemas import ARRIVAL, FEEDS, FILE_POSITION, LANDING, SOURCES
 from tillhouse.session import concurrently
 from tillhouse.sources.csv_files import header_of
-from tillhouse.sources.folders import has_files
 from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -47,7 +46,7 @@ def _daily_to_bronze(warehouse: Warehouse, daily_dir: str, loaded_at: datetime |
     is new, in order of path.
     """
     spark, intake = warehouse.spark, CsvIntake(warehouse)
-    if has_files(spark, daily_dir) and set(LANDING.names) <= set(header_of(spark, daily_dir)):
+    if set(LANDING.names) <= set(header_of(spark, daily_dir)):
         copy_to_bronze(warehouse, DAILY, daily_dir)
     else:
         intake.ingest_folder(daily_dir, loaded_at, reread=True)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.csv_cells import split_cells
 from tillhouse.schemas import FILE_POSITION
 from tillhouse.scratch import measure
 from tillhouse.sources.csv_lines import first_files, number_lines, parse_lines, per_file, scan_text
@@ -21,8 +22,10 @@ _DIALECT = {
 
 
 def header_of(spark: SparkSession, path: str) -> list[str]:
-    """The column names of a CSV file, or of the first of a folder of files."""
-    return spark.read.options(**_DIALECT, multiLine=True, recursiveFileLookup=True).csv(path).columns
+    """The column names of a CSV file, or of one of a folder of files; none if it is empty or badly quoted."""
+    first_blocks = scan_text(spark, path).where("_metadata.file_block_start = 0")
+    header = first_blocks.select(split_cells(F.rtrim("value", F.lit("\r")))).first()
+    return (header and header[0]) or []
 
 
 def read_csv(spark: SparkSession, path: str, declared: StructType, multi_line: bool = True) -> DataFrame:
