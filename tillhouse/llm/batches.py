@@ -46,6 +46,8 @@ def with_text_columns(
             for run in text_slices(texts, slice_bytes):
                 values = compute(texts[run])
                 yield pa.StructArray.from_arrays([pa.array(values[f.name], f.type) for f in fields], fields=fields)
+            # A worker outlives its task, and Arrow would keep the largest batch's memory for as long.
+            pa.default_memory_pool().release_unused()
 
     # Marked so that a later filter on the new columns cannot make Spark call the function a second time.
     once = from_texts.asNondeterministic()

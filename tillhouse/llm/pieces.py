@@ -1,4 +1,4 @@
-"""SentencePiece encoding and decoding. Each task cuts every distinct word of some megabytes of text only once."""
+"""SentencePiece encoding and decoding. Each task cuts every distinct word of a few megabytes of text only once."""
 
 from collections.abc import Iterator
 from itertools import pairwise
@@ -11,15 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tillhouse.llm.batches import text_slices, with_text_columns
+from tillhouse.llm.batches import with_text_columns
 from tillhouse.llm.segmentation import Segmenter
 
 # What SentencePiece writes for a space.
 _MARK = "▁"
 
-_SLICE_BYTES = 16 * 2**20
-_DECODED_BYTES = 2**20
-
 
 def encode_pieces(docs: DataFrame, model_file: str, verify: bool = False) -> DataFrame:
     """``docs`` with the ``token_ids`` of each whole text under a unigram or BPE model, and their number ``n_tokens``.
@@ -39,14 +36,13 @@ def encode_pieces(docs: DataFrame, model_file: str, verify: bool = False) -> Dat
             ids = codec.encode(texts)
             columns = {"token_ids": ids, "n_tokens": pc.list_value_length(ids).fill_null(0)}
             if verify:
-                same = [pc.equal(codec.decode(ids[run]), texts[run]) for run in text_slices(texts, _DECODED_BYTES)]
-                columns["round_trip"] = pa.concat_arrays(same).fill_null(True)
+                columns["round_trip"] = pc.equal(codec.decode(ids), texts).fill_null(True)
             return columns
 
         return encode
 
     schema = "token_ids array<int>, n_tokens bigint" + (", round_trip boolean" if verify else "")
-    return with_text_columns(docs, schema, prepare, _SLICE_BYTES)
+    return with_text_columns(docs, schema, prepare)
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
