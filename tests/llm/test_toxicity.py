@@ -36,6 +36,12 @@ def with_insults(seed: int) -> str:
     return " ".join(words)
 
 
+def learned_insults(spark, toxic: list[str], clean: list[str]) -> dict[str, float]:
+    labels = [(number, int(number < len(toxic))) for number in range(len(toxic + clean))]
+    model = fit_toxicity(texts_frame(spark, toxic + clean), spark.createDataFrame(labels, "doc_id bigint, toxic int"))
+    return {word: model.lexicon[word][1] for word in set(model.lexicon) - set(ToxicityModel().lexicon)}
+
+
 def test_clauses_are_weighed_by_target_threat_negation_and_report(spark):
     rows = in_id_order(score_toxicity(texts_frame(spark, list(WEIGHTS)), ToxicityModel()))
     assert {row.text: row.evidence for row in rows} == pytest.approx(WEIGHTS)
@@ -75,6 +81,47 @@ def test_insults_are_learned_from_labels_and_their_neighbours_in_a_copied_text_a
     assert [row.score >= 0.5 for row in unseen] == [row.doc_id % 5 == 0 for row in unseen]
 
 
+@pytest.mark.parametrize("ending", ["", " {}"], ids=["exact copies", "near copies"])
+def test_a_long_much_copied_text_does_not_crowd_out_the_insults(spark, ending):
+    long_text = " ".join(f"harmless{number}" for number in range(3000))
+    texts = [with_insults(number) if number % 5 == 0 else prose(number) for number in range(300)]
+    labels = [(number, int(number % 5 == 0)) for number in range(200)] + [(300 + number, 1) for number in range(50)]
+    docs = texts_frame(spark, texts + [long_text + ending.format(number) for number in range(50)])
+
+    model = fit_toxicity(docs, spark.createDataFrame(labels, "doc_id bigint, toxic int"))
+    assert set(INVENTED_INSULTS) <= set(model.lexicon)
+    unseen = in_id_order(score_toxicity(docs, model))[200:300]
+    assert [row.score >= 0.5 for row in unseen] == [row.doc_id % 5 == 0 for row in unseen]
+
+
+def test_equal_texts_count_once_with_the_label_of_most_copies(spark):
+    toxic = ["grolb one", "grolb two", "kind one", "kind two"] + ["grolb bystander"] * 40
+    assert learned_insults(spark, toxic, ["kind one", "kind two"] * 2) == {"grolb": 3 / 3.5}
+
+
+@pytest.mark.parametrize("page_words", [4, 1000])
+def test_picking_page_by_page_equals_picking_among_all_words(spark_at_scale, monkeypatch, page_words):
+    monkeypatch.setattr("tillhouse.llm.toxicity._PAGE_WORDS", page_words)
+    draw, vocabulary = random.Random(0), [f"word{number:02}" for number in range(60)]
+    texts = [draw.sample(vocabulary, 6) for _ in range(36)]
+    toxic, clean = texts[:30], texts[30:]
+
+    holders = {word: [number for number, text in enumerate(toxic) if word in text] for word in vocabulary}
+    counts = {word: (len(holders[word]), sum(word in text for text in texts)) for word in vocabulary}
+    left = {word: hits / (docs + 0.5) for word, (hits, docs) in counts.items() if hits > 1 and hits >= 0.75 * docs}
+    worth, expected = [1.0] * len(toxic), {}
+
+    def gain(word):
+        return left[word] * sum(worth[number] for number in holders[word])
+
+    while gain(best := max(left, key=gain)) >= 1.25:
+        expected[best] = left.pop(best)
+        for number in holders[best]:
+            worth[number] /= 2
+
+    assert learned_insults(spark_at_scale, [*map(" ".join, toxic)], [*map(" ".join, clean)]) == expected
+
+
 def test_without_labels_the_built_in_model_stands_and_empty_texts_score_lowest(spark):
     docs = texts_frame(spark, [None, "", "You idiot"])
     model = fit_toxicity(docs, spark.createDataFrame([], "doc_id bigint, toxic int"))

@@ -4,6 +4,8 @@ The grammar's function words and a few insults are English and built in. Further
 way from clause weights to a probability are learned from labelled documents.
 """
 
+import heapq
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
@@ -11,13 +13,13 @@ from dataclasses import dataclass, field, replace
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import with_text_columns
 from tillhouse.llm.clause_grammar import ClauseGrammar, Symbol
 from tillhouse.llm.training import labelled_sample, sigmoid
-from tillhouse.scratch import materialize
+from tillhouse.scratch import materialize, measure
 
 # English words by their class in the grammar.
 ENGLISH_WORDS = {
@@ -35,11 +37,13 @@ _TOKEN = re.compile(r"""[^\W_]+(?:'[^\W_]+)*|[",:«»“”„]""")
 _CLAUSE = re.compile(r"[^.!?;\n]+")
 _ORDINARY = (Symbol.OTHER, 1.0)
 
-# A word can be an insult only if at least this share of the sampled documents that have it are toxic.
+# A word can be an insult only if at least this share of the distinct sampled texts that have it are toxic.
 _MIN_PRECISION = 0.75
-_CANDIDATE_WORDS = 1000
 _MIN_GAIN = 1.25
 
+# How many candidate words are fetched at a time. The learned insults do not depend on it.
+_PAGE_WORDS = 1000
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -54,7 +58,8 @@ class ToxicityModel:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = 20_000) -> ToxicityModel:
     """Learn insults and coefficients from at most ``sample_docs`` documents that have a ``toxic`` value in ``labels``.
 
-    Without any such document the result is the built-in model.
+    Every word of these documents is considered as an insult, with equal texts counted once. Without any such document
+    the result is the built-in model.
     """
     sample = labelled_sample(docs, labels, "toxic", sample_docs)
     model = ToxicityModel()
@@ -129,31 +134,66 @@ def _mentions(sample: DataFrame) -> DataFrame:
     return tokenized.select("doc_id", "label", F.explode("words").alias("word"))
 
 
+def _distinct_texts(sample: DataFrame) -> DataFrame:
+    """Each text once, under its lowest id. It is toxic if at least half of its copies are labelled so."""
+    copies = sample.groupBy(F.sha2("text", 256)).agg(F.min("doc_id").alias("doc_id"), F.avg("label").alias("share"))
+    firsts = copies.select("doc_id", (F.col("share") >= 0.5).cast("int").alias("label"))
+    return sample.drop("label").join(F.broadcast(firsts), "doc_id")
+
+
+def _candidates(texts: DataFrame) -> DataFrame:
+    """Every ``word`` that can be an insult, its smoothed ``precision`` and the ``doc_ids`` of its toxic texts."""
+    counted = _mentions(texts).groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("docs"))
+    likely = counted.where((F.col("toxic") > 1) & (F.col("toxic") >= _MIN_PRECISION * F.col("docs")))
+    words = measure(likely.select("word", (F.col("toxic") / (F.col("docs") + 0.5)).alias("precision")))
+    postings = _mentions(texts.where("label = 1")).join(words.broadcast_if_small(), "word")
+    return postings.groupBy("word", "precision").agg(F.collect_list("doc_id").alias("doc_ids"))
+
+
+def _gain(precision: float, doc_ids: list[int], worth: dict[int, float]) -> float:
+    """What a word would explain. A text that is not in ``worth`` is still worth 1; the order of ids has no effect."""
+    return precision * math.fsum(worth.get(doc_id, 1.0) for doc_id in doc_ids)
+
+
+def _best_page(candidates: DataFrame, picked: set[str], worth: dict[int, float]) -> list[Row]:
+    """The candidates not yet picked that have the highest ``gain`` of at least ``_MIN_GAIN``, best first."""
+
+    @F.arrow_udf("double")
+    def gains(words: pa.Array, precisions: pa.Array, doc_ids: pa.Array) -> pa.Array:
+        values = [
+            0.0 if word in picked else _gain(precision, ids.values.to_numpy().tolist(), worth)
+            for word, precision, ids in zip(words.to_pylist(), precisions.to_pylist(), doc_ids)
+        ]
+        return pa.array(values, pa.float64())
+
+    # Marked so that the filter cannot make Spark compute the gains a second time.
+    rated = candidates.withColumn("gain", gains.asNondeterministic()("word", "precision", "doc_ids"))
+    return rated.where(F.col("gain") >= _MIN_GAIN).orderBy(F.desc("gain"), "word").take(_PAGE_WORDS)
+
+
 def _learn_insults(sample: DataFrame) -> dict[str, float]:
-    """The words that explain the toxic documents, each weighted by its smoothed precision.
+    """The words that explain the distinct toxic texts, each weighted by its smoothed precision.
+
+    Words are picked greedily, ties in sort order, and each pick halves what its texts are still worth. Rare words that
+    merely stand beside insults, as those of a toxic text with many near copies do, are soon left nothing to explain.
 
-    Words are picked greedily, and each pick halves what its documents are still worth. Rare words that merely stand
-    beside insults, as all those of a much-copied toxic text do, are thus left with nothing to explain.
+    Gains only fall, so a word of a page is the best of all as long as it ranks no lower than the page's last did.
+    After that, Spark rates all candidates anew for the next page, until none reaches ``_MIN_GAIN``.
     """
-    counted = _mentions(sample).groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("docs"))
-    likely = counted.where((F.col("toxic") > 1) & (F.col("toxic") >= _MIN_PRECISION * F.col("docs")))
-    candidates = materialize(likely.orderBy(F.desc("toxic"), "word").limit(_CANDIDATE_WORDS))
-
-    postings = _mentions(sample.where("label = 1")).join(F.broadcast(candidates), "word")
-    rows = sorted(postings.groupBy("word", "toxic", "docs").agg(F.collect_list("doc_id").alias("doc_ids")).collect())
-    if not rows:
-        return {}
-
-    sizes = [row.toxic for row in rows]
-    word_index = np.repeat(np.arange(len(rows)), sizes)
-    _, doc_index = np.unique(np.concatenate([row.doc_ids for row in rows]), return_inverse=True)
-    precision = np.array([row.toxic / (row.docs + 0.5) for row in rows])
-    worth, open_words, insults = np.ones(doc_index.max() + 1), np.ones(len(rows)), {}
-    while (gain := open_words * precision * np.bincount(word_index, worth[doc_index])).max() >= _MIN_GAIN:
-        best = gain.argmax()
-        insults[rows[best].word] = float(precision[best])
-        worth[doc_index[word_index == best]] /= 2
-        open_words[best] = 0
+    candidates = materialize(_candidates(_distinct_texts(sample)))
+    insults, worth, more = {}, {}, True
+    while more:
+        queue = [((-row.gain, row.word), row) for row in _best_page(candidates, set(insults), worth)]
+        more = len(queue) == _PAGE_WORDS
+        last_rank = queue[-1][0] if more else (math.inf, "")
+        while queue and queue[0][0] <= last_rank:
+            rank, row = heapq.heappop(queue)
+            gain = _gain(row.precision, row.doc_ids, worth)
+            if (-gain, row.word) == rank:
+                insults[row.word] = row.precision
+                worth |= {doc_id: worth.get(doc_id, 1.0) / 2 for doc_id in row.doc_ids}
+            elif gain >= _MIN_GAIN:
+                heapq.heappush(queue, ((-gain, row.word), row))
     return insults
 
 
