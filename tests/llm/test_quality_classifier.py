@@ -61,6 +61,26 @@ def test_attention_finds_the_one_passage_that_spoils_a_text(spark):
         assert row.score > 0.5 or np.argmax(row.attention) == row.doc_id % 7
 
 
+def test_long_texts_are_learned_from_all_their_passages(spark):
+    good = [prose(number, PASSAGE_WORDS) for number in range(200)]
+
+    def text(number):
+        passages = good[number : number + 96]
+        if number % 2:
+            # One passage is corrupted on purpose, made up for the test, and always at an odd place.
+            passages[number] = junk(4 * number, PASSAGE_WORDS)
+        return " ".join(passages)
+
+    texts = [text(number) for number in range(80)]
+    docs = texts_frame(spark, texts)
+    labels = spark.createDataFrame([(number, 1 - number % 2) for number in range(60)], LABELS)
+    model = fit_quality(docs, labels, steps=400)
+    for row in in_id_order(score_quality(docs, model))[60:]:
+        assert (row.score < 0.5) == row.doc_id % 2
+        assert row.score > 0.5 or np.argmax(row.attention) == row.doc_id
+    np.testing.assert_allclose(model.center, encode_passages(pa.array(texts[:60]))[0].mean(axis=0))
+
+
 def test_without_labels_every_text_scores_one_half(spark):
     docs = texts_frame(spark, [None, "", prose(1)])
     model = fit_quality(docs, spark.createDataFrame([(0, None), (7, 1)], LABELS))

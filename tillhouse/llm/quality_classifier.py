@@ -18,19 +18,21 @@ def fit_quality(
     docs: DataFrame,
     labels: DataFrame,
     sample_docs: int = 4000,
-    sample_passages: int = 48,
+    sample_passages: int | None = None,
     steps: int = 1000,
     seed: int = 0,
 ) -> GatedAttention:
     """Learn the passage encoder, the attention and the output from the ``quality`` values in ``labels``.
 
-    The model is fitted on at most ``sample_docs`` documents, and on at most ``sample_passages`` evenly spaced
-    passages of each. Without a labelled document, it scores every text 0.5.
+    The model is fitted on at most ``sample_docs`` documents and on every passage of each, since a single passage may
+    explain a label. Without a labelled document, it scores every text 0.5.
+
+    A caller whose texts are alike throughout may ask for at most ``sample_passages`` evenly spaced passages of each.
     """
 
     def bags(texts: pa.Array) -> dict:
         passages, sizes = encode_passages(texts)
-        kept = np.minimum(sizes, sample_passages)
+        kept = sizes if sample_passages is None else np.minimum(sizes, sample_passages)
         spacing = positions_in_runs(kept) * sizes.repeat(kept) // kept.repeat(kept)
         rows = (np.cumsum(sizes) - sizes).repeat(kept) + spacing
         return {"bag": np.split(passages[rows].ravel(), np.cumsum(kept)[:-1] * FEATURES)}
