@@ -70,7 +70,9 @@ def has_files(spark: SparkSession, folder: str) -> bool:
 
 def path_under(spark: SparkSession, folder: str, uri: Column) -> Column:
     """The plain path under ``folder`` of a file that a scan names by its encoded ``uri``."""
-    file_system, path = _resolve(spark, folder)
+    _, normalized = _resolve(spark, folder)
+    # Resolving a final ".." leaves a slash, which would count as one more level.
+    file_system, path = _resolve(spark, normalized.toString())
     ancestors = rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{file_system.makeQualified(path).depth()}}}/"
     return F.url_decode(F.replace(F.regexp_replace(uri, ancestors, ""), F.lit("+"), F.lit("%2B")))
 

@@ -33,7 +33,7 @@ def log_changes(table: Table, rows: DataFrame) -> None:
         unseen = "seen_load IS NULL OR (ingestion_timestamp, line_no) > (seen_load, seen_line)"
         sightings, current = lookup(sightings, marks, LINE_KEY, ARRIVAL).where(unseen), newest.rows
     carried = [name for name in LINE_VALUES if name not in _COMPARED]
-    versions = new_versions(sightings, current, "row_id", ARRIVAL, _COMPARED, carried)
+    versions = new_versions(sightings, current, "row_id", ARRIVAL, _COMPARED, carried=carried)
     columns = {"version": F.col("version").cast("int"), "previous_sales": F.col("before.sales")}
     table.append(versions.withColumns(columns).drop("before"))
 
