@@ -11,6 +11,9 @@ from tillhouse.scratch import Measured, measure, measure_in_place
 _SAMPLE_FRACTION = 0.02
 _PIECES_PER_PARTITION = 4
 
+# A key filter has 32 bits for each key until it has this many 64-bit words, which is 24 MB as a table.
+_FILTER_WORDS = 2**20
+
 
 def lookup(
     facts: DataFrame,
@@ -72,6 +75,25 @@ def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
     return counts.rows.select("_key_hash", F.ceil(share * all_pieces).alias("_pieces")).where("_pieces > 1")
 
 
+def flag_candidates(rows: DataFrame, keys: Measured, flag: str) -> DataFrame:
+    """Set ``flag`` on every row that has one of the ``keys``, and on a few others, without shuffling the rows.
+
+    The keys are folded into a Bloom filter of one hash function, which is small enough to broadcast however many they
+    are. Beyond a few million keys, a growing share of the other rows is flagged too.
+    """
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys.rows.columns))
+    word = F.pmod(F.shiftright(key_hash, 6), F.lit(min(keys.count // 2 + 1, _FILTER_WORDS)))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(key_hash, F.lit(64)).cast("int"))
+    words = keys.rows.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    return probed.withColumn(flag, F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0).drop("_word", "_bits")
+
+
+def candidates(rows: DataFrame, keys: Measured) -> DataFrame:
+    """The rows that :func:`flag_candidates` flags."""
+    return flag_candidates(rows, keys, "_candidate").where("_candidate").drop("_candidate")
+
+
 def with_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``wanted``. Null is a key value like any other."""
     return rows.alias("kept").join(wanted.alias("wanted"), same_values("kept", "wanted", keys), "left_semi")

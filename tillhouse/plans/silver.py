@@ -16,7 +16,7 @@ from tillhouse.operators.ranking import earliest
 from tillhouse.plans.cleaning import DAILY, DATE_COLUMNS, HISTORY, INVALID, RAW_COLUMNS, clean_lines
 from tillhouse.plans.dimensions import DIMENSIONS, LATE_DIMENSIONS, NO_SNAPSHOTS, Snapshots
 from tillhouse.plans.loads import LOAD, LOAD_DAY, load_day
-from tillhouse.plans.silver_view import LINE_KEY, first_valid_lines, history_lines, history_rejects
+from tillhouse.plans.silver_view import LINE_KEY, first_valid_lines, history_lines, history_rejects, lines_to_store
 from tillhouse.schemas import ARRIVAL, FILE_POSITION, ORDER_LINE
 from tillhouse.scratch import materialize, measure, measure_in_place
 from tillhouse.session import concurrently
@@ -106,7 +106,7 @@ class SilverTables:
         large, small = self.snapshots.large_and_small()
 
         def replace_orders() -> int:
-            lines = large.enrich(self.laid_out(history_lines(order_items)), order_items)
+            lines = large.enrich(self.laid_out(lines_to_store(order_items)), order_items)
             return _for_history(self.orders).replace(lines, widen=lambda rows: self.laid_out(small.enrich(rows)))
 
         written = Written(*concurrently(self.spark, [replace_orders, lambda: self.rebuild_rejects(order_items)]))

@@ -11,17 +11,20 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import measure_keys, narrowed_to
+from tillhouse.operators.joins import flag_candidates, measure_keys, narrowed_to
 from tillhouse.operators.ranking import earliest, latest
 from tillhouse.plans.cleaning import DAILY, HISTORY, INVALID, VALID, clean_lines
 from tillhouse.plans.dimensions import DIMENSIONS, Dimension, Snapshots
 from tillhouse.schemas import ARRIVAL
-from tillhouse.scratch import materialize
+from tillhouse.scratch import materialize, measure
+from tillhouse.session import broadcast_limit
 from tillhouse.sources.feeds import FeedFolder, Feeds
 from tillhouse.sources.folders import exists
 
 LINE_KEY = ("row_id",)
 
+_KEY_BYTES = 8
+
 
 def newest_copies(lines: DataFrame) -> DataFrame:
     """The latest copy of each key, valid or not."""
@@ -63,6 +66,28 @@ def merged_lines(order_items: DataFrame, daily_items: DataFrame) -> DataFrame:
     )
 
 
+def lines_to_store(order_items: DataFrame, daily_items: DataFrame | None = None) -> DataFrame:
+    """:func:`history_lines`, or with ``daily_items`` :func:`merged_lines`, for a caller that needs every column.
+
+    A row whose key comes only once has no copy to be compared with. So once the keys alone outgrow the broadcast limit,
+    they are counted first, and only the rows whose key may come again are shuffled. A smaller history is not worth
+    the two further scans.
+    """
+
+    def decided(rows: DataFrame) -> DataFrame:
+        return history_lines(rows) if daily_items is None else merged_lines(rows, daily_items)
+
+    if order_items.count() * _KEY_BYTES <= broadcast_limit(order_items.sparkSession):
+        return decided(order_items)
+    keys = order_items.select(*LINE_KEY)
+    if daily_items is not None:
+        keys = keys.union(daily_items.select(*LINE_KEY))
+    repeated = measure(keys.dropna().groupBy(*LINE_KEY).count().where("count > 1").drop("count"))
+    flagged = flag_candidates(order_items, repeated, "_contested")
+    alone, contested = (flagged.where(test).drop("_contested") for test in ("NOT _contested", "_contested"))
+    return clean_lines(alone, HISTORY).where(VALID).unionByName(decided(contested))
+
+
 @dataclass(frozen=True)
 class SilverView:
     """Silver's lines, with dimension attributes joined only when a report asks for them.
