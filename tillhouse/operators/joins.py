@@ -1,8 +1,8 @@
 """Joins that broadcast only what was measured to be small, and that stay balanced otherwise."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.comparison import same_values
@@ -11,6 +11,9 @@ from tillhouse.scratch import Measured, measure, measure_in_place
 _SAMPLE_FRACTION = 0.02
 _PIECES_PER_PARTITION = 4
 
+# A cell's rows are wide, and the task that holds them may have to sort them for a partitioned write.
+_ROWS_PER_CELL = 750_000
+
 # A key filter has 32 bits for each key until it has this many 64-bit words, which is 24 MB as a table.
 _FILTER_WORDS = 2**20
 
@@ -75,6 +78,50 @@ def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
     return counts.rows.select("_key_hash", F.ceil(share * all_pieces).alias("_pieces")).where("_pieces > 1")
 
 
+def lookup_all(
+    facts: DataFrame,
+    tables: Mapping[str, Measured],
+    spread_by: Sequence[str],
+    superset: DataFrame | None = None,
+    gather_by: Column | None = None,
+) -> DataFrame:
+    """Left-join ``facts`` to several tables, each named by its key. However many are large, facts are shuffled once.
+
+    For the large tables, the facts are dealt into cells of bounded size, and each cell is sent just the table rows that
+    its facts name. A cell holds one value of ``gather_by``, which must have few, or else a part of the first large
+    table's keys. One that would be crowded is split by the hash of ``spread_by``.
+
+    ``superset`` is a cheaper frame that has every fact, as far as the keys, ``spread_by`` and ``gather_by`` go.
+    """
+    if large := [key for key, table in tables.items() if not table.small]:
+        source = facts if superset is None else superset
+        count, cores = source.count(), facts.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, count // _ROWS_PER_CELL)
+        zone = F.pmod(F.xxhash64(large[0]), F.lit(tasks)) if gather_by is None else F.xxhash64(gather_by)
+        pieces = F.greatest(F.round(F.count("*") * tasks / max(count, 1)), F.lit(1)).cast("int").alias("_pieces")
+        zones = source.groupBy(zone.alias("_zone")).agg(pieces)
+        cells = measure(zones.withColumn("_end", F.sum("_pieces").over(Window.orderBy("_zone"))), count=F.max("_end"))
+
+        def placed(rows: DataFrame) -> DataFrame:
+            cell = (F.col("_end") - 1 - F.pmod(F.xxhash64(*spread_by), "_pieces")).cast("int")
+            zoned = rows.withColumn("_zone", zone).join(F.broadcast(cells.rows), "_zone", "left")
+            return zoned.withColumn("_cell", F.coalesce(cell, F.lit(0))).drop(*cells.rows.columns)
+
+        def dealt(rows: DataFrame) -> DataFrame:
+            return rows.repartitionById(cells.observed["count"] or 1, "_cell")
+
+        facts = dealt(placed(facts))
+        for key in large:
+            named = placed(source).select("_cell", key).distinct()
+            needed = dealt(named.join(tables[key].rows.hint("merge"), key))
+            facts = facts.join(needed.hint("shuffle_hash"), ["_cell", key], "left")
+        facts = facts.drop("_cell")
+    for key, table in tables.items():
+        if key not in large:
+            facts = lookup(facts, table, [key], spread_by)
+    return facts
+
+
 def flag_candidates(rows: DataFrame, keys: Measured, flag: str) -> DataFrame:
     """Set ``flag`` on every row that has one of the ``keys``, and on a few others, without shuffling the rows.
 

@@ -10,8 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import month_key
-from tillhouse.operators.joins import not_yet_stored
+from tillhouse.functions.dates import month_key, strict_date
+from tillhouse.operators.joins import lookup_all, not_yet_stored
 from tillhouse.operators.ranking import earliest
 from tillhouse.plans.cleaning import DAILY, DATE_COLUMNS, HISTORY, INVALID, RAW_COLUMNS, clean_lines
 from tillhouse.plans.dimensions import DIMENSIONS, LATE_DIMENSIONS, NO_SNAPSHOTS, Snapshots
@@ -76,7 +76,7 @@ class SilverTables:
     The history is one partition, which takes no shuffle beyond the de-duplication, and so is each day's loads, so
     that withdrawing a load leaves the other days alone. Lines that lack their customer or product are kept in
     ``-incomplete`` partitions beside those, the only ones that a backfill touches. Where lines get corrected, store
-    them ``by_month`` of ordering: the build then takes a second shuffle, but an update rewrites only its months.
+    them ``by_month`` of ordering: the build then shuffles every line, but an update rewrites only its months.
     A table that is already stored by month stays so.
     """
 
@@ -106,8 +106,14 @@ class SilverTables:
         large, small = self.snapshots.large_and_small()
 
         def replace_orders() -> int:
-            lines = large.enrich(self.laid_out(lines_to_store(order_items)), order_items)
-            return _for_history(self.orders).replace(lines, widen=lambda rows: self.laid_out(small.enrich(rows)))
+            table, lines = _for_history(self.orders), self.laid_out(lines_to_store(order_items))
+            if large.by_key:
+                # The one shuffle that joins the large dimensions gathers the months as well.
+                month = month_key("order_date") if table.gather else None
+                dated = order_items.withColumn("order_date", strict_date("order_date"))
+                lines = lookup_all(lines.drop(table.partition_by), large.by_key, LINE_KEY, dated, gather_by=month)
+                table = replace(table, gather=False)
+            return table.replace(lines, widen=lambda rows: self.laid_out(small.enrich(rows)))
 
         written = Written(*concurrently(self.spark, [replace_orders, lambda: self.rebuild_rejects(order_items)]))
         log.info("Built silver with %d lines and %d rejects", *written)
