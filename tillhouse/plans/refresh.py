@@ -1,12 +1,13 @@
 """Carrying changed customers, products and locations into the stored silver and gold."""
 
-from functools import partial, reduce
+from collections.abc import Mapping
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.comparison import same_values
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import candidates, flag_candidates, lookup, lookup_all
 from tillhouse.plans.dimensions import DIMENSIONS, Dimension
 from tillhouse.plans.gold import GOLD_TABLES, GoldTable, stacked
 from tillhouse.plans.gold_layer import GoldLayer
@@ -23,15 +24,20 @@ def refresh_dimensions(silver: SilverTables) -> DataFrame:
 
     Returns each such group of the published tables with its ``lines_out`` and ``lines_in`` and its stored values
     afterwards, which are null if it was emptied. Silver is rewritten last, and only in the partitions that have a
-    stale line, so a refresh that fails is completed by the next and one with nothing to do writes nothing.
+    stale line, so a refresh that fails is completed by the next and one with nothing to do writes nothing. The other
+    lines of those partitions go from the old files to the new without a shuffle.
     """
     gold = GoldLayer(silver)
     gold.catch_up()
     stored = silver.orders.read()
-    changed = silver.orders.stage(_refreshed_lines(silver, stored))
+    stale = _stale_members(silver, stored)
+    suspects, others = _split_off_suspects(stored, stale)
+    partition = F.col(silver.orders.partition_by).cast("string")
+    differs = F.col("before") != F.struct(*_ATTRIBUTES)
+    refreshed = measure(_refreshed_lines(suspects, stale, partition), touched=F.collect_set(F.when(differs, partition)))
 
     def restate(table: GoldTable) -> DataFrame:
-        entries = _entries(table, changed.rows)
+        entries = _entries(table, refreshed.rows)
         out, back = F.count_if(F.col("line_count") < 0), F.count_if(F.col("line_count") > 0)
         moves = measure(entries.groupBy("group").agg(out.alias("lines_out"), back.alias("lines_in")))
         if moves.count:
@@ -40,9 +46,10 @@ def refresh_dimensions(silver: SilverTables) -> DataFrame:
 
     tables = [table for table in gold.totals if set(table.columns) <= set(_ATTRIBUTES)]
     moves = dict(zip(tables, concurrently(silver.spark, (partial(restate, table) for table in tables))))
-    if changed.count:
+    if touched := list(refreshed.observed["touched"]):
         gold.publish_reports()
-        silver.orders.exchange(changed, changed, LINE_KEY)
+        lines = others.unionByName(refreshed.rows.drop("before"))
+        silver.orders.overwrite_partitions(lines.where(partition.isin(touched)), touched)
 
     def beside_stored(table: GoldTable) -> DataFrame:
         values = gold.tables()[table.name].withColumn("group", F.struct(*table.keys)).drop(*table.keys)
@@ -51,24 +58,38 @@ def refresh_dimensions(silver: SilverTables) -> DataFrame:
     return stacked({table.name: beside_stored(table) for table in tables if table in GOLD_TABLES})
 
 
-def _refreshed_lines(silver: SilverTables, stored: DataFrame) -> DataFrame:
-    """The lines whose attributes are out of date, with the current ones, and the old ones in the struct ``before``.
+def _stale_members(silver: SilverTables, stored: DataFrame) -> dict[Dimension, Measured]:
+    """The ids that some line holds outdated attributes of, with the current ones in a struct named after the feed."""
 
-    The stale ids are found first, from each id's distinct attributes, so that only their lines meet the dimensions.
-    """
-
-    def stale_ids(dimension: Dimension) -> Measured:
+    def stale(dimension: Dimension) -> Measured:
         held = stored.select(dimension.key, *dimension.attributes).distinct().alias("held")
         met = held.join(silver.snapshots.by_key[dimension.key].rows.alias("now"), dimension.key, "left")
-        stale = met.where(~same_values("held", "now", dimension.attributes))
-        return measure(stale.select(dimension.key, F.lit(True).alias(f"stale_{dimension.feed}")).distinct())
+        current = F.struct(*(f"now.{name}" for name in dimension.attributes)).alias(dimension.feed)
+        outdated = met.where(~same_values("held", "now", dimension.attributes))
+        return measure(outdated.select(dimension.key, current).distinct())
+
+    return dict(zip(DIMENSIONS, concurrently(silver.spark, (partial(stale, dimension) for dimension in DIMENSIONS))))
+
+
+def _split_off_suspects(stored: DataFrame, stale: Mapping[Dimension, Measured]) -> tuple[DataFrame, DataFrame]:
+    """The lines that may have a stale id, and all the others."""
+    flags = {dimension: f"_stale_{dimension.feed}" for dimension in stale}
+    for dimension, flag in flags.items():
+        stored = flag_candidates(stored, stale[dimension].select(dimension.key), flag)
+    suspect = F.expr(" OR ".join(flags.values()))
+    return stored.where(suspect).drop(*flags.values()), stored.where(~suspect).drop(*flags.values())
+
 
-    ids = concurrently(silver.spark, (partial(stale_ids, dimension) for dimension in DIMENSIONS))
-    flags = [stale.rows.columns[1] for stale in ids]
-    marked = reduce(lambda rows, stale: lookup(rows, stale, stale.rows.columns[:1], LINE_KEY), ids, stored)
-    suspects = marked.dropna(how="all", subset=flags).withColumn("before", F.struct(*_ATTRIBUTES))
-    refreshed = silver.snapshots.enrich(suspects.drop(*flags, *_ATTRIBUTES))
-    return refreshed.where(F.col("before") != F.struct(*_ATTRIBUTES))
+def _refreshed_lines(lines: DataFrame, stale: Mapping[Dimension, Measured], partition: Column) -> DataFrame:
+    """The lines with their current attributes, and the stored ones in the struct ``before``."""
+    members = {dimension.key: rows for dimension, rows in stale.items()}
+    met = lookup_all(lines, members, LINE_KEY, gather_by=partition).withColumn("before", F.struct(*_ATTRIBUTES))
+    current = {
+        name: F.when(F.isnull(dimension.feed), F.col(name)).otherwise(F.col(dimension.feed)[name])
+        for dimension in stale
+        for name in dimension.attributes
+    }
+    return met.withColumns(current).drop(*(dimension.feed for dimension in stale))
 
 
 def _grouped(table: GoldTable, lines: DataFrame, sign: int, source: str = "") -> DataFrame:
@@ -86,7 +107,8 @@ def _entries(table: GoldTable, changed: DataFrame) -> DataFrame:
 
 def _totals_after(table: GoldTable, stored: DataFrame, entries: DataFrame, moves: Measured) -> DataFrame:
     """The touched groups' totals once the entries are applied. They come from silver, so a repeat gives the same."""
-    members = lookup(_grouped(table, stored, 1), moves.select("group"), ["group"], LINE_KEY, how="left_semi")
+    lines, groups = _grouped(table, stored, 1), moves.select("group")
+    members = lookup(lines if groups.small else candidates(lines, groups), groups, ["group"], LINE_KEY, how="left_semi")
     rows, sums = members.unionByName(entries), [F.sum(name).alias(name) for name in ("sales", "line_count")]
     if table.counts_orders:
         rows = rows.groupBy("group", "order_id").agg(*sums)
