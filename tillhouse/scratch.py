@@ -17,6 +17,9 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 from tillhouse.session import broadcast_limit, is_local
 from tillhouse.sources.folders import folder_until_exit, temporary_folder
 
+# The codec of all Parquet files that the library writes.
+COMPRESSION = "zstd"
+
 _WORD_BYTES = 8
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
@@ -66,7 +69,7 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = path or new_scratch_path(spark)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=COMPRESSION)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -51,7 +51,7 @@ def read_csv(spark: SparkSession, path: str, declared: StructType, multi_line: b
     return records.withColumn("origin", origin).drop("_before", *(set(FILE_POSITION) - set(declared.names)))
 
 
-def write_csv(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+def write_csv(rows: DataFrame, path: str, partition_by: str | None = None, compression: str = "none") -> None:
     """Write ``rows`` to a new folder of CSV files that :func:`read_csv` reads back."""
-    writer = rows.write.options(**_DIALECT)
+    writer = rows.write.options(**_DIALECT, compression=compression)
     (writer.partitionBy(partition_by) if partition_by else writer).csv(path)

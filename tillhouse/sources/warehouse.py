@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.text import sql_text
 from tillhouse.operators.joins import not_yet_stored, with_keys, without_keys
 from tillhouse.operators.ranking import latest
-from tillhouse.scratch import Measured, measure, new_scratch_path
+from tillhouse.scratch import COMPRESSION, Measured, measure, new_scratch_path
 from tillhouse.sources.folders import exists, has_files, move_contents, subfolders, temporary_folder
 
 # How the names of the files that appends write begin, which tells a compaction where it is needed.
@@ -155,7 +155,7 @@ class Table:
         return {row.col_name: row.data_type for row in details}["Location"]
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = rows.write.format("parquet")
+        writer = rows.write.format("parquet").option("compression", COMPRESSION)
         return writer.partitionBy(self.partition_by) if self.partition_by else writer
 
     def _start_over(self, schema: StructType) -> None:
