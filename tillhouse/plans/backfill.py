@@ -8,12 +8,12 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
-from tillhouse.plans.cleaning import HISTORY
+from tillhouse.operators.joins import lookup_all
+from tillhouse.plans.cleaning import DAILY, HISTORY
 from tillhouse.plans.dimensions import LATE_DIMENSIONS, Dimension
 from tillhouse.plans.loads import LOAD, LOAD_DAY
 from tillhouse.plans.silver import INCOMPLETE, SilverTables
-from tillhouse.plans.silver_view import LINE_KEY, SilverView
+from tillhouse.plans.silver_view import LINE_KEY, lines_to_store
 from tillhouse.scratch import Measured, materialize, measure
 from tillhouse.session import concurrently
 from tillhouse.sources.feeds import FeedFolder, Feeds
@@ -34,9 +34,7 @@ def dated_snapshots(spark: SparkSession, feeds: Feeds) -> DatedSnapshots:
 
 
 def _beside_members(lines: DataFrame, snapshots: DatedSnapshots, raw_rows: DataFrame) -> DataFrame:
-    for dimension, snapshot in snapshots.items():
-        lines = lookup(lines, snapshot, [dimension.key], LINE_KEY, key_source=raw_rows)
-    return lines
+    return lookup_all(lines, {dimension.key: snapshot for dimension, snapshot in snapshots.items()}, LINE_KEY, raw_rows)
 
 
 def _came_later(dimension: Dimension) -> Column:
@@ -48,7 +46,7 @@ def _has_values(dimension: Dimension) -> Column:
 
 
 def enrich_as_loaded(lines: DataFrame, snapshots: DatedSnapshots, raw_rows: DataFrame) -> DataFrame:
-    """Give each line the attributes of the ids that were known when it was loaded."""
+    """Give each line the attributes of the ids that were known when it was loaded. All must stem from ``raw_rows``."""
     known = {name: F.when(~_came_later(late), F.col(late.feed)[name]) for late in snapshots for name in late.attributes}
     return _beside_members(lines, snapshots, raw_rows).withColumns(known).drop(*(late.feed for late in snapshots))
 
@@ -89,6 +87,7 @@ def late_dimension_backfill(spark: SparkSession, data_dir: str, warehouse: Wareh
     feeds = FeedFolder(spark, data_dir)
     snapshots = dated_snapshots(spark, feeds)
     silver = SilverTables(warehouse or Warehouse.temporary(spark))
-    lines = enrich_as_loaded(SilverView.of_feeds(feeds).lines, snapshots, feeds[HISTORY])
+    history, daily = feeds[HISTORY], feeds[DAILY]
+    lines = enrich_as_loaded(lines_to_store(history, daily), snapshots, history.unionByName(daily))
     replace(silver.orders, gather=False).replace(silver.laid_out(lines))
     return backfill(silver, snapshots)
