@@ -161,13 +161,14 @@ def narrowed_to(stored: DataFrame, batch_keys: Measured) -> DataFrame:
     """A large table cut down, without a shuffle, to the rows that may have one of a batch's keys.
 
     The keys' range goes to the scan, which skips the files outside it. If the keys are small, the
-    rest streams past them, and exactly the matching rows remain.
+    rest streams past them, and exactly the matching rows remain. Otherwise it streams past a filter
+    of them, which lets a few other rows through as well.
     """
     first = batch_keys.rows.schema[0]
     lowest, highest = (F.lit(batch_keys.observed[end]).cast(first.dataType) for end in ("lowest", "highest"))
     in_range = stored.where(F.col(first.name).between(lowest, highest))
     if not batch_keys.small:
-        return in_range
+        return candidates(in_range, batch_keys)
     return in_range.join(F.broadcast(batch_keys.rows), batch_keys.rows.columns, "left_semi")
 
 
