@@ -6,7 +6,10 @@ is then the share of the group who bought it, smoothed towards its share of all
 linear in the purchases: no customer is compared with another, or with the whole range.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.models.holdout import with_holdout
@@ -25,6 +28,7 @@ PRIOR_CUSTOMERS = 5
 
 _CUSTOMER, _PRODUCT = "customer_id", "product_id"
 _PLACES_PER_RUN = 10_000
+_LINES_PER_PIECE = 10_000
 
 
 def _labelled(members: DataFrame) -> Measured:
@@ -32,28 +36,73 @@ def _labelled(members: DataFrame) -> Measured:
     return measure(members, all_lines=F.sum("degree"))
 
 
-def _propagate(purchases: DataFrame, labels: Measured, source: str, target: str) -> Measured:
-    """Put each ``target`` in the group whose ``source`` members share the most lines with it beyond chance."""
-    chances = labels.rows.groupBy("taste").agg((F.sum("degree") / (labels.observed["all_lines"] or 1)).alias("chance"))
+def _few(labels: Measured) -> bool:
+    """Whether the labels can be broadcast, together with the two numbers that a step adds to each."""
+    return labels.with_column("size", F.lit(0), words=2).small
+
+
+def _piece(degree: str, spread_by: str) -> Column:
+    """Cuts a customer or product on ``degree`` lines into pieces for several tasks. All but hot ones stay whole."""
+    return F.pmod(F.xxhash64(spread_by), F.ceil(F.col(degree) / _LINES_PER_PIECE))
+
+
+@contextmanager
+def _links(purchases: DataFrame, source: str, target: str, in_place: bool) -> Iterator[DataFrame]:
+    """The purchases as seen from a ``source``. Held ``in_place``, they wait for each step's labels to come to them."""
+    piece = _piece(f"{source}_lines", target).alias("piece")
+    links = purchases.select(source, piece, target, F.col(f"{target}_lines").alias("degree"), "lines")
+    if not in_place:
+        yield links
+        return
+    tasks = int(purchases.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    links = links.repartition(max(tasks, tasks_for(links.sparkSession, purchases.count())), source, "piece").persist()
+    try:
+        links.count()
+        yield links
+    finally:
+        links.unpersist()
+
+
+def _propagate(links: DataFrame, labels: Measured, source: str, target: str) -> Measured:
+    """Put each ``target`` in the group whose ``source`` members share the most lines with it beyond chance.
+
+    The votes are shuffled once. The task that counts those of a target passes on only the best.
+    """
+    sizes = labels.rows.groupBy("taste").agg(F.sum("degree").alias("size"))
+    weighed = lookup(labels.rows, labels.bounding(sizes), ["taste"], spread_by=[source])
+    pieces = f"explode(sequence(0L, ceil(degree / {_LINES_PER_PIECE}) - 1)) AS piece"
+    voters = weighed.selectExpr(source, "taste", "size", pieces).hint("broadcast" if _few(labels) else "shuffle_hash")
+    chance = F.max("size") / (labels.observed["all_lines"] or 1)
     votes = (
-        lookup(purchases, labels.select(source, "taste"), [source], spread_by=[target])
-        .groupBy(target, F.col(f"{target}_lines").alias("degree"), "taste")
-        .agg(F.sum("lines").alias("lines"))
+        links.join(voters, [source, "piece"])
+        .select(target, _piece("degree", "taste").alias("piece"), "degree", "taste", "size", "lines")
+        .repartition(target, "piece")
+        .groupBy(target, "piece", "degree", "taste")
+        .agg((F.sum("lines") - F.col("degree") * chance).alias("gain"))
     )
-    weighed = lookup(votes, labels.bounding(chances), ["taste"], spread_by=[target], key_source=labels.rows)
-    gain = F.col("lines") - F.col("degree") * F.col("chance")
-    return _labelled(top_per_group(weighed, [target], [-gain, "taste"], 1).select(target, "degree", "taste"))
+    return _labelled(top_per_group(votes, [target], [F.desc("gain"), "taste"], 1).select(target, "degree", "taste"))
 
 
 def taste_groups(purchases: DataFrame) -> Measured:
-    """Each customer's ``taste`` group. Groups start from the product that is most typical of each customer."""
+    """Each customer's ``taste`` group. Groups start from the product that is most typical of each customer.
+
+    The steps work on the numbers of customers and products, which are cheaper to move than ids and sort the same way.
+    """
+    numbers = {key: F.col(f"{key}_number") for key in (_CUSTOMER, _PRODUCT)}
+    purchases = purchases.withColumn("id", F.col(_CUSTOMER)).withColumns(numbers)
     typical = F.col("lines") * F.col("lines") / F.sqrt("buyers")
-    seeds = top_per_group(purchases, [_CUSTOMER], [-typical, _PRODUCT], 1)
-    customers = _labelled(seeds.selectExpr(_CUSTOMER, f"{_CUSTOMER}_lines AS degree", f"{_PRODUCT} AS taste"))
-    for _ in range(PROPAGATION_STEPS):
-        products = _propagate(purchases, customers, _CUSTOMER, _PRODUCT)
-        customers = _propagate(purchases, products, _PRODUCT, _CUSTOMER)
-    return customers.select(_CUSTOMER, "taste")
+    most_typical = top_per_group(purchases, [_CUSTOMER], [-typical, _PRODUCT], 1)
+    seeds = _labelled(most_typical.selectExpr("id", _CUSTOMER, f"{_CUSTOMER}_lines AS degree", f"{_PRODUCT} AS taste"))
+    customers = seeds.select(_CUSTOMER, "degree", "taste")
+    with (
+        _links(purchases, _CUSTOMER, _PRODUCT, in_place=not _few(customers)) as from_customers,
+        _links(purchases, _PRODUCT, _CUSTOMER, in_place=not _few(customers)) as from_products,
+    ):
+        for _ in range(PROPAGATION_STEPS):
+            products = _propagate(from_customers, customers, _CUSTOMER, _PRODUCT)
+            customers = _propagate(from_products, products, _PRODUCT, _CUSTOMER)
+    named = customers.rows.join(seeds.rows.select(_CUSTOMER, "id"), _CUSTOMER)
+    return measure(named.selectExpr(f"id AS {_CUSTOMER}", "taste"))
 
 
 def _ranked(products: DataFrame, within: list[str]) -> Measured:
@@ -73,7 +122,8 @@ def recommend(lines: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
     bought = materialize(lines.groupBy(_CUSTOMER, _PRODUCT).agg(F.count("*").alias("lines")))
 
     def totals(key: str, partners: str) -> Measured:
-        return measure(bought.groupBy(key).agg(F.sum("lines").alias(f"{key}_lines"), F.count("*").alias(partners)))
+        summed = bought.groupBy(key).agg(F.sum("lines").alias(f"{key}_lines"), F.count("*").alias(partners))
+        return measure(in_sequence(summed, [], [key], totals={f"{key}_number": F.lit(1)}))
 
     customers, products = concurrently(spark, [lambda: totals(_CUSTOMER, "owned"), lambda: totals(_PRODUCT, "buyers")])
     purchases = lookup(bought, customers, [_CUSTOMER], spread_by=[_PRODUCT]).drop("owned")
@@ -88,22 +138,25 @@ def recommend(lines: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
     group_sizes = tastes.rows.groupBy("taste").agg(F.count("*").alias("members"))
     groups = measure(group_sizes.join(by_group.rows.groupBy("taste").agg(F.count("*").alias("range")), "taste"))
     shoppers = lookup(tastes.rows.join(customers.rows, _CUSTOMER), groups, ["taste"], [_CUSTOMER])
-    return _best_unbought(shoppers, by_group, overall, bought, count)
+    return _best_unbought(shoppers, by_group, overall, purchases, count)
 
 
 def _best_unbought(
-    shoppers: DataFrame, by_group: Measured, overall: Measured, bought: DataFrame, count: int
+    shoppers: DataFrame, by_group: Measured, overall: Measured, purchases: DataFrame, count: int
 ) -> DataFrame:
     """Someone who ``owned`` n products finds the best others among the first n + ``count`` of each ranking.
 
     Only those places are looked up, and the result is the same as scoring every product. All products in a
     group's ``range`` have a support above 1, so weaker ones from outside it matter only where it runs out.
     """
-    places = _places_up_to(shoppers, f"owned + {count}", tasks_for(bought.sparkSession, bought.count()))
+    places = _places_up_to(shoppers, f"owned + {count}", tasks_for(purchases.sparkSession, purchases.count()))
     inside = lookup(places, by_group, ["taste", "place"], [_CUSTOMER], "inner")
-    outside = lookup(places, overall, ["place"], [_CUSTOMER], "inner").where(f"support > 1 OR owned + {count} > range")
-    entries = inside.unionByName(outside).unionByName(bought, allowMissingColumns=True)
-    merged = entries.groupBy(_CUSTOMER, _PRODUCT).agg(
+    strong = overall.rows.where("support > 1").count()
+    worthwhile = places.where(f"place <= {strong} OR owned + {count} > range")
+    outside = lookup(worthwhile, overall, ["place"], [_CUSTOMER], "inner")
+    entries = inside.unionByName(outside).unionByName(purchases, allowMissingColumns=True)
+    dealt = entries.withColumn("piece", _piece(f"{_CUSTOMER}_lines", _PRODUCT)).repartition(_CUSTOMER, "piece")
+    merged = dealt.groupBy(_CUSTOMER, "piece", _PRODUCT).agg(
         F.max(F.col("support") / (F.col("members") + PRIOR_CUSTOMERS)).alias("score"), F.max("lines").alias("lines")
     )
     best = top_per_group(merged.where("lines IS NULL"), [_CUSTOMER], [F.desc("score"), _PRODUCT], count)
