@@ -1,6 +1,8 @@
 """Compacting the partitions of silver that daily appends have broken into small files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import revenue
@@ -9,12 +11,16 @@ from tillhouse.plans.cleaning import DAILY, HISTORY
 from tillhouse.plans.silver import ORDER_MONTH, SilverTables
 from tillhouse.plans.silver_view import LINE_KEY
 from tillhouse.scratch import measure
+from tillhouse.session import side_session
 from tillhouse.sources.feeds import FeedFolder
 from tillhouse.sources.folders import list_files
 from tillhouse.sources.warehouse import APPENDED_FILE, Table, Warehouse
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
+# Without this, Spark sorts all of a task's rows by partition before it writes any, even if they are of just one.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
+
 
 def partition_layout(orders: Table) -> DataFrame:
     """Per partition, from the listing alone: its ``files``, their size, and how many of them appends wrote."""
@@ -34,7 +40,8 @@ def compact_appended_partitions(orders: Table, target_file_bytes: int = TARGET_F
     """Rewrite each partition that was appended to since it was last written whole, into files of the target size.
 
     It never gets more files than it had. Every new file is its own slice of the shuffle, so a large partition is
-    written by many tasks. The files of the others are not even opened. Returns the layout as it was before.
+    written by many tasks, each of which streams its rows into one file. The files of the other partitions are not even
+    opened. Returns the layout as it was before.
     """
     partition = orders.partition_by
     wanted_files = F.least(F.ceil(F.col("file_size") / target_file_bytes), "files")
@@ -44,10 +51,14 @@ def compact_appended_partitions(orders: Table, target_file_bytes: int = TARGET_F
         new_files=F.expr("sum(if(appended_files > 0, wanted_files, 0))"),
     )
     if appended := list(layout.observed["appended"]):
-        lines = orders.read().where(F.col(partition).isin(appended))
-        planned = lookup(lines, layout.select(partition, "wanted_files"), [partition], LINE_KEY)
-        file_number = F.pmod(F.xxhash64("row_id"), "wanted_files")
-        orders.overwrite_partitions(planned.repartition(layout.observed["new_files"], partition, file_number), appended)
+        unsorted = replace(orders, spark=side_session(orders.spark, _UNSORTED_WRITES))
+        is_appended = F.col(partition).isin(appended)
+        files_so_far = F.sum(F.when(is_appended, F.col("wanted_files"))).over(Window.orderBy(partition))
+        files = layout.select(partition, "wanted_files").with_column("files_so_far", files_so_far)
+        planned = lookup(unsorted.read().where(is_appended), files, [partition], LINE_KEY)
+        file_number = (F.col("files_so_far") - 1 - F.pmod(F.xxhash64("row_id"), "wanted_files")).cast("int")
+        unsorted.overwrite_partitions(planned.repartitionById(layout.observed["new_files"], file_number), appended)
+        orders.spark.catalog.refreshTable(orders.name)
     return layout.rows
 
 
