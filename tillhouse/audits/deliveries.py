@@ -11,6 +11,7 @@ from tillhouse.plans.silver import PREVIEW_ROWS
 from tillhouse.plans.silver_view import open_silver
 from tillhouse.schemas import ARRIVAL, FEEDS, SOURCES
 from tillhouse.scratch import measure
+from tillhouse.session import with_smaller_tasks
 from tillhouse.sources.feeds import FeedFolder
 
 # A pause in which a region would usually have ordered this many lines is hardly chance.
@@ -39,9 +40,10 @@ def redelivered_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every load of every feed with the rows that retries doubled, and the earlier load it repeats, if any.
 
     Loads are compared by their number of records and a 64-bit checksum that does not depend on row order, so
-    a repeat is found under any file name, and only a hash of each record is shuffled.
+    a repeat is found under any file name, and only a hash of each record is shuffled. Records are summed per file
+    first, since taking the least file name of a load straight from them would sort them all.
     """
-    feeds = FeedFolder(spark, data_dir)
+    feeds = FeedFolder(with_smaller_tasks(spark), data_dir)
 
     def hashed(feed: str) -> DataFrame:
         # A hash passes over nulls, so which values are null is hashed as well.
@@ -53,12 +55,14 @@ def redelivered_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     loads = (
         records.groupBy(*records.columns)
         .count()
+        .groupBy("feed", LOAD, "source_file_name")
+        .agg(F.count("*").alias("records"), F.sum("count").alias("rows"), F.bit_xor("record").alias("checksum"))
         .groupBy("feed", LOAD)
         .agg(
             F.min("source_file_name").alias("source_file_name"),
-            F.count("*").alias("records"),
-            F.sum(F.col("count") - 1).alias("doubled_rows"),
-            F.bit_xor("record").alias("checksum"),
+            F.sum("records").alias("records"),
+            F.sum(F.col("rows") - F.col("records")).alias("doubled_rows"),
+            F.bit_xor("checksum").alias("checksum"),
         )
     )
     first_delivery = F.min(LOAD).over(Window.partitionBy("feed", "records", "checksum"))

@@ -31,6 +31,10 @@ BROADCAST_LIMIT_SETTING = "spark.tillhouse.broadcastLimitBytes"
 _MB = 2**20
 _MEMORY_UNITS = {"b": 1, "k": 2**10, "m": _MB, "g": 2**30, "t": 2**40}
 _ROWS_PER_TASK = 2_000_000
+_SMALLER_TASKS = 8
+
+# With more shuffle partitions than this, a task holds its output in memory to sort it.
+_UNBUFFERED_PARTITIONS = 200
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -49,6 +53,25 @@ def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return session
 
 
+def with_smaller_tasks(spark: SparkSession) -> SparkSession:
+    """A side session whose tasks each take an eighth of the usual bytes, from files and from shuffles.
+
+    It suits an aggregation in which nearly every value is a group of its own. Spark sizes tasks by compressed bytes,
+    and such a hash table is over ten times as large as those.
+    """
+    sizes = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    settings = {name: str(max(_bytes(spark.conf.get(name), "b") // _SMALLER_TASKS, 1)) for name in sizes}
+    initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    partitions = int(spark.conf.get(initial, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+    unbuffered = min(partitions * _SMALLER_TASKS, _UNBUFFERED_PARTITIONS)
+    return side_session(spark, {**settings, initial: str(max(partitions, unbuffered))})
+
+
+def _bytes(size: str, default_unit: str) -> int:
+    amount, unit = re.match(r"\s*(\d+)(\w?)", size.lower()).groups()
+    return int(amount) * _MEMORY_UNITS[unit or default_unit]
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in the session's own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -62,8 +85,7 @@ def broadcast_limit(spark: SparkSession) -> int:
     if limit := spark.conf.get(BROADCAST_LIMIT_SETTING, None):
         return int(limit)
     settings = ["spark.driver.memory", *([] if is_local(spark) else ["spark.executor.memory"])]
-    heaps = (re.match(r"\s*(\d+)(\w?)", spark.conf.get(setting, "1g").lower()).groups() for setting in settings)
-    smallest = min(int(amount) * _MEMORY_UNITS[unit or "m"] for amount, unit in heaps)
+    smallest = min(_bytes(spark.conf.get(setting, "1g"), "m") for setting in settings)
     return min(max(smallest // 64, 32 * _MB), 128 * _MB)
 
 
