@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.scratch import Measured, materialize, measure, new_scratch_path, scratch_scope
-from tillhouse.session import concurrently, tasks_for
+from tillhouse.session import broadcast_limit, concurrently, tasks_for
 
 # A basket of more lines than this is a bulk order. Those are cut into tiles of about this many items.
 TILE_ITEMS = 256
 
 _ITERATIONS_PER_PLAN = 5
+_SHARES_PER_ARRAY = 256
+_SHARE_BYTES = 8
 
 
 @dataclass(frozen=True)
@@ -176,33 +178,42 @@ def page_rank(baskets: Baskets, iterations: int, damping: float) -> DataFrame:
     The links are never built. An item gives an equal share of its score to each place beside it in a
     basket, so what it receives is the pool of shares in each of its baskets, less its own.
 
-    If the scores are few enough to broadcast, no basket is larger than that either. The members then stay
-    in place, sorted by basket, and only sums per item are shuffled. Otherwise both steps are salted joins.
+    Items are numbered, so that an iteration broadcasts bare arrays of shares, without any ids. If the shares are
+    few enough for that, no basket is larger either. The members then stay in place, sorted by basket, and only
+    sums per item are shuffled. Otherwise both steps are salted joins.
     """
     shared = baskets.members().where("size > 1")
-    places = measure(shared.groupBy("item").agg(F.sum(F.col("size") - 1).alias("places")))
+    per_item = shared.groupBy("item").agg(F.sum(F.col("size") - 1).alias("places"))
+    # Each task numbers its items without gaps, from a multiple of the arrays' length.
+    places = measure(per_item.withColumn("number", F.monotonically_increasing_id()))
     start = 1.0 / max(places.count, 1)
     scores = places.with_column("score", F.lit(start))
-    share = F.col("score") / F.col("places")
-
-    def received(pooled: DataFrame) -> DataFrame:
-        score = (1 - damping) * start + damping * F.sum(F.col("pool") - share)
-        return pooled.groupBy("item").agg(F.max("places").alias("places"), score.alias("score"))
-
     members = shared.select("basket", "item")
-    if not scores.small:
-        return _page_rank_by_joins(members, scores, iterations, damping, start)
+    if places.count * _SHARE_BYTES > broadcast_limit(members.sparkSession):
+        return _page_rank_by_joins(members, scores.select("item", "places", "score"), iterations, damping, start)
 
-    members = members.repartition(baskets.tasks, "basket").sortWithinPartitions("basket").persist()
+    numbered = lookup(members, places.select("item", "number"), ["item"], spread_by=["basket"]).drop("item")
+    members = numbered.repartition(baskets.tasks, "basket").sortWithinPartitions("basket").persist()
     members.count()
-    pool = F.sum(share).over(Window.partitionBy("basket"))
+    array_number = F.expr(f"number DIV {_SHARES_PER_ARRAY}")
+
+    def next_scores(current: DataFrame) -> DataFrame:
+        entries = F.collect_list(F.struct("number", (F.col("score") / F.col("places")).alias("share")))
+        arrays = current.groupBy(array_number.alias("array")).agg(F.sort_array(entries)["share"].alias("shares"))
+        given = members.join(F.broadcast(arrays), array_number == F.col("array"), "left").selectExpr(
+            "basket", "number", f"shares[int(number % {_SHARES_PER_ARRAY})] AS share"
+        )
+        pooled = given.withColumn("pool", F.sum("share").over(Window.partitionBy("basket")))
+        score = (1 - damping) * start + damping * F.sum(F.col("pool") - F.col("share"))
+        return pooled.groupBy("number").agg(score.alias("score")).join(places.rows.hint("shuffle_hash"), "number")
+
     latest_scores = scores.rows
     for left in reversed(range(iterations)):
-        latest_scores = received(members.join(F.broadcast(latest_scores), "item").withColumn("pool", pool))
+        latest_scores = next_scores(latest_scores)
         if left % _ITERATIONS_PER_PLAN == 0:
             latest_scores = materialize(latest_scores)
     members.unpersist()
-    return latest_scores.drop("places")
+    return latest_scores.select("item", "score")
 
 
 def _page_rank_by_joins(
