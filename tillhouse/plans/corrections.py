@@ -125,7 +125,9 @@ def daily_upsert_latest(spark: SparkSession, data_dir: str, warehouse: Warehouse
         .when(same_values("before", "after", compared), "resent")
         .otherwise("updated")
     )
-    lines = silver.orders.read().alias("after").join(before, "row_id", "left")
+    stored, kept = silver.orders.read(), F.col("feed") == HISTORY
+    delivered = stored.where(~kept).join(before, "row_id", "left")
+    lines = stored.where(kept).unionByName(delivered, allowMissingColumns=True).alias("after")
     return lines.select(
         "row_id",
         "order_id",

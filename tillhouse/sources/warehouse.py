@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.text import sql_text
-from tillhouse.operators.joins import not_yet_stored, with_keys, without_keys
+from tillhouse.operators.joins import flag_candidates, not_yet_stored, with_keys, without_keys
 from tillhouse.operators.ranking import latest
 from tillhouse.scratch import COMPRESSION, Measured, measure, new_scratch_path
 from tillhouse.sources.folders import exists, has_files, move_contents, subfolders, temporary_folder
@@ -126,10 +126,15 @@ class Table:
         """Take out the keys of ``outgoing`` and put in ``incoming``, rewriting only the partitions they name."""
         filled = set(incoming.observed["partitions"])
         drained = set(outgoing.observed["partitions"]) - filled
-        unwanted = outgoing.select(*keys).broadcast_if_small()
+        unwanted = outgoing.select(*keys)
 
         def kept_in(partitions: set[str]) -> DataFrame:
-            return without_keys(self.read().where(self._partition_text().isin(partitions)), unwanted, keys)
+            rows = self.read().where(self._partition_text().isin(partitions))
+            if unwanted.small:
+                return without_keys(rows, F.broadcast(unwanted.rows), keys)
+            flagged = flag_candidates(rows, unwanted, "_doubtful")
+            cleared = without_keys(flagged.where("_doubtful"), unwanted.rows, keys)
+            return flagged.where("NOT _doubtful").unionByName(cleared).drop("_doubtful")
 
         if drained:
             filled.update(kept_in(drained).select(F.collect_set(self._partition_text())).first()[0])
