@@ -95,8 +95,15 @@ class GoldLayer:
 
     def publish_reports(self) -> dict[str, int]:
         """Replace the standard reports from the gold tables alone, and return their numbers of rows."""
-        views = {table: table.as_lines(totals.table.read()) for table, totals in self.totals.items()}
-        return self._write_all(self._report_writes(views))
+        current = {table: totals.table.read() for table, totals in self.totals.items()}
+        # Two reports read the largest table, whose newest versions take a shuffle to find.
+        products = current[SALES_PRODUCT].select(*SALES_PRODUCT.keys, "sales", "line_count").persist()
+        try:
+            products.count()
+            views = {table: table.as_lines(rows) for table, rows in {**current, SALES_PRODUCT: products}.items()}
+            return self._write_all(self._report_writes(views))
+        finally:
+            products.unpersist()
 
     def tables(self) -> dict[str, DataFrame]:
         """The four published gold tables."""
