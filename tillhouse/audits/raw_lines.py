@@ -11,6 +11,7 @@ from tillhouse.plans.cleaning import DAILY, HISTORY, INVALID, all_lines, clean_l
 from tillhouse.plans.dimensions import DIMENSIONS
 from tillhouse.schemas import ARRIVAL, MONEY, ORDER_LINE
 from tillhouse.scratch import materialize
+from tillhouse.session import with_smaller_tasks
 from tillhouse.sources.feeds import FeedFolder, Feeds
 
 # Finer than the rejection reasons: each names one defect of one column, and a null breaks only its null rule.
@@ -95,7 +96,8 @@ def hot_values(rows: DataFrame, columns: list[str], percent: float) -> DataFrame
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every source column of both order-line feeds, to compare the daily files with the history."""
-    return profile_columns(_both_feeds(FeedFolder(spark, data_dir)), "table_name", [HISTORY, DAILY], ORDER_LINE)
+    feeds = FeedFolder(with_smaller_tasks(spark), data_dir)
+    return profile_columns(_both_feeds(feeds), "table_name", [HISTORY, DAILY], ORDER_LINE)
 
 
 def rule_failure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
