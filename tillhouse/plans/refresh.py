@@ -1,6 +1,7 @@
 """Carrying changed customers, products and locations into the stored silver and gold."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -31,13 +32,14 @@ def refresh_dimensions(silver: SilverTables) -> DataFrame:
     gold.catch_up()
     stored = silver.orders.read()
     stale = _stale_members(silver, stored)
-    suspects, others = _split_off_suspects(stored, stale)
     partition = F.col(silver.orders.partition_by).cast("string")
     differs = F.col("before") != F.struct(*_ATTRIBUTES)
-    refreshed = measure(_refreshed_lines(suspects, stale, partition), touched=F.collect_set(F.when(differs, partition)))
+    touched = F.collect_set(F.when(differs, partition))
+    refreshed = measure(_refreshed_lines(_suspects(stored, stale), stale, partition), partitions=touched)
+    changed = refreshed.bounding(refreshed.rows.where(differs))
 
     def restate(table: GoldTable) -> DataFrame:
-        entries = _entries(table, refreshed.rows)
+        entries = _entries(table, changed.rows)
         out, back = F.count_if(F.col("line_count") < 0), F.count_if(F.col("line_count") > 0)
         moves = measure(entries.groupBy("group").agg(out.alias("lines_out"), back.alias("lines_in")))
         if moves.count:
@@ -46,10 +48,9 @@ def refresh_dimensions(silver: SilverTables) -> DataFrame:
 
     tables = [table for table in gold.totals if set(table.columns) <= set(_ATTRIBUTES)]
     moves = dict(zip(tables, concurrently(silver.spark, (partial(restate, table) for table in tables))))
-    if touched := list(refreshed.observed["touched"]):
+    if changed.observed["partitions"]:
         gold.publish_reports()
-        lines = others.unionByName(refreshed.rows.drop("before"))
-        silver.orders.overwrite_partitions(lines.where(partition.isin(touched)), touched)
+        replace(silver.orders, gather=False).exchange(changed, changed, LINE_KEY)
 
     def beside_stored(table: GoldTable) -> DataFrame:
         values = gold.tables()[table.name].withColumn("group", F.struct(*table.keys)).drop(*table.keys)
@@ -71,13 +72,13 @@ def _stale_members(silver: SilverTables, stored: DataFrame) -> dict[Dimension, M
     return dict(zip(DIMENSIONS, concurrently(silver.spark, (partial(stale, dimension) for dimension in DIMENSIONS))))
 
 
-def _split_off_suspects(stored: DataFrame, stale: Mapping[Dimension, Measured]) -> tuple[DataFrame, DataFrame]:
-    """The lines that may have a stale id, and all the others."""
+def _suspects(stored: DataFrame, stale: Mapping[Dimension, Measured]) -> DataFrame:
+    """The lines that may have a stale id."""
     flags = {dimension: f"_stale_{dimension.feed}" for dimension in stale}
     for dimension, flag in flags.items():
         stored = flag_candidates(stored, stale[dimension].select(dimension.key), flag)
     suspect = F.expr(" OR ".join(flags.values()))
-    return stored.where(suspect).drop(*flags.values()), stored.where(~suspect).drop(*flags.values())
+    return stored.where(suspect).drop(*flags.values())
 
 
 def _refreshed_lines(lines: DataFrame, stale: Mapping[Dimension, Measured], partition: Column) -> DataFrame:
