@@ -2,6 +2,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tests.scaling.traffic import LINES, large_shuffles, stages_run
+from tillhouse.operators import joins
 from tillhouse.operators.joins import lookup_all
 from tillhouse.plans.silver import silver_orders_build
 from tillhouse.scratch import measure
@@ -23,3 +24,13 @@ def test_joining_in_cells_equals_plain_joins_and_spreads_a_hot_key(spark_at_scal
     expected = facts.join(first, "a", "left").join(second, "b", "left")
     assert_same_rows(joined.select(*expected.columns).collect(), expected.collect())
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < LINES * 0.7
+
+
+def test_a_key_that_many_cells_name_is_not_asked_for_by_each(spark_at_scale, monkeypatch):
+    monkeypatch.setattr(joins, "_ROWS_PER_CELL", LINES // 130)
+    facts = spark_at_scale.range(0, LINES, 1, 1).selectExpr("id", "id % 100 AS key")
+    table = measure(spark_at_scale.range(100).selectExpr("id AS key", "id * 2 AS value"))
+    with stages_run(spark_at_scale) as stages:
+        joined = lookup_all(facts, {"key": table}, ["id"], gather_by=F.lit(0)).select("id", "value").collect()
+    assert sorted(joined) == [(number, number % 100 * 2) for number in range(LINES)]
+    assert large_shuffles(stages) == 2

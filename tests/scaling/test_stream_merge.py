@@ -1,4 +1,10 @@
-from tests.scaling.traffic import LINES, large_shuffles, stages_run
+import re
+
+from tests.feeds import landed, line, write_feeds
+from tests.scaling.traffic import LINES, large_shuffles, plans_run, stages_run
+from tillhouse.plans.dimensions import Snapshots
+from tillhouse.plans.silver import SilverTables
+from tillhouse.session import side_session
 from tillhouse.sources.feeds import FeedFolder
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.layers import start_daily_merge
@@ -13,3 +19,29 @@ def test_a_streamed_merge_shuffles_silver_only_to_build_it(spark_at_scale, plain
         start_daily_merge(watch_feed(spark_at_scale, landing, "daily_items"), feeds, warehouse).awaitTermination()
     assert warehouse.table("silver_orders").read().count() == LINES + 1
     assert large_shuffles(stages) == 2
+
+
+def test_a_streamed_merge_does_not_sort_the_lines_to_write_them(spark_at_scale, plain_dir, tmp_path):
+    open_files = "spark.sql.maxConcurrentOutputFileWriters"
+    spark = side_session(spark_at_scale, {open_files: "0"})
+    feeds, warehouse = FeedFolder(spark, plain_dir), Warehouse.temporary(spark)
+    landing = str(tmp_path / "landing")
+    feeds["daily_items"].write.parquet(landing)
+    with plans_run(spark) as plans:
+        start_daily_merge(watch_feed(spark, landing, "daily_items"), feeds, warehouse).awaitTermination()
+    assert warehouse.table("silver_orders").read().where("customer_name IS NOT NULL").count() == LINES + 1
+    assert any("WriteFiles" in plan and "silver_orders" in plan for plan in plans)
+    assert not any(re.search(r"load_day#\d+ ASC", plan) for plan in plans)
+    assert spark.conf.get(open_files) == "0"
+
+
+def test_a_small_batch_does_not_shuffle_a_whole_dimension(spark_at_scale, tmp_path):
+    customers = [landed(0, number, customer_id=f"C{number}", customer_name=f"N{number}") for number in range(LINES)]
+    daily = [line(1, 1, customer_id="C7"), line(2, 1, customer_id="C8", sales=-1)]
+    feeds = FeedFolder(spark_at_scale, write_feeds(tmp_path, daily_items=daily, customers=customers))
+    silver = SilverTables(Warehouse.temporary(spark_at_scale), Snapshots.take(feeds))
+    with stages_run(spark_at_scale) as stages:
+        silver.merge(feeds["daily_items"])
+    assert silver.orders.read().select("row_id", "customer_name").collect() == [(1, "N7")]
+    assert silver.rejects.read().select("row_id", "customer_name").collect() == [(2, "N8")]
+    assert large_shuffles(stages) == 0

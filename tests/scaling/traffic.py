@@ -24,6 +24,22 @@ def stages_run(spark: SparkSession) -> Iterator[list]:
     stages.extend(context.statusStore().lastStageAttempt(number) for number in numbers if tracker.getStageInfo(number))
 
 
+@contextmanager
+def plans_run(spark: SparkSession) -> Iterator[list[str]]:
+    """Gives a list that holds the physical plans of the block's queries and writes once it has ended."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def last_execution() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = store.executionsList()
+        return -1 if executions.isEmpty() else executions.last().executionId()
+
+    before = last_execution()
+    yield plans
+    executions = map(store.execution, range(before + 1, last_execution() + 1))
+    plans.extend(execution.get().physicalPlanDescription() for execution in executions if execution.isDefined())
+
+
 def large_shuffles(stages: list, rows: int = LINES // 2) -> int:
     """How many of the stages shuffled at least so many rows."""
     assert stages

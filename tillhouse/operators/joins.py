@@ -89,7 +89,8 @@ def lookup_all(
 
     For the large tables, the facts are dealt into cells of bounded size, and each cell is sent just the table rows that
     its facts name. A cell holds one value of ``gather_by``, which must have few, or else a part of the first large
-    table's keys. One that would be crowded is split by the hash of ``spread_by``.
+    table's keys. One that would be crowded is split by the hash of ``spread_by``. A table that outnumbers the facts is
+    first filtered by their keys, so that a small batch does not shuffle all of it.
 
     ``superset`` is a cheaper frame that has every fact, as far as the keys, ``spread_by`` and ``gather_by`` go.
     """
@@ -101,6 +102,7 @@ def lookup_all(
         pieces = F.greatest(F.round(F.count("*") * tasks / max(count, 1)), F.lit(1)).cast("int").alias("_pieces")
         zones = source.groupBy(zone.alias("_zone")).agg(pieces)
         cells = measure(zones.withColumn("_end", F.sum("_pieces").over(Window.orderBy("_zone"))), count=F.max("_end"))
+        cell_count = cells.observed["count"] or 1
 
         def placed(rows: DataFrame) -> DataFrame:
             cell = (F.col("_end") - 1 - F.pmod(F.xxhash64(*spread_by), "_pieces")).cast("int")
@@ -108,12 +110,14 @@ def lookup_all(
             return zoned.withColumn("_cell", F.coalesce(cell, F.lit(0))).drop(*cells.rows.columns)
 
         def dealt(rows: DataFrame) -> DataFrame:
-            return rows.repartitionById(cells.observed["count"] or 1, "_cell")
+            return rows.repartitionById(cell_count, "_cell")
 
         facts = dealt(placed(facts))
         for key in large:
-            named = placed(source).select("_cell", key).distinct()
-            needed = dealt(named.join(tables[key].rows.hint("merge"), key))
+            table = tables[key]
+            if count < table.count:
+                table = table.bounding(candidates(table.rows, table.select(key).bounding(source.select(key))))
+            needed = dealt(_named_by_cells(table.rows, key, placed(source), cell_count))
             facts = facts.join(needed.hint("shuffle_hash"), ["_cell", key], "left")
         facts = facts.drop("_cell")
     for key, table in tables.items():
@@ -122,6 +126,17 @@ def lookup_all(
     return facts
 
 
+def _named_by_cells(table: DataFrame, key: str, facts: DataFrame, cell_count: int) -> DataFrame:
+    """Each row of the table once for every ``_cell`` whose facts name it.
+
+    Cells ask for a key as the bits of a word, so the key is shuffled once for 64 of them.
+    """
+    bit = F.expr("shiftleft(1L, _cell % 64)")
+    named = facts.groupBy(key, F.expr("_cell - _cell % 64").alias("_first_cell")).agg(F.bit_or(bit).alias("_cells"))
+    found = named.join(table.hint("merge"), key).withColumn("_bit", F.explode(F.lit([*range(min(cell_count, 64))])))
+    return found.where("bit_get(_cells, _bit) = 1").select(F.expr("_first_cell + _bit AS _cell"), *table.columns)
+
+
 def flag_candidates(rows: DataFrame, keys: Measured, flag: str) -> DataFrame:
     """Set ``flag`` on every row that has one of the ``keys``, and on a few others, without shuffling the rows.
 

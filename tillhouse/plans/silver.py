@@ -1,7 +1,7 @@
 """The stored silver layer: the first build from the history, and the insert-only merge of daily loads."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import reduce
 from operator import or_
@@ -19,7 +19,7 @@ from tillhouse.plans.loads import LOAD, LOAD_DAY, load_day
 from tillhouse.plans.silver_view import LINE_KEY, first_valid_lines, history_lines, history_rejects, lines_to_store
 from tillhouse.schemas import ARRIVAL, FILE_POSITION, ORDER_LINE
 from tillhouse.scratch import materialize, measure, measure_in_place
-from tillhouse.session import concurrently
+from tillhouse.session import concurrently, for_unsorted_write
 from tillhouse.sources.feeds import FeedFolder
 from tillhouse.sources.warehouse import Table, Warehouse
 
@@ -58,9 +58,13 @@ def _load_partition() -> Column:
     return F.when(F.col("feed") == HISTORY, "history").otherwise(load_day(F.col(LOAD)))
 
 
-def _for_history(table: Table) -> Table:
-    """Unless it is stored by month, the history fills too few partitions to be worth gathering."""
-    return replace(table, gather=table.partition_by == ORDER_MONTH)
+def _as_rejects(lines: DataFrame) -> DataFrame:
+    return lines.withColumn(LOAD_DAY, _load_partition())
+
+
+def _ungathered(table: Table) -> Table:
+    """The table, for writing rows that are already in the tasks where they belong."""
+    return replace(table, gather=False)
 
 
 class SilverTables:
@@ -103,17 +107,13 @@ class SilverTables:
 
         The daily loads that had been merged are pending again. Those held back or withdrawn stay out.
         """
-        large, small = self.snapshots.large_and_small()
 
         def replace_orders() -> int:
-            table, lines = _for_history(self.orders), self.laid_out(lines_to_store(order_items))
-            if large.by_key:
-                # The one shuffle that joins the large dimensions gathers the months as well.
-                month = month_key("order_date") if table.gather else None
-                dated = order_items.withColumn("order_date", strict_date("order_date"))
-                lines = lookup_all(lines.drop(table.partition_by), large.by_key, LINE_KEY, dated, gather_by=month)
-                table = replace(table, gather=False)
-            return table.replace(lines, widen=lambda rows: self.laid_out(small.enrich(rows)))
+            # Unless it is stored by month, the history fills too few partitions to be worth gathering.
+            month = month_key("order_date") if self.orders.partition_by == ORDER_MONTH else None
+            dated = order_items.withColumn("order_date", strict_date("order_date"))
+            lines = self._ready_to_write(lines_to_store(order_items), self.laid_out, month, superset=dated)
+            return _ungathered(self.orders).replace(lines)
 
         written = Written(*concurrently(self.spark, [replace_orders, lambda: self.rebuild_rejects(order_items)]))
         log.info("Built silver with %d lines and %d rejects", *written)
@@ -125,7 +125,7 @@ class SilverTables:
             self.load_log.replace(self.load_log.read().where(_NOT_MERGED))
         if self.resolutions.exists():
             self.resolutions.replace(self.resolutions.read().limit(0))
-        return _for_history(self.rejects).replace(self._as_rejects(history_rejects(order_items), order_items))
+        return _ungathered(self.rejects).replace(self._ready_to_write(history_rejects(order_items), _as_rejects))
 
     def rejects_with_status(self) -> DataFrame:
         """The rejects, each marked ``resolved`` if a replay has since put it in silver."""
@@ -141,7 +141,8 @@ class SilverTables:
     def insert_valid(self, daily_rows: DataFrame) -> int:
         """Add the earliest valid copy of each key that silver lacks. Stored lines are never touched."""
         new_lines = self.orders.missing(first_valid_lines(daily_rows), LINE_KEY, key_source=daily_rows)
-        return self.orders.append(self.as_orders(new_lines, daily_rows))
+        partition = month_key("order_date") if self.orders.partition_by == ORDER_MONTH else _load_partition()
+        return _ungathered(self.orders).append(self._ready_to_write(new_lines, self.laid_out, partition))
 
     def append_rejects(self, daily_rows: DataFrame) -> int:
         """Add the invalid rows that are not on record yet."""
@@ -149,7 +150,7 @@ class SilverTables:
         if self.rejects.exists():
             on_record = self.rejects.read().where(F.col("feed") == DAILY)
             refused = not_yet_stored(refused, on_record, self._reject_key, key_source=daily_rows)
-        return self.rejects.append(self._as_rejects(refused, daily_rows))
+        return _ungathered(self.rejects).append(self._ready_to_write(refused, _as_rejects, _load_partition()))
 
     def merge(self, daily_rows: DataFrame) -> Written:
         """Apply a batch of daily rows to both tables."""
@@ -191,8 +192,26 @@ class SilverTables:
         mark = F.when(reduce(or_, lacking, F.lit(False)), INCOMPLETE)
         return lean.withColumn(LOAD_DAY, F.concat_ws("-", _load_partition(), mark))
 
-    def _as_rejects(self, lines: DataFrame, raw_rows: DataFrame) -> DataFrame:
-        return self.snapshots.enrich(lines, raw_rows).withColumn(LOAD_DAY, _load_partition())
+    def _ready_to_write(
+        self,
+        lines: DataFrame,
+        lay_out: Callable[[DataFrame], DataFrame],
+        gather_by: Column | None = None,
+        superset: DataFrame | None = None,
+    ) -> DataFrame:
+        """Cleaned lines, enriched and laid out for a write that neither shuffles nor sorts them.
+
+        One shuffle, before any attribute widens them, both gathers the lines and joins the large dimensions. Those are
+        looked up from ``superset``, as in :func:`lookup_all`, or else from a stored copy of the lines.
+        """
+        large, small = self.snapshots.large_and_small()
+        lines = lay_out(lines).drop(LOAD_DAY, ORDER_MONTH)
+        if large.by_key:
+            facts = materialize(lines) if superset is None else lines
+            lines = lookup_all(facts, large.by_key, (*LINE_KEY, "line_no"), superset, gather_by)
+        elif gather_by is not None:
+            lines = lines.withColumn("_partition", gather_by).hint("rebalance", "_partition").drop("_partition")
+        return for_unsorted_write(lay_out(small.enrich(lines)))
 
     def _without_logged(self, daily_rows: DataFrame, condition: str) -> DataFrame:
         if not self.load_log.exists():

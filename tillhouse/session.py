@@ -1,13 +1,16 @@
 """Starting a Spark session, sizing work to it, and running independent jobs on it side by side."""
 
 import re
+import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -48,7 +51,11 @@ def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     session = spark.newSession()
     inherited = session.conf.getAll
     changed = {name: value for name, value in spark.conf.getAll.items() if inherited.get(name) != value}
-    for name, value in {**changed, **settings}.items():
+    for name, value in changed.items():
+        # A micro-batch's session also differs in settings of the whole application, which no session can set.
+        with suppress(AnalysisException):
+            session.conf.set(name, value)
+    for name, value in settings.items():
         session.conf.set(name, value)
     return session
 
@@ -67,6 +74,23 @@ def with_smaller_tasks(spark: SparkSession) -> SparkSession:
     return side_session(spark, {**settings, initial: str(max(partitions, unbuffered))})
 
 
+def for_unsorted_write(rows: DataFrame) -> DataFrame:
+    """The same rows in a side session whose tasks keep a few files open when they write a partitioned table.
+
+    By default a task sorts all its rows by partition first, and spills them to do so, even if it fills only two.
+    """
+    spark, view = rows.sparkSession, f"tillhouse_{uuid.uuid4().hex}"
+    open_files = "spark.sql.maxConcurrentOutputFileWriters"
+    if int(spark.conf.get(open_files)) >= int(RECOMMENDED_SETTINGS[open_files]):
+        return rows
+    session = side_session(spark, {open_files: RECOMMENDED_SETTINGS[open_files]})
+    rows.createGlobalTempView(view)
+    try:
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def _bytes(size: str, default_unit: str) -> int:
     amount, unit = re.match(r"\s*(\d+)(\w?)", size.lower()).groups()
     return int(amount) * _MEMORY_UNITS[unit or default_unit]
