@@ -1,4 +1,5 @@
-from tests.scaling.traffic import large_shuffles, stages_run
+from tests.feeds import line, write_feeds
+from tests.scaling.traffic import LINES, large_shuffles, stages_run
 from tillhouse.audits.loads import resend_conflicts
 
 
@@ -7,3 +8,13 @@ def test_conflicts_are_found_without_shuffling_the_history_between_their_keys(sp
         conflicts = resend_conflicts(spark_at_scale, plain_dir).select("row_id", "changed_columns").collect()
     assert conflicts == [(0, "sales")]
     assert large_shuffles(stages) == 0
+
+
+def test_daily_rows_that_come_once_are_counted_by_key_and_go_no_further(either_session, tmp_path):
+    again = [line(0, 2, sales=3), line(LINES, 2, quantity=99), line(7, 2)]
+    daily = [*(line(row_id, 1) for row_id in range(1, LINES + 1)), *again]
+    folder = write_feeds(tmp_path, order_items=[line(0), line(-1), line(-1, 1, sales=4)], daily_items=daily)
+    with stages_run(either_session) as stages:
+        conflicts = resend_conflicts(either_session, folder).select("row_id", "changed_columns").collect()
+    assert sorted(conflicts) == [(0, "sales"), (LINES, "quantity")]
+    assert max(stage.outputRecords() for stage in stages) == len(again)

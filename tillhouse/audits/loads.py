@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.comparison import names_where
 from tillhouse.functions.money import revenue, to_cents
-from tillhouse.operators.joins import lookup, measure_keys, narrowed_to, only_matching
+from tillhouse.operators.joins import candidates, measure_keys, narrowed_to, only_matching, salted_join
 from tillhouse.operators.ranking import earliest
 from tillhouse.operators.sequences import in_short_sequence
 from tillhouse.plans.cleaning import DAILY, HISTORY, INVALID, RAW_COLUMNS, VALID, clean_lines
@@ -13,8 +13,9 @@ from tillhouse.plans.daily import load_quality
 from tillhouse.plans.loads import LOAD
 from tillhouse.plans.silver_view import LINE_KEY, first_valid_lines, merged_lines, newest_copies, open_silver
 from tillhouse.schemas import ARRIVAL, FILE_POSITION, LINE_VALUES, MONEY
-from tillhouse.scratch import measure
-from tillhouse.sources.feeds import FeedFolder
+from tillhouse.scratch import materialize
+from tillhouse.session import with_smaller_tasks
+from tillhouse.sources.feeds import FeedFolder, Feeds
 
 # Each band of lag with the most days that it includes. Anything later is LAST_LAG_BAND.
 LAG_BANDS = {"early": -1, "0-7": 7, "8-31": 31, "32-92": 92}
@@ -108,18 +109,30 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _resent_keys(feeds: Feeds) -> DataFrame:
+    """The keys of the daily feed that come more than once, there or in the history."""
+    history, daily = (feeds[name].select(*LINE_KEY, F.lit(name).alias("feed")).dropna() for name in (HISTORY, DAILY))
+    copies = candidates(history, measure_keys(daily, LINE_KEY)).union(daily)
+    resent = (F.count("*") > 1) & F.bool_or(F.col("feed") == DAILY)
+    return copies.groupBy(*LINE_KEY).agg(resent.alias("resent")).where("resent").select(*LINE_KEY)
+
+
 def resend_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the valid daily rows that the insert-only merge ignores although their values differ from silver's."""
-    feeds = FeedFolder(spark, data_dir)
-    daily = feeds[DAILY]
-    daily_keys = measure_keys(daily, LINE_KEY)
-    silver = only_matching(merged_lines(narrowed_to(feeds[HISTORY], daily_keys), daily), daily_keys)
+    """List the valid daily rows that the insert-only merge ignores although their values differ from silver's.
+
+    A row whose key comes only once cannot differ from silver's, so only the other rows are sorted and joined in full.
+    They take many times their compressed size in memory, so the tasks are small and no such rows are broadcast.
+    """
+    feeds = FeedFolder(with_smaller_tasks(spark), data_dir)
+    resent = measure_keys(materialize(_resent_keys(feeds)), LINE_KEY)
+    history, daily = (narrowed_to(feeds[name], resent) for name in (HISTORY, DAILY))
+    silver = only_matching(merged_lines(history, daily), resent)
 
     delivered = {name: RAW_COLUMNS.get(name, name) for name in LINE_VALUES}
     held = silver.selectExpr(
         "row_id", "source_file_name AS silver_file", *(f"{raw} AS held_{name}" for name, raw in delivered.items())
     )
-    compared = lookup(clean_lines(daily, DAILY).where(VALID), measure(held), LINE_KEY, ARRIVAL, "inner", daily)
+    compared = salted_join(clean_lines(daily, DAILY).where(VALID), materialize(held), LINE_KEY, ARRIVAL, "inner", daily)
     changed = names_where({name: F.expr(f"{raw} IS DISTINCT FROM held_{name}") for name, raw in delivered.items()})
     difference = (F.col("sales") - F.col("held_sales")).cast(MONEY).alias("sales_difference")
     conflicts = compared.select(*ARRIVAL, "row_id", "silver_file", changed.alias("changed_columns"), difference)
