@@ -45,7 +45,8 @@ def copy_to_bronze(
 
     Nothing is cleaned, but a malformed record goes to :func:`raw_quarantine` with its raw text. The files are one
     load, whose ``line_no`` runs through them in order of path; ``file_line_no`` is the line in the record's own file.
-    Exports of earlier loads bring their landing columns along, and keep them.
+    Exports of earlier loads bring their landing columns along, and keep them. A ``line_no`` counts only together with
+    the time of its load, since it would otherwise upset the order of this one.
     """
     declared = SOURCES.get(name, ORDER_LINE)
     own = {
@@ -54,7 +55,8 @@ def copy_to_bronze(
         "line_no": F.col("origin.position"),
     }
     records = read_csv(warehouse.spark, path, landed(declared), multi_line)
-    landing = {**{key: F.coalesce(key, value) for key, value in own.items()}, "file_line_no": F.col("origin.line")}
+    brought = {key: F.col(key) for key in own} | {"line_no": F.when(F.isnotnull(LOAD), F.col("line_no"))}
+    landing = {key: F.coalesce(brought[key], own[key]) for key in own} | {"file_line_no": F.col("origin.line")}
     others = (column for column in records.columns if column not in (*landing, "origin", "malformed", "line_text"))
 
     table, quarantine, found = bronze_table(warehouse, name), raw_quarantine(warehouse, name), Observation()
